@@ -1,0 +1,48 @@
+"""Helpers for composing Spark SQL expressions."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select`` or ``agg``, one per keyword, named after it."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def literal(value: str) -> str:
+    """A string constant. Hex notation needs no escaping, whatever the parser's settings."""
+    return f"cast(X'{value.encode().hex()}' AS string)"
+
+
+def constant(value: list | dict, data_type: str) -> str:
+    """An array, map or struct constant, which the optimizer folds before any row is read."""
+    return f"from_json({literal(json.dumps(value))}, '{data_type}')"
+
+
+def one_of(expression: str, values: Iterable[str]) -> str:
+    """Whether a string is exactly one of ``values``; false, not null, for a null."""
+    listed = ", ".join(map(literal, values))
+    return f"({expression} IS NOT NULL AND {expression} IN ({listed}))" if listed else "false"
+
+
+def let(body: str, **bindings: str) -> str:
+    """Evaluate ``body`` with each binding computed once; a binding sees those before it.
+
+    Spark shares no subexpressions inside lambdas, so an unbound value would be computed again for
+    every array element.
+    """
+    for name, value in reversed(bindings.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def computed_once(expression: str) -> str:
+    """A column of a ``select`` that the optimizer leaves where it is.
+
+    Otherwise it may copy a costly expression into later filters, or into the argument of a Python
+    function, where Spark cannot always evaluate nested lambdas.
+    """
+    return f"explode(array({expression}))"

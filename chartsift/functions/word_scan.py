@@ -1,0 +1,71 @@
+"""Boil texts down to the few words that matter, an Arrow batch at a time.
+
+This is the one step that touches every byte of the warehouse. Spark has no multi-pattern search:
+its built-ins cost a pass per literal, or a backtracking alternation that is slower still. Here
+the cost per byte is small and does not grow with the lexicon. What the words mean is decided in
+Spark SQL afterwards.
+
+Words are runs of ASCII letters, lower-cased, and come back in text order with their repeats.
+"""
+
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from chartsift.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_LETTERS_ONLY = bytes(byte if bytes([byte]).isalpha() else ord(" ") for byte in range(256)).lower()
+# Keeps each compiled alternation within the memory that RE2 allows one automaton.
+_PATTERNS_PER_AUTOMATON = 500
+
+
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    validity, offsets, data = texts.buffers()
+    letters = pa.py_buffer(bytes(data or b"").translate(_LETTERS_ONLY))
+    buffers = [validity, offsets, letters]
+    return pc.ascii_split_whitespace(
+        pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+    )
+
+
+def _sift(text: Column | str, wanted: Callable[[pa.Array], pa.Array]) -> Column:
+    @F.arrow_udf(ArrayType(StringType()))
+    def sift_words(texts: pa.Array) -> pa.Array:
+        by_text = _split_words(texts)
+        words = by_text.flatten()
+        kept = np.flatnonzero(wanted(words).to_numpy(zero_copy_only=False))
+        offsets = np.searchsorted(kept, by_text.offsets.to_numpy()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, words.take(kept).cast(pa.string()))
+
+    return sift_words(text)
+
+
+def words_among(text: Column | str, vocabulary: Iterable[str]) -> Column:
+    """The text's words that are in ``vocabulary``; empty for a null text."""
+    listed = pa.array(sorted(set(vocabulary)), pa.string())
+    return _sift(text, lambda words: pc.is_in(words, value_set=listed))
+
+
+def words_matching(text: Column | str, patterns: Iterable[str]) -> Column:
+    """The text's words in which one of the RE2 ``patterns`` is found; empty for a null text."""
+    listed = sorted(set(patterns))
+    alternations = [
+        "|".join(listed[first : first + _PATTERNS_PER_AUTOMATON])
+        for first in range(0, len(listed), _PATTERNS_PER_AUTOMATON)
+    ]
+
+    def wanted(words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        found = pa.repeat(False, len(coded.dictionary))
+        for alternation in alternations:
+            found = pc.or_(found, pc.match_substring_regex(coded.dictionary, alternation))
+        return found.take(coded.indices)
+
+    return _sift(text, wanted)
