@@ -1,0 +1,163 @@
+"""Fine-tuning pretrained, cased word vectors into a classifier, and exporting it to ONNX.
+
+The pretrained model is a table of token vectors: published clinical embeddings, or vectors learnt
+here from unlabelled text. Every parameter is tuned, the vectors included. A transformer has to be
+fine-tuned elsewhere; its export is scored by :mod:`chartsift.models.supplied` just like this one.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Word2Vec
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
+
+from chartsift.functions.markers import CLOSE, MAX_TOKENS, OPEN, tokens
+from chartsift.functions.sql import named
+from chartsift.models.descent import Learner
+from chartsift.models.networks import TermEncoder
+from chartsift.models.onnx_graph import FLOAT, Graph
+from chartsift.models.supplied import MODEL_FILE, TOKENIZER_FILE
+from chartsift.models.training import Schedule, Training, shard_count, train
+from chartsift.operators.codes import N_CLASSES
+from chartsift.operators.examples import TRAIN, VALID, Split
+from chartsift.operators.sizing import short_list
+from chartsift.sources.folders import COMPLETE, Folder
+
+VOCABULARY_SIZE = 50_000
+VECTOR_SIZE = 32
+LEARNING_RATE = 0.5
+SPECIAL_TOKENS = ("[UNK]", OPEN, CLOSE)
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """At most ``VOCABULARY_SIZE`` cased words, and a row of ``vectors`` for each."""
+
+    words: list[str]
+    vectors: np.ndarray
+
+    @classmethod
+    def from_table(cls, rows: DataFrame) -> "WordVectors":
+        """From rows of ``word`` and ``vector``."""
+        found = dict(short_list(rows.select("word", "vector"), "word vectors", VOCABULARY_SIZE))
+        words = sorted(found.keys() - set(SPECIAL_TOKENS))
+        if not words:
+            return cls([], np.zeros((0, VECTOR_SIZE), np.float32))
+        return cls(words, np.array([found[word] for word in words], np.float32))
+
+
+def _word_counts(texts: DataFrame, text: str) -> DataFrame:
+    words = texts.selectExpr(f"explode({tokens(text)}) AS word")
+    return words.groupBy("word").agg(*named(n="count(*)")).orderBy(F.desc("n"), "word")
+
+
+def read_word_vectors(spark: SparkSession, path: str, texts: DataFrame, text: str) -> WordVectors:
+    """From a file in word2vec's text format, the vectors of the words that ``texts`` use most."""
+    published = (
+        spark.read.text(path)
+        .selectExpr("split(trim(value), ' ') AS fields")
+        .where("size(fields) > 2")
+        .selectExpr(
+            "fields[0] AS word", "cast(slice(fields, 2, size(fields)) AS array<float>) AS vector"
+        )
+    )
+    vocabulary = _word_counts(texts, text).limit(VOCABULARY_SIZE)
+    return WordVectors.from_table(published.join(vocabulary, "word"))
+
+
+def pretrain_word_vectors(texts: DataFrame, text: str) -> WordVectors:
+    """Learn skip-gram vectors for the most frequent words of unlabelled texts."""
+    counts = [row.n for row in _word_counts(texts, text).take(VOCABULARY_SIZE + 1)]
+    min_count = counts[-1] + 1 if len(counts) > VOCABULARY_SIZE else 2
+    if not counts or counts[0] < min_count:
+        return WordVectors([], np.zeros((0, VECTOR_SIZE), np.float32))
+    skip_gram = Word2Vec(
+        vectorSize=VECTOR_SIZE,
+        minCount=min_count,
+        numPartitions=texts.sparkSession.sparkContext.defaultParallelism,
+        inputCol="tokens",
+        seed=0,
+    )
+    sentences = texts.selectExpr(f"{tokens(text)} AS tokens").dropna()
+    return WordVectors.from_table(skip_gram.fit(sentences).getVectors())
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """An encoder with its vocabulary, which starts with ``SPECIAL_TOKENS``, and parameters."""
+
+    vocabulary: list[str]
+    encoder: TermEncoder
+    parameters: np.ndarray
+
+    @classmethod
+    def from_pretrained(cls, pretrained: WordVectors) -> "LanguageModel":
+        """Add the marker tokens and an untrained classification layer."""
+        vocabulary = [*SPECIAL_TOKENS, *pretrained.words]
+        encoder = TermEncoder(
+            len(vocabulary), N_CLASSES, vocabulary.index(OPEN), vocabulary.index(CLOSE)
+        )
+        vectors = np.pad(pretrained.vectors, [(len(SPECIAL_TOKENS), 0), (0, 0)])
+        # Short vectors keep the tanh layer from starting out saturated.
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        return cls(vocabulary, encoder, encoder.start_from(0.3 * vectors / lengths.clip(1e-9)))
+
+    def fine_tune(self, split: Split, schedule: Schedule) -> tuple["LanguageModel", Training]:
+        """The model of the best round on the split's examples, and the course of training."""
+        tokenizer = self.tokenizer()
+
+        @F.arrow_udf(ArrayType(IntegerType()))
+        def token_ids(texts: pa.Array) -> pa.Array:
+            encoded = [tokenizer.encode(text).ids for text in texts.to_pylist()]
+            return pa.array(encoded, pa.list_(pa.int32()))
+
+        (training,) = train(
+            Learner(self.encoder, LEARNING_RATE),
+            self.parameters,
+            split.part(TRAIN).withColumn("inputs", token_ids("example_text")),
+            split.part(VALID).withColumn("inputs", token_ids("example_text")),
+            [schedule],
+            shard_count(split.sizes[TRAIN]),
+        )
+        return LanguageModel(self.vocabulary, self.encoder, training.best), training
+
+    def tokenizer(self):
+        """A Hugging Face tokenizer that keeps case and markers and stops at the input limit."""
+        from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+        numbers = {token: number for number, token in enumerate(self.vocabulary)}
+        tokenizer = Tokenizer(models.WordLevel(numbers, unk_token=SPECIAL_TOKENS[0]))
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"[ \t-\r]+"), behavior="removed")
+        tokenizer.add_special_tokens([OPEN, CLOSE])
+        tokenizer.enable_truncation(MAX_TOKENS)
+        return tokenizer
+
+    def export(self, spark: SparkSession, path: str) -> None:
+        """Write graph and tokenizer as the next version of the model folder ``path``."""
+        version = Folder(spark, path).next_version()
+        version.write_file(MODEL_FILE, self._to_onnx())
+        version.write_file(TOKENIZER_FILE, self.tokenizer().to_str())
+        version.write_file(COMPLETE, "")
+
+    def _to_onnx(self) -> bytes:
+        graph, reach = Graph(), self.encoder.reach
+        op, const = graph.apply, graph.constant
+        vectors, gates, outputs = self.encoder.unpack(self.parameters)
+        ids, mask = graph.input("input_ids"), graph.input("attention_mask")
+        places = op("CumSum", mask, const(1), exclusive=1)
+
+        def distance_from(marker_id: int) -> str:
+            is_marker = op("Cast", op("Equal", ids, const(marker_id)), to=FLOAT)
+            return op("Sub", places, op("ArgMax", is_marker, axis=1))
+
+        before = op("Min", distance_from(self.encoder.open_id), const(0))
+        after = op("Max", distance_from(self.encoder.close_id), const(0))
+        distance = op("Clip", op("Add", before, after), const(-reach), const(reach))
+        gate = op("Gather", const(gates, "float32"), op("Add", distance, const(reach)))
+        gated = op("Mul", op("Gather", const(vectors, "float32"), ids), gate)
+        present = op("Mul", gated, op("Unsqueeze", op("Cast", mask, to=FLOAT), const([2])))
+        hidden = op("Tanh", op("ReduceSum", present, const([1]), keepdims=0))
+        return graph.to_model(op("MatMul", hidden, const(outputs.T, "float32")))

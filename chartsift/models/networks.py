@@ -1,0 +1,73 @@
+"""The two networks that can be trained, in the form that :mod:`chartsift.models.descent` takes."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from chartsift.functions.shipping import ship_with_tasks
+from chartsift.models.descent import Backward, sum_runs
+
+ship_with_tasks(__name__)
+
+
+def linear(weights: np.ndarray, features: pa.ListArray) -> tuple[np.ndarray, Backward]:
+    """Softmax regression: each feature of an example adds its row of class weights."""
+    rows, lengths = features.flatten().to_numpy(), features.value_lengths().to_numpy()
+    return sum_runs(weights[rows], lengths), lambda errors: (rows, np.repeat(errors, lengths, 0))
+
+
+@dataclass(frozen=True)
+class TermEncoder:
+    """Token vectors, gated by their distance from the marked term, pooled through one tanh layer.
+
+    The parameter rows are, in order: the token vectors, one gate per distance up to ``reach`` on
+    either side, and one output vector per class.
+    """
+
+    n_tokens: int
+    n_classes: int
+    open_id: int
+    close_id: int
+    reach: int = 8
+
+    def unpack(self, parameters: np.ndarray) -> list[np.ndarray]:
+        """Token vectors, gates and output vectors."""
+        return np.split(parameters, [self.n_tokens, len(parameters) - self.n_classes])
+
+    def start_from(self, token_vectors: np.ndarray) -> np.ndarray:
+        """Parameters around pretrained vectors, with gates that close away from the term."""
+        width = token_vectors.shape[1]
+        closeness = 1 - np.abs(np.arange(-self.reach, self.reach + 1)) / self.reach
+        gates = np.repeat(closeness[:, None] ** 2, width, axis=1)
+        outputs = np.random.default_rng(0).normal(0, width**-0.5, (self.n_classes, width))
+        return np.vstack([token_vectors, gates, outputs]).astype(np.float32)
+
+    def __call__(self, parameters: np.ndarray, texts: pa.ListArray) -> tuple[np.ndarray, Backward]:
+        vectors, gates, outputs = self.unpack(parameters)
+        tokens, lengths = texts.flatten().to_numpy(), texts.value_lengths().to_numpy()
+        gate_nos = self._gate_numbers(tokens, lengths)
+        hidden = np.tanh(sum_runs(vectors[tokens] * gates[gate_nos], lengths))
+
+        def backward(errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            pooled = np.repeat(errors @ outputs * (1 - hidden**2), lengths, axis=0)
+            output_rows = np.arange(len(parameters) - self.n_classes, len(parameters))
+            rows = tokens, self.n_tokens + gate_nos, output_rows
+            gradients = pooled * gates[gate_nos], pooled * vectors[tokens], errors.T @ hidden
+            return np.concatenate(rows), np.vstack(gradients)
+
+        return hidden @ outputs.T, backward
+
+    def _gate_numbers(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        places = np.arange(len(tokens)) - (np.cumsum(lengths) - lengths)[owners]
+
+        def first_place(marker_id: int) -> np.ndarray:
+            marked, first = np.unique(owners[tokens == marker_id], return_index=True)
+            by_text = np.zeros(len(lengths), int)
+            by_text[marked] = places[tokens == marker_id][first]
+            return by_text[owners]
+
+        before = np.minimum(places - first_place(self.open_id), 0)
+        after = np.maximum(places - first_place(self.close_id), 0)
+        return np.clip(before + after, -self.reach, self.reach) + self.reach

@@ -1,0 +1,60 @@
+"""Writes a small ONNX model file, so that exporting needs no package beyond numpy.
+
+The numbers passed to ``_field`` are the field numbers of the public ``onnx.proto``.
+"""
+
+import numpy as np
+
+_IR_VERSION, _OPSET = 8, 17
+_ELEMENT_TYPES = {"float32": 1, "int64": 7}
+_INT_ATTRIBUTE = 2
+
+FLOAT = _ELEMENT_TYPES["float32"]
+
+
+def _varint(number: int) -> bytes:
+    low, rest = number & 0x7F, number >> 7
+    return bytes([low | 0x80]) + _varint(rest) if rest else bytes([low])
+
+
+def _field(number: int, value: int | str | bytes) -> bytes:
+    if isinstance(value, int):
+        return _varint(number << 3) + _varint(value)
+    payload = value.encode() if isinstance(value, str) else value
+    return _varint(number << 3 | 2) + _varint(len(payload)) + payload
+
+
+def _port(name: str, element_type: str) -> bytes:
+    return _field(1, name) + _field(2, _field(1, _field(1, _ELEMENT_TYPES[element_type])))
+
+
+class Graph:
+    """A graph under construction. Each method returns the name of the value that it adds."""
+
+    def __init__(self):
+        self._parts: list[bytes] = []
+
+    def input(self, name: str) -> str:
+        self._parts.append(_field(11, _port(name, "int64")))
+        return name
+
+    def constant(self, values, element_type: str = "int64") -> str:
+        name, array = f"constant_{len(self._parts)}", np.asarray(values, element_type)
+        shape = b"".join(_field(1, size) for size in array.shape)
+        content = _field(9, array.astype(array.dtype.newbyteorder("<")).tobytes())
+        tensor = shape + _field(2, _ELEMENT_TYPES[element_type]) + _field(8, name) + content
+        self._parts.append(_field(5, tensor))
+        return name
+
+    def apply(self, operator: str, *inputs: str, **attributes: int) -> str:
+        name = f"{operator}_{len(self._parts)}"
+        node = [*(_field(1, value) for value in inputs), _field(2, name), _field(4, operator)]
+        for key, value in attributes.items():
+            node.append(_field(5, _field(1, key) + _field(3, value) + _field(20, _INT_ATTRIBUTE)))
+        self._parts.append(_field(1, b"".join(node)))
+        return name
+
+    def to_model(self, output: str) -> bytes:
+        """The bytes of a model whose one output is the float tensor ``output``."""
+        graph = b"".join([*self._parts, _field(2, "graph"), _field(12, _port(output, "float32"))])
+        return _field(1, _IR_VERSION) + _field(7, graph) + _field(8, _field(2, _OPSET))
