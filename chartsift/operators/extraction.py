@@ -49,7 +49,7 @@ def batch_metrics(notes: DataFrame, lexicon: Lexicon, batch_size: int = BATCH_SI
     output = lexicon.term_map.categorize(flag_by_context(instances, lexicon.exclusions))
     per_instance = named(
         n_rows="count(instance_id)",
-        is_flagged=f"bool_or({IS_FLAGGED})",
+        is_flagged=f"bool_or(instance_id IS NOT NULL AND {IS_FLAGGED})",
         is_uncategorized="count(instance_id) > 0 AND count(category1) = 0",
     )
     per_note = {
