@@ -75,10 +75,34 @@ PLAIN = plain_splitter()
 ABBREVIATION_AWARE = abbreviation_aware_splitter()
 
 
+def _pieces(text: str, splitter: str) -> str:
+    return f"regexp_extract_all({text}, {literal(splitter)}, 0)"
+
+
 def with_pieces(text: str, splitter: str, body: str) -> str:
     """Evaluate ``body`` over the text's ``pieces`` and ``ends``, the offset just past each."""
     return let(
         body,
-        pieces=f"regexp_extract_all({text}, {literal(splitter)}, 0)",
+        pieces=_pieces(text, splitter),
         ends=running_totals("transform(pieces, piece -> length(piece))", "size(pieces)"),
     )
+
+
+def map_pieces_holding(text: str, splitter: str, needles: str, body: str) -> str:
+    """The array of ``body`` for each piece that, lower-cased, holds one of the ``needles``.
+
+    ``body`` sees all ``pieces``, the piece's number ``n`` and ``piece_end``, the offset just past
+    it. Offsets are worked out for these few pieces only.
+    """
+    numbers = f"""transform(
+        transform(pieces, piece -> lower(piece)),
+        (folded, n) -> if(exists({needles}, needle -> contains(folded, needle)), n, -1))"""
+    strides = """transform(chosen, (n, j) -> aggregate(
+        sequence(coalesce(get(chosen, j - 1) + 1, 0), n),
+        0,
+        (passed, k) -> passed + length(pieces[k])))"""
+    return let(
+        f"zip_with(chosen, {running_totals(strides, 'size(chosen)')}, (n, piece_end) -> {body})",
+        pieces=_pieces(text, splitter),
+        chosen=f"array_remove({numbers}, -1)",
+    )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chartsift.functions.arrays import count_leading, elements
-from chartsift.functions.sentences import PLAIN, with_pieces
+from chartsift.functions.sentences import PLAIN, map_pieces_holding, with_pieces
 from chartsift.functions.spans import match_spans
 from chartsift.functions.sql import let, named
 from chartsift.functions.text import indent, is_blank, normalize_term, strip, tidy
@@ -25,13 +25,18 @@ CONTEXT_REACH = 2
 WINS_SPAN = "coalesce(line_no < array_min(rivals), true)"
 
 _CANDIDATE_TEXT = "if(size(note_rules) > 0, note_text, NULL)"
-_SENT_START = f"ends[n] - length(piece) + {indent('piece')}"
+
+
+def _sentence_start(piece: str, piece_end: str) -> str:
+    return f"{piece_end} - length({piece}) + {indent(piece)}"
 
 
 def note_sentences(notes: DataFrame, splitter: str = PLAIN) -> DataFrame:
     """One row per note and sentence, with its number and the offset at which it starts."""
     sentences = f"""transform(pieces, (piece, n) -> named_struct(
-        'sent_num', n, 'sent_start', {_SENT_START}, 'sentence', {strip("piece")}))"""
+        'sent_num', n,
+        'sent_start', {_sentence_start("piece", "ends[n]")},
+        'sentence', {strip("piece")}))"""
     # The result holds all of the text, so here it is cheaper to drop repeated notes first.
     texts = notes.selectExpr("note_id", "note_text").where("note_text IS NOT NULL").distinct()
     return texts.selectExpr("note_id", f"inline({with_pieces('note_text', splitter, sentences)})")
@@ -68,25 +73,27 @@ def _scan_sentences(
     keep_unmatched: bool,
 ) -> DataFrame:
     """One row per sentence that holds an anchor, with its neighbours and its ``matches``."""
+    sent_start = _sentence_start("pieces[n]", "piece_end")
     fields = {
         "sent_num": "n",
-        "sent_start": _SENT_START,
-        "sentence": strip("piece"),
+        "sent_start": sent_start,
+        "sentence": strip("pieces[n]"),
         "sentences_before": elements("pieces", f"n - {CONTEXT_REACH}", str(CONTEXT_REACH)),
         "sentences_after": elements("pieces", "n + 1", str(CONTEXT_REACH)),
-        "sentence_rules": rules_worth_trying("note_rules", "piece"),
+        "sentence_rules": rules_worth_trying("note_rules", "pieces[n]"),
     }
-    per_note = {"note_rules": rules_for_note(rules)}
+    per_note = {"note_anchors": "array_distinct(flatten(note_rules.anchors))"}
     if note_wide_rules is not None:
-        per_note["note_spans"] = rule_spans(rules_for_note(note_wide_rules), "note_text")
-        fields["note_wide_matches"] = _touching("note_spans", _SENT_START, "ends[n]")
+        per_note["note_spans"] = rule_spans(rules_for_note(note_wide_rules), _CANDIDATE_TEXT)
+        fields["note_wide_matches"] = _touching("note_spans", sent_start, "piece_end")
     described = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    candidates = f"""array_compact(transform(pieces, (piece, n) ->
-        if(size({fields["sentence_rules"]}) > 0, named_struct({described}), NULL)))"""
+    sentences = map_pieces_holding(
+        _CANDIDATE_TEXT, splitter, "note_anchors", f"named_struct({described})"
+    )
     carried = [name for name in notes.columns if name != "note_text"]
-    sentences = with_pieces(_CANDIDATE_TEXT, splitter, candidates)
     return (
         with_anchor_words(notes, [*rules, *(note_wide_rules or ())])
+        .selectExpr("*", f"{rules_for_note(rules)} AS note_rules")
         .selectExpr("*", *(f"{value} AS {name}" for name, value in per_note.items()))
         .selectExpr(*carried, _inline(sentences, keep_unmatched))
         .selectExpr(
