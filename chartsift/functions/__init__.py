@@ -1,6 +1 @@
-"""Row-level building blocks.
-
-Most functions here take and return Spark SQL expression text. A nested lambda expression built
-from ``Column`` objects costs hundreds of calls into the JVM each time a plan is made, which adds
-up in batch loops and streams; as text it costs one.
-"""
+"""Column functions: everything here works within one row and shuffles nothing."""

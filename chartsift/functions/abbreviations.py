@@ -1,0 +1,54 @@
+"""Tell the dots that end a sentence from those of titles, initials and list numbers."""
+
+import re
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+
+from chartsift.functions.scanning import has_match
+from chartsift.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Abbreviations that always lead on to something, so that their dot never ends a sentence.
+LEADING_ABBREVIATIONS = """
+    approx capt cf col cpl dr drs e.g esp i.e incl lt maj mr mrs mt mx prof pvt rev sgt viz vs
+""".split()
+# Titles that count only in this case: in capitals they are clinical terms.
+CASED_TITLES = ["Ft", "Gen", "Ms", "St"]
+# Abbreviations that may also close a sentence; they do when a capital follows.
+CLOSING_ABBREVIATIONS = """
+    appt apr aug ave blvd cap caps cm co dec dept dx etc ext feb fig ft hosp hr hrs hx inc jan jr
+    jul jun kg lb lbs mar max mcg mg min ml mm mo mos neg no nov oct oz pos prn pt pts rd rm rx sec
+    sep sept sr sx tab tabs tbsp tel temp tsp tx vol wk wks wt yr yrs
+""".split()
+
+
+def _ending_in(*spellings: str) -> str:
+    return rf"(?:^|[^\pL\pN./'°-])(?:{'|'.join(spellings)})\.$"
+
+
+def _any_case(spellings: Iterable[str]) -> str:
+    return f"(?i:{'|'.join(map(re.escape, spellings))})"
+
+
+_TITLE = _ending_in(_any_case(LEADING_ABBREVIATIONS), *CASED_TITLES)
+_INITIAL = _ending_in(r"\p{Lu}")
+_KIND_OR_UNIT = r"(?:\d|(?i:vitamin|hepatitis|type|group|plan))\p{Zs}\p{Lu}\.$"
+_LIST_NUMBER = r"(?:^|\n|[:;]\s)\s*\d{1,2}\.$"
+_SHORT_FORM = _ending_in(_any_case(CLOSING_ABBREVIATIONS))
+_DOTTED_FORM_OR_ELLIPSIS = r"\.\pL?\.$"
+_OPENS_WITH_CAPITAL = r"^\s*\p{Lu}"
+
+
+def runs_on(pieces: pa.Array) -> np.ndarray:
+    """For consecutive pieces of text cut after every stop, whether each goes on in the next."""
+    capital_follows = np.roll(has_match(pieces, _OPENS_WITH_CAPITAL), -1)
+    return (
+        has_match(pieces, _TITLE)
+        | has_match(pieces, _LIST_NUMBER)
+        | (has_match(pieces, _INITIAL) & ~has_match(pieces, _KIND_OR_UNIT))
+        | (has_match(pieces, _SHORT_FORM) & ~capital_follows)
+        | (has_match(pieces, _DOTTED_FORM_OR_ELLIPSIS) & ~capital_follows)
+    )

@@ -3,11 +3,13 @@
 import re
 
 MIN_ANCHOR_LENGTH = 3
+MAX_SPELLINGS = 4
 
 # The Java regex syntax that is understood here. Anything else leaves a pattern without anchors.
 _TOKEN = re.compile(
     r"""
-      (?P<letter>[A-Za-z])
+      (?P<optional_letter>[A-Za-z]\?[?+]?)
+    | (?P<letter>[A-Za-z])
     | (?P<optional>(?:[?*]|\{0+(?:,\d*)?\})[?+]?)
     | (?P<repeated>(?:\+|\{\d+(?:,\d*)?\})[?+]?)
     | (?P<lookaround>\(\?<?[=!])
@@ -28,29 +30,31 @@ _TOKEN = re.compile(
 def required_anchors(pattern: str) -> tuple[str, ...]:
     """Runs of lower-case letters of which every match of a valid pattern holds at least one.
 
-    Case aside, a text without any of them cannot match. The result is empty when nothing can be
-    promised; such a pattern has to be tried on every text.
+    Case aside, a text without any of them cannot match. Where nothing can be promised, the only
+    anchor is the empty string, which every text holds.
     """
     tokens = [(token.lastgroup, token.group()) for token in _TOKEN.finditer(pattern)]
     if any(kind == "unknown" for kind, _ in tokens):
-        return ()
-    return tuple(sorted(_group_anchors([("close", ")"), *reversed(tokens)])))
+        return ("",)
+    return tuple(sorted(_group_anchors([("close", ")"), *reversed(tokens)]))) or ("",)
 
 
 def _group_anchors(unread: list[tuple[str, str]]) -> set[str]:
     """Pop tokens up to the end of the group; join the best anchors of each of its branches."""
     branches: list[list[set[str]]] = [[]]
-    run = ""
+    spellings = {""}
     kind = None
     while kind != "close":
         kind, text = unread.pop()
         inner = _group_anchors(unread) if kind in ("group", "lookaround") else set()
+        longer = {spelling + text[0].lower() for spelling in spellings}
         if kind == "letter" and unread[-1][0] != "optional":
-            run += text.lower()
+            spellings = longer
             continue
-        if len(run) >= MIN_ANCHOR_LENGTH:
-            branches[-1].append({run})
-        run = ""
+        if _shortest(spellings) >= MIN_ANCHOR_LENGTH:
+            branches[-1].append(spellings)
+        goes_on = kind == "optional_letter" and unread[-1][0] == "letter"
+        spellings = spellings | longer if goes_on and len(spellings) < MAX_SPELLINGS else {""}
         if kind == "group" and inner and unread[-1][0] != "optional":
             branches[-1].append(inner)
         elif kind == "either":

@@ -1,29 +1,36 @@
-"""Array algorithms that stay near-linear, so that one very long note cannot stall a task."""
+"""Array functions that stay near-linear, so that one very long note cannot stall a task."""
 
 from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def running_totals(numbers: str, size: str) -> str:
-    """Inclusive prefix sums of an int array of ``size`` elements, by doubling the stride."""
-    return f"""aggregate(
-        sequence(0, int(log2(greatest({size}, 1)))),
-        {numbers},
-        (totals, stride) -> transform(
-            totals, (total, k) -> total + coalesce(get(totals, k - shiftleft(1, stride)), 0)))"""
 
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even if a lambda in ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def count_leading(array: str, holds: Callable[[str], str]) -> str:
-    """Binary search: how many elements meet a condition that only a leading run can meet."""
-    probe = holds(f"get({array}, passed + shiftleft(1, stride) - 1)")
-    return f"""aggregate(
-        sequence(int(log2(size({array}) + 1)), 0, -1),
-        0,
-        (passed, stride) -> if({probe}, passed + shiftleft(1, stride), passed))"""
 
+def running_totals(numbers: Column, count: Column) -> Column:
+    """Inclusive prefix sums of ``count`` integers, in a logarithmic number of sweeps."""
 
-def elements(array: str, start: str, count: str) -> str:
-    """``count`` elements from 0-based ``start``, null beyond either end of the array.
+    def add_earlier(totals: Column, stride: Column) -> Column:
+        return F.transform(totals, lambda total, k: total + F.zeroifnull(F.get(totals, k - stride)))
 
-    Unlike ``slice`` inside a lambda, this does not copy the rest of the array.
-    """
-    return f"transform(array_repeat({start}, {count}), (origin, k) -> get({array}, origin + k))"
+    return F.aggregate(_strides(count), numbers, add_earlier)
+
+
+def last_where(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """Binary search for the last item that meets a condition which only a leading run meets."""
+
+    def advance(last: Column, stride: Column) -> Column:
+        ahead = last + stride
+        return F.when(holds(F.get(items, ahead)), ahead).otherwise(last)
+
+    return F.get(items, F.aggregate(_strides(F.size(items)), F.lit(-1), advance))
+
+
+def _strides(count: Column) -> Column:
+    """The powers of two up to ``count``, largest first."""
+    exponents = F.sequence(F.floor(F.log2(F.greatest(count, F.lit(1)))), F.lit(0))
+    return F.transform(exponents, lambda exponent: F.pow(2.0, exponent).cast("int"))

@@ -1,53 +1,59 @@
 """The markers that point out a term in its context, for the classifier and for people."""
 
-from chartsift.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chartsift.functions.text import tidy
 
 OPEN, CLOSE = "[TERM]", "[/TERM]"
 MAX_TOKENS = 256
 
 _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _HIGHLIGHT_TAGS = {OPEN: "<span class='highlight'>", CLOSE: "</span>"}
-_TOKEN = literal(r"\S+")
-_WORD_AFTER_TERM = literal(r"\[/(?:TERM|term)\] *+([A-Za-z]*)")
-
 
-def _replace_each(text: str, replacements: dict[str, str]) -> str:
-    for old, new in replacements.items():
-        text = f"replace({text}, {literal(old)}, {literal(new)})"
-    return text
 
-
-def marked(term: str) -> str:
+def marked(term: Column | str) -> Column:
     """The term between markers, each with a space on both sides."""
-    return f"concat(' {OPEN} ', {term}, ' {CLOSE} ')"
+    return F.concat(F.lit(f" {OPEN} "), term, F.lit(f" {CLOSE} "))
 
 
-def upper_case_markers(text: str) -> str:
+def upper_case_markers(text: Column | str) -> Column:
     """The text with the lower-case markers of older snippets in their present form."""
     return _replace_each(text, {OPEN.lower(): OPEN, CLOSE.lower(): CLOSE})
 
 
-def has_marked_term(text: str) -> str:
-    """Whether an opening marker is followed, anywhere later, by a closing one of the same case."""
-    checks = (
-        f"(contains({text}, '{start}') AND locate('{end}', {text}, instr({text}, '{start}')) > 0)"
-        for start, end in ((OPEN, CLOSE), (OPEN.lower(), CLOSE.lower()))
-    )
-    return f"coalesce({' OR '.join(checks)}, false)"
+def has_marker_pair(text: Column | str, opening: str = OPEN, closing: str = CLOSE) -> Column:
+    """Whether an opening marker is followed, anywhere later, by a closing one; false for null."""
+    opens_at = F.instr(text, opening)
+    return F.isnotnull(text) & (opens_at > 0) & F.substr(text, opens_at).contains(closing)
 
 
-def word_after_term(text: str) -> str:
+def word_after_term(text: Column | str) -> Column:
     """The lower-cased word right after the first closing marker; empty if there is none."""
-    return f"lower(regexp_extract({text}, {_WORD_AFTER_TERM}, 1))"
+    return F.lower(F.regexp_extract(text, r"\[/(?:TERM|term)\] *+([A-Za-z]*)", 1))
 
 
-def highlighted(text: str) -> str:
+def highlighted(text: Column | str) -> Column:
     """The text as escaped, preformatted HTML with the marked term highlighted."""
     escaped = _replace_each(upper_case_markers(text), _HTML_ENTITIES)
-    return f"concat('<pre>', {_replace_each(escaped, _HIGHLIGHT_TAGS)}, '</pre>')"
+    return F.concat(F.lit("<pre>"), _replace_each(escaped, _HIGHLIGHT_TAGS), F.lit("</pre>"))
 
 
-def tokens(text: str) -> str:
+def tokens(text: Column | str) -> Column:
     """The text split at white space, case kept, with every marker a token of its own."""
-    spaced = _replace_each(text, {OPEN: f" {OPEN} ", CLOSE: f" {CLOSE} "})
-    return f"regexp_extract_all({spaced}, {_TOKEN}, 0)"
+    return F.array_remove(F.split(_spaced_tokens(text), " "), "")
+
+
+def model_text(text: Column | str, max_tokens: int = MAX_TOKENS) -> Column:
+    """The tokens that fit into a model's input, joined by single spaces."""
+    return F.substring_index(_spaced_tokens(text), " ", max_tokens)
+
+
+def _spaced_tokens(text: Column | str) -> Column:
+    return tidy(_replace_each(text, {OPEN: f" {OPEN} ", CLOSE: f" {CLOSE} "}))
+
+
+def _replace_each(text: Column | str, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -1,41 +1,48 @@
 """Ratios, agreement and calendar buckets shared by the reports."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def share(part: str, whole: str) -> str:
-    """``part / whole``, and 0 where there is no whole."""
-    return f"coalesce(try_divide({part}, {whole}), 0D)"
+_SECONDS_PER_DAY = 86_400
+# 2 ** 14 buckets: a sketch of 8 KB with a standard error below 1%.
+_SKETCH_BITS = 14
 
 
-def wide(count: str) -> str:
-    """A count in a type whose products cannot overflow."""
-    return f"cast({count} AS decimal(18, 0))"
+def share(part: Column | str, whole: Column | str) -> Column:
+    """``part / whole``, and 0 where the whole is 0."""
+    return F.zeroifnull(F.try_divide(part, whole))
 
 
-def kappa(cases: str, agreed: str, chance: str) -> str:
+def count_product(one: Column, other: Column) -> Column:
+    """The exact product of two counts, which may exceed a 64-bit integer."""
+    return one.cast("decimal(18, 0)") * other.cast("decimal(18, 0)")
+
+
+def kappa(cases: Column, agreed: Column, chance: Column) -> Column:
     """Cohen's kappa, null if undefined. ``chance`` sums the raters' count products per class."""
-    observed = f"{wide(cases)} * {wide(agreed)} - ({chance})"
-    possible = f"{wide(cases)} * {wide(cases)} - ({chance})"
-    return f"try_divide(double({observed}), double({possible}))"
+    observed = count_product(cases, agreed) - chance
+    possible = count_product(cases, cases) - chance
+    return F.try_divide(observed.cast("double"), possible.cast("double"))
 
 
-def number_or_null(value: str) -> str:
+def nan_to_null(value: Column | str) -> Column:
     """The value with NaN made null, so that aggregates pass over it."""
-    return f"nanvl({value}, NULL)"
+    return F.nanvl(value, F.lit(None))
 
 
-def distinct_sketch(value: str) -> str:
-    """Aggregate non-null values into a mergeable sketch of 8 KB, with under 1% standard error.
+def distinct_sketch(value: Column | str) -> Column:
+    """Aggregate the non-null values into a mergeable sketch of their distinct count.
 
     Values are hashed first because the sketch would pass over an empty string.
     """
-    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), 14)"
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _SKETCH_BITS)
 
 
-def utc_day(instant: str) -> str:
+def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_month(instant: str) -> str:
+def utc_month(instant: Column | str) -> Column:
     """The first day of a timestamp's UTC month."""
-    return f"trunc({utc_day(instant)}, 'month')"
+    return F.trunc(utc_day(instant), "month")

@@ -1,108 +1,138 @@
-"""Sentence splitters.
+"""Split notes into sentences with exact offsets.
 
-A splitter is a Java regular expression whose consecutive matches, the *pieces*, are each one
-sentence with the white space before it. No character before the last sentence is left out, so
-offsets follow from the pieces' lengths.
+No Spark function reports where in a text its pieces lie, so this is an Arrow UDF. It finds the
+cuts of a whole batch of notes with array operations on their bytes.
 """
 
-from collections.abc import Iterable
+import re
+import string
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from chartsift.functions.arrays import running_totals
-from chartsift.functions.sql import let, literal
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-MAX_SENTENCE_LENGTH = 200
+from chartsift.functions.abbreviations import runs_on
+from chartsift.functions.scanning import as_lists, from_bytes, has_any, to_bytes, which_found
+from chartsift.functions.shipping import ship_with_tasks
 
-# Abbreviations that always lead on to something, so that their dot never ends a sentence.
-LEADING_ABBREVIATIONS = (
-    "approx", "capt", "cf", "col", "cpl", "dr", "drs", "e.g", "esp", "i.e", "incl", "lt", "maj",
-    "mr", "mrs", "mt", "mx", "prof", "pvt", "rev", "sgt", "viz", "vs",
-)
-# Titles that count only in this case: in capitals they are clinical terms.
-CASED_TITLES = ("Ms", "St", "Ft", "Gen")
-# Abbreviations that may also close a sentence; they do when a capital follows.
-CLOSING_ABBREVIATIONS = (
-    "appt", "apr", "aug", "ave", "blvd", "cap", "caps", "cm", "co", "dec", "dept", "dx", "etc",
-    "ext", "feb", "fig", "ft", "hosp", "hr", "hrs", "hx", "inc", "jan", "jr", "jul", "jun", "kg",
-    "lb", "lbs", "mar", "max", "mcg", "mg", "min", "ml", "mm", "mo", "mos", "neg", "no", "nov",
-    "oct", "oz", "pos", "prn", "pt", "pts", "rd", "rm", "rx", "sec", "sep", "sept", "sr", "sx",
-    "tab", "tabs", "tbsp", "tel", "temp", "tsp", "tx", "vol", "wk", "wks", "wt", "yr", "yrs",
-)
+ship_with_tasks(__name__)
 
-_PARAGRAPH_END = r"(?=[^\S\n]*+\n[^\S\n]*+\n|\s*+\z)"
+_SENTENCE = "sent_num: int, sent_start: int, sentence: string"
+_SURROUNDINGS = "before: array<string>, after: array<string>, patterns: array<int>"
+_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 
 
-def _splitter(max_length: int, may_break: str) -> str:
-    """A splitter that breaks after punctuation, or wraps, only where ``may_break`` holds."""
-    rest = max_length - 1
-    ways_to_end = (
-        # The usual sentence, on one line with one stop: a shortcut for the next alternative.
-        rf"[^.!?\n]{{0,{rest}}}+[.!?](?!\S){may_break}",
-        rf".{{1,{max_length}}}?(?!\S)(?:(?<=[.!?]){may_break}|{_PARAGRAPH_END})",
-        rf".{{0,{rest}}}\S(?=\s){may_break}",
-        rf".{{0,{rest}}}\S(?=\s)",
-        rf".{{{max_length}}}",
-    )
-    return rf"(?s)\G\s*+(?:{'|'.join(dict.fromkeys(ways_to_end))})"
+@dataclass(frozen=True)
+class Splitter:
+    """Breaks after ``.``, ``!`` or ``?`` and at blank lines, and wraps long sentences at a space.
 
-
-def plain_splitter(max_length: int = MAX_SENTENCE_LENGTH) -> str:
-    """Break after ``.``, ``!`` or ``?`` and at blank lines; wrap longer sentences at a space."""
-    return _splitter(max_length, may_break="")
-
-
-def abbreviation_aware_splitter(max_length: int = MAX_SENTENCE_LENGTH) -> str:
-    """Like the plain splitter, but read on past titles, initials, abbreviations, list numbers."""
-
-    def any_of(spellings: Iterable[str]) -> str:
-        return "|".join(spelling.replace(".", r"\.") for spelling in spellings)
-
-    word_start = r"(?<![\p{L}\p{N}./'°-])"
-    no_capital_follows = r"\s++[^\p{Lu}]"
-    sentence_goes_on = (
-        rf"(?<={word_start}(?:(?i:{any_of(LEADING_ABBREVIATIONS)})|{any_of(CASED_TITLES)})\.)",
-        rf"(?<={word_start}(?i:{any_of(CLOSING_ABBREVIATIONS)})\.){no_capital_follows}",
-        # An initial, unless the letter names a kind or a unit, as in "vitamin D." or "38 C."
-        rf"(?<={word_start}(?<!\d\h|(?i:vitamin|hepatitis|type|group|plan)\h)\p{{Lu}}\.)",
-        # A dotted form such as "b.i.d.", or an ellipsis.
-        rf"(?<=\.\p{{L}}\.|\.\.){no_capital_follows}",
-        # A list number at the start of a line or sentence, or after a colon.
-        r"(?<=(?:\A|\n|[.:;]\h)\h{0,8}\d{1,2}\.)",
-    )
-    return _splitter(max_length, may_break=f"(?!{'|'.join(sentence_goes_on)})")
-
-
-PLAIN = plain_splitter()
-ABBREVIATION_AWARE = abbreviation_aware_splitter()
-
-
-def _pieces(text: str, splitter: str) -> str:
-    return f"regexp_extract_all({text}, {literal(splitter)}, 0)"
-
-
-def with_pieces(text: str, splitter: str, body: str) -> str:
-    """Evaluate ``body`` over the text's ``pieces`` and ``ends``, the offset just past each."""
-    return let(
-        body,
-        pieces=_pieces(text, splitter),
-        ends=running_totals("transform(pieces, piece -> length(piece))", "size(pieces)"),
-    )
-
-
-def map_pieces_holding(text: str, splitter: str, needles: str, body: str) -> str:
-    """The array of ``body`` for each piece that, lower-cased, holds one of the ``needles``.
-
-    ``body`` sees all ``pieces``, the piece's number ``n`` and ``piece_end``, the offset just past
-    it. Offsets are worked out for these few pieces only.
+    With ``knows_abbreviations`` it reads on past titles, initials, abbreviations and list numbers.
+    Sentences are trimmed and numbered from 0; offsets and lengths count code points.
     """
-    numbers = f"""transform(
-        transform(pieces, piece -> lower(piece)),
-        (folded, n) -> if(exists({needles}, needle -> contains(folded, needle)), n, -1))"""
-    strides = """transform(chosen, (n, j) -> aggregate(
-        sequence(coalesce(get(chosen, j - 1) + 1, 0), n),
-        0,
-        (passed, k) -> passed + length(pieces[k])))"""
-    return let(
-        f"zip_with(chosen, {running_totals(strides, 'size(chosen)')}, (n, piece_end) -> {body})",
-        pieces=_pieces(text, splitter),
-        chosen=f"array_remove({numbers}, -1)",
-    )
+
+    max_length: int = 200
+    knows_abbreviations: bool = False
+
+    def sentences(self, text: Column | str) -> Column:
+        """All sentences of a text, as ``array<struct<sent_num, sent_start, sentence>>``."""
+
+        @F.arrow_udf(f"array<struct<{_SENTENCE}>>")
+        def split_sentences(texts: pa.Array) -> pa.Array:
+            owners, sentences = self.split(texts)
+            return as_lists(sentences.to_struct_array(), owners, len(texts))
+
+        return split_sentences(text)
+
+    def sentences_with(self, text: Column | str, patterns: Sequence[str], reach: int = 0) -> Column:
+        """Only the sentences in whose lower-cased form RE2 finds one of the ``patterns``.
+
+        Each also lists the positions of those ``patterns``, and up to ``reach`` sentences
+        ``before`` and ``after`` it. A text without any of the patterns is not even split.
+        """
+
+        @F.arrow_udf(f"array<struct<{_SENTENCE}, {_SURROUNDINGS}>>")
+        def pick_sentences(texts: pa.Array) -> pa.Array:
+            owners, sentences = self.split(pc.if_else(has_any(texts, patterns), texts, None))
+            places = np.flatnonzero(has_any(sentences["sentence"], patterns))
+            picked = sentences.take(places)
+            for side, steps in (("before", range(-reach, 0)), ("after", range(1, reach + 1))):
+                neighbours = _neighbours(sentences["sentence"], owners, places, steps)
+                picked = picked.append_column(side, neighbours)
+            picked = picked.append_column("patterns", which_found(picked["sentence"], patterns))
+            return as_lists(picked.to_struct_array(), owners[places], len(texts))
+
+        return pick_sentences(text)
+
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
+        """The sentences of a batch of texts in order, after the position of each one's text."""
+        data, bounds = to_bytes(texts)
+        cuts = self._cuts(data, bounds)
+        pieces = from_bytes(data, cuts)
+        unindented = pc.ascii_ltrim_whitespace(pieces)
+        lengths = pc.utf8_length(unindented).to_numpy()
+        kept = np.flatnonzero(lengths)
+        owners = np.searchsorted(bounds, cuts[kept], side="right") - 1
+        code_points = np.append(0, np.cumsum(pc.utf8_length(pieces)))
+        text_starts = code_points[np.searchsorted(cuts, bounds)]
+        starts = code_points[kept + 1] - lengths[kept] - text_starts[owners]
+        sentences = {
+            "sent_num": pa.array(np.arange(len(kept)) - owners.searchsorted(owners), pa.int32()),
+            "sent_start": pa.array(starts, pa.int32()),
+            "sentence": pc.ascii_rtrim_whitespace(unindented.take(kept)).cast(pa.string()),
+        }
+        return owners, pa.record_batch(sentences)
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The byte offsets, in order, between which lie one sentence or only white space."""
+        paragraphs = _merge(bounds, _blank_lines(data))
+        cuts = _merge(paragraphs, _stops(data))
+        if self.knows_abbreviations:
+            cuts = _merge(paragraphs, cuts[1:][~runs_on(from_bytes(data, cuts))])
+        return _merge(cuts, self._wraps(data, cuts))
+
+    def _wraps(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Cuts in overlong pieces: at the last space that fits, if possible not after a dot."""
+        fitting = f".{{1,{self.max_length}}}"
+        endings = rf"{fitting}+\Z|{fitting}(?<![\s.])(?=\s)|{fitting}(?=\s)|{fitting}"
+        line = re.compile(rf"\s*+(?:{endings})", re.ASCII | re.DOTALL)
+        wraps = []
+        for piece in np.flatnonzero(np.diff(cuts) > self.max_length):
+            text = data[cuts[piece] : cuts[piece + 1]].tobytes().rstrip().decode()
+            sizes = [len(part.encode()) for part in line.findall(text)]
+            wraps.extend(cuts[piece] + np.cumsum(sizes))
+        return np.array(wraps, np.int64)
+
+
+PLAIN = Splitter()
+ABBREVIATION_AWARE = Splitter(knows_abbreviations=True)
+
+
+def _stops(data: np.ndarray) -> np.ndarray:
+    """The offsets of white space that directly follows ``.``, ``!`` or ``?``."""
+    head = data[:-1]
+    after_mark = np.flatnonzero((head == ord(".")) | (head == ord("!")) | (head == ord("?"))) + 1
+    return after_mark[_IS_SPACE[data[after_mark]]]
+
+
+def _blank_lines(data: np.ndarray) -> np.ndarray:
+    """The offsets of line feeds from which only white space leads to the next line feed."""
+    line_feeds = np.flatnonzero(data == ord("\n"))
+    return line_feeds[:-1][np.asarray(pc.ascii_is_space(from_bytes(data, line_feeds)))]
+
+
+def _neighbours(
+    sentences: pa.Array, owners: np.ndarray, places: np.ndarray, steps: range
+) -> pa.ListArray:
+    """For each place, the sentences that lie ``steps`` away from it in the same text."""
+    nearby = places[:, None] + np.array(steps, int)
+    exists = (nearby >= 0) & (nearby < len(owners))
+    wanted = exists & (owners.take(nearby, mode="clip") == owners[places, None])
+    return as_lists(sentences.take(nearby[wanted]), wanted.nonzero()[0], len(places))
+
+
+def _merge(*offsets: np.ndarray) -> np.ndarray:
+    return np.sort(np.concatenate(offsets), kind="stable")

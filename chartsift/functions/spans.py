@@ -1,24 +1,24 @@
-"""Regular-expression matches with their positions, for which Spark has no function."""
+"""Java regex matches together with their positions, for which Spark has no function."""
 
-from chartsift.functions.arrays import running_totals
-from chartsift.functions.sql import let
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from chartsift.functions.arrays import running_totals, using
 
-def match_spans(text: str, pattern: str) -> str:
-    """Non-empty matches from left to right as ``array<struct<start, stop, text>>``.
+# A sequence of noncharacters, which Unicode reserves for use inside a program.
+_FENCE = "\ufdd0\ufdef\ufdd7"
 
-    Offsets count code points; ``stop`` is exclusive. They are the running lengths of the matches
-    and of the gaps between them. Gaps are paired with matches from the right, because Java's split
-    leaves out the first gap when the text starts with an empty match.
+
+def match_spans(text: Column, pattern: Column) -> Column:
+    """The non-blank matches, left to right, as ``array<struct<raw_term, stop>>``.
+
+    ``stop`` is the offset, in code points, just past the match. Fencing each match and splitting
+    at the fences gives gaps and matches in turn, and their running lengths are the offsets.
     """
-    gap = "get(gaps, hit_no + size(gaps) - size(hits) - 1)"
-    strides = f"transform(hits, (hit, hit_no) -> coalesce(length({gap}), 0) + length(hit))"
-    located = f"""zip_with(
-        hits,
-        {running_totals(strides, "size(hits)")},
-        (hit, stop) -> named_struct('start', stop - length(hit), 'stop', stop, 'text', hit))"""
-    return let(
-        f"filter({located}, hit -> hit.text != '')",
-        hits=f"regexp_extract_all({text}, {pattern}, 0)",
-        gaps=f"if(size(hits) > 0, split({text}, {pattern}, -1), hits)",
-    )
+
+    def locate(parts: Column) -> Column:
+        stops = running_totals(F.transform(parts, F.length), F.size(parts))
+        located = F.arrays_zip(parts, stops).cast("array<struct<raw_term: string, stop: int>>")
+        return F.filter(located, lambda part, k: (k % 2 == 1) & part["raw_term"].rlike(r"\S"))
+
+    return using(F.split(F.regexp_replace(text, pattern, f"{_FENCE}$0{_FENCE}"), _FENCE), locate)

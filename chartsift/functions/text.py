@@ -2,46 +2,43 @@
 
 import string
 
-from chartsift.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-LINE_FEED = "chr(10)"
-_WHITE_SPACE = literal(string.whitespace)
-_UNEVEN_SPACE = literal(r"\s\s+|[\t-\r]")
 
-
-def strip(text: str) -> str:
+def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return f"trim(BOTH {_WHITE_SPACE} FROM {text})"
+    return F.btrim(text, F.lit(string.whitespace))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column | str) -> Column:
     """Whether the text is null, empty or only white space."""
-    return f"coalesce({strip(text)} = '', true)"
+    return F.isnull(text) | ~F.regexp_like(text, F.lit(r"\S"))
 
 
-def indent(text: str) -> str:
-    """The number of white-space characters the text starts with."""
-    return f"(octet_length({text}) - octet_length(trim(LEADING {_WHITE_SPACE} FROM {text})))"
+def indent(text: Column | str) -> Column:
+    """How many white-space characters a non-blank text starts with."""
+    return F.regexp_instr(text, F.lit(r"\S")) - 1
 
 
-def collapse(text: str) -> str:
-    """The text with every white-space run made one space."""
-    return f"regexp_replace({text}, {_UNEVEN_SPACE}, ' ')"
+def collapse(text: Column | str) -> Column:
+    """The text with every run of white space made one space."""
+    return F.regexp_replace(text, r"\s\s+|[\t-\r]", " ")
 
 
-def tidy(text: str) -> str:
+def tidy(text: Column | str) -> Column:
     """The text with single spaces inside and none at the ends."""
-    return f"trim({collapse(text)})"
+    return F.trim(collapse(text))
 
 
-def normalize_term(term: str) -> str:
+def normalize_term(term: Column | str) -> Column:
     """The key of a tidied term in the term map: lower case, no commas, slashes or hyphens."""
-    return f"trim(translate(lower({term}), '/-,', '  '))"
+    return F.trim(F.translate(F.lower(term), "/-,", "  "))
 
 
-def words(text: str) -> str:
+def words(text: Column | str) -> Column:
     """The text's runs of letters in order, lower-cased.
 
-    Case is folded after splitting, because a few non-ASCII letters fold to ASCII ones.
+    Other characters go before the case is folded, because a few of them fold to ASCII letters.
     """
-    return f"transform(regexp_extract_all({text}, '[A-Za-z]+', 0), letters -> lower(letters))"
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, "[^A-Za-z]+", " ")), " "), "")

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartsift.functions.sentences import PLAIN
+from chartsift.functions.sentences import PLAIN, Splitter
 from chartsift.jobs.batch import BatchJob, BatchOptions
 from chartsift.models.classifier import Classifier
 from chartsift.models.scoring import Scorer
 from chartsift.models.supplied import SuppliedModel, is_supplied_model
 from chartsift.operators.extraction import Lexicon, extract_instances
 from chartsift.operators.keywords import parse_phrases
-from chartsift.operators.rules import usable_rules
+from chartsift.operators.rules import RuleSet
 from chartsift.sources.folders import Folder
 from chartsift.sources.lexicon_files import (
     EXCLUSION_FILE,
@@ -32,7 +32,7 @@ def export_resources(warehouse: Warehouse, resource_dir: str) -> str:
     return resource_dir
 
 
-def read_lexicon(warehouse: Warehouse, resource_dir: str, splitter: str = PLAIN) -> Lexicon:
+def read_lexicon(warehouse: Warehouse, resource_dir: str, splitter: Splitter = PLAIN) -> Lexicon:
     """The keywords and rules of the text files, with the warehouse's term map."""
 
     def lines(name: str) -> DataFrame:
@@ -40,8 +40,8 @@ def read_lexicon(warehouse: Warehouse, resource_dir: str, splitter: str = PLAIN)
 
     return Lexicon(
         parse_phrases(lines(KEYWORD_FILE)),
-        usable_rules(lines(TERM_FILE), TERM_FILE),
-        usable_rules(lines(EXCLUSION_FILE), EXCLUSION_FILE),
+        RuleSet.from_lines(lines(TERM_FILE), TERM_FILE),
+        RuleSet.from_lines(lines(EXCLUSION_FILE), EXCLUSION_FILE),
         warehouse.term_map(),
         splitter,
     )
@@ -61,7 +61,7 @@ def annotate_notes(
     model_dir: str | None,
     output_dir: str,
     options: BatchOptions = BatchOptions(),
-    splitter: str = PLAIN,
+    splitter: Splitter = PLAIN,
 ) -> BatchJob:
     """Turn the keyword hits that the ledger lacks into instances, scored if there is a model.
 

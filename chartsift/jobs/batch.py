@@ -3,29 +3,29 @@
 The warehouse's text is scanned once. The hits keep their text and the worklist is stored in one
 folder per batch, so a batch reads nothing but its own notes.
 
-A batch writes its output and then its ledger rows, both under the batch's name. Writing under a
-name again takes the place of what was there, so a batch can be repeated after a failure or a stop
-at any point without losing or doubling a row.
+A batch is the unit of failure, but far too small to occupy a cluster. So consecutive batches go
+through one Spark job as a group, and a group that fails is halved until the batch at fault stands
+alone. Only then do its attempts count.
+
+A group writes its output and then its ledger rows, both under the name of its first batch. Writing
+under a name again takes the place of what was there, so work can be repeated after a failure or a
+stop at any point without losing or doubling a row.
 """
 
 import logging
-import math
-import threading
 import time
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import batched
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartsift.functions.sql import named
 from chartsift.jobs.runs import DONE, FAILED, SKIPPED, Batch, Run
 from chartsift.jobs.timing import logged_step
 from chartsift.operators.keywords import Phrase, hit_rows
 from chartsift.operators.ledger import BATCH_SIZE, Worklist, make_worklist, unprocessed
-from chartsift.operators.sizing import spread
 from chartsift.sources.folders import Folder
 from chartsift.sources.schemas import LONG, NOTE_LEDGER, NOTES, conform, declare
 from chartsift.sources.tables import BASE, Table, counted
@@ -35,23 +35,23 @@ log = logging.getLogger(__name__)
 HITS = declare(note_id=LONG)
 WORKLIST = declare(NOTE_LEDGER, rn=LONG, batch_no=LONG)
 
-_MIN_NOTES_PER_TASK = 1_000
+_LISTED_NOTES = declare(NOTES, batch_no=LONG)
 
 
 @dataclass(frozen=True)
 class BatchOptions:
     """How a run is cut up and how it treats failures.
 
-    ``n_batches``, if given, overrides ``batch_size``. ``parallel_batches`` are in flight at once;
-    on a large cluster raise it, or the batch size, until the cores are busy. ``check`` sees each
-    attempt's stored output before the notes reach the ledger, and fails the attempt by raising.
+    ``n_batches``, if given, overrides ``batch_size``. ``group_size`` batches share a Spark job;
+    the default is one for every core of the cluster. ``check`` sees each batch with its counts
+    after its output is stored and before its notes reach the ledger, and fails it by raising.
     """
 
     batch_size: int = BATCH_SIZE
     n_batches: int | None = None
-    parallel_batches: int = 8
+    group_size: int | None = None
     max_attempts: int = 2
-    check: Callable[[Batch, int, DataFrame], None] | None = None
+    check: Callable[[Batch], None] | None = None
 
 
 def store_hits(folder: Folder, hits: DataFrame) -> DataFrame:
@@ -69,19 +69,15 @@ def store_worklist(
     """Replace the job folder's worklist with those of the distinct hits that the ledger lacks."""
     with logged_step(log, "worklist") as figures:
         worklist = make_worklist(unprocessed(hits, ledger), options.batch_size, options.n_batches)
-        stored = _worklist_table(folder).replace(worklist.rows, partition_by=("batch_no",))
+        stored = _worklist_table(folder).replace(worklist.rows, partition_by="batch_no")
         figures["notes_to_process"] = worklist.n_notes
-    return Worklist(stored, worklist.n_notes, worklist.batch_size)
-
-
-def _worklist_table(folder: Folder) -> Table:
-    return Table(folder / "worklist", WORKLIST)
+    return replace(worklist, rows=stored)
 
 
 class BatchJob:
     """Keeps ``hits``, ``worklist``, ``instances``, ``ledger`` and ``runs`` in one folder.
 
-    ``annotate`` turns distinct notes into rows of ``output_schema``.
+    ``annotate`` turns notes into rows of ``output_schema``.
     """
 
     def __init__(
@@ -91,25 +87,25 @@ class BatchJob:
         output_schema: StructType,
         options: BatchOptions = BatchOptions(),
     ):
+        self.spark = folder.spark
         self.folder = folder
         self.annotate = annotate
         self.options = options
-        self.output = Table(folder / "instances", output_schema)
-        self.ledger = Table(folder / "ledger", NOTE_LEDGER)
+        self.output = output_table(folder, output_schema)
+        self.ledger = ledger_table(folder)
 
     def run(self, notes: DataFrame, phrases: Sequence[Phrase]) -> Run:
         """Finish the run that was stopped, if there is one; otherwise process the new hits."""
         run = self.latest_run()
-        if run and not run.is_finished:
-            pending = self._left_to_do(run)
-            log.info("resuming run %s with %d batches to go", run.folder.name, len(pending))
-        else:
+        if run is None or run.is_finished:
             run = self._plan(notes, phrases)
-            pending = [(batch, 1) for batch in run.batches()]
         with logged_step(log, f"run {run.folder.name}") as figures:
-            outcomes = self._work_through(run, pending)
+            pending = run.pending()
+            group_size = self.options.group_size or self.spark.sparkContext.defaultParallelism
+            for group in batched(pending, group_size):
+                self._settle(run, group)
             run.finish()
-            figures.update(done=outcomes.count(DONE), skipped=outcomes.count(SKIPPED))
+            figures.update(batches=len(pending), skipped=run.count_skipped())
         return run
 
     def latest_run(self) -> Run | None:
@@ -117,22 +113,21 @@ class BatchJob:
 
     def note_audit(self, run: Run) -> DataFrame:
         """For each note of a run, with its batch: what the ledger and the output table hold."""
-        listed = self.folder.spark.read.schema(WORKLIST).parquet(run.worklist_path)
-        recorded = self.ledger.read().groupBy("note_id").agg(*named(ledger_rows="count(*)"))
-        counts = named(output_rows="count(*)", n_instances="count(DISTINCT instance_id)")
+        listed = self.spark.read.schema(WORKLIST).parquet(run.worklist_path)
+        recorded = self.ledger.read().groupBy("note_id").agg(F.count("*").alias("ledger_rows"))
         return (
-            listed.selectExpr("note_id", "batch_no")
+            listed.select("note_id", "batch_no")
             .join(recorded, "note_id", "left")
-            .join(self.output.read().groupBy("note_id").agg(*counts), "note_id", "left")
+            .join(_output_per_note(self.output.read()), "note_id", "left")
             .fillna(0)
         )
 
     def batch_audit(self, run: Run) -> DataFrame:
         """For each batch of a run: how it ended, and what the tables hold for its notes."""
-        totals = named(output_rows="sum(output_rows)", ledger_rows="sum(ledger_rows)")
+        totals = (F.sum(name).alias(name) for name in ("output_rows", "ledger_rows"))
         return (
             run.last_attempts()
-            .selectExpr("batch_no", "first_rn", "last_rn", "attempt AS attempts", "status")
+            .select("batch_no", "first_rn", "last_rn", F.col("attempt").alias("attempts"), "status")
             .join(self.note_audit(run).groupBy("batch_no").agg(*totals), "batch_no")
         )
 
@@ -142,68 +137,73 @@ class BatchJob:
         path = _worklist_table(self.folder).paths()[BASE]
         return Run.start(self.folder / "runs", path, worklist.n_notes, worklist.batch_size)
 
-    def _left_to_do(self, run: Run) -> list[tuple[Batch, int]]:
-        """The batches of a stopped run that have not ended, each with its next attempt."""
-        outcomes = run.last_attempts().selectExpr("batch_no", "attempt", "status").collect()
-        last = {batch_no: (attempt, status) for batch_no, attempt, status in outcomes}
-        recorded = self.ledger.paths()
-        pending = []
-        for batch in run.batches():
-            attempt, status = last.get(batch.batch_no, (0, FAILED))
-            if status != FAILED:
-                continue
-            if run.part_name(batch) in recorded:
-                run.record(batch, attempt + 1, DONE)
-            else:
-                pending.append((batch, attempt + 1))
-        return pending
-
-    def _work_through(self, run: Run, pending: list[tuple[Batch, int]]) -> list[str | None]:
-        stopping = threading.Event()
-
-        def work(batch: Batch, attempt: int) -> str | None:
-            try:
-                return None if stopping.is_set() else self._settle(run, batch, attempt)
-            except BaseException:
-                stopping.set()
-                raise
-
-        with ThreadPoolExecutor(self.options.parallel_batches) as pool:
-            try:
-                futures = [
-                    pool.submit(inheritable_thread_target(self.folder.spark)(work), *entry)
-                    for entry in pending
-                ]
-                return [future.result() for future in futures]
-            finally:
-                stopping.set()
-
-    def _settle(self, run: Run, batch: Batch, attempt: int) -> str:
-        """Try a batch until it is done or out of attempts; a skipped batch leaves no rows."""
+    def _settle(self, run: Run, group: Sequence[Batch]) -> None:
+        """Go on until each batch of the group is done or skipped. A skipped one leaves no rows."""
+        part = f"run-{run.folder.name}-batch-{group[0].batch_no:08d}"
         started = time.monotonic()
         try:
-            figures = self._attempt(run, batch, attempt)
+            finished = self._attempt(run, group, part)
         except Exception as error:
-            status = FAILED if attempt < self.options.max_attempts else SKIPPED
-            log.error("batch %d, attempt %d: %s: %s", batch.batch_no, attempt, status, error)
-            if status == SKIPPED:
-                self.ledger.withdraw(run.part_name(batch))
-                self.output.withdraw(run.part_name(batch))
-            figures = {"error": f"{type(error).__name__}: {error}"}
+            reason = f"{type(error).__name__}: {error}"
+            failure = {"error": reason, "seconds": time.monotonic() - started}
+            log.error("batches %d to %d failed: %s", group[0].batch_no, group[-1].batch_no, reason)
+        else:
+            run.record(finished, DONE, seconds=(time.monotonic() - started) / len(group))
+            return
+        if len(group) > 1:
+            self._settle(run, group[: len(group) // 2])
+            self._settle(run, group[len(group) // 2 :])
+        elif group[0].attempt < self.options.max_attempts:
+            run.record(group, FAILED, **failure)
+            self._settle(run, [replace(group[0], attempt=group[0].attempt + 1)])
         else:
-            status = DONE
-        run.record(batch, attempt, status, seconds=time.monotonic() - started, **figures)
-        return self._settle(run, batch, attempt + 1) if status == FAILED else status
-
-    def _attempt(self, run: Run, batch: Batch, attempt: int) -> dict:
-        with logged_step(log, f"batch {batch.batch_no} of {batch.n_notes} notes") as figures:
-            reader = self.folder.spark.read.schema(NOTES)
-            notes = reader.parquet(f"{run.worklist_path}/batch_no={batch.batch_no}")
-            rows = self.annotate(spread(notes, math.ceil(batch.n_notes / _MIN_NOTES_PER_TASK)))
-            stored = self.output.append(rows, run.part_name(batch))
-            counts = named(matched_notes="count(DISTINCT note_id)", output_rows="count(*)")
-            figures.update(stored.agg(*counts).first().asDict())
-            if self.options.check:
-                self.options.check(batch, attempt, stored)
-            self.ledger.append(notes.drop("note_text"), run.part_name(batch))
-        return figures
+            log.error("batch %d is skipped; its notes are left for the next run", group[0].batch_no)
+            self.ledger.withdraw(part)
+            self.output.withdraw(part)
+            run.record(group, SKIPPED, **failure)
+
+    def _attempt(self, run: Run, group: Sequence[Batch], part: str) -> list[Batch]:
+        """Write the group's output, then its ledger rows; return its batches with their counts."""
+        with logged_step(log, f"batches {group[0].batch_no} to {group[-1].batch_no}"):
+            reader = self.spark.read.schema(_LISTED_NOTES).option("basePath", run.worklist_path)
+            notes = reader.parquet(*(f"{run.worklist_path}/batch_no={b.batch_no}" for b in group))
+            finished = _with_counts(group, notes, self.output.append(self.annotate(notes), part))
+            for batch in finished:
+                log.info("%s", batch)
+                if self.options.check:
+                    self.options.check(batch)
+            self.ledger.append(notes.select(NOTE_LEDGER.names), part)
+        return finished
+
+
+def output_table(folder: Folder, schema: StructType) -> Table:
+    """The instances in a job folder."""
+    return Table(folder / "instances", schema)
+
+
+def ledger_table(folder: Folder) -> Table:
+    """The record of processed notes in a job folder."""
+    return Table(folder / "ledger", NOTE_LEDGER)
+
+
+def _worklist_table(folder: Folder) -> Table:
+    return Table(folder / "worklist", WORKLIST)
+
+
+def _output_per_note(output: DataFrame) -> DataFrame:
+    return output.groupBy("note_id").agg(
+        F.count("*").alias("output_rows"), F.count_distinct("instance_id").alias("n_instances")
+    )
+
+
+def _with_counts(group: Sequence[Batch], notes: DataFrame, output: DataFrame) -> list[Batch]:
+    counts = (
+        notes.join(output.groupBy("note_id").count(), "note_id", "left")
+        .groupBy("batch_no")
+        .agg(F.count("count"), F.zeroifnull(F.sum("count")))
+        .collect()
+    )
+    return [
+        replace(batch, matched_notes=matched_notes, output_rows=output_rows)
+        for batch, (_, matched_notes, output_rows) in zip(group, sorted(counts), strict=True)
+    ]

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from chartsift.jobs.training import log_quality
@@ -42,6 +43,6 @@ def assess_patients(
         version = folder.next_version()
         model.save(version.path)
         version.write_file(COMPLETE, "")
-        cases = proposals.where(f"split_name = '{TEST}'").withColumnRenamed("assessment", "label")
-        log_quality("assessments of the test patients", cases)
+        tested = proposals.where(F.col("split_name") == TEST)
+        log_quality("test patients", tested.withColumnRenamed("assessment", "label"))
     return proposals

@@ -4,8 +4,8 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import named
 from chartsift.jobs.timing import logged_step
 from chartsift.operators.ledger import latest_entries, reconcile
 from chartsift.operators.lookups import Lookup
@@ -33,22 +33,24 @@ def reprocess_reloaded(
     """
     recorded = ledger.read()
     with logged_step(log, "reloaded notes") as figures:
-        states = reconcile(notes, recorded)
-        reloaded = Lookup(
-            cut_lineage(states.where("note_state = 'reloaded'").selectExpr("note_id")), "note_id"
-        )
-        fresh, tally = counted(reloaded.join(notes, "left_semi").distinct())
-        fresh = cut_lineage(fresh)
+        ids, tally = counted(reconcile(notes, recorded).where("note_state = 'reloaded'"))
+        reloaded = Lookup(cut_lineage(ids.select("note_id")), "note_id")
         figures["notes"] = tally.get["n"]
+        fresh = reloaded.join(notes, "left_semi")
+
         kept = reloaded.join(instances.read(), "left_anti")
         stored = instances.replace(kept.unionByName(extract(fresh)))
+
         counts = (
             reloaded.join(stored, "left_semi")
             .groupBy("note_id")
-            .agg(*named(n="count(DISTINCT instance_id)"))
+            .agg(F.count_distinct("instance_id").alias("n_instances"))
         )
-        refreshed = fresh.join(counts, "note_id", "left").selectExpr(
-            *NOTE_LEDGER.names, "true AS refreshed", "coalesce(n, 0) AS n_instances"
+        refreshed = (
+            fresh.select(*NOTE_LEDGER.names, F.lit(True).alias("refreshed"))
+            .distinct()
+            .join(counts, "note_id", "left")
+            .fillna({"n_instances": 0})
         )
-        untouched = reloaded.join(recorded, "left_anti").selectExpr("*", "false", "NULL")
-        return ledger.replace(refreshed.union(untouched))
+        untouched = reloaded.join(recorded, "left_anti").withColumn("refreshed", F.lit(False))
+        return ledger.replace(refreshed.unionByName(untouched, allowMissingColumns=True))

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartsift.functions.sql import named
 from chartsift.jobs.timing import logged_step
 from chartsift.operators.annotations import paired_annotations
 from chartsift.operators.codes import CodeLists
@@ -15,7 +15,6 @@ from chartsift.operators.review_sheets import review_status
 from chartsift.sources.csv_files import read_csv, read_csv_if_present, write_csv
 from chartsift.sources.folders import Folder
 from chartsift.sources.schemas import (
-    FLAG,
     INSTANCE_SAVES,
     INT,
     LONG,
@@ -24,8 +23,9 @@ from chartsift.sources.schemas import (
     WAREHOUSE_TABLES,
     conform,
     declare,
+    require_columns,
 )
-from chartsift.sources.tables import listed_rows
+from chartsift.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
 
@@ -67,50 +67,61 @@ def load_workbook(
     loaded = {}
     for sheet in sheets:
         with logged_step(log, f"sheet {sheet}"):
-            table = f"`{catalog_prefix}_data`.`{sheet}`"
-            location = (store / "data" / sheet).next_version().path
             rows = read_csv(spark, f"{workbook.path}/{sheet}{SHEET_SUFFIX}", schemas[sheet])
-            # The files come first, so that a sheet that fails to load leaves its table as it was.
-            rows.write.parquet(location)
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            loaded[sheet] = spark.catalog.createTable(table, location, "parquet", schemas[sheet])
+            table = f"`{catalog_prefix}_data`.`{sheet}`"
+            loaded[sheet] = _replace_catalog_table(table, rows, store / "data" / sheet)
     return loaded
 
 
+def _replace_catalog_table(table: str, rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write new files and only then point the table at them, so a failed load changes nothing."""
+    spark, location = rows.sparkSession, folder.next_version().path
+    rows.write.parquet(location)
+    if not spark.catalog.tableExists(table):
+        return spark.catalog.createTable(table, location, "parquet", rows.schema)
+    require_columns(spark.table(table), rows.schema)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {{location}}", location=location)
+    return spark.table(table)
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and, for text, total characters of every column."""
-    key = "table_name", "column_name", "is_text"
-    every_column = [
-        {"table_name": name, "column_name": column, "is_text": kind == "string", "n": 0}
-        for name, rows in tables.items()
-        for column, kind in rows.dtypes
-    ]
     spark = next(iter(tables.values())).sparkSession
-    shape = declare(table_name=TEXT, column_name=TEXT, is_text=FLAG, value=TEXT, n=LONG)
-    cells = (_as_cells(name, rows) for name, rows in tables.items())
-    profile = named(
-        n_rows="sum(n)",
-        n_null="sum(if(value IS NULL, n, 0))",
-        n_distinct="count(value)",
-        total_chars="sum(if(is_text, coalesce(length(value), 0) * n, NULL))",
+    column = ["table_name", "column_name"]
+    every_column = local_frame(
+        spark,
+        [(table, *named) for table, rows in tables.items() for named in rows.dtypes],
+        declare(table_name=TEXT, column_name=TEXT, data_type=TEXT),
+    )
+    profiles = (
+        reduce(DataFrame.unionByName, (_as_cells(*named) for named in tables.items()))
+        .groupBy(*column, "value")
+        .count()
+        .groupBy(column)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+            F.sum(F.length("value") * F.col("count")).alias("total_chars"),
+        )
     )
     return (
-        reduce(DataFrame.union, cells, listed_rows(spark, every_column, shape))
-        .groupBy(*key, "value")
-        .agg(*named(n="sum(n)"))
-        .groupBy(*key)
-        .agg(*profile)
-        .drop("is_text")
+        every_column.join(profiles, column, "left")
+        .fillna(0)
+        .withColumn("total_chars", F.when(F.col("data_type") == "string", F.col("total_chars")))
+        .drop("data_type")
     )
 
 
-def _as_cells(name: str, rows: DataFrame) -> DataFrame:
+def _as_cells(table: str, rows: DataFrame) -> DataFrame:
     # Adding zero makes a negative zero, which equals zero, read the same.
-    cells = ", ".join(
-        f"'{column}', {kind == 'string'}, string(`{column}`{' + 0' if kind == 'double' else ''})"
-        for column, kind in rows.dtypes
-    )
-    return rows.selectExpr(f"'{name}'", f"stack({len(rows.columns)}, {cells})", "1L")
+    as_text = {
+        name: (rows[name] + 0 if kind == "double" else rows[name]).cast("string")
+        for name, kind in rows.dtypes
+        if kind != "string"
+    }
+    cells = rows.withColumns(as_text).unpivot([], None, "column_name", "value")
+    return cells.withColumn("table_name", F.lit(table))
 
 
 def status_from_files(

@@ -3,8 +3,8 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import named
 from chartsift.jobs.timing import logged_step
 from chartsift.operators import annotations, review_table
 from chartsift.operators.categories import TermMap
@@ -35,16 +35,16 @@ class ReviewTables:
         """Apply the present term map; return the table with ``changed``."""
         with logged_step(log, "recategorize") as figures:
             rows = self.mentions.replace(review_table.recategorize(self.mentions.read(), term_map))
-            changes = named(changed_instances="count(DISTINCT instance_id)")
-            figures.update(rows.where("changed").agg(*changes).first().asDict())
+            changed = rows.where("changed").select("instance_id")
+            figures["changed_instances"] = changed.distinct().count()
         return rows
 
     def repair(self, mentions: DataFrame, patients: DataFrame, codes: CodeLists) -> DataFrame:
         """Store each sound row once and quarantine the rest; return all with their verdicts."""
         judged = cut_lineage(review_table.judge_rows(mentions, patients, codes))
-        is_sound = f"verdict = '{review_table.SOUND}'"
-        self.quarantine.replace(judged.where(f"NOT {is_sound}"))
-        self.repaired.replace(judged.where(is_sound).selectExpr(*MENTIONS.names))
+        is_sound = F.col("verdict") == review_table.SOUND
+        self.quarantine.replace(judged.where(~is_sound))
+        self.repaired.replace(judged.where(is_sound).select(MENTIONS.names))
         return judged
 
 
@@ -69,9 +69,9 @@ class AnnotationTables:
         """Store each instance's first valid request; return every request with its ``outcome``."""
         stored = self.instances.create_if_absent().read()
         outcomes = cut_lineage(annotations.insert_outcomes(saves, stored, codes))
-        is_stored = f"outcome = '{annotations.STORED}'"
+        is_stored = F.col("outcome") == annotations.STORED
         _append_new_requests(self.instances, outcomes.where(is_stored).drop("outcome"))
-        _append_new_requests(self.refused_instances, outcomes.where(f"NOT {is_stored}"))
+        _append_new_requests(self.refused_instances, outcomes.where(~is_stored))
         return outcomes
 
     def upsert_instances(self, saves: DataFrame, codes: CodeLists) -> DataFrame:
@@ -80,7 +80,7 @@ class AnnotationTables:
         _append_new_requests(self.refused_instances, invalid)
         stored = self.instances.create_if_absent().read()
         requests = stored.unionByName(annotations.valid_instance_saves(saves, codes))
-        latest = last_per_key(requests, ["instance_id"], annotations.SAVE_ORDER)
+        latest = last_per_key(requests, "instance_id", annotations.SAVE_ORDER)
         return self.instances.replace(latest)
 
     def append_patients(self, saves: DataFrame, codes: CodeLists) -> DataFrame:
@@ -93,4 +93,4 @@ class AnnotationTables:
 
 
 def _append_new_requests(table: Table, requests: DataFrame) -> None:
-    table.append(requests.join(table.read().selectExpr("save_id"), "save_id", "left_anti"))
+    table.append(requests.join(table.read().select("save_id"), "save_id", "left_anti"))

@@ -1,14 +1,16 @@
 """What the batch job stores about a run: its batches, every attempt, and whether it has ended."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartsift.operators.picking import last_per_key
 from chartsift.sources.folders import COMPLETE, Folder
 from chartsift.sources.schemas import DOUBLE, INT, LONG, TEXT, declare
-from chartsift.sources.tables import listed_rows
+from chartsift.sources.tables import local_frame
 
 DONE, FAILED, SKIPPED = "done", "failed", "skipped"
 
@@ -29,15 +31,17 @@ _PLAN_FILE = "plan.json"
 
 @dataclass(frozen=True)
 class Batch:
-    """The worklist's notes from ``first_rn`` to ``last_rn``, inclusive."""
+    """An attempt at the worklist's notes from ``first_rn`` to ``last_rn``, inclusive.
+
+    The two counts are known once its output has been written.
+    """
 
     batch_no: int
     first_rn: int
     last_rn: int
-
-    @property
-    def n_notes(self) -> int:
-        return self.last_rn - self.first_rn + 1
+    attempt: int = 1
+    matched_notes: int | None = None
+    output_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -65,33 +69,49 @@ class Run:
     def is_finished(self) -> bool:
         return bool(self.folder.find(COMPLETE))
 
-    def batches(self) -> list[Batch]:
-        firsts = range(1, self.n_notes + 1, self.batch_size)
+    def finish(self) -> None:
+        self.folder.write_file(COMPLETE, "")
+
+    def pending(self) -> list[Batch]:
+        """The batches that are neither done nor skipped, each at its next attempt.
+
+        Batches end in order, so the last attempt on record tells where to go on.
+        """
+        next_no, attempt = 0, 1
+        if self._has_attempts():
+            last = self.attempts().orderBy(F.desc("batch_no"), F.desc("attempt")).first()
+            if last.status == FAILED:
+                next_no, attempt = last.batch_no, last.attempt + 1
+            else:
+                next_no = last.batch_no + 1
+        firsts = range(next_no * self.batch_size + 1, self.n_notes + 1, self.batch_size)
         return [
-            Batch(number, first, min(first + self.batch_size - 1, self.n_notes))
-            for number, first in enumerate(firsts)
+            Batch(
+                batch_no,
+                first_rn,
+                last_rn=min(first_rn + self.batch_size - 1, self.n_notes),
+                attempt=attempt if batch_no == next_no else 1,
+            )
+            for batch_no, first_rn in enumerate(firsts, next_no)
         ]
 
-    def part_name(self, batch: Batch) -> str:
-        """The name under which the batch's rows stand in the output table and the ledger."""
-        return f"run-{self.folder.name}-batch-{batch.batch_no:08d}"
-
-    def record(self, batch: Batch, attempt: int, status: str, **details) -> None:
-        entry = {**asdict(batch), "attempt": attempt, "status": status, **details}
-        name = f"batch-{batch.batch_no:08d}-attempt-{attempt}-{status}.json"
-        (self.folder / "attempts").write_file(name, json.dumps(entry) + "\n")
+    def record(self, batches: Sequence[Batch], status: str, **details) -> None:
+        """Store the common outcome of batches that were attempted together."""
+        lines = (json.dumps({**asdict(batch), "status": status, **details}) for batch in batches)
+        name = f"batch-{batches[0].batch_no:08d}-attempt-{batches[0].attempt}-{status}.json"
+        (self.folder / "attempts").write_file(name, "\n".join(lines) + "\n")
 
     def attempts(self) -> DataFrame:
         """Every attempt that came to an end, with its outcome and error."""
-        if not self.folder.find("attempts"):
-            return listed_rows(self.folder.spark, [], ATTEMPTS)
+        if not self._has_attempts():
+            return local_frame(self.folder.spark, [], ATTEMPTS)
         return self.folder.spark.read.schema(ATTEMPTS).json((self.folder / "attempts").path)
 
     def last_attempts(self) -> DataFrame:
-        return last_per_key(self.attempts(), ["batch_no"], "attempt")
+        return last_per_key(self.attempts(), "batch_no", ["attempt"])
 
     def count_skipped(self) -> int:
         return len(self.folder.find(f"attempts/*-{SKIPPED}.json"))
 
-    def finish(self) -> None:
-        self.folder.write_file(COMPLETE, "")
+    def _has_attempts(self) -> bool:
+        return bool(self.folder.find("attempts/*.json"))

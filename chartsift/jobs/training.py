@@ -4,11 +4,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartsift.functions.measures import share
-from chartsift.functions.sql import literal
 from chartsift.models.classifier import Classifier, train_classifiers
 from chartsift.models.language_model import LanguageModel, WordVectors
 from chartsift.models.scoring import Scorer
@@ -20,17 +20,19 @@ from chartsift.operators.examples import (
     HOLDOUT,
     TEST,
     TRAIN,
+    USABLE,
     VALID,
     Split,
+    label_examples,
     split_examples,
     usable_examples,
 )
-from chartsift.operators.quality import class_counts, classification_report
-from chartsift.operators.sizing import short_list
+from chartsift.operators.quality import class_counts, classification_report, f1_score
+from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.csv_files import read_csv
 from chartsift.sources.folders import Folder
 from chartsift.sources.schemas import ADJUDICATIONS, DOUBLE, FLAG, INT, LONG, TEXT, declare
-from chartsift.sources.tables import Table, counted, listed_rows
+from chartsift.sources.tables import Table, counted, local_frame
 from chartsift.sources.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -49,7 +51,7 @@ HISTORY = declare(
 def log_quality(title: str, cases: DataFrame) -> None:
     """Log precision, recall, F1 and support per class, with accuracy and averages."""
     lines = [f"{title}\n{'':>14} precision    recall        f1   support"]
-    for name, *scores, support in short_list(classification_report(cases), "report rows"):
+    for name, *scores, support in collect_bounded(classification_report(cases), "report rows"):
         figures = "".join(" " * 10 if score is None else f"{score:10.3f}" for score in scores)
         lines.append(f"{name:>14}{figures}{support:10d}")
     log.info("\n".join(lines))
@@ -57,11 +59,8 @@ def log_quality(title: str, cases: DataFrame) -> None:
 
 def evaluate(scorer: Scorer, examples: DataFrame, title: str) -> DataFrame:
     """Each example's label and prediction; their quality is logged under ``title``."""
-    cases = cut_lineage(
-        scorer.predict(examples, "example_text").selectExpr(
-            "example_id", "label", "predicted", "probability"
-        )
-    )
+    predictions = scorer.predict(examples, "example_text")
+    cases = cut_lineage(predictions.select("example_id", "label", "predicted", "probability"))
     log_quality(title, cases)
     return cases
 
@@ -71,7 +70,7 @@ class Trainer:
 
     def __init__(self, adjudications: DataFrame, codes: CodeLists):
         self.spark = adjudications.sparkSession
-        self.adjudications = adjudications
+        self.labelled = label_examples(adjudications, codes)
         self.codes = codes
 
     @classmethod
@@ -81,13 +80,20 @@ class Trainer:
 
     @cached_property
     def split(self) -> Split:
-        return split_examples(usable_examples(self.adjudications, self.codes, DEVELOP))
+        return split_examples(usable_examples(self.labelled, DEVELOP))
 
     def holdout(self) -> DataFrame:
-        return usable_examples(self.adjudications, self.codes, HOLDOUT)
+        return usable_examples(self.labelled, HOLDOUT)
+
+    def set_aside(self, folder: Folder) -> DataFrame:
+        """Store the examples without text or known label, so that they can be put right."""
+        unusable, tally = counted(self.labelled.where(F.col("status") != USABLE))
+        stored = Table(folder, unusable.schema).replace(unusable)
+        log.info("%d examples set aside in %s", tally.get["n"], folder.path)
+        return stored
 
     def train(self, schedule: Schedule, model_dir: str) -> DataFrame:
-        """Save the best round's classifier in place of an earlier one; return the loss history."""
+        """Save the best epoch's classifier in place of an earlier one; return the loss history."""
         (training,) = self._fit([schedule])
         self._classifier(training).save(model_dir)
         return self._history(training)
@@ -97,7 +103,7 @@ class Trainer:
 
         Returns where the classifier was saved and how many examples were added.
         """
-        enlarged, tally = counted(self.split.part(TRAIN).drop("split_name").unionByName(extra))
+        enlarged, tally = counted(self.split.part(TRAIN).unionByName(extra))
         stored = Table(folder / "training_set", EXAMPLES).replace(enlarged)
         n_train = tally.get["n"]
         (training,) = train_classifiers(stored, self.split.part(VALID), n_train, [schedule])
@@ -108,25 +114,25 @@ class Trainer:
     def compare_weightings(
         self, weightings: Mapping[str, Sequence[float]], schedule: Schedule = INITIAL
     ) -> DataFrame:
-        """Per weighting and class, counts and F1 on the test split; all train in the same passes."""
+        """Per weighting and class, counts and F1 on the test split. All train in the same jobs."""
         schedules = [replace(schedule, class_weights=tuple(w)) for w in weightings.values()]
         cases = (
             self._classifier(training)
             .predict(self.split.part(TEST), "example_text")
-            .selectExpr(f"{literal(name)} AS weighting", "label", "predicted")
+            .select(F.lit(name).alias("weighting"), "label", "predicted")
             for name, training in zip(weightings, self._fit(schedules))
         )
         counts = class_counts(reduce(DataFrame.union, cases), "weighting")
-        grid = [{"weighting": name, "label": k} for name in weightings for k in range(N_CLASSES)]
+        grid = product(weightings, range(N_CLASSES))
         return (
-            listed_rows(self.spark, grid, declare(weighting=TEXT, label=INT))
+            local_frame(self.spark, grid, declare(weighting=TEXT, label=INT))
             .join(counts, ["weighting", "label"], "left")
             .fillna(0)
-            .selectExpr("*", f"{share('2 * n_correct', 'support + n_predicted')} AS f1_score")
+            .withColumn("f1_score", f1_score())
         )
 
     def fine_tune(self, pretrained: WordVectors, schedule: Schedule, model_dir: str) -> Scorer:
-        """Fine-tune a language model, export its best round, and open the export for scoring."""
+        """Fine-tune a language model, export its best epoch, and open the export for scoring."""
         tuned, _ = LanguageModel.from_pretrained(pretrained).fine_tune(self.split, schedule)
         tuned.export(self.spark, model_dir)
         return SuppliedModel(self.spark, model_dir, self.codes.model_class_names())
@@ -140,8 +146,8 @@ class Trainer:
 
     def _history(self, training: Training) -> DataFrame:
         sizes = self.split.sizes[TRAIN], self.split.sizes[VALID]
-        rounds = [
-            dict(zip(HISTORY.names, (number, *sizes, *losses, number == training.best_round)))
+        epochs = [
+            (number, *sizes, *losses, number == training.best_epoch)
             for number, losses in enumerate(zip(training.train_losses, training.valid_losses), 1)
         ]
-        return listed_rows(self.spark, rounds, HISTORY)
+        return local_frame(self.spark, epochs, HISTORY)

@@ -2,11 +2,12 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import constant, literal, named, one_of
+from chartsift.functions.columns import constant, is_one_of
 from chartsift.operators.annotations import latest_judgements
 from chartsift.operators.categories import ISLAND_CATEGORIES
 from chartsift.operators.codes import CodeLists
@@ -20,48 +21,41 @@ _DESCRIPTION = "patient_id", "assessment", "split_name"
 def patient_features(
     mentions: DataFrame, origins: DataFrame, saves: DataFrame, codes: CodeLists
 ) -> DataFrame:
-    """Per patient with mentions: the latest ``assessment``, a ``split_name`` and the features.
+    """Per patient with mentions: the latest ``assessment``, a ``split_name`` and ``features``.
 
     For each predicted class the features tell whether and how often it occurs with an island
     category and with another; the rest are the forms' counts. A quarter of the judged patients,
     chosen by a hash of the id, are kept for testing.
     """
-    is_island = one_of("category1", ISLAND_CATEGORIES)
-    counts = {
-        f"class{number}_{kind}": f"count_if(prediction = {literal(name)} AND {condition})"
-        for number, name in enumerate(codes.model_class_names())
-        for kind, condition in (("island", is_island), ("other", f"NOT {is_island}"))
-    }
-    amounts = [*counts, *(name for name in origins.columns if name != "patient_id")]
-    split_name = f"""CASE
-        WHEN assessment IS NULL THEN '{UNLABELLED}'
-        WHEN md5(patient_id) < '4' THEN '{TEST}'
-        ELSE '{TRAIN}' END AS split_name"""
+    is_island = is_one_of("category1", ISLAND_CATEGORIES)
+    has_class = [F.col("prediction") == name for name in codes.model_class_names()]
+    counts = (F.count_if(has & origin) for has in has_class for origin in (is_island, ~is_island))
+    on_forms = F.array([name for name in origins.columns if name != "patient_id"])
+    amounts = F.transform(F.concat("in_notes", on_forms), lambda n: F.greatest(n, F.lit(0)))
+    features = F.concat(F.transform(amounts, F.signum), F.transform(amounts, F.log1p))
+    split_name = (
+        F.when(F.isnull("assessment"), UNLABELLED)
+        .when(F.md5("patient_id") < "4", TEST)
+        .otherwise(TRAIN)
+    )
     return (
-        mentions.where("patient_id IS NOT NULL")
+        mentions.where(F.isnotnull("patient_id"))
         .groupBy("patient_id")
-        .agg(*named(**counts))
+        .agg(F.array(*counts).alias("in_notes"))
         .join(origins, "patient_id", "left")
         .join(latest_judgements(saves, codes), "patient_id", "left")
-        .selectExpr(
-            "patient_id",
-            "assessment",
-            split_name,
-            *(f"if({name} > 0, 1D, 0D) AS any_{name}" for name in amounts),
-            *(f"log1p(greatest({name}, 0)) AS log_{name}" for name in amounts),
-        )
+        .withColumn("split_name", split_name)
+        .select(*_DESCRIPTION, array_to_vector(features).alias("features"))
     )
 
 
 def fit_assessment_model(patients: DataFrame) -> PipelineModel | None:
     """Multinomial logistic regression on the train patients; ``None`` if there are none."""
-    judged = patients.where(f"split_name = '{TRAIN}'")
+    judged = patients.where(F.col("split_name") == TRAIN)
     if judged.isEmpty():
         return None
-    features = [name for name in patients.columns if name not in _DESCRIPTION]
     stages = [
         StringIndexer(inputCol="assessment", outputCol="label", stringOrderType="alphabetAsc"),
-        VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(family="multinomial", regParam=0.02, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(judged)
@@ -70,15 +64,13 @@ def fit_assessment_model(patients: DataFrame) -> PipelineModel | None:
 def propose_assessments(patients: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Each patient's likeliest assessment and its probability, both null without a model."""
     if model is None:
-        unknown = "string(NULL) AS predicted", "double(NULL) AS probability"
-        return patients.selectExpr(*_DESCRIPTION, *unknown)
-    indexer, assembler, regression = model.stages
-    return (
-        regression.transform(assembler.transform(patients))
-        .withColumn("probability", vector_to_array("probability"))
-        .selectExpr(
-            *_DESCRIPTION,
-            f"{constant(indexer.labels, 'array<string>')}[int(prediction)] AS predicted",
-            "array_max(probability) AS probability",
-        )
+        predicted, probability = F.lit(None).cast("string"), F.lit(None).cast("double")
+    else:
+        indexer, regression = model.stages
+        patients = regression.transform(patients)
+        assessments = constant(indexer.labels, "array<string>")
+        predicted = F.get(assessments, F.col("prediction").cast("int"))
+        probability = F.array_max(vector_to_array("probability"))
+    return patients.select(
+        *_DESCRIPTION, predicted.alias("predicted"), probability.alias("probability")
     )

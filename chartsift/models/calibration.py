@@ -8,23 +8,24 @@ from operator import itemgetter
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import constant, named
-from chartsift.operators.annotations import latest_verdicts
+from chartsift.functions.columns import constant
+from chartsift.operators.annotations import latest_annotations
 from chartsift.operators.codes import CodeLists
 from chartsift.operators.facets import SCORED
-from chartsift.operators.sizing import short_list
+from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.folders import Folder
 from chartsift.sources.schemas import DOUBLE, declare
-from chartsift.sources.tables import Table, listed_rows
+from chartsift.sources.tables import Table, local_frame
 
 _STEPS = declare(from_probability=DOUBLE, calibrated=DOUBLE)
 
 
 def scores_with_verdicts(mentions: DataFrame, saves: DataFrame, codes: CodeLists) -> DataFrame:
     """Each distinct score of an instance with ``affirmed``, null if nobody has reviewed it."""
-    scores = SCORED.apply(mentions).selectExpr("instance_id", "probability").distinct()
-    verdicts = latest_verdicts(saves, codes).selectExpr("instance_id", "affirmed")
+    scores = SCORED.apply(mentions).select("instance_id", "probability").distinct()
+    verdicts = latest_annotations(saves, codes).select("instance_id", "affirmed")
     return scores.join(verdicts, "instance_id", "left")
 
 
@@ -43,7 +44,7 @@ class Calibration:
         points = (
             scores.where("affirmed IS NOT NULL")
             .groupBy("probability")
-            .agg(*named(label="avg(affirmed)", weight="count(*)"))
+            .agg(F.avg("affirmed").alias("label"), F.count("*").alias("weight"))
         )
         fitted = IsotonicRegression(featuresCol="probability", weightCol="weight").fit(points)
         corners = zip(fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist())
@@ -52,21 +53,21 @@ class Calibration:
     def apply(self, scores: DataFrame) -> DataFrame:
         """Add ``calibrated``: the first step also serves lower scores; null without any step."""
         if len(self.steps) < 2:
-            placed = scores.selectExpr("*", "0 AS step_no")
+            placed = scores.withColumn("step_no", F.lit(0))
         else:
             splits = [-math.inf, *(start for start, _ in self.steps[1:]), math.inf]
             steps = Bucketizer(splits=splits, inputCol="probability", outputCol="step_no")
             placed = steps.setHandleInvalid("keep").transform(scores)
         values = constant([value for _, value in self.steps], "array<double>")
-        return placed.selectExpr(*scores.columns, f"get({values}, int(step_no)) AS calibrated")
+        calibrated = F.get(values, F.col("step_no").cast("int"))
+        return placed.withColumn("calibrated", calibrated).drop("step_no")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        rows = [dict(zip(_STEPS.names, step)) for step in self.steps]
-        Table(Folder(spark, path), _STEPS).replace(listed_rows(spark, rows, _STEPS))
+        Table(Folder(spark, path), _STEPS).replace(local_frame(spark, self.steps, _STEPS))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Calibration":
         table = Table(Folder(spark, path), _STEPS)
         if not table.paths():
             raise FileNotFoundError(f"no calibration has been saved in {path}")
-        return cls(sorted(map(tuple, short_list(table.read(), "calibration steps"))))
+        return cls(sorted(map(tuple, collect_bounded(table.read(), "calibration steps"))))

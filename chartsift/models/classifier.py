@@ -4,18 +4,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from chartsift.functions.sql import computed_once
 from chartsift.models.descent import Learner, log_softmax
-from chartsift.models.features import N_FEATURES, context_features
+from chartsift.models.features import N_FEATURES, with_features
 from chartsift.models.networks import linear
 from chartsift.models.scoring import VERDICT, Scorer
 from chartsift.models.training import Schedule, Training, shard_count, train
 from chartsift.operators.codes import N_CLASSES
-from chartsift.operators.sizing import short_list
+from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.folders import Folder
 from chartsift.sources.schemas import INT, TEXT, declare
 from chartsift.sources.tables import Table
@@ -38,7 +37,7 @@ class Classifier(Scorer):
         self.weights = weights
         self._shared_weights = spark.sparkContext.broadcast(weights)
 
-    def predict(self, rows: DataFrame, text: str) -> DataFrame:
+    def predict(self, rows: DataFrame, text: Column | str) -> DataFrame:
         shared_weights = self._shared_weights
 
         @F.arrow_udf(VERDICT)
@@ -48,9 +47,9 @@ class Classifier(Scorer):
             return pa.StructArray.from_arrays(best, VERDICT.names)
 
         return (
-            rows.selectExpr("*", f"{computed_once(context_features(text))} AS features")
-            .withColumn("verdict", likeliest_class("features"))
-            .selectExpr("* EXCEPT (features, verdict)", "verdict.*")
+            with_features(rows, text)
+            .withColumn("verdict", likeliest_class("inputs"))
+            .select(*rows.columns, "verdict.*")
         )
 
     def save(self, path: str) -> None:
@@ -65,7 +64,8 @@ class Classifier(Scorer):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        saved = sorted(short_list(Table(Folder(spark, path), _SAVED).read(), "classes", N_CLASSES))
+        rows = Table(Folder(spark, path), _SAVED).read()
+        saved = sorted(collect_bounded(rows, "classes", N_CLASSES))
         if not saved:
             raise FileNotFoundError(f"no classifier has been saved in {path}")
         weights = np.stack([np.frombuffer(row.weights, _PACKED) for row in saved], axis=1)
@@ -76,12 +76,11 @@ def train_classifiers(
     train_rows: DataFrame, valid_rows: DataFrame, n_train: int, schedules: Sequence[Schedule]
 ) -> list[Training]:
     """Learn weights, one set per schedule, from ``example_id``, ``example_text`` and ``label``."""
-    inputs = f"{context_features('example_text')} AS inputs"
     return train(
         LEARNER,
         np.zeros((N_FEATURES, N_CLASSES), np.float32),
-        train_rows.selectExpr("*", inputs),
-        valid_rows.selectExpr("*", inputs),
+        with_features(train_rows, "example_text"),
+        with_features(valid_rows, "example_text"),
         schedules,
         shard_count(n_train),
     )

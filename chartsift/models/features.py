@@ -1,46 +1,53 @@
-"""Hashed features of a marked context, computed in Spark SQL."""
+"""Hashed features of a marked context, computed with Spark's own string functions."""
 
-from chartsift.functions.markers import CLOSE, MAX_TOKENS, OPEN, tokens
-from chartsift.functions.sql import let
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chartsift.functions.columns import computed_once
+from chartsift.functions.markers import CLOSE, OPEN, model_text
 
 N_FEATURES = 1 << 16
 SIDE_TOKENS = 8
 PHRASE_TOKENS = 3
 
 
-def _within_sentence(outward: str, keep_last: bool) -> str:
-    """Tokens, given outward from the term, as far as the first that ends a sentence."""
-    stop = "array_position(transform(side, token -> right(token, 1) IN ('.', '!', '?')), true)"
-    length = f"if(stop = 0, {SIDE_TOKENS}, stop - {int(not keep_last)})"
-    return let(f"slice(side, 1, {length})", side=f"slice({outward}, 1, {SIDE_TOKENS})", stop=stop)
-
-
-def context_features(text: str) -> str:
-    """Feature numbers from the text's first 256 tokens, case kept.
+def with_features(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Add ``inputs``, the feature numbers of the tokens that a model may read, case kept.
 
     What a mention says about the patient lies in the words around the term, not in the term. So
     the features are the tokens on either side of it in its own sentence, and the short phrases
-    that touch it. A text without a marker is read as a bag of all its tokens.
+    that touch it. A text without a marker is read as if all of it came before the term.
     """
-    phrases = ", ".join(
-        f"hash('{side}', {length}, slice({side}, 1, {length}))"
-        for side in ("before", "after")
+    phrases = [
+        _feature(f"{side} {length}", F.substring_index(side, " ", direction * length))
+        for side, direction in (("before", -1), ("after", 1))
         for length in range(1, PHRASE_TOKENS + 1)
+    ]
+    touching = F.substring_index("before", " ", -1), F.substring_index("after", " ", 1)
+    features = F.concat(
+        F.transform(F.split("before", " "), lambda token: _feature("before", token)),
+        F.transform(F.split("after", " "), lambda token: _feature("after", token)),
+        F.array(*phrases, _feature("around", *touching), _feature("bias")),
     )
-    around_term = let(
-        f"""concat(
-            transform(before, token -> hash('before', token)),
-            transform(after, token -> hash('after', token)),
-            array({phrases}, hash('around', get(before, 0), '', get(after, 0))))""",
-        onward=f"slice(kept, term_at, {MAX_TOKENS})",
-        before=_within_sentence("reverse(slice(kept, 1, term_at - 1))", keep_last=False),
-        after=_within_sentence(
-            f"slice(onward, array_position(onward, '{CLOSE}') + 1, {SIDE_TOKENS})", keep_last=True
-        ),
-    )
-    hashes = f"if(term_at > 0, {around_term}, transform(array_distinct(kept), one -> hash(one)))"
-    return let(
-        f"transform(array_append({hashes}, hash('bias', 0)), code -> pmod(code, {N_FEATURES}))",
-        kept=f"coalesce(slice({tokens(text)}, 1, {MAX_TOKENS}), array())",
-        term_at=f"array_position(kept, '{OPEN}')",
+    return (
+        rows.withColumn("model_text", F.coalesce(model_text(text), F.lit("")))
+        .withColumns({"before": _before_term("model_text"), "after": _after_term("model_text")})
+        .select(*rows.columns, computed_once(F.array_distinct(features)).alias("inputs"))
     )
+
+
+def _before_term(text: str) -> Column:
+    head = F.substring_index(text, OPEN, 1)
+    for sentence_end in (". ", "! ", "? "):
+        head = F.substring_index(head, sentence_end, -1)
+    nearest = F.substring_index(F.rtrim(head), " ", -SIDE_TOKENS)
+    return F.when(F.contains(text, F.lit(OPEN)), nearest).otherwise(F.col(text))
+
+
+def _after_term(text: str) -> Column:
+    tail = F.regexp_extract(text, rf"\Q{CLOSE}\E (.*?[.!?](?= )|.*)", 1)
+    return F.substring_index(tail, " ", SIDE_TOKENS)
+
+
+def _feature(kind: str, *values: Column) -> Column:
+    return F.pmod(F.hash(F.lit(kind), *values), N_FEATURES)

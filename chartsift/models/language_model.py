@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from chartsift.functions.markers import CLOSE, MAX_TOKENS, OPEN, tokens
-from chartsift.functions.sql import named
 from chartsift.models.descent import Learner
 from chartsift.models.networks import TermEncoder
 from chartsift.models.onnx_graph import FLOAT, Graph
@@ -23,7 +22,7 @@ from chartsift.models.supplied import MODEL_FILE, TOKENIZER_FILE
 from chartsift.models.training import Schedule, Training, shard_count, train
 from chartsift.operators.codes import N_CLASSES
 from chartsift.operators.examples import TRAIN, VALID, Split
-from chartsift.operators.sizing import short_list
+from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.folders import COMPLETE, Folder
 
 VOCABULARY_SIZE = 50_000
@@ -42,7 +41,7 @@ class WordVectors:
     @classmethod
     def from_table(cls, rows: DataFrame) -> "WordVectors":
         """From rows of ``word`` and ``vector``."""
-        found = dict(short_list(rows.select("word", "vector"), "word vectors", VOCABULARY_SIZE))
+        found = dict(collect_bounded(rows.select("word", "vector"), "vectors", VOCABULARY_SIZE))
         words = sorted(found.keys() - set(SPECIAL_TOKENS))
         if not words:
             return cls([], np.zeros((0, VECTOR_SIZE), np.float32))
@@ -50,19 +49,18 @@ class WordVectors:
 
 
 def _word_counts(texts: DataFrame, text: str) -> DataFrame:
-    words = texts.selectExpr(f"explode({tokens(text)}) AS word")
-    return words.groupBy("word").agg(*named(n="count(*)")).orderBy(F.desc("n"), "word")
+    words = texts.select(F.explode(tokens(text)).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word")
 
 
 def read_word_vectors(spark: SparkSession, path: str, texts: DataFrame, text: str) -> WordVectors:
     """From a file in word2vec's text format, the vectors of the words that ``texts`` use most."""
+    vector = F.slice("fields", 2, F.size("fields")).cast("array<float>")
     published = (
         spark.read.text(path)
-        .selectExpr("split(trim(value), ' ') AS fields")
-        .where("size(fields) > 2")
-        .selectExpr(
-            "fields[0] AS word", "cast(slice(fields, 2, size(fields)) AS array<float>) AS vector"
-        )
+        .select(F.split(F.trim("value"), " ").alias("fields"))
+        .where(F.size("fields") > 2)
+        .select(F.get("fields", 0).alias("word"), vector.alias("vector"))
     )
     vocabulary = _word_counts(texts, text).limit(VOCABULARY_SIZE)
     return WordVectors.from_table(published.join(vocabulary, "word"))
@@ -81,7 +79,7 @@ def pretrain_word_vectors(texts: DataFrame, text: str) -> WordVectors:
         inputCol="tokens",
         seed=0,
     )
-    sentences = texts.selectExpr(f"{tokens(text)} AS tokens").dropna()
+    sentences = texts.select(tokens(text).alias("tokens")).dropna()
     return WordVectors.from_table(skip_gram.fit(sentences).getVectors())
 
 
@@ -106,7 +104,7 @@ class LanguageModel:
         return cls(vocabulary, encoder, encoder.start_from(0.3 * vectors / lengths.clip(1e-9)))
 
     def fine_tune(self, split: Split, schedule: Schedule) -> tuple["LanguageModel", Training]:
-        """The model of the best round on the split's examples, and the course of training."""
+        """The model of the best epoch on the split's examples, and the course of training."""
         tokenizer = self.tokenizer()
 
         @F.arrow_udf(ArrayType(IntegerType()))

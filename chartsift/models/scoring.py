@@ -3,10 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from chartsift.functions.columns import constant
 from chartsift.functions.markers import upper_case_markers
-from chartsift.functions.sql import constant
 from chartsift.sources.schemas import DOUBLE, INT, declare
 
 VERDICT = declare(predicted=INT, probability=DOUBLE)
@@ -19,23 +20,24 @@ class Scorer(ABC):
         self.class_names = list(class_names)
 
     @abstractmethod
-    def predict(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add the likeliest class of the expression ``text``: ``predicted``, ``probability``."""
+    def predict(self, rows: DataFrame, text: Column | str) -> DataFrame:
+        """Add ``predicted``, the likeliest class of the text, and its ``probability``."""
 
-    def score(self, rows: DataFrame, text: str) -> DataFrame:
+    def score(self, rows: DataFrame, text: Column | str) -> DataFrame:
         """Like :meth:`predict`, with the class given by name as ``prediction``."""
-        prediction = f"{constant(self.class_names, 'array<string>')}[predicted] AS prediction"
-        return self.predict(rows, text).selectExpr(*rows.columns, prediction, "probability")
+        prediction = F.get(constant(self.class_names, "array<string>"), "predicted")
+        scored = self.predict(rows, text)
+        return scored.select(*rows.columns, prediction.alias("prediction"), "probability")
 
 
 def rescore(mentions: DataFrame, scorer: Scorer) -> DataFrame:
     """Each distinct stored snippet and prediction of an instance, beside the scorer's verdict."""
-    stored = mentions.where("snippet IS NOT NULL").selectExpr(
-        "instance_id", "snippet", "prediction AS old_prediction"
+    stored = mentions.where(F.isnotnull("snippet")).select(
+        "instance_id", "snippet", F.col("prediction").alias("old_prediction")
     )
-    return scorer.score(stored.distinct(), upper_case_markers("snippet")).selectExpr(
+    return scorer.score(stored.distinct(), upper_case_markers("snippet")).select(
         *stored.columns,
-        "prediction AS new_prediction",
-        "probability AS new_probability",
-        "prediction IS DISTINCT FROM old_prediction AS changed",
+        F.col("prediction").alias("new_prediction"),
+        F.col("probability").alias("new_probability"),
+        (~F.equal_null("prediction", "old_prediction")).alias("changed"),
     )

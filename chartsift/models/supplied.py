@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.functions.markers import MAX_TOKENS
@@ -46,9 +46,9 @@ class SuppliedModel(Scorer):
             batch_size=_TEXTS_PER_BATCH,
         )
 
-    def predict(self, rows: DataFrame, text: str) -> DataFrame:
-        verdict = self._classify(F.expr(f"coalesce({text}, '')"))
-        return rows.withColumn("verdict", verdict).selectExpr("* EXCEPT (verdict)", "verdict.*")
+    def predict(self, rows: DataFrame, text: Column | str) -> DataFrame:
+        verdict = self._classify(F.coalesce(text, F.lit("")))
+        return rows.withColumn("verdict", verdict).select(*rows.columns, "verdict.*")
 
 
 def is_supplied_model(spark: SparkSession, path: str) -> bool:

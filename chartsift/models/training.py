@@ -1,7 +1,7 @@
 """Data-parallel training with class weights and early stopping.
 
-Spark ML can neither stop on validation loss nor keep the best round's model, so the loop is
-spelt out here. It is iterative parameter mixing (McDonald, Hall and Mann, 2010): in each round
+Spark ML can neither stop on validation loss nor keep the best epoch's model, so the loop is
+spelt out here. It is iterative parameter mixing (McDonald, Hall and Mann, 2010): in each epoch
 every shard improves its own copy of the model in one pass, and the copies are averaged. Only
 parameters travel, and their size does not depend on the data.
 """
@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartsift.models.descent import REPORT_SCHEMA, Learner, merge_reports, sum_reports
 
@@ -25,11 +26,11 @@ REPORTS_PER_MERGE = 16
 
 @dataclass(frozen=True)
 class Schedule:
-    """Training stops after ``patience`` rounds in a row without a new lowest validation loss."""
+    """Training stops after ``patience`` epochs in a row without a new lowest validation loss."""
 
     class_weights: tuple[float, ...]
     patience: int
-    max_rounds: int = 50
+    max_epochs: int = 50
 
 
 INITIAL = Schedule(class_weights=(1, 6, 4, 4, 4, 3, 4, 3), patience=3)
@@ -38,31 +39,31 @@ FINAL = Schedule(class_weights=(1, 6, 6, 6, 4, 2, 2, 2), patience=5)
 
 @dataclass
 class Training:
-    """One model's course: unweighted mean losses per round, and the best round's parameters."""
+    """One model's course: unweighted mean losses per round, and the best epoch's parameters."""
 
     schedule: Schedule
     current: np.ndarray
     best: np.ndarray
-    best_round: int = 0
+    best_epoch: int = 0
     train_losses: list[float] = field(default_factory=list)
     valid_losses: list[float] = field(default_factory=list)
 
     def record(self, train_loss: float, valid_loss: float) -> None:
-        """Close a round with the losses of the ``current`` parameters."""
+        """Close an epoch with the losses of the ``current`` parameters."""
         if valid_loss < min(self.valid_losses, default=math.inf):
-            self.best, self.best_round = self.current, len(self.valid_losses) + 1
+            self.best, self.best_epoch = self.current, len(self.valid_losses) + 1
         self.train_losses.append(train_loss)
         self.valid_losses.append(valid_loss)
-        log.info("round %d: train loss %.4f, valid %.4f", self.n_rounds, train_loss, valid_loss)
+        log.info("epoch %d: train loss %.4f, valid %.4f", self.n_epochs, train_loss, valid_loss)
 
     @property
-    def n_rounds(self) -> int:
+    def n_epochs(self) -> int:
         return len(self.valid_losses)
 
     @property
     def is_over(self) -> bool:
-        stalled = self.n_rounds - self.best_round >= self.schedule.patience
-        return stalled or self.n_rounds >= self.schedule.max_rounds
+        stalled = self.n_epochs - self.best_epoch >= self.schedule.patience
+        return stalled or self.n_epochs >= self.schedule.max_epochs
 
 
 def shard_count(n_train: int) -> int:
@@ -82,17 +83,17 @@ def train(
     """Train one model per schedule, all in the same passes over the examples.
 
     The rows hold ``example_id``, ``label`` and ``inputs``; labels without a weight are left out.
-    A pass measures the previous round's model while it trains the next, so a round costs one job.
+    A pass measures the previous epoch's model while it trains the next, so an epoch costs one job.
     """
     columns = "example_id", "label", "inputs"
     shards = (
-        train_rows.selectExpr(*columns, "true AS is_train")
-        .union(valid_rows.selectExpr(*columns, "false AS is_train"))
-        .where(f"label >= 0 AND label < {len(schedules[0].class_weights)}")
-        .selectExpr("*", "xxhash64(example_id) AS lot")
+        train_rows.select(*columns, F.lit(True).alias("is_train"))
+        .union(valid_rows.select(*columns, F.lit(False).alias("is_train")))
+        .where(F.col("label").between(0, len(schedules[0].class_weights) - 1))
+        .withColumn("lot", F.xxhash64("example_id"))
         .repartition(n_shards, "lot")
         .sortWithinPartitions("lot", "is_train", "label", "inputs")
-        .selectExpr("label", "inputs", "is_train")
+        .select("label", "inputs", "is_train")
         .persist()
     )
     trainings = [Training(schedule, start, start) for schedule in schedules]

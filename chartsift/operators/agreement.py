@@ -1,9 +1,13 @@
-"""How far annotators agree, and what to believe where they do not."""
+"""How far annotators agree, and what to believe where they do not.
 
-from pyspark.sql import DataFrame, Observation
+An instance's *ballot* is the array of its votes. However many requests an instance gets, they are
+first reduced to one vote per annotator, so no ballot is longer than the list of annotators.
+"""
 
-from chartsift.functions.measures import kappa, wide
-from chartsift.functions.sql import named
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from chartsift.functions.measures import count_product, kappa
 from chartsift.operators.annotations import SAVE_ORDER, valid_instance_saves
 from chartsift.operators.codes import CodeLists
 from chartsift.operators.lookups import Lookup
@@ -17,53 +21,44 @@ def votes(saves: DataFrame, codes: CodeLists) -> DataFrame:
     choice = codes.class_no("annotation", "annotated_prediction")
     return (
         valid_instance_saves(saves, codes)
-        .where("annotator IS NOT NULL")
         .groupBy("instance_id", "annotator")
-        .agg(*named(vote=f"max_by({choice}, struct({SAVE_ORDER}))"))
-        .where("vote IS NOT NULL")
+        .agg(F.max_by(choice, F.struct(*SAVE_ORDER)).alias("vote"))
+        .where("annotator IS NOT NULL AND vote IS NOT NULL")
     )
 
 
-def _ballots(cast_votes: DataFrame) -> DataFrame:
-    """Per instance, its ``ballot``: at most one vote for each annotator, in order of name."""
-    ballot = "sort_array(collect_list(struct(annotator, vote)))"
-    return cast_votes.groupBy("instance_id").agg(*named(ballot=ballot))
-
-
-def _shared_ballots(ballots: DataFrame) -> DataFrame:
-    """The distinct ballots of two or more votes, with ``n``, the instances that have each."""
-    return ballots.where("size(ballot) > 1").groupBy("ballot").agg(*named(n="count(*)"))
-
-
 def pairwise_agreement(cast_votes: DataFrame) -> DataFrame:
     """Shared instances, agreements and Cohen's kappa for each two annotators who ever met.
 
     Instances with the same ballot are counted first, so annotators are paired once per distinct
     ballot rather than once per instance, and no ballot gives more pairs than the result has rows.
     """
-    roles = """inline(array(
-        named_struct('vote', a.vote, 'by_a', n, 'by_b', 0L),
-        named_struct('vote', b.vote, 'by_a', 0L, 'by_b', n)))"""
-    per_class = named(by_a="sum(by_a)", by_b="sum(by_b)", agreed="sum(if(is_agreed, by_a, 0))")
-    per_pair = named(
-        n_shared="sum(by_a)",
-        n_agreed="sum(agreed)",
-        kappa=kappa("sum(by_a)", "sum(agreed)", f"sum({wide('by_a')} * {wide('by_b')})"),
-    )
-    return (
+    later_votes = F.slice("ballot", F.col("place") + 2, F.size("ballot"))
+    pairs = (
         _shared_ballots(_ballots(cast_votes))
-        .selectExpr("n", "ballot", "posexplode(ballot) AS (place, a)")
-        .selectExpr("n", "a", "explode(slice(ballot, place + 2, size(ballot))) AS b")
-        .selectExpr(
-            "a.annotator AS annotator_a",
-            "b.annotator AS annotator_b",
-            "a.vote = b.vote AS is_agreed",
-            roles,
+        .select("*", F.posexplode("ballot").alias("place", "a"))
+        .select("n", "a", F.explode(later_votes).alias("b"))
+    )
+    nothing = F.lit(0).cast("bigint")
+    both_votes = F.stack(F.lit(2), "a.vote", "n", nothing, "b.vote", nothing, "n")
+    per_class = (
+        pairs.select(
+            F.col("a.annotator").alias("annotator_a"),
+            F.col("b.annotator").alias("annotator_b"),
+            (F.col("a.vote") == F.col("b.vote")).cast("int").alias("agree"),
+            both_votes.alias("vote", "by_a", "by_b"),
         )
         .groupBy("annotator_a", "annotator_b", "vote")
-        .agg(*per_class)
-        .groupBy("annotator_a", "annotator_b")
-        .agg(*per_pair)
+        .agg(
+            F.sum("by_a").alias("shared"),
+            F.sum(F.col("by_a") * F.col("agree")).alias("agreed"),
+            count_product(F.sum("by_a"), F.sum("by_b")).alias("chance"),
+        )
+    )
+    return per_class.groupBy("annotator_a", "annotator_b").agg(
+        F.sum("shared").alias("n_shared"),
+        F.sum("agreed").alias("n_agreed"),
+        kappa(F.sum("shared"), F.sum("agreed"), F.sum("chance")).alias("kappa"),
     )
 
 
@@ -75,54 +70,64 @@ def consensus(cast_votes: DataFrame, passes: int = CONSENSUS_PASSES) -> DataFram
     remaining passes, which would repeat the last, are left out.
     """
     ballots = cut_lineage(_ballots(cast_votes))
-    shared = cut_lineage(_shared_ballots(ballots))
+    shared = _shared_ballots(ballots).withColumn("ballot_id", F.sha2(F.to_json("ballot"), 256))
+    shared_votes = cut_lineage(shared.select("ballot_id", "n", F.inline("ballot")))
     weights = None
     for _ in range(passes - 1):
-        weights, n_changed = _reweigh(_decide(shared, weights))
+        weights, n_changed = _reweigh(_decide(shared_votes, ["ballot_id", "n"], weights))
         if not n_changed:
             break
-    decided = _decide(ballots.where("size(ballot) > 1"), weights).selectExpr(
-        "instance_id", "voters.vote AS votes", "consensus_class"
-    )
-    lone = ballots.where("size(ballot) = 1").selectExpr(
-        "instance_id", "ballot.vote", "ballot[0].vote"
-    )
-    return decided.union(lone).selectExpr(
+    agreeing = F.filter("voters.vote", lambda vote: vote == F.col("consensus_class"))
+    all_votes = ballots.select("instance_id", F.inline("ballot"))
+    return _decide(all_votes, ["instance_id"], weights).select(
         "instance_id",
         "consensus_class",
-        "bigint(size(votes)) AS n_votes",
-        "bigint(size(filter(votes, vote -> vote = consensus_class))) AS n_agreeing",
+        F.size("voters").cast("bigint").alias("n_votes"),
+        F.size(agreeing).cast("bigint").alias("n_agreeing"),
     )
 
 
-def _decide(ballots: DataFrame, weights: DataFrame | None) -> DataFrame:
-    """Add ``voters``, the votes with their weights, and the heaviest class; ties go lowest."""
+def _ballots(cast_votes: DataFrame) -> DataFrame:
+    """Per instance, its ``ballot`` in order of annotator."""
+    ballot = F.sort_array(F.collect_list(F.struct("annotator", "vote")))
+    return cast_votes.groupBy("instance_id").agg(ballot.alias("ballot"))
+
+
+def _shared_ballots(ballots: DataFrame) -> DataFrame:
+    """The distinct ballots of two or more votes, with ``n``, the instances that have each."""
+    return ballots.where(F.size("ballot") > 1).groupBy("ballot").agg(F.count("*").alias("n"))
+
+
+def _decide(cast_votes: DataFrame, key: list[str], weights: Lookup | None) -> DataFrame:
+    """Per key: ``voters``, the votes with their weights, and the heaviest class; ties go lowest."""
+
+    def standing(choice: Column) -> Column:
+        backers = F.filter("voters", lambda voter: voter["vote"] == choice)
+        backing = F.aggregate(backers["weight"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+        return F.struct(-backing, choice.alias("vote"))
+
     if weights is None:
-        alike = "transform(ballot, cast -> struct(cast.annotator, cast.vote, 1L AS weight))"
-        weighed = ballots.selectExpr("*", f"{alike} AS voters")
+        weighed = cast_votes.withColumn("weight", F.lit(1))
     else:
-        kept = [name for name in ballots.columns if name != "ballot"]
-        single = ballots.selectExpr(*kept, "sha2(to_json(ballot), 256) AS digest", "inline(ballot)")
-        weighed = (
-            Lookup(weights, "annotator")
-            .join(single, "inner")
-            .groupBy(*kept, "digest")
-            .agg(*named(voters="collect_list(struct(annotator, vote, weight))"))
-        )
-    backing = "aggregate(voters, 0L, (total, by) -> total + if(by.vote = class, by.weight, 0))"
-    ranked = f"transform(array_distinct(voters.vote), class -> struct(-{backing}, class AS vote))"
-    return weighed.selectExpr("*", f"array_min({ranked}).vote AS consensus_class")
+        # Someone who only ever voted alone has no learnt weight, and needs none to prevail.
+        weighed = weights.join(cast_votes, "left").fillna({"weight": 1})
+    return (
+        weighed.groupBy(key)
+        .agg(F.collect_list(F.struct("annotator", "vote", "weight")).alias("voters"))
+        .withColumn("standings", F.transform(F.array_distinct("voters.vote"), standing))
+        .withColumn("consensus_class", F.array_min("standings")["vote"])
+    )
 
 
-def _reweigh(decided: DataFrame) -> tuple[DataFrame, int]:
+def _reweigh(decided: DataFrame) -> tuple[Lookup, int]:
     """Each annotator's smoothed share of agreeing votes in thousandths, and how many changed."""
-    agreeing = "sum(if(vote = consensus_class, n, 0))"
+    weight = F.expr("1000 * (sum(if(vote = consensus_class, n, 0)) + 1) DIV (sum(n) + 2)")
     changes = Observation()
     weights = (
-        decided.selectExpr("n", "consensus_class", "inline(voters)")
+        decided.select("n", "consensus_class", F.inline("voters"))
         .groupBy("annotator")
-        .agg(*named(before="max(weight)", weight=f"1000 * ({agreeing} + 1) DIV (sum(n) + 2)"))
-        .observe(changes, *named(n="count_if(weight != before)"))
+        .agg(F.max("weight").alias("before"), weight.alias("weight"))
+        .observe(changes, F.count_if(F.col("weight") != F.col("before")).alias("n"))
         .drop("before")
     )
-    return cut_lineage(weights), changes.get["n"]
+    return Lookup(cut_lineage(weights), "annotator"), changes.get["n"]

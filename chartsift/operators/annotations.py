@@ -4,76 +4,71 @@ Requests arrive unchecked, late and more than once. Rows with equal ``save_id``
 and requests are ordered by ``saved_at``, then ``save_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import named
 from chartsift.operators.codes import CodeLists
 from chartsift.operators.lookups import salted_join
 from chartsift.operators.picking import first_per_key, last_per_key
 
-SAVE_ORDER = "saved_at, save_id"
+SAVE_ORDER = ("saved_at", "save_id")
 STORED = "stored"
 
 
-def instance_fault(codes: CodeLists) -> str:
-    """SQL for why a request from the instance form is invalid; null if it is valid."""
-    return f"""CASE
-        WHEN instance_id IS NULL THEN 'no_instance'
-        WHEN NOT {codes.is_listed("annotation", "annotated_prediction")} THEN 'bad_choice'
-        WHEN affirmed IS NULL OR affirmed NOT IN (0, 1) THEN 'bad_affirmed' END"""
+def instance_fault(codes: CodeLists) -> Column:
+    """Why a request from the instance form is invalid; null if it is valid."""
+    return (
+        F.when(F.isnull("instance_id"), "no_instance")
+        .when(~codes.is_listed("annotation", "annotated_prediction"), "bad_choice")
+        .when(F.isnull("affirmed") | ~F.col("affirmed").isin(0, 1), "bad_affirmed")
+    )
 
 
-def patient_fault(codes: CodeLists) -> str:
-    """SQL for why a request from the patient form is invalid; null if it is valid."""
-    return f"""CASE
-        WHEN patient_id IS NULL THEN 'no_patient'
-        WHEN NOT {codes.is_listed("assessment", "assessment")} THEN 'bad_assessment' END"""
+def patient_fault(codes: CodeLists) -> Column:
+    """Why a request from the patient form is invalid; null if it is valid."""
+    is_known_choice = codes.is_listed("assessment", "assessment")
+    return F.when(F.isnull("patient_id"), "no_patient").when(~is_known_choice, "bad_assessment")
 
 
 def valid_instance_saves(saves: DataFrame, codes: CodeLists) -> DataFrame:
-    return saves.where(f"isnull({instance_fault(codes)})")
+    return saves.where(F.isnull(instance_fault(codes)))
 
 
 def valid_patient_saves(saves: DataFrame, codes: CodeLists) -> DataFrame:
-    return saves.where(f"isnull({patient_fault(codes)})")
+    return saves.where(F.isnull(patient_fault(codes)))
 
 
-def invalid_saves(saves: DataFrame, fault: str) -> DataFrame:
+def invalid_saves(saves: DataFrame, fault: Column) -> DataFrame:
     """The distinct requests that have a ``fault``, which becomes their ``outcome``."""
-    return saves.selectExpr("*", f"{fault} AS outcome").where("outcome IS NOT NULL").distinct()
+    return saves.withColumn("outcome", fault).where(F.isnotnull("outcome")).distinct()
 
 
 def latest_annotations(saves: DataFrame, codes: CodeLists) -> DataFrame:
-    """Each instance's latest valid request."""
-    return last_per_key(valid_instance_saves(saves, codes), ["instance_id"], SAVE_ORDER)
+    """Per annotated instance, ``save_id``, ``annotated_class`` and ``affirmed`` of its latest."""
+    annotated_class = codes.class_no("annotation", "annotated_prediction").alias("annotated_class")
+    requests = valid_instance_saves(saves, codes)
+    verdicts = requests.select("instance_id", *SAVE_ORDER, annotated_class, "affirmed")
+    return last_per_key(verdicts, "instance_id", SAVE_ORDER).drop("saved_at")
 
 
 def latest_judgements(saves: DataFrame, codes: CodeLists) -> DataFrame:
     """Each patient's latest valid ``assessment`` and when it was given, ``assessed_at``."""
-    latest = named(
-        assessment=f"max_by(assessment, struct({SAVE_ORDER}))", assessed_at="max(saved_at)"
-    )
-    return valid_patient_saves(saves, codes).groupBy("patient_id").agg(*latest)
-
-
-def latest_verdicts(saves: DataFrame, codes: CodeLists) -> DataFrame:
-    """Per annotated instance, the ``annotated_class`` and ``affirmed`` of its latest request."""
-    verdicts = valid_instance_saves(saves, codes).selectExpr(
-        "instance_id",
-        f"{codes.class_no('annotation', 'annotated_prediction')} AS annotated_class",
-        "affirmed",
-        "saved_at",
-        "save_id",
+    return (
+        valid_patient_saves(saves, codes)
+        .groupBy("patient_id")
+        .agg(
+            F.max_by("assessment", F.struct(*SAVE_ORDER)).alias("assessment"),
+            F.max("saved_at").alias("assessed_at"),
+        )
     )
-    return last_per_key(verdicts, ["instance_id"], SAVE_ORDER).drop("saved_at", "save_id")
 
 
 def reviewed_instances(saves: DataFrame, codes: CodeLists) -> DataFrame:
-    return valid_instance_saves(saves, codes).selectExpr("instance_id").distinct()
+    return valid_instance_saves(saves, codes).select("instance_id").distinct()
 
 
 def reviewed_patients(saves: DataFrame, codes: CodeLists) -> DataFrame:
-    return valid_patient_saves(saves, codes).selectExpr("patient_id").distinct()
+    return valid_patient_saves(saves, codes).select("patient_id").distinct()
 
 
 def insert_outcomes(saves: DataFrame, stored: DataFrame, codes: CodeLists) -> DataFrame:
@@ -81,16 +76,16 @@ def insert_outcomes(saves: DataFrame, stored: DataFrame, codes: CodeLists) -> Da
 
     An instance belongs to the request already ``stored`` for it, else to its earliest valid one.
     """
-    claim = "instance_id", "saved_at", "save_id"
-    claims = stored.selectExpr(*claim, "0 AS queue").union(
-        valid_instance_saves(saves, codes).selectExpr(*claim, "1 AS queue")
+    claim = "instance_id", *SAVE_ORDER
+    claims = stored.select(*claim, F.lit(False).alias("is_new")).unionByName(
+        valid_instance_saves(saves, codes).select(*claim, F.lit(True).alias("is_new"))
     )
-    holders = first_per_key(claims, ["instance_id"], f"queue, {SAVE_ORDER}")
-    outcome = f"coalesce({instance_fault(codes)}, granted, 'already_saved') AS outcome"
+    holders = first_per_key(claims, "instance_id", ["is_new", *SAVE_ORDER])
+    outcome = F.coalesce(instance_fault(codes), "granted", F.lit("already_saved"))
     return (
         saves.distinct()
-        .join(holders.selectExpr("save_id", f"'{STORED}' AS granted"), "save_id", "left")
-        .selectExpr(*saves.columns, outcome)
+        .join(holders.select("save_id", F.lit(STORED).alias("granted")), "save_id", "left")
+        .select(*saves.columns, outcome.alias("outcome"))
     )
 
 
@@ -98,14 +93,18 @@ def paired_annotations(
     instance_saves: DataFrame, patient_saves: DataFrame, codes: CodeLists
 ) -> DataFrame:
     """Each instance's first annotation beside every judgement it led to; loners appear once."""
-    annotations = first_per_key(
-        valid_instance_saves(instance_saves, codes), ["instance_id"], SAVE_ORDER
-    ).selectExpr("save_id AS instance_save_id", "* EXCEPT (save_id, saved_at)")
-    judgements = valid_patient_saves(patient_saves, codes).selectExpr(
-        "save_id AS patient_save_id", "* EXCEPT (save_id, saved_at)"
+    annotations = (
+        first_per_key(valid_instance_saves(instance_saves, codes), "instance_id", SAVE_ORDER)
+        .withColumnRenamed("save_id", "instance_save_id")
+        .drop("saved_at")
+    )
+    judgements = (
+        valid_patient_saves(patient_saves, codes)
+        .withColumnRenamed("save_id", "patient_save_id")
+        .drop("saved_at")
     )
     # A full outer join cannot be salted, so it is taken in its two halves.
     judged = salted_join(judgements.distinct(), annotations, "instance_id", "left", judgements)
-    followed_up = judgements.selectExpr("instance_id").distinct()
+    followed_up = judgements.select("instance_id").distinct()
     unjudged = annotations.join(followed_up, "instance_id", "left_anti")
     return judged.unionByName(unjudged, allowMissingColumns=True)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.functions.sql import named
 from chartsift.operators.lookups import Lookup
 
 # What output tables hold where no exclusion or second category applies.
@@ -23,8 +22,7 @@ class TermMap:
 
     def categorize(self, rows: DataFrame) -> DataFrame:
         """One row per row and map entry; an unlisted term keeps one row without a category."""
-        joined = self._lookup.join(rows, "left")
-        return joined.withColumn("category2", F.expr(f"coalesce(category2, '{NONE}')"))
+        return self._lookup.join(rows, "left").fillna({"category2": NONE})
 
     def per_category(self, rows: DataFrame) -> DataFrame:
         """One row per row and distinct ``category1`` of its term; none if it has none."""
@@ -32,8 +30,8 @@ class TermMap:
 
     def with_category_set(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the sorted categories of each row's term as an array, null if it has none."""
-        as_set = named(**{name: "sort_array(collect_set(category1))"})
-        sets = self._categorized().groupBy("norm_term").agg(*as_set)
+        categories = F.sort_array(F.collect_set("category1")).alias(name)
+        sets = self._categorized().groupBy("norm_term").agg(categories)
         return self._lookup.join(rows, "left", sets)
 
     def unmapped(self, rows: DataFrame) -> DataFrame:
@@ -45,4 +43,4 @@ class TermMap:
         return self._categorized().distinct()
 
     def _categorized(self) -> DataFrame:
-        return self.entries.selectExpr("norm_term", "category1").dropna()
+        return self.entries.select("norm_term", "category1").dropna()

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import constant, literal, one_of
-from chartsift.operators.sizing import short_list
+from chartsift.functions.columns import constant, is_one_of
+from chartsift.operators.sizing import collect_bounded
 
 N_CLASSES = 8
 
@@ -22,23 +23,23 @@ class CodeLists:
     @classmethod
     def from_table(cls, label_codes: DataFrame) -> "CodeLists":
         lists: dict[str, dict[str, int | None]] = {}
-        for row in short_list(label_codes, "label codes"):
+        for row in collect_bounded(label_codes, "label codes"):
             lists.setdefault(row.code_list, {})[row.code_value] = row.class_no
         return cls(lists)
 
-    def is_listed(self, code_list: str, wording: str) -> str:
-        """SQL for whether the list holds the wording; false for a null."""
-        return one_of(wording, self.lists.get(code_list, {}))
+    def is_listed(self, code_list: str, wording: str) -> Column:
+        """Whether the list holds the value of the column ``wording``; false for a null."""
+        return is_one_of(wording, self.lists.get(code_list, {}))
 
-    def class_no(self, code_list: str, wording: str) -> str:
-        """SQL for the class that the wording stands for; null if it stands for none."""
+    def class_no(self, code_list: str, wording: str) -> Column:
+        """The class that the column ``wording`` stands for; null if it stands for none."""
         classes = constant(self.lists.get(code_list, {}), "map<string, int>")
-        return f"try_element_at({classes}, {wording})"
+        return F.try_element_at(classes, wording)
 
-    def class_name(self, class_no: str) -> str:
-        """SQL for a class's name; null if it has none."""
-        cases = [f"WHEN {number} THEN {literal(name)}" for number, name in self._names().items()]
-        return f"CASE {class_no} {' '.join(cases)} END" if cases else "string(NULL)"
+    def class_name(self, class_no: Column) -> Column:
+        """A class's name, the least if it has several; null if it has none."""
+        names = constant(self._names(), "map<string, string>")
+        return F.try_element_at(names, class_no.cast("string"))
 
     def model_class_names(self) -> tuple[str, ...]:
         """A name for each output of the classifier; an unnamed class goes by its number."""

@@ -4,10 +4,13 @@ Evidence is reduced to a row or a few per patient before any join, so that a pat
 large part of the table weighs no more in a shuffle than any other.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
-from chartsift.functions.measures import kappa, number_or_null, wide
-from chartsift.functions.sql import named, one_of
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chartsift.functions.columns import is_one_of
+from chartsift.functions.measures import count_product, kappa, nan_to_null
 from chartsift.functions.text import normalize_term, tidy
 from chartsift.operators.annotations import latest_judgements
 from chartsift.operators.categories import ISLAND_CATEGORIES, TermMap
@@ -21,84 +24,73 @@ FORM_COLUMNS = {
     "Islander": "strc_islander",
 }
 
-_STATES_ORIGIN = f"patient_id IS NOT NULL AND prediction = '{STATED}'"
-_STATES_ISLAND_ORIGIN = f"{_STATES_ORIGIN} AND {one_of('category1', ISLAND_CATEGORIES)}"
-_ISLAND_ON_FORM = "greatest(strc_islander, strc_eastreach, strc_northreach, 0) > 0"
-
 
 def form_agreement(mentions: DataFrame, origins: DataFrame) -> DataFrame:
     """Per category, the patients with forms by what text and forms say, and Cohen's kappa."""
     stated = (
-        mentions.where(f"{_STATES_ORIGIN} AND {one_of('category1', FORM_COLUMNS)}")
+        _statements(mentions, FORM_COLUMNS)
         .groupBy("patient_id")
-        .agg(*named(stated="collect_set(category1)"))
+        .agg(F.collect_set("category1").alias("stated"))
     )
 
-    def four_cells(category: str, column: str) -> str:
-        text = f"coalesce(array_contains(stated, '{category}'), false)"
-        form = f"coalesce({column} > 0, false)"
-        return f"""named_struct(
-            'category1', '{category}',
-            'n_both', count_if({text} AND {form}),
-            'n_text_only', count_if({text} AND NOT {form}),
-            'n_form_only', count_if(NOT {text} AND {form}),
-            'n_neither', count_if(NOT {text} AND NOT {form}))"""
-
-    tables = ", ".join(four_cells(*pair) for pair in FORM_COLUMNS.items())
-    chance = f"""{wide("n_both + n_text_only")} * {wide("n_both + n_form_only")}
-        + {wide("n_neither + n_form_only")} * {wide("n_neither + n_text_only")}"""
-    everyone = "n_both + n_text_only + n_form_only + n_neither"
+    def tally(category: str) -> Column:
+        by_text, by_form = F.array_contains("stated", category), F.col(FORM_COLUMNS[category]) > 0
+        return F.struct(
+            F.lit(category).alias("category1"),
+            F.count_if(by_text).alias("n_text"),
+            F.count_if(by_form).alias("n_form"),
+            F.count_if(by_text & by_form).alias("n_both"),
+        )
+
+    everyone, text, form, both = map(F.col, ("n_patients", "n_text", "n_form", "n_both"))
+    neither = everyone - text - form + both
+    chance = count_product(text, form) + count_product(everyone - text, everyone - form)
     return (
         origins.join(stated, "patient_id", "left")
-        .selectExpr(f"array({tables}) AS tables")
-        .selectExpr("inline(tables)")
-        .selectExpr("*", f"{kappa(everyone, 'n_both + n_neither', chance)} AS kappa")
+        .agg(F.count("*").alias("n_patients"), F.array(*map(tally, FORM_COLUMNS)).alias("tallies"))
+        .select("n_patients", F.inline("tallies"))
+        .select(
+            "category1",
+            "n_both",
+            (text - both).alias("n_text_only"),
+            (form - both).alias("n_form_only"),
+            neither.alias("n_neither"),
+            kappa(everyone, both + neither, chance).alias("kappa"),
+        )
     )
 
 
 def newly_identified(mentions: DataFrame, origins: DataFrame) -> DataFrame:
     """The patients whose island origin the notes state and no form records."""
-    evidence = named(
-        n_instances="count(DISTINCT instance_id)",
-        categories="concat_ws(',', {})".format(
-            ", ".join(
-                f"if(bool_or(category1 = '{category}'), '{category}', NULL)"
-                for category in sorted(ISLAND_CATEGORIES)
-            )
-        ),
-        best_probability=f"max({number_or_null('probability')})",
+    categories_stated = (
+        F.when(F.bool_or(F.col("category1") == category), category)
+        for category in sorted(ISLAND_CATEGORIES)
     )
-    form_state = """CASE
-        WHEN has_form IS NULL THEN 'no_record'
-        WHEN strc_broad > 0 THEN 'broad'
-        WHEN strc_other > 0 THEN 'other'
-        ELSE 'blank' END AS form_state"""
-    return (
-        mentions.where(_STATES_ISLAND_ORIGIN)
+    evidence = (
+        _statements(mentions, ISLAND_CATEGORIES)
         .groupBy("patient_id")
-        .agg(*evidence)
-        .join(origins.selectExpr("*", "true AS has_form"), "patient_id", "left")
-        .where(f"NOT {_ISLAND_ON_FORM}")
-        .selectExpr("patient_id", "n_instances", "categories", "best_probability", form_state)
+        .agg(
+            F.count_distinct("instance_id").alias("n_instances"),
+            F.concat_ws(",", *categories_stated).alias("categories"),
+            F.max(nan_to_null("probability")).alias("best_probability"),
+        )
+    )
+    form_state = (
+        F.when(F.isnull("has_form"), "no_record")
+        .when(F.col("strc_broad") > 0, "broad")
+        .when(F.col("strc_other") > 0, "other")
+        .otherwise("blank")
     )
-
-
-def _instances_by_prediction(mentions: DataFrame, **predictions: str) -> DataFrame:
-    """Per patient and category: ``n_instances``, and those that have each named prediction."""
-    has = {name: f"bool_or(prediction = '{value}')" for name, value in predictions.items()}
-    counts = {name: f"count_if({name})" for name in predictions}
     return (
-        mentions.where("patient_id IS NOT NULL AND category1 IS NOT NULL")
-        .groupBy("patient_id", "category1", "instance_id")
-        .agg(*named(**has))
-        .groupBy("patient_id", "category1")
-        .agg(*named(n_instances="count(*)", **counts))
+        evidence.join(origins.withColumn("has_form", F.lit(True)), "patient_id", "left")
+        .where(~_island_on_form())
+        .select(*evidence.columns, form_state.alias("form_state"))
     )
 
 
 def conflicting_evidence(mentions: DataFrame, saves: DataFrame, codes: CodeLists) -> DataFrame:
     """Origins that a patient's notes both state and deny, with the latest judgement."""
-    relevant = mentions.where(one_of("prediction", (STATED, NEGATED)))
+    relevant = mentions.where(is_one_of("prediction", (STATED, NEGATED)))
     judgements = latest_judgements(saves, codes)
     return (
         _instances_by_prediction(relevant, n_stated=STATED, n_negated=NEGATED)
@@ -110,38 +102,61 @@ def conflicting_evidence(mentions: DataFrame, saves: DataFrame, codes: CodeLists
 
 def birthplace_evidence(patients: DataFrame, term_map: TermMap, mentions: DataFrame) -> DataFrame:
     """Each category that a patient's birthplace points to, with what the notes add to it."""
-    places = patients.selectExpr(
-        "patient_id", f"{normalize_term(tidy('birth_state'))} AS norm_term"
-    )
-    born = term_map.per_category(places).selectExpr("patient_id", "category1").distinct()
+    places = patients.select("patient_id", normalize_term(tidy("birth_state")).alias("norm_term"))
+    born = term_map.per_category(places).select("patient_id", "category1").distinct()
     counts = _instances_by_prediction(mentions, n_born=BORN, n_stated=STATED)
     return (
         born.join(counts, ["patient_id", "category1"], "left")
         .fillna(0)
-        .selectExpr("*", "n_born + n_stated = 0 AS birthplace_only")
+        .withColumn("birthplace_only", F.col("n_born") + F.col("n_stated") == 0)
     )
 
 
 def facility_rollup(patients: DataFrame, mentions: DataFrame, origins: DataFrame) -> DataFrame:
-    """Island-origin patients by text, by form and by either: per facility, per state, overall."""
-    by_text = mentions.where(_STATES_ISLAND_ORIGIN).selectExpr("patient_id", "true AS by_text")
-    by_form = origins.where(_ISLAND_ON_FORM).selectExpr("patient_id", "true AS by_form")
+    """Island-origin patients by text, by form and by either: per facility, per state, overall.
+
+    A patient may be listed at several facilities, so each level counts its own distinct patients.
+    """
+    in_text = _statements(mentions, ISLAND_CATEGORIES).select("patient_id").distinct()
+    on_form = origins.where(_island_on_form()).select("patient_id")
     levels = """stack(3,
         'facility', facility_state, institution_name,
         'state', facility_state, NULL,
         'all', NULL, NULL) AS (geo_level, facility_state, institution_name)"""
-    counts = named(
-        n_patients="count(*)",
-        n_text="count(by_text)",
-        n_form="count(by_form)",
-        n_either="count_if(by_text OR by_form)",
-    )
     return (
         patients.selectExpr("patient_id", levels)
         .distinct()
-        .join(by_text.distinct(), "patient_id", "left")
-        .join(by_form, "patient_id", "left")
+        .join(in_text.withColumn("by_text", F.lit(True)), "patient_id", "left")
+        .join(on_form.withColumn("by_form", F.lit(True)), "patient_id", "left")
         .groupBy("geo_level", "facility_state", "institution_name")
-        .agg(*counts)
-        .selectExpr("*", "n_either / n_patients AS prevalence")
+        .agg(
+            F.count("*").alias("n_patients"),
+            F.count("by_text").alias("n_text"),
+            F.count("by_form").alias("n_form"),
+            F.count(F.coalesce("by_text", "by_form")).alias("n_either"),
+        )
+        .withColumn("prevalence", F.col("n_either") / F.col("n_patients"))
+    )
+
+
+def _statements(mentions: DataFrame, categories: Iterable[str]) -> DataFrame:
+    """The mentions that give one of the categories as the origin of a patient."""
+    is_statement = F.isnotnull("patient_id") & (F.col("prediction") == STATED)
+    return mentions.where(is_statement & is_one_of("category1", categories))
+
+
+def _island_on_form() -> Column:
+    return F.greatest("strc_islander", "strc_eastreach", "strc_northreach", F.lit(0)) > 0
+
+
+def _instances_by_prediction(mentions: DataFrame, **predictions: str) -> DataFrame:
+    """Per patient and category: ``n_instances``, and those that have each named prediction."""
+    has = (F.bool_or(F.col("prediction") == predictions[name]).alias(name) for name in predictions)
+    counts = (F.count_if(name).alias(name) for name in predictions)
+    return (
+        mentions.where("patient_id IS NOT NULL AND category1 IS NOT NULL")
+        .groupBy("patient_id", "category1", "instance_id")
+        .agg(*has)
+        .groupBy("patient_id", "category1")
+        .agg(F.count("*").alias("n_instances"), *counts)
     )

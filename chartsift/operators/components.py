@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartsift.functions.shipping import ship_with_tasks
-from chartsift.functions.sql import named
 from chartsift.operators.lookups import salted_join
 from chartsift.sources.workspace import cut_lineage
 
@@ -27,7 +27,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
 
     A component's least id has no row of its own.
     """
-    links = _as_links(edges.toDF("one", "other"))
+    links = _as_links(edges)
     while True:
         links = cut_lineage(links.mapInArrow(_shortcut, links.schema))
         if _are_stars(links):
@@ -36,37 +36,37 @@ def least_connected(edges: DataFrame) -> DataFrame:
 
 
 def _as_links(edges: DataFrame) -> DataFrame:
-    ends = "greatest(one, other) AS node", "least(one, other) AS root"
-    return edges.where("one != other").selectExpr(*ends).distinct()
+    ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
+    return edges.select(*ends).where("node != root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether no id has two roots, or both has a root and is one."""
     return (
-        links.selectExpr("stack(2, node, 1, root, 0) AS (id, has_root)")
+        links.unpivot([], ["node", "root"], "role", "id")
         .groupBy("id")
-        .agg(*named(n_roots="sum(has_root)", n_links="count(*)"))
-        .where("n_roots > 0 AND n_links > 1")
+        .agg(F.bool_or(F.col("role") == "node").alias("has_root"), F.count("*").alias("n_links"))
+        .where("has_root AND n_links > 1")
         .isEmpty()
     )
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(least_root="min(root)"))
+    return links.groupBy("node").agg(F.min("root").alias("least_root"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on to the least root of its root."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
     moved = salted_join(links, onward, "root", "left")
-    return moved.selectExpr("node", "coalesce(least_root, root) AS root").distinct()
+    return moved.select("node", F.coalesce("least_root", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang every node, and all its other roots, on its least root."""
     joined = salted_join(links, _least_roots(links), "node", "inner")
-    ends = "if(root = least_root, node, root) AS one", "least_root AS other"
-    return _as_links(joined.selectExpr(*ends))
+    member = F.coalesce(F.nullif("root", "least_root"), "node")
+    return _as_links(joined.select(member.alias("member"), "least_root"))
 
 
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

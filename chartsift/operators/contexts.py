@@ -1,53 +1,66 @@
-"""The sentences around an instance, which exclusion rules, the classifier and people read.
+"""The sentences around an instance, which exclusion rules, the classifier and people read."""
 
-The constants are SQL over the rows of :func:`chartsift.operators.matching.scan_instances`.
-"""
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from collections.abc import Sequence
+from chartsift.functions.markers import marked
+from chartsift.functions.sentences import PLAIN, Splitter
+from chartsift.functions.text import collapse, indent, strip
+from chartsift.operators.matching import find_instances, note_texts
+from chartsift.operators.rules import RuleSet
 
-from pyspark.sql import DataFrame
+CONTEXT_REACH = 2
 
-from chartsift.functions.markers import marked
-from chartsift.functions.sentences import PLAIN
-from chartsift.functions.text import LINE_FEED, collapse, indent, strip, tidy
-from chartsift.operators.matching import scan_instances
-from chartsift.operators.rules import Rule
 
+def instances_in_context(
+    notes: DataFrame, rules: RuleSet, splitter: Splitter = PLAIN, *, keep_unmatched: bool = False
+) -> DataFrame:
+    """The instances with two sentences either side, which the column functions below work on."""
+    return find_instances(
+        notes, rules, splitter, reach=CONTEXT_REACH, keep_unmatched=keep_unmatched
+    )
 
-def _one_per_line(own_sentence: str) -> str:
-    before = f"transform(sentences_before, piece -> {tidy('piece')})"
-    after = f"transform(sentences_after, piece -> {tidy('piece')})"
-    return f"concat_ws({LINE_FEED}, {before}, {own_sentence}, {after})"
 
+def raw_context() -> Column:
+    """The sentences as running text, their inner white space unchanged."""
+    return F.concat_ws(" ", "before", "sentence", "after")
 
-def _with_span_marked() -> str:
-    term_offset = f"span_start - sent_start + {indent('raw_term')}"
-    head = f"left(sentence, {term_offset})"
-    tail = f"substr(sentence, {term_offset} + length({strip('raw_term')}) + 1)"
-    return f"concat({collapse(head)}, {marked('matched_term')}, {collapse(tail)})"
 
+def context() -> Column:
+    """The sentences as running text with single spaces."""
+    return collapse(raw_context())
 
-CONTEXT = tidy("concat_ws(' ', sentences_before, sentence, sentences_after)")
-MARKER_CONTEXT = _one_per_line(
-    f"replace({collapse('sentence')}, matched_term, {marked('matched_term')})"
-)
-SPAN_MARKED_CONTEXT = _one_per_line(_with_span_marked())
 
+def marker_context() -> Column:
+    """One sentence to a line, every occurrence of the term in its own sentence marked."""
+    return _one_per_line(F.replace(collapse("sentence"), "matched_term", marked("matched_term")))
 
-def instance_contexts(notes: DataFrame, rules: Sequence[Rule], splitter: str = PLAIN) -> DataFrame:
-    """Each instance with two sentences either side, as running text and as marked lines.
 
-    Every literal occurrence of the term in the instance's own sentence is marked.
-    """
-    columns = f"{CONTEXT} AS context", f"{MARKER_CONTEXT} AS marker_context"
-    instances = scan_instances(notes, rules, splitter)
-    return instances.selectExpr("instance_id", "note_id", "matched_term", *columns).distinct()
+def span_marker_context() -> Column:
+    """One sentence to a line, with nothing but the instance's own span marked."""
+    term_offset = F.col("span_start") - F.col("sent_start") + indent("raw_term")
+    head = F.left("sentence", term_offset)
+    tail = F.substr("sentence", term_offset + F.length(strip("raw_term")) + 1)
+    return _one_per_line(F.concat(collapse(head), marked("matched_term"), collapse(tail)))
 
 
-def span_marked_contexts(
-    notes: DataFrame, rules: Sequence[Rule], splitter: str = PLAIN
-) -> DataFrame:
-    """Each instance's context with only its own span marked."""
-    marker_context = f"{SPAN_MARKED_CONTEXT} AS marker_context"
-    instances = scan_instances(notes, rules, splitter)
-    return instances.selectExpr("instance_id", "note_id", marker_context).distinct()
+def instance_contexts(notes: DataFrame, rules: RuleSet, splitter: Splitter = PLAIN) -> DataFrame:
+    """Each instance with its plain ``context`` and its ``marker_context``."""
+    return instances_in_context(note_texts(notes), rules, splitter).select(
+        "instance_id",
+        "note_id",
+        "matched_term",
+        context().alias("context"),
+        marker_context().alias("marker_context"),
+    )
+
+
+def span_marked_contexts(notes: DataFrame, rules: RuleSet, splitter: Splitter = PLAIN) -> DataFrame:
+    """Each instance with a ``marker_context`` in which only its own span is marked."""
+    instances = instances_in_context(note_texts(notes), rules, splitter)
+    return instances.select("instance_id", "note_id", span_marker_context().alias("marker_context"))
+
+
+def _one_per_line(own_sentence: Column) -> Column:
+    before, after = (F.transform(side, collapse) for side in ("before", "after"))
+    return F.concat_ws("\n", before, own_sentence, after)

@@ -2,97 +2,96 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chartsift.functions.measures import distinct_sketch, utc_month
-from chartsift.functions.sql import named
 from chartsift.operators.categories import TermMap
-from chartsift.operators.exclusions import IS_FLAGGED, flag_by_context
+from chartsift.operators.contexts import instances_in_context
+from chartsift.operators.exclusions import flag_by_context, is_flagged
 from chartsift.operators.keywords import Phrase, flag_hits, hit_rows
-from chartsift.operators.matching import scan_instances
-from chartsift.operators.rules import Rule
+from chartsift.operators.matching import note_texts
+from chartsift.operators.rules import RuleSet
 
 
 def station_funnel(
-    notes: DataFrame, phrases: Sequence[Phrase], rules: Sequence[Rule], exclusions: Sequence[Rule]
+    notes: DataFrame, phrases: Sequence[Phrase], rules: RuleSet, exclusions: RuleSet
 ) -> DataFrame:
     """Per station and month, the notes left after search, after matching and after exclusion."""
-    searched = flag_hits(notes, phrases).selectExpr(
-        "note_id",
-        "patient_id",
-        "station",
-        f"{utc_month('etl_date')} AS load_month",
-        "is_hit",
-        "if(is_hit, note_text, NULL) AS note_text",
-    )
-    instances = flag_by_context(scan_instances(searched, rules, keep_unmatched=True), exclusions)
-    per_note = named(
-        is_matched="count(instance_id) > 0",
-        is_unflagged=f"bool_or(instance_id IS NOT NULL AND NOT {IS_FLAGGED})",
-    )
-    stages = named(
-        n_notes="count(*)",
-        n_hits="count_if(is_hit)",
-        n_matched="count_if(is_matched)",
-        n_unflagged="count_if(is_unflagged)",
-        n_patients="count(DISTINCT if(is_unflagged, patient_id, NULL))",
+    note = "note_id", "patient_id", "station", "load_month", "is_hit"
+    searched = (
+        flag_hits(notes, phrases)
+        .withColumn("load_month", utc_month("etl_date"))
+        .select(*note, F.when(F.col("is_hit"), F.col("note_text")).alias("note_text"))
     )
+    instances = instances_in_context(searched, rules, keep_unmatched=True)
+    is_instance = F.isnotnull("instance_id")
+    unflagged_patient = F.when(F.col("is_unflagged"), F.col("patient_id"))
     return (
-        instances.groupBy("note_id", "patient_id", "station", "load_month", "is_hit")
-        .agg(*per_note)
+        flag_by_context(instances, exclusions)
+        .groupBy(*note)
+        .agg(
+            F.bool_or(is_instance).alias("is_matched"),
+            F.bool_or(is_instance & ~is_flagged()).alias("is_unflagged"),
+        )
         .groupBy("station", "load_month")
-        .agg(*stages)
+        .agg(
+            F.count("*").alias("n_notes"),
+            F.count_if("is_hit").alias("n_hits"),
+            F.count_if("is_matched").alias("n_matched"),
+            F.count_if("is_unflagged").alias("n_unflagged"),
+            F.count_distinct(unflagged_patient).alias("n_patients"),
+        )
     )
 
 
 def evidence_timeline(
-    notes: DataFrame, rules: Sequence[Rule], exclusions: Sequence[Rule], term_map: TermMap
+    notes: DataFrame, rules: RuleSet, exclusions: RuleSet, term_map: TermMap
 ) -> DataFrame:
     """Per patient and category, how often, how widely and when unflagged instances occur."""
-    instances = scan_instances(notes.where("patient_id IS NOT NULL"), rules)
-    unflagged = flag_by_context(instances, exclusions).where(f"NOT {IS_FLAGGED}")
-    note = "patient_id", "category1", "note_id", "station", "etl_date"
-    timeline = named(
-        n_instances="sum(n)",
-        n_notes="count(*)",
-        n_stations="count(DISTINCT station)",
-        first_seen="min(etl_date)",
-        last_seen="max(etl_date)",
-        first_note_id="min_by(note_id, struct(isnull(etl_date), etl_date, note_id))",
-    )
+    texts = note_texts(notes.where(F.isnotnull("patient_id")), "patient_id", "station", "etl_date")
+    unflagged = flag_by_context(instances_in_context(texts, rules), exclusions).where(~is_flagged())
+    earliest_first = F.struct(F.isnull("etl_date"), "etl_date", "note_id")
     return (
         term_map.per_category(unflagged)
-        .groupBy(*note)
-        .agg(*named(n="count(DISTINCT span_start, span_end)"))
+        .groupBy("patient_id", "category1", "note_id", "station", "etl_date")
+        .count()
         .groupBy("patient_id", "category1")
-        .agg(*timeline)
+        .agg(
+            F.sum("count").alias("n_instances"),
+            F.count("*").alias("n_notes"),
+            F.count_distinct("station").alias("n_stations"),
+            F.min("etl_date").alias("first_seen"),
+            F.max("etl_date").alias("last_seen"),
+            F.min_by("note_id", earliest_first).alias("first_note_id"),
+        )
     )
 
 
 def monthly_hit_summaries(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
     """Per month, the number of hit notes and a sketch, of bounded size, of their ``patients``."""
-    dated = notes.where("patient_id IS NOT NULL AND etl_date IS NOT NULL")
     return (
-        hit_rows(dated, phrases)
-        .selectExpr(f"{utc_month('etl_date')} AS load_month", "note_id", "patient_id")
+        hit_rows(notes.where("patient_id IS NOT NULL AND etl_date IS NOT NULL"), phrases)
+        .select(utc_month("etl_date").alias("load_month"), "note_id", "patient_id")
         .distinct()
         .groupBy("load_month")
-        .agg(*named(n_notes="count(*)", patients=distinct_sketch("patient_id")))
+        .agg(F.count("*").alias("n_notes"), distinct_sketch("patient_id").alias("patients"))
     )
 
 
 def merge_hit_summaries(summaries: DataFrame) -> DataFrame:
     """One summary per month from several that cover different notes."""
-    merged = named(n_notes="sum(n_notes)", patients="hll_union_agg(patients)")
-    return summaries.groupBy("load_month").agg(*merged)
+    return summaries.groupBy("load_month").agg(
+        F.sum("n_notes").alias("n_notes"), F.hll_union_agg("patients").alias("patients")
+    )
 
 
 def cohort_sizes(summaries: DataFrame) -> DataFrame:
     """Estimated patients per month and to date. The window runs over one row per month."""
-    to_date = "hll_union_agg(patients) OVER (ORDER BY load_month)"
-    return summaries.selectExpr(
+    to_date = F.hll_union_agg("patients").over(Window.orderBy("load_month"))
+    return summaries.select(
         "load_month",
         "n_notes",
-        "hll_sketch_estimate(patients) AS approx_patients",
-        f"hll_sketch_estimate({to_date}) AS approx_patients_to_date",
+        F.hll_sketch_estimate("patients").alias("approx_patients"),
+        F.hll_sketch_estimate(to_date).alias("approx_patients_to_date"),
     )

@@ -4,9 +4,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-
-from chartsift.functions.markers import CLOSE, MAX_TOKENS, OPEN, tokens, upper_case_markers
-from chartsift.functions.sql import literal, named
+from pyspark.sql import functions as F
+
+from chartsift.functions.markers import (
+    MAX_TOKENS,
+    has_marker_pair,
+    tokens,
+    upper_case_markers,
+)
 from chartsift.functions.text import is_blank
 from chartsift.operators.annotations import latest_annotations
 from chartsift.operators.codes import CodeLists
@@ -17,6 +22,7 @@ log = logging.getLogger(__name__)
 SPLIT_SEED = "1234"
 TRAIN, VALID, TEST = "train", "valid", "test"
 DEVELOP, HOLDOUT = "develop", "holdout"
+USABLE = "usable"
 
 
 @dataclass(frozen=True)
@@ -27,78 +33,66 @@ class Split:
     sizes: dict[str, int]
 
     def part(self, name: str) -> DataFrame:
-        return self.rows.where(f"split_name = '{name}'")
+        return self.rows.where(F.col("split_name") == name).drop("split_name")
 
 
 def label_examples(adjudications: DataFrame, codes: CodeLists) -> DataFrame:
     """Add ``label``, ``class_name`` and ``status``: no_text, unknown_label or usable."""
-    status = f"""CASE
-        WHEN {is_blank("example_text")} THEN 'no_text'
-        WHEN label IS NULL THEN 'unknown_label'
-        ELSE 'usable' END"""
-    return adjudications.selectExpr(
-        "*", f"{codes.class_no('adjudication', 'adjudication')} AS label"
-    ).selectExpr("*", f"{codes.class_name('label')} AS class_name", f"{status} AS status")
+    label = codes.class_no("adjudication", "adjudication")
+    status = (
+        F.when(is_blank("example_text"), "no_text")
+        .when(F.isnull(label), "unknown_label")
+        .otherwise(USABLE)
+    )
+    return adjudications.withColumns(
+        {"label": label, "class_name": codes.class_name(label), "status": status}
+    )
 
 
-def usable_examples(adjudications: DataFrame, codes: CodeLists, example_set: str) -> DataFrame:
+def usable_examples(labelled: DataFrame, example_set: str) -> DataFrame:
     """``example_id``, ``example_text`` and ``label`` of one set's examples that are fit to use."""
-    return (
-        label_examples(adjudications.where(f"example_set = {literal(example_set)}"), codes)
-        .where("status = 'usable'")
-        .selectExpr("example_id", "example_text", "label")
-    )
+    is_wanted = (F.col("example_set") == example_set) & (F.col("status") == USABLE)
+    return labelled.where(is_wanted).select("example_id", "example_text", "label")
 
 
 def split_examples(examples: DataFrame, seed: str = SPLIT_SEED) -> Split:
     """Cut the examples exactly 60/20/20, in an order that only their ids and the seed decide."""
-    lot = f"md5(concat(example_id, {literal(f'|{seed}')})) AS lot"
-    shuffled = number_rows(examples.selectExpr("*", lot), ["lot", "example_id"])
+    lot = F.md5(F.concat_ws("|", "example_id", F.lit(seed)))
+    shuffled = number_rows(examples.withColumn("lot", lot), ["lot", "example_id"])
     n_train = 3 * shuffled.total // 5
     n_valid = (shuffled.total - n_train) // 2
-    split_name = f"""CASE
-        WHEN rn <= {n_train} THEN '{TRAIN}'
-        WHEN rn <= {n_train + n_valid} THEN '{VALID}'
-        ELSE '{TEST}' END AS split_name"""
     sizes = {TRAIN: n_train, VALID: n_valid, TEST: shuffled.total - n_train - n_valid}
     log.info("split sizes: %s", sizes)
-    return Split(shuffled.rows.selectExpr(*examples.columns, split_name), sizes)
+    rn = F.col("rn")
+    split_name = F.when(rn <= n_train, TRAIN).when(rn <= n_train + n_valid, VALID).otherwise(TEST)
+    return Split(shuffled.rows.select(*examples.columns, split_name.alias("split_name")), sizes)
 
 
 def model_inputs(examples: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """What a model sees of each text, and whether its input limit costs it the marked term."""
-    first_open = f"array_position(kept, '{OPEN}')"
-    from_open = f"slice(kept, greatest({first_open}, 1), {max_tokens})"
     return (
-        examples.where("example_text IS NOT NULL")
-        .selectExpr("example_id", f"{tokens('example_text')} AS tokens")
-        .selectExpr(
-            "example_id", "size(tokens) AS n_tokens", f"slice(tokens, 1, {max_tokens}) AS kept"
-        )
-        .selectExpr(
+        examples.where(F.isnotnull("example_text"))
+        .withColumn("tokens", tokens("example_text"))
+        .select(
             "example_id",
-            "n_tokens",
-            "array_join(kept, ' ') AS model_text",
-            f"n_tokens > {max_tokens} AS truncated",
-            f"{first_open} > 0 AND array_contains({from_open}, '{CLOSE}') AS term_kept",
+            F.size("tokens").alias("n_tokens"),
+            F.array_join(F.slice("tokens", 1, max_tokens), " ").alias("model_text"),
+            (F.size("tokens") > max_tokens).alias("truncated"),
         )
+        .withColumn("term_kept", has_marker_pair("model_text"))
     )
 
 
 def examples_from_reviews(mentions: DataFrame, saves: DataFrame, codes: CodeLists) -> DataFrame:
     """One example per annotated instance with a snippet; its id is that of the annotation."""
-    snippets = (
-        mentions.where("snippet IS NOT NULL")
-        .groupBy("instance_id")
-        .agg(*named(snippet="min(snippet)"))
-    )
+    snippets = mentions.groupBy("instance_id").agg(F.min("snippet").alias("snippet"))
     return (
         latest_annotations(saves, codes)
         .join(snippets, "instance_id")
-        .selectExpr(
-            "save_id AS example_id",
-            f"{upper_case_markers('snippet')} AS example_text",
-            f"{codes.class_no('annotation', 'annotated_prediction')} AS label",
+        .select(
+            F.col("save_id").alias("example_id"),
+            upper_case_markers("snippet").alias("example_text"),
+            F.col("annotated_class").alias("label"),
         )
-        .where("label IS NOT NULL")
+        .dropna()
     )

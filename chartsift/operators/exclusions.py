@@ -1,60 +1,80 @@
 """Exclusion rules mark uses of a term that say nothing about a patient. They never drop a row."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from chartsift.functions.sentences import PLAIN
-from chartsift.functions.sql import let
+from chartsift.functions.columns import computed_once
+from chartsift.functions.sentences import PLAIN, Splitter
 from chartsift.operators.categories import NONE
-from chartsift.operators.contexts import CONTEXT
-from chartsift.operators.matching import scan_instances
-from chartsift.operators.rules import Rule, rule_array, rules_worth_trying
+from chartsift.operators.contexts import context, instances_in_context, raw_context
+from chartsift.operators.matching import find_instances, note_matches, note_texts
+from chartsift.operators.rules import RuleSet
 
-IS_FLAGGED = f"excluded_category != '{NONE}'"
+_FLAG_COLUMNS = ["instance_id", "excluded_term", "excluded_category"]
 
-# SQL for the first note-wide match, by rule and then by position, that overlaps an instance.
-OVERLAPPING_EXCLUSION = """get(
-    filter(note_wide_matches, other -> other.start <= span_end AND other.stop > span_start), 0)"""
 
-_FLAG_COLUMNS = "instance_id", "excluded_term", "excluded_category"
+def is_flagged() -> Column:
+    return F.col("excluded_category") != NONE
 
 
-def _with_flags(instances: DataFrame, exclusion: str) -> DataFrame:
-    return instances.selectExpr("*", f"{exclusion} AS exclusion").selectExpr(
-        "* EXCEPT (exclusion)",
-        f"coalesce(exclusion.text, '{NONE}') AS excluded_term",
-        f"coalesce(exclusion.identifier, '{NONE}') AS excluded_category",
-    )
+def flag_by_context(instances: DataFrame, exclusions: RuleSet) -> DataFrame:
+    """Add ``excluded_term`` and ``excluded_category`` to instances that have their context.
+
+    They come from the first rule with a match anywhere in the context, and its leftmost match.
+    """
 
+    def leftmost_match(rule: Column) -> Column:
+        matches = F.array_remove(F.regexp_extract_all(context(), rule["pattern"], 0), "")
+        return F.struct(F.get(matches, 0).alias("raw_term"), rule["identifier"].alias("identifier"))
 
-def flag_by_context(instances: DataFrame, exclusions: Sequence[Rule]) -> DataFrame:
-    """Add ``excluded_term`` and ``excluded_category`` to the rows of ``scan_instances``.
+    tried = F.transform(exclusions.worth_trying(raw_context()), leftmost_match)
+    return _with_flags(instances, F.filter(tried, lambda match: F.isnotnull(match["raw_term"])))
 
-    They come from the first rule with a match anywhere in the context, and its leftmost match.
+
+def flag_by_span(
+    instances: DataFrame, notes: DataFrame, exclusions: RuleSet, splitter: Splitter = PLAIN
+) -> DataFrame:
+    """Like :func:`flag_by_context`, for the matches in the whole note that overlap the instance.
+
+    This is a range join within each note. It is made an equi-join on blocks of text as long as
+    the longest sentence, so that an instance meets only the exclusion matches close to it.
     """
-    untidied = "concat_ws(' ', sentences_before, sentence, sentences_after)"
-    leftmost = f"get(array_remove(regexp_extract_all({CONTEXT}, rule.pattern, 0), ''), 0)"
-    first_match = let(
-        "get(filter(tried, result -> result.text IS NOT NULL), 0)",
-        tried=f"""transform(
-            {rules_worth_trying(rule_array(exclusions), untidied)},
-            rule -> named_struct('text', {leftmost}, 'identifier', rule.identifier))""",
+    start, end = F.col("span_start"), F.col("span_end")
+    first_block, last_block = (F.floor(offset / splitter.max_length) for offset in (start, end))
+    identifier = exclusions.at("rule_no")["identifier"].alias("identifier")
+    described = F.struct("rule_no", start, end, "raw_term", identifier)
+    blocks = (
+        note_matches(note_texts(notes), exclusions)
+        .withColumn("block", F.explode(F.sequence(first_block - 1, last_block)))
+        .groupBy("note_id", "block")
+        .agg(F.sort_array(F.collect_set(described)).alias("nearby"))
     )
-    return _with_flags(instances, first_match)
+    joined = instances.withColumn("block", first_block).join(blocks, ["note_id", "block"], "left")
+    touching = F.filter("nearby", lambda it: (it["span_start"] <= end) & (it["span_end"] >= start))
+    return _with_flags(joined, touching).drop("block", "nearby")
 
 
 def context_flags(
-    notes: DataFrame, rules: Sequence[Rule], exclusions: Sequence[Rule], splitter: str = PLAIN
+    notes: DataFrame, rules: RuleSet, exclusions: RuleSet, splitter: Splitter = PLAIN
 ) -> DataFrame:
     """Per instance, the exclusion phrase that stands in its context, if any."""
-    flagged = flag_by_context(scan_instances(notes, rules, splitter), exclusions)
-    return flagged.selectExpr(*_FLAG_COLUMNS).distinct()
+    instances = instances_in_context(note_texts(notes), rules, splitter)
+    return flag_by_context(instances, exclusions).select(_FLAG_COLUMNS)
 
 
 def span_flags(
-    notes: DataFrame, rules: Sequence[Rule], exclusions: Sequence[Rule], splitter: str = PLAIN
+    notes: DataFrame, rules: RuleSet, exclusions: RuleSet, splitter: Splitter = PLAIN
 ) -> DataFrame:
     """Per instance, the exclusion phrase of which it is itself a part, if any."""
-    instances = scan_instances(notes, rules, splitter, note_wide_rules=exclusions)
-    return _with_flags(instances, OVERLAPPING_EXCLUSION).selectExpr(*_FLAG_COLUMNS).distinct()
+    instances = find_instances(note_texts(notes), rules, splitter)
+    return flag_by_span(instances, notes, exclusions, splitter).select(_FLAG_COLUMNS)
+
+
+def _with_flags(instances: DataFrame, matches: Column) -> DataFrame:
+    """Flag each instance by the first of its ``matches``."""
+    flags = {
+        "excluded_term": F.coalesce("exclusion.raw_term", F.lit(NONE)),
+        "excluded_category": F.coalesce("exclusion.identifier", F.lit(NONE)),
+    }
+    first = computed_once(F.get(matches, 0))
+    return instances.withColumn("exclusion", first).withColumns(flags).drop("exclusion")

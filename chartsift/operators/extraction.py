@@ -4,16 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.sentences import PLAIN
-from chartsift.functions.sql import named
+from chartsift.functions.sentences import PLAIN, Splitter
 from chartsift.operators.categories import TermMap
-from chartsift.operators.contexts import MARKER_CONTEXT
-from chartsift.operators.exclusions import IS_FLAGGED, flag_by_context
+from chartsift.operators.contexts import instances_in_context, marker_context
+from chartsift.operators.exclusions import flag_by_context, is_flagged
 from chartsift.operators.keywords import Phrase
 from chartsift.operators.ledger import BATCH_SIZE, make_worklist
-from chartsift.operators.matching import scan_instances
-from chartsift.operators.rules import Rule
+from chartsift.operators.matching import note_texts
+from chartsift.operators.rules import RuleSet
 from chartsift.sources.schemas import INSTANCES
 
 
@@ -22,53 +22,62 @@ class Lexicon:
     """Everything hand-kept that decides what is found in a note."""
 
     phrases: Sequence[Phrase]
-    terms: Sequence[Rule]
-    exclusions: Sequence[Rule]
+    terms: RuleSet
+    exclusions: RuleSet
     term_map: TermMap
-    splitter: str = PLAIN
+    splitter: Splitter = PLAIN
 
 
 def extract_instances(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The output rows of distinct notes, one per instance and term-map entry, with no shuffle."""
-    instances = scan_instances(notes, lexicon.terms, lexicon.splitter)
+    """The batch job's output rows for these notes: one per instance and term-map entry."""
+    instances = instances_in_context(note_texts(notes), lexicon.terms, lexicon.splitter)
     flagged = flag_by_context(instances, lexicon.exclusions)
-    marked = flagged.selectExpr("*", f"{MARKER_CONTEXT} AS marker_context")
-    return lexicon.term_map.categorize(marked).selectExpr(*INSTANCES.names)
+    marked = flagged.withColumn("marker_context", marker_context())
+    return lexicon.term_map.categorize(marked).select(INSTANCES.names)
 
 
 def review_snippets(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per instance of distinct notes, with the patient and the snippet that review shows."""
-    return scan_instances(notes, lexicon.terms, lexicon.splitter).selectExpr(
-        "instance_id", "patient_id", "norm_term", f"{MARKER_CONTEXT} AS snippet"
+    """One row per instance, with the patient and the snippet that review shows."""
+    texts = note_texts(notes, "patient_id")
+    return instances_in_context(texts, lexicon.terms, lexicon.splitter).select(
+        "instance_id", "patient_id", "norm_term", marker_context().alias("snippet")
     )
 
 
 def batch_metrics(notes: DataFrame, lexicon: Lexicon, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """What each batch of these distinct notes yields. Notes are counted up, then numbered."""
-    instances = scan_instances(notes, lexicon.terms, lexicon.splitter, keep_unmatched=True)
-    output = lexicon.term_map.categorize(flag_by_context(instances, lexicon.exclusions))
-    per_instance = named(
-        n_rows="count(instance_id)",
-        is_flagged=f"bool_or(instance_id IS NOT NULL AND {IS_FLAGGED})",
-        is_uncategorized="count(instance_id) > 0 AND count(category1) = 0",
-    )
-    per_note = {
-        "n_instances": "count(instance_id)",
-        "n_flagged": "count_if(is_flagged)",
-        "n_uncategorized": "count_if(is_uncategorized)",
-        "n_output_rows": "sum(n_rows)",
-    }
-    per_batch = named(
-        first_rn="min(rn)",
-        last_rn="max(rn)",
-        n_notes="count(*)",
-        n_matched_notes="count_if(n_instances > 0)",
-        **{name: f"sum({name})" for name in per_note},
+    """What each batch of these notes yields.
+
+    Notes are reduced to their counts before they are numbered, so no text is sorted.
+    """
+    instances = instances_in_context(
+        note_texts(notes), lexicon.terms, lexicon.splitter, keep_unmatched=True
     )
-    yields = (
-        output.groupBy("note_id", "instance_id")
-        .agg(*per_instance)
+    is_instance = F.isnotnull("instance_id")
+    per_note = (
+        lexicon.term_map.categorize(flag_by_context(instances, lexicon.exclusions))
+        .groupBy("note_id", "instance_id")
+        .agg(
+            F.count("instance_id").alias("n_rows"),
+            F.count("category1").alias("n_categories"),
+            F.bool_or(is_flagged()).alias("is_flagged"),
+        )
         .groupBy("note_id")
-        .agg(*named(**per_note))
+        .agg(
+            F.count_if(is_instance).alias("n_instances"),
+            F.count_if(is_instance & F.col("is_flagged")).alias("n_flagged"),
+            F.count_if(is_instance & (F.col("n_categories") == 0)).alias("n_uncategorized"),
+            F.sum("n_rows").alias("n_output_rows"),
+        )
+    )
+    totals = (F.sum(name).alias(name) for name in per_note.columns if name != "note_id")
+    return (
+        make_worklist(per_note, batch_size)
+        .rows.groupBy("batch_no")
+        .agg(
+            F.min("rn").alias("first_rn"),
+            F.max("rn").alias("last_rn"),
+            F.count("*").alias("n_notes"),
+            F.count_if(F.col("n_instances") > 0).alias("n_matched_notes"),
+            *totals,
+        )
     )
-    return make_worklist(yields, batch_size).rows.groupBy("batch_no").agg(*per_batch)

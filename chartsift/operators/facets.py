@@ -1,12 +1,15 @@
 """The filters of the review screens, and what they leave to choose from."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.measures import number_or_null
-from chartsift.functions.sql import named, one_of
+from chartsift.functions.columns import is_one_of
+from chartsift.functions.measures import nan_to_null
 
 FACETS = ("norm_term", "category1", "prediction")
 
@@ -27,22 +30,17 @@ class FacetFilter:
         if any(isinstance(getattr(self, facet), str) for facet in FACETS):
             raise TypeError("a facet takes a list of values, not one string")
 
-    def selects(self, facet: str) -> str:
-        """SQL for whether the facet's filter lists a row's value."""
-        return one_of(facet, getattr(self, facet) or ())
-
-    def condition(self, ignoring: str | None = None) -> str:
-        """SQL for whether a row passes every filter but that of the facet ``ignoring``."""
-        checks = [
-            self.selects(facet) for facet in FACETS if facet != ignoring and getattr(self, facet)
-        ]
+    def checks(self) -> dict[str, Column]:
+        """The condition of each filter that is set, by the name of its column."""
+        chosen = {facet: getattr(self, facet) for facet in FACETS}
+        checks = {facet: is_one_of(facet, values) for facet, values in chosen.items() if values}
         if self.probability:
-            low, high = (f"double('{float(bound)}')" for bound in self.probability)
-            checks.append(f"probability >= {low} AND probability <= {high}")
-        return " AND ".join(checks) or "true"
+            checks["probability"] = F.col("probability").between(*self.probability)
+        return checks
 
-    def apply(self, mentions: DataFrame) -> DataFrame:
-        return mentions.where(self.condition())
+    def apply(self, mentions: DataFrame, ignoring: str | None = None) -> DataFrame:
+        """The rows that pass every filter but the one on the column ``ignoring``."""
+        return mentions.where(_all_but(self.checks(), ignoring))
 
 
 # What the screens open with: every row whose score is a probability.
@@ -51,27 +49,29 @@ SCORED = FacetFilter(probability=(0.0, 1.0))
 
 def facet_choices(mentions: DataFrame, filters: FacetFilter) -> DataFrame:
     """The values that each facet can take under the other filters, counted in one scan."""
-    offers = ", ".join(
-        f"""named_struct('facet', '{facet}', 'facet_value', {facet},
-            'is_selected', {filters.selects(facet)}, 'is_open', {filters.condition(facet)})"""
+    checks = filters.checks()
+    is_offered = {facet: _all_but(checks, facet) for facet in FACETS}
+    offers = (
+        F.struct(
+            F.lit(facet).alias("facet"),
+            F.col(facet).alias("facet_value"),
+            checks.get(facet, F.lit(False)).alias("is_selected"),
+            is_offered[facet].alias("is_offered"),
+        )
         for facet in FACETS
     )
-    open_anywhere = " OR ".join(f"({filters.condition(facet)})" for facet in FACETS)
     return (
-        mentions.where(open_anywhere)
-        .selectExpr(f"inline(array({offers}))")
-        .where("is_open")
+        mentions.where(reduce(operator.or_, is_offered.values()))
+        .select(F.inline(F.array(*offers)))
+        .where("is_offered")
         .groupBy("facet", "facet_value")
-        .agg(*named(n_rows="count(*)", is_selected="bool_or(is_selected)"))
+        .agg(F.count("*").alias("n_rows"), F.bool_or("is_selected").alias("is_selected"))
     )
 
 
 def probability_bounds(mentions: DataFrame, filters: FacetFilter) -> DataFrame:
-    """One row: the least and greatest probability under the three facets' filters."""
-    score = number_or_null("probability")
-    by_facets = FacetFilter(filters.norm_term, filters.category1, filters.prediction)
-    bounds = named(min_probability=f"min({score})", max_probability=f"max({score})")
-    return by_facets.apply(mentions).agg(*bounds)
+    """One row: how many rows the three facets' filters leave, and the range of their scores."""
+    return filters.apply(mentions, ignoring="probability").agg(*_size_and_range())
 
 
 def probability_ranges(mentions: DataFrame) -> DataFrame:
@@ -79,30 +79,48 @@ def probability_ranges(mentions: DataFrame) -> DataFrame:
 
     An unset facet shows as null. The cube is taken over the finest groups, not over the rows.
     """
-    score = number_or_null("probability")
-    finest = named(n="count(*)", low=f"min({score})", high=f"max({score})")
-    merged = named(
-        n_rows="sum(n)",
-        min_probability="min(low)",
-        max_probability="max(high)",
-        is_choice=" AND ".join(f"(grouping({f}) = 1 OR {f} IS NOT NULL)" for f in FACETS),
+    is_unset_or_a_value = ((F.grouping(facet) == 1) | F.isnotnull(facet) for facet in FACETS)
+    return (
+        mentions.groupBy(*FACETS)
+        .agg(*_size_and_range())
+        .cube(*FACETS)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.min("min_probability").alias("min_probability"),
+            F.max("max_probability").alias("max_probability"),
+            reduce(operator.and_, is_unset_or_a_value).alias("is_choice"),
+        )
+        .where("is_choice")
+        .drop("is_choice")
     )
-    groups = mentions.groupBy(*FACETS).agg(*finest)
-    return groups.cube(*FACETS).agg(*merged).where("is_choice").drop("is_choice")
 
 
 def filtered_patients(mentions: DataFrame, filters: FacetFilter) -> DataFrame:
     """The patients behind the filtered rows, each with the strongest instance to start from."""
-    strongest = named(
-        n_instances="count(*)",
-        best_probability="max(score)",
-        best_instance_id="min_by(instance_id, struct(isnull(score), -score, instance_id))",
-    )
+    strongest_first = F.struct(F.isnull("score"), F.negative("score"), "instance_id")
     return (
         filters.apply(mentions)
-        .where("patient_id IS NOT NULL")
+        .where(F.isnotnull("patient_id"))
         .groupBy("patient_id", "instance_id")
-        .agg(*named(score=f"max({number_or_null('probability')})"))
+        .agg(F.max(nan_to_null("probability")).alias("score"))
         .groupBy("patient_id")
-        .agg(*strongest)
+        .agg(
+            F.count("*").alias("n_instances"),
+            F.max("score").alias("best_probability"),
+            F.min_by("instance_id", strongest_first).alias("best_instance_id"),
+        )
     )
+
+
+def _all_but(checks: dict[str, Column], ignored: str | None) -> Column:
+    others = [check for name, check in checks.items() if name != ignored]
+    return reduce(operator.and_, others) if others else F.lit(True)
+
+
+def _size_and_range() -> list[Column]:
+    score = nan_to_null("probability")
+    return [
+        F.count("*").alias("n_rows"),
+        F.min(score).alias("min_probability"),
+        F.max(score).alias("max_probability"),
+    ]

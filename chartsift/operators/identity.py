@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import named, one_of
+from chartsift.functions.columns import is_one_of
 from chartsift.operators.components import least_connected
 from chartsift.operators.lookups import salted_join
 from chartsift.sources.workspace import cut_lineage
@@ -18,38 +19,38 @@ def identity_groups(
 ) -> DataFrame:
     """Each patient id of ``records`` with the group that chains of shared charts put it in.
 
-    A group goes by its least id and is given with its size and its distinct instances. The ids on
-    a chart are linked to the least of them, not each to each.
+    A group goes by its least id and is given with its size and its distinct instances.
     """
-    charted = cut_lineage(
-        records.where(f"patient_id IS NOT NULL AND NOT {one_of('patient_id', placeholders)}")
-        .selectExpr("patient_id", "chart_id")
-        .distinct()
-    )
-    on_chart = charted.where("chart_id IS NOT NULL")
-    shared_charts = (
-        on_chart.groupBy("chart_id")
-        .agg(*named(least_id="min(patient_id)", n_ids="count(*)"))
-        .where("n_ids > 1")
-    )
-    edges = salted_join(on_chart, shared_charts, "chart_id", "inner")
-    roots = least_connected(edges.selectExpr("patient_id", "least_id")).toDF("patient_id", "root")
+    is_person = F.isnotnull("patient_id") & ~is_one_of("patient_id", placeholders)
+    charted = cut_lineage(records.where(is_person).select("patient_id", "chart_id").distinct())
+    roots = least_connected(_chart_links(charted)).toDF("patient_id", "group_id")
     members = (
-        charted.selectExpr("patient_id")
+        charted.select("patient_id")
         .distinct()
         .join(roots, "patient_id", "left")
-        .selectExpr("patient_id", "coalesce(root, patient_id) AS group_id")
-    )
-    evidence = salted_join(
-        mentions.selectExpr("patient_id", "instance_id"), members, "patient_id", "inner"
-    )
-    totals = named(
-        group_size="count_if(instance_id IS NULL)", group_instances="count(DISTINCT instance_id)"
+        .withColumn("group_id", F.coalesce("group_id", "patient_id"))
     )
     groups = (
-        evidence.unionByName(members, allowMissingColumns=True).groupBy("group_id").agg(*totals)
+        salted_join(mentions.select("patient_id", "instance_id"), members, "patient_id", "inner")
+        .unionByName(members, allowMissingColumns=True)
+        .groupBy("group_id")
+        .agg(
+            F.count_if(F.isnull("instance_id")).alias("group_size"),
+            F.count_distinct("instance_id").alias("group_instances"),
+        )
     )
-    large_groups = roots.selectExpr("root AS group_id")
-    return salted_join(members, groups, "group_id", "inner", large_groups).selectExpr(
+    return salted_join(members, groups, "group_id", "inner", keys_from=roots).select(
         "patient_id", "group_id", "group_size", "group_instances"
     )
+
+
+def _chart_links(charted: DataFrame) -> DataFrame:
+    """Link the ids on a chart to the least of them, rather than each to each."""
+    on_chart = charted.where(F.isnotnull("chart_id"))
+    shared_charts = (
+        on_chart.groupBy("chart_id")
+        .agg(F.min("patient_id").alias("least_id"), F.count("*").alias("n_ids"))
+        .where("n_ids > 1")
+    )
+    linked = salted_join(on_chart, shared_charts, "chart_id", "inner")
+    return linked.select("patient_id", "least_id")

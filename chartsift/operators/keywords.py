@@ -6,67 +6,72 @@ order and case. Every search is decided within the note's own row: no text is sh
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.functions.arrays import elements
-from chartsift.functions.sql import computed_once, constant, let, named
+from chartsift.functions.columns import computed_once, constant
+from chartsift.functions.scanning import words_among
 from chartsift.functions.text import words
-from chartsift.functions.word_scan import words_among
-from chartsift.operators.sizing import short_list
+from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.schemas import TEXT, declare
-from chartsift.sources.tables import listed_rows
+from chartsift.sources.tables import local_frame
 
 Phrase = tuple[str, ...]
 
 NEAR_DISTANCE = 5
 
-_ALL_FOUND = "phrase -> forall(phrase, word -> array_contains(found, word))"
-
 
 def parse_phrases(lines: DataFrame) -> list[Phrase]:
     """The distinct phrases of keyword lines, each as its sorted, distinct words."""
-    rows = short_list(lines.selectExpr(f"{words('line_text')} AS words"), "keyword lines")
-    return sorted({tuple(sorted(set(row.words))) for row in rows if row.words})
+    rows = collect_bounded(lines.select(words("line_text")), "keyword lines")
+    return sorted({tuple(sorted(set(line))) for (line,) in rows if line})
 
 
-def _search(notes: DataFrame, phrases: Sequence[Phrase], how: str, name: str) -> DataFrame:
-    """Add a column that applies ``exists`` or ``filter`` to the phrases found in each note."""
+def with_phrases(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
+    """Add ``phrases``: those that hit the note, each as an array of its words."""
     vocabulary = {word for phrase in phrases for word in phrase}
-    candidates = f"if(size(found) = 0, array(), {constant(list(phrases), 'array<array<string>>')})"
-    result = let(f"{how}({candidates}, {_ALL_FOUND})", found="array_distinct(keywords)")
-    return notes.withColumn("keywords", words_among("note_text", vocabulary)).selectExpr(
-        "* EXCEPT (keywords)", f"{computed_once(result)} AS {name}"
+    candidates = F.when(F.size("keywords") > 0, constant(list(phrases), "array<array<string>>"))
+    complete = F.filter(
+        candidates.otherwise(F.array()),
+        lambda phrase: F.forall(phrase, lambda word: F.array_contains("keywords", word)),
+    )
+    return (
+        notes.withColumn("keywords", F.array_distinct(words_among("note_text", vocabulary)))
+        .withColumn("phrases", computed_once(complete))
+        .drop("keywords")
     )
 
 
 def flag_hits(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
     """Add ``is_hit``, which is false for a null text."""
-    return _search(notes, phrases, "exists", "is_hit")
+    return with_phrases(notes, phrases).withColumn("is_hit", F.size("phrases") > 0).drop("phrases")
 
 
 def hit_rows(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
     """The rows of notes that some phrase hits, repeated rows included."""
-    return flag_hits(notes, phrases).where("is_hit").drop("is_hit")
+    return with_phrases(notes, phrases).where(F.size("phrases") > 0).drop("phrases")
 
 
 def phrase_hit_counts(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
     """Per phrase, hit or not: its notes, their patients, and the notes that only it finds."""
-    described = """transform(phrases, phrase -> named_struct(
-        'phrase', array_join(phrase, ' '), 'is_sole', size(phrases) = 1))"""
     hits = (
-        _search(notes, phrases, "filter", "phrases")
-        .selectExpr("note_id", "patient_id", f"inline({described})")
+        with_phrases(notes, phrases)
+        .withColumn("is_sole", F.size("phrases") == 1)
+        .select("note_id", "patient_id", "is_sole", F.explode("phrases").alias("phrase"))
+        .withColumn("phrase", F.array_join("phrase", " "))
         .distinct()
     )
-    names = [{"phrase": " ".join(phrase)} for phrase in phrases]
-    every_phrase = listed_rows(notes.sparkSession, names, declare(phrase=TEXT))
-    counts = named(
-        n_notes="count(note_id)",
-        n_patients="count(DISTINCT patient_id)",
-        n_sole_notes="count_if(is_sole)",
+    names = [(" ".join(phrase),) for phrase in phrases]
+    every_phrase = local_frame(notes.sparkSession, names, declare(phrase=TEXT))
+    return (
+        hits.unionByName(every_phrase, allowMissingColumns=True)
+        .groupBy("phrase")
+        .agg(
+            F.count("note_id").alias("n_notes"),
+            F.count_distinct("patient_id").alias("n_patients"),
+            F.count_if("is_sole").alias("n_sole_notes"),
+        )
     )
-    return hits.unionByName(every_phrase, allowMissingColumns=True).groupBy("phrase").agg(*counts)
 
 
 def near_hits(
@@ -74,24 +79,25 @@ def near_hits(
 ) -> DataFrame:
     """Notes in which the words of a longer phrase stand within ``max_distance`` positions.
 
-    ``distance`` is the least span, in words, from the first to the last of them.
+    ``distance`` is the least span, in words, from the first to the last of them. Only the notes
+    that hold all words of such a phrase are taken apart into words.
     """
-    reach = let(
-        "if(array_min(places) > 0, int(array_max(places)) - 1, NULL)",
-        ahead=elements("all_words", "position", str(max_distance + 1)),
-        places="transform(phrase, wanted -> array_position(ahead, wanted))",
-    )
-    distances = let(
-        f"""transform(phrases, phrase -> named_struct(
-            'phrase', array_join(phrase, ' '),
-            'distance', array_min(transform(
-                all_words, (word, position) -> if(array_contains(phrase, word), {reach}, NULL)))
-        ))""",
-        all_words=words("if(size(phrases) > 0, note_text, NULL)"),
-    )
+    steps = F.sequence(F.lit(0), F.lit(max_distance))
+
+    def distance_from(word: Column, position: Column) -> Column:
+        ahead = F.transform(steps, lambda step: F.get("words", position + step))
+        places = F.transform("phrase", lambda wanted: F.array_position(ahead, wanted))
+        opens_phrase = F.array_contains("phrase", word) & (F.array_min(places) > 0)
+        return F.when(opens_phrase, F.array_max(places) - 1)
+
+    distance = F.array_min(F.transform("words", distance_from)).cast("int")
     return (
-        _search(notes, [phrase for phrase in phrases if len(phrase) > 1], "filter", "phrases")
-        .selectExpr("note_id", f"inline({distances})")
-        .where(F.isnotnull("distance"))
+        with_phrases(notes, [phrase for phrase in phrases if len(phrase) > 1])
+        .where(F.size("phrases") > 0)
+        .withColumn("words", words("note_text"))
+        .withColumn("phrase", F.explode("phrases"))
+        .withColumn("distance", computed_once(distance))
+        .select("note_id", F.array_join("phrase", " ").alias("phrase"), "distance")
+        .dropna()
         .distinct()
     )

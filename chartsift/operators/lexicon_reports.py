@@ -1,153 +1,156 @@
-"""Reports for those who keep the keywords, rules and term map. Each reads the notes once."""
+"""Reports for those who keep the keywords, rules and term map."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from chartsift.functions.columns import constant
 from chartsift.functions.measures import distinct_sketch
-from chartsift.functions.sql import constant, named
 from chartsift.operators.categories import TermMap
-from chartsift.operators.exclusions import IS_FLAGGED, OVERLAPPING_EXCLUSION, flag_by_context
+from chartsift.operators.contexts import instances_in_context
+from chartsift.operators.exclusions import flag_by_context, flag_by_span, is_flagged
 from chartsift.operators.keywords import Phrase, flag_hits
-from chartsift.operators.matching import WINS_SPAN, scan_instances, scan_matches
-from chartsift.operators.rules import Rule
-from chartsift.sources.schemas import LONG, TEXT, declare
-from chartsift.sources.tables import listed_rows
+from chartsift.operators.matching import (
+    find_instances,
+    note_texts,
+    sentence_matches,
+    with_instance_names,
+)
+from chartsift.operators.rules import Rule, RuleSet
+from chartsift.sources.schemas import INT, LONG, TEXT, declare
+from chartsift.sources.tables import local_frame
 
-_INSTANCE_REACH = "instance_id", "norm_term", "note_id", "patient_id"
+_SPAN = "note_id", "span_start", "span_end"
 
 
-def rule_yield(notes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def rule_yield(notes: DataFrame, rules: RuleSet) -> DataFrame:
     """Per rule, matching or not: its matches, their notes, the spans it wins and has to itself."""
-    matches = scan_matches(notes, rules).selectExpr(
-        "line_no",
-        "identifier",
-        "note_id",
-        "span_start",
-        f"{WINS_SPAN} AS is_won",
-        "size(rivals) = 0 AS is_sole",
-    )
-    listed = [rule._asdict() for rule in rules]
-    every_rule = listed_rows(notes.sparkSession, listed, declare(line_no=LONG, identifier=TEXT))
-    counts = named(
-        n_matches="count(note_id)",
-        n_notes="count(DISTINCT note_id)",
-        n_won="count_if(is_won)",
-        n_sole="count_if(is_sole)",
+    yields = (
+        sentence_matches(note_texts(notes), rules)
+        .groupBy(*_SPAN)
+        .agg(F.collect_set("rule_no").alias("contenders"))
+        .withColumn("rule_no", F.explode("contenders"))
+        .groupBy("rule_no")
+        .agg(
+            F.count("*").alias("n_matches"),
+            F.count_distinct("note_id").alias("n_notes"),
+            F.count_if(F.col("rule_no") == F.array_min("contenders")).alias("n_won"),
+            F.count_if(F.size("contenders") == 1).alias("n_sole"),
+        )
     )
-    return (
-        matches.distinct()
-        .unionByName(every_rule, allowMissingColumns=True)
-        .groupBy("line_no", "identifier")
-        .agg(*counts)
+    every_rule = local_frame(
+        notes.sparkSession,
+        [(rule_no, rule.line_no, rule.identifier) for rule_no, rule in enumerate(rules)],
+        declare(rule_no=INT, line_no=LONG, identifier=TEXT),
     )
+    return every_rule.join(yields, "rule_no", "left").drop("rule_no").fillna(0)
 
 
-def unmapped_terms(notes: DataFrame, rules: Sequence[Rule], term_map: TermMap) -> DataFrame:
-    """The matched terms that get no category, with their reach and most frequent spelling."""
-    instances = scan_instances(notes, rules).selectExpr(*_INSTANCE_REACH, "matched_term")
-    facets = "note_id", "patient_id", "matched_term"
-    is_spelling = "FILTER (WHERE matched_term IS NOT NULL)"
-    reach = named(
-        n_instances=f"sum(n) {is_spelling}",
-        n_notes="count(note_id)",
-        n_patients="count(patient_id)",
-        usual_spelling=f"min_by(matched_term, struct(-n, matched_term)) {is_spelling}",
-    )
+def unmapped_terms(notes: DataFrame, rules: RuleSet, term_map: TermMap) -> DataFrame:
+    """The matched terms that get no category, with their reach and most frequent spelling.
+
+    One set of grouping sets counts each term's instances by note, by patient and by spelling.
+    """
+    instances = term_map.unmapped(find_instances(note_texts(notes, "patient_id"), rules))
+    aspects = "note_id", "patient_id", "matched_term"
+    is_spelling, n = F.isnotnull("matched_term"), F.col("count")
+    commonest_first = F.when(is_spelling, F.struct(-n, "matched_term"))
     return (
-        term_map.unmapped(instances)
-        .distinct()
-        .groupingSets([("norm_term", facet) for facet in facets], "norm_term", *facets)
-        .agg(*named(n="count(*)"))
+        instances.groupingSets([("norm_term", aspect) for aspect in aspects], "norm_term", *aspects)
+        .count()
         .groupBy("norm_term")
-        .agg(*reach)
+        .agg(
+            F.sum(F.when(is_spelling, n)).alias("n_instances"),
+            F.count("note_id").alias("n_notes"),
+            F.count("patient_id").alias("n_patients"),
+            F.min_by("matched_term", commonest_first).alias("usual_spelling"),
+        )
     )
 
 
-def recall_gaps(notes: DataFrame, rules: Sequence[Rule], phrases: Sequence[Phrase]) -> DataFrame:
+def recall_gaps(notes: DataFrame, rules: RuleSet, phrases: Sequence[Phrase]) -> DataFrame:
     """Per term, the notes and patients that the keyword search keeps the rules from seeing."""
-    per_term = named(
-        n_notes="sum(n_notes)",
-        n_missed="sum(n_missed)",
-        recall_score="sum(n_notes - n_missed) / sum(n_notes)",
-        n_lost_patients="count(patient_id) FILTER (WHERE n_missed = n_notes)",
-    )
+    n_notes, n_found = F.sum("n_notes"), F.sum("n_found")
+    is_lost = F.isnotnull("patient_id") & (F.col("n_found") == 0)
     return (
-        scan_instances(flag_hits(notes, phrases), rules)
-        .selectExpr("norm_term", "patient_id", "note_id", "is_hit")
+        with_instance_names(sentence_matches(flag_hits(notes, phrases), rules))
+        .select("norm_term", "patient_id", "note_id", "is_hit")
         .distinct()
         .groupBy("norm_term", "patient_id")
-        .agg(*named(n_notes="count(*)", n_missed="count_if(NOT is_hit)"))
+        .agg(F.count("*").alias("n_notes"), F.count_if("is_hit").alias("n_found"))
         .groupBy("norm_term")
-        .agg(*per_term)
+        .agg(
+            n_notes.alias("n_notes"),
+            (n_notes - n_found).alias("n_missed"),
+            (n_found / n_notes).alias("recall_score"),
+            F.count_if(is_lost).alias("n_lost_patients"),
+        )
     )
 
 
-def exclusion_impact(
-    notes: DataFrame, rules: Sequence[Rule], exclusions: Sequence[Rule]
-) -> DataFrame:
+def exclusion_impact(notes: DataFrame, rules: RuleSet, exclusions: RuleSet) -> DataFrame:
     """Per kind of exclusion and term: the flags, and those that hit a mere neighbour."""
-    instances = scan_instances(notes, rules, note_wide_rules=exclusions)
-    is_bystander = f"isnull({OVERLAPPING_EXCLUSION}) AS is_bystander"
-    counts = named(
-        n_flagged="count(*)",
-        n_bystanders="count_if(is_bystander)",
-        n_patients="count(DISTINCT patient_id)",
+    instances = instances_in_context(note_texts(notes, "patient_id"), rules)
+    by_context = flag_by_context(instances, exclusions).select(
+        *_SPAN, "patient_id", "norm_term", F.col("excluded_category").alias("context_category")
     )
-    share_of_term = "n_flagged / sum(n_flagged) OVER (PARTITION BY norm_term)"
+    of_term = F.sum("n_flagged").over(Window.partitionBy("norm_term"))
     return (
-        flag_by_context(instances, exclusions)
-        .selectExpr(*_INSTANCE_REACH, "excluded_category", is_bystander)
-        .distinct()
-        .groupBy("excluded_category", "norm_term")
-        .agg(*counts)
-        .selectExpr("*", f"{share_of_term} AS share_of_term")
-        .where(IS_FLAGGED)
+        flag_by_span(by_context, notes, exclusions)
+        .groupBy("context_category", "norm_term")
+        .agg(
+            F.count("*").alias("n_flagged"),
+            F.count_if(~is_flagged()).alias("n_bystanders"),
+            F.count_distinct("patient_id").alias("n_patients"),
+        )
+        .withColumnRenamed("context_category", "excluded_category")
+        .withColumn("share_of_term", F.col("n_flagged") / of_term)
+        .where(is_flagged())
     )
 
 
-def change_impact(notes: DataFrame, old: Sequence[Rule], new: Sequence[Rule]) -> DataFrame:
+def change_impact(notes: DataFrame, old: RuleSet, new: RuleSet) -> DataFrame:
     """The instances that going from the ``old`` rules to the ``new`` adds, removes or relabels.
 
-    A pattern that both files hold is matched once.
+    The notes are scanned once, and a pattern that both files hold is matched once.
     """
     patterns = sorted({rule.pattern for rule in (*old, *new)})
-
-    def winning_identifier(rules: Sequence[Rule]) -> str:
-        first_line = {rule.pattern: rule._asdict() for rule in sorted(rules, reverse=True)}
-        by_pattern = constant(
-            [first_line.get(pattern) for pattern in patterns],
-            "array<struct<line_no: bigint, identifier: string>>",
-        )
-        contenders = f"transform(array_append(rivals, line_no), k -> {by_pattern}[int(k)])"
-        return f"array_min({contenders}).identifier"
-
-    either = [Rule(number, pattern, "") for number, pattern in enumerate(patterns)]
-    change_kind = """CASE
-        WHEN old_identifier IS NULL THEN 'added'
-        WHEN new_identifier IS NULL THEN 'removed'
-        ELSE 'relabelled' END AS change_kind"""
-    return (
-        scan_instances(notes, either)
-        .selectExpr(
-            "*",
-            f"{winning_identifier(old)} AS old_identifier",
-            f"{winning_identifier(new)} AS new_identifier",
+    either = RuleSet(Rule(number, pattern, "") for number, pattern in enumerate(patterns))
+
+    def identifier_under(rules: RuleSet) -> Column:
+        first_use = {rule.pattern: rule_no for rule_no, rule in reversed(list(enumerate(rules)))}
+        own_numbers = constant([first_use.get(pattern) for pattern in patterns], "array<int>")
+        return rules.at(F.min(F.get(own_numbers, "rule_no")))["identifier"]
+
+    change_kind = (
+        F.when(F.isnull("old_identifier"), "added")
+        .when(F.isnull("new_identifier"), "removed")
+        .otherwise("relabelled")
+        .alias("change_kind")
+    )
+    changed = (
+        sentence_matches(note_texts(notes), either)
+        .groupBy(*_SPAN, "raw_term")
+        .agg(
+            identifier_under(old).alias("old_identifier"),
+            identifier_under(new).alias("new_identifier"),
         )
         .where("old_identifier IS DISTINCT FROM new_identifier")
-        .selectExpr(
-            "instance_id", "note_id", "norm_term", change_kind, "old_identifier", "new_identifier"
-        )
-        .distinct()
+    )
+    return with_instance_names(changed).select(
+        "instance_id", "note_id", "norm_term", change_kind, "old_identifier", "new_identifier"
     )
 
 
-def approximate_reach(notes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def approximate_reach(notes: DataFrame, rules: RuleSet) -> DataFrame:
     """Per term, its exact number of instances and estimates of its notes and patients."""
-    reach = named(
-        n_instances="count(*)",
-        approx_notes=f"hll_sketch_estimate({distinct_sketch('note_id')})",
-        approx_patients=f"hll_sketch_estimate({distinct_sketch('patient_id')})",
+    return (
+        find_instances(note_texts(notes, "patient_id"), rules)
+        .groupBy("norm_term")
+        .agg(
+            F.count("*").alias("n_instances"),
+            F.hll_sketch_estimate(distinct_sketch("note_id")).alias("approx_notes"),
+            F.hll_sketch_estimate(distinct_sketch("patient_id")).alias("approx_patients"),
+        )
     )
-    instances = scan_instances(notes, rules).selectExpr(*_INSTANCE_REACH).distinct()
-    return instances.groupBy("norm_term").agg(*reach)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartsift.operators.sizing import fits_broadcast, shuffle_width
 
+# The smallest share that Spark's frequent-items sketch can be asked for.
 _MIN_SUPPORT = 1e-4
 
 
@@ -21,15 +22,14 @@ def salted_join(
     ``how`` is one of inner, left, left_semi and left_anti.
     """
     width = shuffle_width(rows)
-    hashes = (rows if keys_from is None else keys_from).selectExpr(f"xxhash64({key}) AS key_hash")
+    hashes = (rows if keys_from is None else keys_from).select(F.xxhash64(key).alias("key_hash"))
     frequent = hashes.freqItems(["key_hash"], max(1 / width, _MIN_SUPPORT)).first()[0]
     if not frequent:
         return rows.join(table, key, how)
-    is_hot = f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in frequent)})"
+    n_salts = F.when(F.xxhash64(key).isin(frequent), width).otherwise(1)
     # The partition id parts exact copies; unlike a random salt, it is the same on a retry.
-    salt = f"int(pmod(xxhash64(spark_partition_id(), {', '.join(rows.columns)}), {width}))"
-    salted = rows.selectExpr("*", f"if({is_hot}, {salt}, 0) AS salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {width - 1}, 0))) AS salt")
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [key, "salt"], how).drop("salt")
 
 

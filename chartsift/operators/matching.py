@@ -1,213 +1,156 @@
 """From notes to sentences to term instances.
 
-All work on a note happens within its own row, in time near-linear in its length, and nothing is
-shuffled until the text has been left behind. Anchors narrow the rules first to a note and then to
-a sentence, so the regex engine runs almost only where it will find something.
+Each rule has a few literal anchors. A scan keeps the sentences that hold one, and a rule's regex
+then runs only on the sentences that hold its own. Nothing is shuffled until the text has been left
+behind; the one aggregation that follows merges equal spans and repeated notes alike.
 
-The ``scan_`` functions are the row-wise steps. They keep every input column but the text, and a
-note that was delivered twice yields its rows twice; callers select what they need and finish with
-``distinct``, as the other functions here do. Offsets are 0-based code points, ends inclusive.
+Offsets are 0-based code points into ``note_text``, and ``span_end`` is inclusive. Every column of
+the notes other than the text is carried along, so select the ones you need first.
 """
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from chartsift.functions.arrays import count_leading, elements
-from chartsift.functions.sentences import PLAIN, map_pieces_holding, with_pieces
+from chartsift.functions.arrays import last_where
+from chartsift.functions.scanning import patterns_found
+from chartsift.functions.sentences import PLAIN, Splitter
 from chartsift.functions.spans import match_spans
-from chartsift.functions.sql import let, named
-from chartsift.functions.text import indent, is_blank, normalize_term, strip, tidy
-from chartsift.operators.rules import Rule, rules_for_note, rules_worth_trying, with_anchor_words
+from chartsift.functions.text import indent, normalize_term, strip, tidy
+from chartsift.operators.rules import RuleSet
 from chartsift.sources.schemas import TERM_MATCHES
 
-CONTEXT_REACH = 2
-WINS_SPAN = "coalesce(line_no < array_min(rivals), true)"
-
-_CANDIDATE_TEXT = "if(size(note_rules) > 0, note_text, NULL)"
 
+def note_texts(notes: DataFrame, *carried: str) -> DataFrame:
+    """The notes' ids and texts, with no other columns than the ``carried`` ones."""
+    return notes.select("note_id", *carried, "note_text")
 
-def _sentence_start(piece: str, piece_end: str) -> str:
-    return f"{piece_end} - length({piece}) + {indent(piece)}"
 
-
-def note_sentences(notes: DataFrame, splitter: str = PLAIN) -> DataFrame:
+def note_sentences(notes: DataFrame, splitter: Splitter = PLAIN) -> DataFrame:
     """One row per note and sentence, with its number and the offset at which it starts."""
-    sentences = f"""transform(pieces, (piece, n) -> named_struct(
-        'sent_num', n,
-        'sent_start', {_sentence_start("piece", "ends[n]")},
-        'sentence', {strip("piece")}))"""
     # The result holds all of the text, so here it is cheaper to drop repeated notes first.
-    texts = notes.selectExpr("note_id", "note_text").where("note_text IS NOT NULL").distinct()
-    return texts.selectExpr("note_id", f"inline({with_pieces('note_text', splitter, sentences)})")
-
-
-def rule_spans(rules: str, text: str) -> str:
-    """SQL for one array of ``struct<start, stop, text, line_no, identifier>`` per rule."""
-    return f"""transform({rules}, rule -> transform(
-        {match_spans(text, "rule.pattern")},
-        span -> struct(span.start, span.stop, span.text, rule.line_no, rule.identifier)))"""
-
-
-def _non_blank_spans(rules: str, text: str) -> str:
-    return f"filter(flatten({rule_spans(rules, text)}), span -> NOT {is_blank('span.text')})"
-
-
-def _touching(spans_by_rule: str, start: str, stop: str) -> str:
-    """The spans that overlap a range. One rule's spans are in order, so they can be bisected."""
-    first = count_leading("spans", lambda span: f"{span}.stop <= {start}")
-    beyond = count_leading("spans", lambda span: f"{span}.start < {stop}")
-    run = let(elements("spans", "first", f"{beyond} - first"), first=first)
-    return f"flatten(transform({spans_by_rule}, spans -> {run}))"
-
-
-def _inline(array: str, keep_empty: bool) -> str:
-    return f"inline_outer({array})" if keep_empty else f"inline({array})"
-
-
-def _scan_sentences(
-    notes: DataFrame,
-    rules: Sequence[Rule],
-    splitter: str,
-    note_wide_rules: Sequence[Rule] | None,
-    keep_unmatched: bool,
-) -> DataFrame:
-    """One row per sentence that holds an anchor, with its neighbours and its ``matches``."""
-    sent_start = _sentence_start("pieces[n]", "piece_end")
-    fields = {
-        "sent_num": "n",
-        "sent_start": sent_start,
-        "sentence": strip("pieces[n]"),
-        "sentences_before": elements("pieces", f"n - {CONTEXT_REACH}", str(CONTEXT_REACH)),
-        "sentences_after": elements("pieces", "n + 1", str(CONTEXT_REACH)),
-        "sentence_rules": rules_worth_trying("note_rules", "pieces[n]"),
-    }
-    per_note = {"note_anchors": "array_distinct(flatten(note_rules.anchors))"}
-    if note_wide_rules is not None:
-        per_note["note_spans"] = rule_spans(rules_for_note(note_wide_rules), _CANDIDATE_TEXT)
-        fields["note_wide_matches"] = _touching("note_spans", sent_start, "piece_end")
-    described = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    sentences = map_pieces_holding(
-        _CANDIDATE_TEXT, splitter, "note_anchors", f"named_struct({described})"
-    )
-    carried = [name for name in notes.columns if name != "note_text"]
-    return (
-        with_anchor_words(notes, [*rules, *(note_wide_rules or ())])
-        .selectExpr("*", f"{rules_for_note(rules)} AS note_rules")
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in per_note.items()))
-        .selectExpr(*carried, _inline(sentences, keep_unmatched))
-        .selectExpr(
-            "* EXCEPT (sentence_rules)",
-            f"{_non_blank_spans('sentence_rules', 'sentence')} AS matches",
-        )
-    )
+    texts = note_texts(notes).dropna().distinct()
+    return texts.select("note_id", F.inline(splitter.sentences("note_text")))
 
 
-def scan_matches(
+def sentence_matches(
     notes: DataFrame,
-    rules: Sequence[Rule],
-    splitter: str = PLAIN,
+    rules: RuleSet,
+    splitter: Splitter = PLAIN,
     *,
-    note_wide_rules: Sequence[Rule] | None = None,
+    reach: int = 0,
     keep_unmatched: bool = False,
 ) -> DataFrame:
-    """One row per rule and non-blank match in a sentence, before equal spans are merged.
-
-    Beside the columns of :func:`term_matches` a row has ``raw_term``, its ``sentence`` with
-    ``sent_start``, ``sentences_before`` and ``sentences_after``, all ``matches`` in that sentence,
-    and ``rivals``: the lines of the other rules that give the same span.
+    """One row per ``rule_no`` and non-blank match in a sentence; repeated notes repeat their rows.
 
-    ``note_wide_rules`` are matched against the whole note; ``note_wide_matches`` then lists those
-    of their matches that touch the row's sentence. With ``keep_unmatched`` every note has at least
-    one row, and rows that stand for no match have a null ``instance_id``.
+    A row holds the span with its ``raw_term``, its ``sentence`` with ``sent_num`` and
+    ``sent_start``, and up to ``reach`` sentences ``before`` and ``after``. With ``keep_unmatched``
+    every note has at least one row, and rows that stand for no match have a null span.
     """
-    located = """transform(matches, own -> named_struct(
-        'span_start', sent_start + own.start,
-        'span_end', sent_start + own.stop - 1,
-        'line_no', own.line_no,
-        'identifier', own.identifier,
-        'raw_term', own.text,
-        'rivals', filter(matches, other -> other.start = own.start AND other.stop = own.stop
-                                           AND other.line_no != own.line_no).line_no))"""
+    inline, explode = (F.inline_outer, F.explode_outer) if keep_unmatched else (F.inline, F.explode)
+    sentences = splitter.sentences_with("note_text", rules.prefilters, reach)
+    return (
+        notes.select("*", inline(sentences))
+        .withColumn("rule_no", explode("patterns"))
+        .select("*", inline(match_spans(F.col("sentence"), rules.at("rule_no")["pattern"])))
+        .withColumns(_span(F.col("sent_start") + F.col("stop")))
+        .drop("note_text", "patterns", "stop")
+    )
+
+
+def note_matches(notes: DataFrame, rules: RuleSet) -> DataFrame:
+    """Like :func:`sentence_matches`, with the rules run over whole notes and no sentences."""
     return (
-        _scan_sentences(notes, rules, splitter, note_wide_rules, keep_unmatched)
-        .selectExpr("*", _inline(located, keep_unmatched))
-        .selectExpr(
-            "*",
-            "concat(note_id, '_', span_start, '_', span_end) AS instance_id",
-            f"{tidy('raw_term')} AS matched_term",
-        )
-        .selectExpr("*", f"{normalize_term('matched_term')} AS norm_term")
+        notes.withColumn("rule_no", F.explode(patterns_found("note_text", rules.prefilters)))
+        .select("*", F.inline(match_spans(F.col("note_text"), rules.at("rule_no")["pattern"])))
+        .withColumns(_span(F.col("stop")))
+        .drop("note_text", "stop")
     )
 
 
-def scan_instances(
+def find_instances(
     notes: DataFrame,
-    rules: Sequence[Rule],
-    splitter: str = PLAIN,
+    rules: RuleSet,
+    splitter: Splitter = PLAIN,
     *,
-    note_wide_rules: Sequence[Rule] | None = None,
+    reach: int | None = None,
     keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Like :func:`scan_matches`, with each span only under the first rule that gives it."""
-    matches = scan_matches(
-        notes, rules, splitter, note_wide_rules=note_wide_rules, keep_unmatched=keep_unmatched
+    """One row, an instance, per note and span, under the first rule that gives the span.
+
+    With a ``reach`` the rows keep the sentences that :func:`sentence_matches` gives them.
+    """
+    matches = sentence_matches(
+        notes, rules, splitter, reach=reach or 0, keep_unmatched=keep_unmatched
     )
-    return matches.where(WINS_SPAN)
+    if reach is None:
+        matches = matches.drop("sentence", "sent_start", "before", "after")
+    span = [name for name in matches.columns if name != "rule_no"]
+    first_rule = rules.at(F.min("rule_no"))
+    winner = (first_rule[name].alias(name) for name in ("line_no", "identifier"))
+    return with_instance_names(matches.groupBy(span).agg(*winner))
+
+
+def with_instance_names(spans: DataFrame) -> DataFrame:
+    """Add ``instance_id``, ``matched_term`` and ``norm_term`` to the spans of notes."""
+    joint = F.lit("_")
+    names = {
+        "instance_id": F.concat("note_id", joint, "span_start", joint, "span_end"),
+        "matched_term": tidy("raw_term"),
+    }
+    return spans.withColumns(names).withColumn("norm_term", normalize_term("matched_term"))
+
 
+def term_matches(notes: DataFrame, rules: RuleSet, splitter: Splitter = PLAIN) -> DataFrame:
+    """The instances of all notes, with their spans, winning rules and normalised terms."""
+    return find_instances(note_texts(notes), rules, splitter).select(TERM_MATCHES.names)
 
-def term_matches(notes: DataFrame, rules: Sequence[Rule], splitter: str = PLAIN) -> DataFrame:
-    """One row, an instance, per note and span that a rule matches within a sentence."""
-    return scan_instances(notes, rules, splitter).selectExpr(*TERM_MATCHES.names).distinct()
 
+def longest_matches(notes: DataFrame, rules: RuleSet, splitter: Splitter = PLAIN) -> DataFrame:
+    """The instances that lie inside no other, each with the number that lie inside it.
 
-def longest_matches(notes: DataFrame, rules: Sequence[Rule], splitter: str = PLAIN) -> DataFrame:
-    """The instances that lie inside no other, each with the number that lie inside it."""
-    others = """array_remove(
-        array_distinct(transform(matches, other -> named_struct(
-            'first', sent_start + other.start, 'last', sent_start + other.stop - 1))),
-        named_struct('first', span_start, 'last', span_end))"""
-    covered = "filter(others, other -> other.first >= span_start AND other.last <= span_end)"
+    Spans are compared within their sentence, whose length bounds their number.
+    """
+    start, end = F.col("span_start"), F.col("span_end")
+    spans = F.collect_list(F.struct(start, end)).over(Window.partitionBy("note_id", "sent_num"))
+    around = F.filter("spans", lambda it: (it["span_start"] <= start) & (it["span_end"] >= end))
+    inside = F.filter("spans", lambda it: (it["span_start"] >= start) & (it["span_end"] <= end))
+    # Every span lies both around and inside itself.
+    n_covered = (F.size(inside) - 1).cast("bigint").alias("n_covered")
     return (
-        scan_instances(notes, rules, splitter)
-        .selectExpr("*", f"{others} AS others")
-        .where("NOT exists(others, other -> other.first <= span_start AND other.last >= span_end)")
-        .selectExpr(
-            "instance_id",
-            "note_id",
-            "span_start",
-            "span_end",
-            "norm_term",
-            f"bigint(size({covered})) AS n_covered",
-        )
-        .distinct()
+        find_instances(note_texts(notes), rules, splitter)
+        .withColumn("spans", spans)
+        .where(F.size(around) == 1)
+        .select("instance_id", "note_id", start, end, "norm_term", n_covered)
     )
 
 
-def whole_note_matches(notes: DataFrame, rules: Sequence[Rule], splitter: str = PLAIN) -> DataFrame:
+def whole_note_matches(notes: DataFrame, rules: RuleSet, splitter: Splitter = PLAIN) -> DataFrame:
     """Match against whole notes, so that look-behinds see past sentence bounds.
 
-    A match is kept if, white space aside, it lies in one sentence.
+    A match is kept if, white space aside, it lies in one sentence. That sentence then holds the
+    rule's anchor, so no other sentences need to be looked at.
     """
 
-    def sentence_at(offset: str) -> str:
-        return count_leading("ends", lambda end: f"{end} <= {offset}")
+    def with_sentence_number(match: Column) -> Column:
+        term = match["raw_term"]
+        first = match["stop"] - F.length(term) + indent(term)
+        home = last_where(F.col("sentences"), lambda sentence: sentence["sent_start"] <= first)
+        fits = first + F.length(strip(term)) <= home["sent_start"] + F.length(home["sentence"])
+        return match.withField("sent_num", F.when(fits, home["sent_num"]))
 
-    placed = let(
-        f"""named_struct(
-            'span_start', span.start, 'span_end', span.stop - 1,
-            'sent_num', {sentence_at("first")}, 'last_sent_num', {sentence_at("last")},
-            'line_no', span.line_no, 'raw_term', span.text)""",
-        first=f"span.start + {indent('span.text')}",
-        last=f"first + length({strip('span.text')}) - 1",
-    )
-    matches = f"transform({_non_blank_spans('note_rules', 'note_text')}, span -> {placed})"
+    matches = match_spans(F.col("note_text"), rules.at("rule_no")["pattern"])
+    span = "note_id", "span_start", "span_end", "sent_num"
     return (
-        with_anchor_words(notes, rules)
-        .selectExpr("note_id", "note_text", f"{rules_for_note(rules)} AS note_rules")
-        .selectExpr("note_id", f"inline({with_pieces(_CANDIDATE_TEXT, splitter, matches)})")
-        .where("sent_num = last_sent_num")
-        .groupBy("note_id", "span_start", "span_end", "sent_num", "raw_term")
-        .agg(*named(line_no="min(line_no)"))
-        .selectExpr("note_id", "span_start", "span_end", "sent_num", "line_no", "raw_term")
+        notes.withColumn("sentences", splitter.sentences_with("note_text", rules.prefilters))
+        .withColumn("rule_no", F.explode(F.array_distinct(F.flatten("sentences.patterns"))))
+        .select("note_id", "rule_no", F.inline(F.transform(matches, with_sentence_number)))
+        .where(F.isnotnull("sent_num"))
+        .withColumns(_span(F.col("stop")))
+        .groupBy(*span, "raw_term")
+        .agg(rules.at(F.min("rule_no"))["line_no"].alias("line_no"))
+        .select(*span, "line_no", "raw_term")
     )
+
+
+def _span(stop: Column) -> dict[str, Column]:
+    return {"span_start": stop - F.length("raw_term"), "span_end": stop - 1}

@@ -4,17 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from chartsift.functions.sql import constant, named
+from chartsift.functions.columns import constant
 from chartsift.operators.sizing import shuffle_width
 from chartsift.sources.schemas import LONG, declare
-from chartsift.sources.tables import listed_rows
+from chartsift.sources.tables import local_frame
 from chartsift.sources.workspace import cut_lineage
 
 # monotonically_increasing_id keeps a row's place within its partition in its lower 33 bits.
-_PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << 33) - 1}L) + 1"
+_PLACE_BITS = (1 << 33) - 1
 
 
 @dataclass(frozen=True)
@@ -29,71 +29,74 @@ class Numbered:
         return sum(summary.n_rows for summary in self.ranges)
 
 
-def per_range(ranges: Sequence[Row], values: Sequence, data_type: str) -> str:
-    """SQL for the one of ``values``, given in the order of ``ranges``, that belongs to a row."""
-    by_range = [None] * (ranges[-1].range_no + 1 if ranges else 0)
-    for summary, value in zip(ranges, values):
-        by_range[summary.range_no] = value
-    return f"get({constant(by_range, f'array<{data_type}>')}, range_no)"
-
-
-def number_rows(rows: DataFrame, order: Sequence[str], **summaries: str) -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[str], *summaries: Column) -> Numbered:
     """Number the rows from 1 in ascending ``order``, nulls first.
 
-    The rows are sorted into ranges and checkpointed, which pins the sampled range bounds. Only one
-    row per range comes back, to give each range its offset; ``summaries`` adds aggregates to it.
+    The rows are sorted into ranges, one per partition, and checkpointed, which pins the sampled
+    range bounds. One summary row per range is collected to give each range its offset;
+    ``summaries`` adds aggregates to that row.
     """
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS) + 1
     ranged = cut_lineage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS range_no", f"{_PLACE_IN_PARTITION} AS place")
+        .withColumns({"range_no": F.spark_partition_id(), "rn": place})
     )
-    measures = named(n_rows="count(*)", **summaries)
-    ranges = sorted(ranged.groupBy("range_no").agg(*measures).collect())
+    sizes = ranged.groupBy("range_no").agg(F.count("*").alias("n_rows"), *summaries)
+    ranges = sorted(sizes.collect())
     offsets = list(accumulate((summary.n_rows for summary in ranges), initial=0))
-    rn = f"place + {per_range(ranges, offsets, 'bigint')} AS rn"
-    return Numbered(ranged.selectExpr("* EXCEPT (place)", rn), ranges)
+    rn = F.col("rn") + per_range(ranges, offsets, "bigint")
+    return Numbered(ranged.withColumn("rn", rn), ranges)
+
+
+def per_range(ranges: Sequence[Row], values: Sequence, data_type: str) -> Column:
+    """The one of ``values``, given in the order of ``ranges``, that belongs to a row's range."""
+    by_range = [None] * (ranges[-1].range_no + 1 if ranges else 0)
+    for summary, value in zip(ranges, values):
+        by_range[summary.range_no] = value
+    return F.get(constant(by_range, f"array<{data_type}>"), "range_no")
 
 
 def number_within_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
 ) -> list[DataFrame]:
-    """Add ``rn``, from 1 in each group, and ``group_size``. Group columns are non-null strings.
+    """Add ``rn``, from 1 in each group, and ``group_size``. Group columns may not be null.
 
     Ordinary groups go through a window. Groups with more than a partition's fair share of the
     rows, of which there are fewer than partitions, are numbered across ranges. The two parts are
     returned apart, so that further grouping can reuse the window's shuffle.
     """
-    window = f"PARTITION BY {', '.join(group)}"
-    windowed = (
-        f"bigint(row_number() OVER ({window} ORDER BY {', '.join(order)})) AS rn",
-        f"count(*) OVER ({window}) AS group_size",
-    )
+    whole_group = Window.partitionBy(*group)
+    windowed = {
+        "rn": F.row_number().over(whole_group.orderBy(*order)).cast("bigint"),
+        "group_size": F.count("*").over(whole_group),
+    }
     hot_groups = _hot_groups(rows, group)
     if hot_groups is None:
-        return [rows.selectExpr("*", *windowed)]
+        return [rows.withColumns(windowed)]
     # Exact copies get different ids so that a range may end among them. Sorting first makes the
     # ids the same when a task is run again.
     hot_rows = (
         rows.join(hot_groups, list(group))
         .sortWithinPartitions(*rows.columns)
-        .selectExpr("*", "monotonically_increasing_id() AS copy_id")
+        .withColumn("copy_id", F.monotonically_increasing_id())
     )
     numbered = number_rows(hot_rows, ["rows_before", *order, "copy_id"]).rows
-    return [
-        rows.join(hot_groups, list(group), "left_anti").selectExpr(*rows.columns, *windowed),
-        numbered.selectExpr(*rows.columns, "rn - rows_before AS rn", "group_size"),
-    ]
+    parts = (
+        rows.join(hot_groups, list(group), "left_anti").withColumns(windowed),
+        numbered.withColumn("rn", F.col("rn") - F.col("rows_before")),
+    )
+    return [part.select(*rows.columns, *windowed) for part in parts]
 
 
 def _hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
     """The oversized groups, laid end to end: ``group_size`` and ``rows_before``."""
     fair_share = rows.count() / shuffle_width(rows)
-    sizes = rows.groupBy(*group).agg(*named(group_size="count(*)"))
-    hot = sizes.where(f"group_size > {fair_share}D").collect()
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))
+    hot = sizes.where(F.col("group_size") > fair_share).collect()
     if not hot:
         return None
     offsets = accumulate((found.group_size for found in hot), initial=0)
-    listed = [{**found.asDict(), "rows_before": offset} for found, offset in zip(hot, offsets)]
+    listed = [(*found, offset) for found, offset in zip(hot, offsets)]
     schema = declare(sizes.schema, rows_before=LONG)
-    return F.broadcast(listed_rows(rows.sparkSession, listed, schema))
+    return F.broadcast(local_frame(rows.sparkSession, listed, schema))

@@ -1,37 +1,43 @@
 """Choosing rows within groups in ways that shrink a hot group before it is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import named
+Order = Sequence[Column | str]
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: str, **aggregates: str) -> DataFrame:
-    """Per key, the whole row that ``order`` puts first, and any further aggregates of the key."""
-    return _one_per_key(rows, key, "min_by", order, aggregates)
+def first_per_key(rows: DataFrame, key: str, order: Order) -> DataFrame:
+    """Per key, the whole row that comes first in ascending ``order``, nulls first."""
+    return _one_per_key(rows, key, F.min_by, order, {})
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: str, **aggregates: str) -> DataFrame:
-    """Per key, the whole row that ``order`` puts last, and any further aggregates of the key."""
-    return _one_per_key(rows, key, "max_by", order, aggregates)
-
-
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], choose: str, order: str, aggregates: dict[str, str]
-) -> DataFrame:
-    values = ", ".join(name for name in rows.columns if name not in (*key, *aggregates))
-    chosen = named(chosen=f"{choose}(struct({values}), struct({order}))", **aggregates)
-    return rows.groupBy(*key).agg(*chosen).selectExpr(*key, "chosen.*", *aggregates)
+def last_per_key(rows: DataFrame, key: str, order: Order, **aggregates: Column) -> DataFrame:
+    """Per key, the whole row that comes last; ``aggregates`` replace the columns of their names."""
+    return _one_per_key(rows, key, F.max_by, order, aggregates)
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: str, count: int, rank_name: str
+    rows: DataFrame, group: str, order: Order, count: int, rank_name: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their place from 1.
 
     Spark cuts every group down to ``count`` in each task before the shuffle, for counts up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{rank} AS {rank_name}").where(f"{rank_name} <= {count}")
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn(rank_name, rank).where(F.col(rank_name) <= count)
+
+
+def _one_per_key(
+    rows: DataFrame,
+    key: str,
+    choose: Callable[[Column, Column], Column],
+    order: Order,
+    aggregates: dict[str, Column],
+) -> DataFrame:
+    values = [name for name in rows.columns if name not in (key, *aggregates)]
+    chosen = choose(F.struct(values), F.struct(*order)).alias("chosen")
+    totals = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.groupBy(key).agg(chosen, *totals).select(key, "chosen.*", *aggregates)

@@ -1,31 +1,37 @@
-"""How good the predictions are, going by the labels that people gave."""
+"""How good the predictions are, going by the labels that people gave.
+
+A *case* is a row with a true class, ``label``, and a ``predicted`` one.
+"""
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from chartsift.functions.columns import computed_once
 from chartsift.functions.markers import word_after_term
 from chartsift.functions.measures import share
-from chartsift.functions.sql import computed_once, named
-from chartsift.operators.annotations import latest_judgements, latest_verdicts
+from chartsift.operators.annotations import latest_annotations, latest_judgements
 from chartsift.operators.codes import IRRELEVANT, N_CLASSES, STATED, CodeLists
 from chartsift.operators.facets import SCORED
-from chartsift.sources.schemas import INT, LONG, declare
-from chartsift.sources.tables import listed_rows
+from chartsift.sources.schemas import FLAG, INT, LONG, declare
+from chartsift.sources.tables import local_frame
 
 DOCUMENTED = "Documented"
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
+_REPORT_COLUMNS = ("row_name", *_SCORES, "support")
 
 
 def reviewed_cases(mentions: DataFrame, saves: DataFrame, codes: CodeLists) -> DataFrame:
-    """``label`` and ``predicted`` for each distinct prediction of an annotated instance."""
+    """One case for each distinct prediction of an annotated instance."""
     return (
-        mentions.selectExpr("instance_id", "prediction")
+        mentions.select("instance_id", "prediction")
         .distinct()
-        .join(latest_verdicts(saves, codes), "instance_id")
-        .selectExpr(
-            "annotated_class AS label", f"{codes.class_no('class', 'prediction')} AS predicted"
+        .join(latest_annotations(saves, codes), "instance_id")
+        .select(
+            F.col("annotated_class").alias("label"),
+            codes.class_no("class", "prediction").alias("predicted"),
         )
         .dropna()
     )
@@ -33,81 +39,80 @@ def reviewed_cases(mentions: DataFrame, saves: DataFrame, codes: CodeLists) -> D
 
 def class_counts(cases: DataFrame, *by: str) -> DataFrame:
     """``support``, ``n_predicted`` and ``n_correct`` for each true or predicted ``label``."""
-    roles = """inline(array(
-        named_struct('label', label, 'as_true', n, 'as_predicted', 0L),
-        named_struct('label', predicted, 'as_true', 0L, 'as_predicted', n)))"""
-    counts = named(
-        support="sum(as_true)",
-        n_predicted="sum(as_predicted)",
-        n_correct="sum(if(is_right, as_true, 0))",
-    )
+    both_roles = """stack(2,
+        label, count, 0L, if(label = predicted, count, 0L),
+        predicted, 0L, count, 0L) AS (label, support, n_predicted, n_correct)"""
     return (
         cases.groupBy(*by, "label", "predicted")
-        .agg(*named(n="count(*)"))
-        .selectExpr(*by, "label = predicted AS is_right", roles)
+        .count()
+        .selectExpr(*by, both_roles)
         .groupBy(*by, "label")
-        .agg(*counts)
+        .agg(*(F.sum(name).alias(name) for name in ("support", "n_predicted", "n_correct")))
     )
 
 
+def f1_score() -> Column:
+    """The harmonic mean of precision and recall, from the columns of :func:`class_counts`."""
+    return share(2 * F.col("n_correct"), F.col("support") + F.col("n_predicted"))
+
+
 def classification_report(cases: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, then accuracy and the two averages."""
-    per_class = class_counts(cases).selectExpr(
-        "string(label) AS row_name",
-        f"{share('n_correct', 'n_predicted')} AS precision_score",
-        f"{share('n_correct', 'support')} AS recall_score",
-        f"{share('2 * n_correct', 'support + n_predicted')} AS f1_score",
-        "support",
-        "n_correct",
+    per_class = class_counts(cases).withColumns(
+        {
+            "row_name": F.col("label").cast("string"),
+            "precision_score": share("n_correct", "n_predicted"),
+            "recall_score": share("n_correct", "support"),
+            "f1_score": f1_score(),
+        }
     )
-    summaries = {
-        "accuracy": ("double(NULL)", "double(NULL)", share("sum(n_correct)", "sum(support)")),
-        "macro avg": [f"avg({score})" for score in _SCORES],
-        "weighted avg": [share(f"sum({score} * support)", "sum(support)") for score in _SCORES],
-    }
-    summary_rows = ", ".join(
-        f"""named_struct('row_name', '{name}', 'precision_score', {precision},
-            'recall_score', {recall}, 'f1_score', {f1}, 'support', sum(support))"""
-        for name, (precision, recall, f1) in summaries.items()
+    n_cases, undefined = F.sum("support"), F.lit(None).cast("double")
+
+    def summary_row(name: str, *scores: Column) -> Column:
+        values = F.lit(name), *scores, n_cases
+        return F.struct(*(value.alias(column) for value, column in zip(values, _REPORT_COLUMNS)))
+
+    def weighted_mean(score: str) -> Column:
+        return share(F.sum(F.col(score) * F.col("support")), n_cases)
+
+    class_rows = F.sort_array(F.collect_list(F.struct(*_REPORT_COLUMNS)))
+    summary_rows = F.array(
+        summary_row("accuracy", undefined, undefined, share(F.sum("n_correct"), n_cases)),
+        summary_row("macro avg", *map(F.avg, _SCORES)),
+        summary_row("weighted avg", *map(weighted_mean, _SCORES)),
     )
-    class_rows = f"sort_array(collect_list(struct(row_name, {', '.join(_SCORES)}, support)))"
-    report = f"if(count(*) > 0, concat({class_rows}, array({summary_rows})), NULL)"
-    return per_class.selectExpr(f"{report} AS report").selectExpr("inline(report)")
+    report = F.when(n_cases > 0, F.concat(class_rows, summary_rows))
+    return per_class.agg(report.alias("report")).select(F.inline("report"))
 
 
 def confusion_matrix(cases: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Cases for every pair of true and predicted class, and their share of the true class."""
-    grid = [
-        {"true_class": true, "predicted_class": predicted, "n": 0}
-        for true, predicted in product(range(n_classes), repeat=2)
-    ]
-    cells = declare(true_class=INT, predicted_class=INT, n=LONG)
-    of_true = share("n_cases", "sum(n_cases) OVER (PARTITION BY true_class)")
-    in_grid = f"least(label, predicted) >= 0 AND greatest(label, predicted) < {n_classes}"
+    cell = declare(true_class=INT, predicted_class=INT)
+    grid = local_frame(cases.sparkSession, product(range(n_classes), repeat=2), cell)
+    counts = cases.groupBy("label", "predicted").count().toDF(*cell.names, "n_cases")
+    of_true_class = F.sum("n_cases").over(Window.partitionBy("true_class"))
     return (
-        listed_rows(cases.sparkSession, grid, cells)
-        .union(cases.where(in_grid).selectExpr("label", "predicted", "1L"))
-        .groupBy("true_class", "predicted_class")
-        .agg(*named(n_cases="sum(n)"))
-        .selectExpr("*", f"{of_true} AS share_of_true")
+        grid.join(counts, cell.names, "left")
+        .fillna(0)
+        .withColumn("share_of_true", share("n_cases", of_true_class))
     )
 
 
 def term_precision(mentions: DataFrame, saves: DataFrame, codes: CodeLists) -> DataFrame:
     """Per term and prediction: how many instances were reviewed, and how many confirmed."""
-    counts = named(
-        n_instances="count(*)", n_reviewed="count(affirmed)", n_affirmed="count_if(affirmed = 1)"
-    )
+    n_instances, n_reviewed = F.count("*"), F.count("affirmed")
+    n_affirmed = F.count_if(F.col("affirmed") == 1)
     return (
-        mentions.selectExpr("norm_term", "prediction", "instance_id")
+        mentions.select("norm_term", "prediction", "instance_id")
         .distinct()
-        .join(latest_verdicts(saves, codes), "instance_id", "left")
+        .join(latest_annotations(saves, codes), "instance_id", "left")
         .groupBy("norm_term", "prediction")
-        .agg(*counts)
-        .selectExpr(
-            "*",
-            "n_reviewed / n_instances AS coverage",
-            "try_divide(n_affirmed, n_reviewed) AS precision_score",
+        .agg(
+            n_instances.alias("n_instances"),
+            n_reviewed.alias("n_reviewed"),
+            n_affirmed.alias("n_affirmed"),
+            (n_reviewed / n_instances).alias("coverage"),
+            F.try_divide(n_affirmed, n_reviewed).alias("precision_score"),
         )
     )
 
@@ -119,55 +124,60 @@ def threshold_sweep(
 
     Patients are counted by the highest cut-off they pass, and only those counts are swept.
     """
-    cutoffs = f"sequence(0, 100, {step_percent})"
-    best = (
+    cutoffs = F.sequence(F.lit(0), F.lit(100), F.lit(step_percent))
+    highest_passed = F.array_max(F.filter(cutoffs, lambda cutoff: F.col("score") >= cutoff / 100))
+    tallies = (
         SCORED.apply(mentions)
-        .where(f"patient_id IS NOT NULL AND prediction = '{STATED}'")
+        .where(F.isnotnull("patient_id") & (F.col("prediction") == STATED))
         .groupBy("patient_id")
-        .agg(*named(score="max(probability)"))
-    )
-    tallies = (
-        best.join(latest_judgements(saves, codes), "patient_id", "full")
-        .selectExpr(
-            f"coalesce(array_max(filter({cutoffs}, cut -> score >= cut / 100D)), -1) AS passes",
-            f"assessment = '{DOCUMENTED}' AS is_documented",
+        .agg(F.max("probability").alias("score"))
+        .join(latest_judgements(saves, codes), "patient_id", "full")
+        .select(
+            F.coalesce(highest_passed, F.lit(-1)).alias("passes"),
+            (F.col("assessment") == DOCUMENTED).alias("is_documented"),
         )
         .groupBy("passes", "is_documented")
-        .agg(*named(n="count(*)"))
+        .count()
     )
-    nobody = listed_rows(mentions.sparkSession, [{"passes": -1, "n": 0}], tallies.schema)
-    groups = {
-        "n_selected": "passes >= cutoff_percent",
-        "n_true": "passes >= cutoff_percent AND is_documented",
-        "n_false": "passes >= cutoff_percent AND NOT is_documented",
-        "n_missed": "passes < cutoff_percent AND is_documented",
-    }
+    # An empty tally keeps every cut-off in the result even where there are no patients.
+    tally = declare(passes=INT, is_documented=FLAG, count=LONG)
+    nobody = local_frame(mentions.sparkSession, [(-1, None, 0)], tally)
+
+    def n_patients(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    is_selected, is_documented = F.col("passes") >= F.col("cutoff_percent"), F.col("is_documented")
+    n_true = n_patients(is_selected & is_documented)
+    n_false = n_patients(is_selected & ~is_documented)
+    n_missed = n_patients(~is_selected & is_documented)
     return (
         tallies.union(nobody)
-        .selectExpr("*", f"explode({cutoffs}) AS cutoff_percent")
+        .withColumn("cutoff_percent", F.explode(cutoffs))
         .groupBy("cutoff_percent")
-        .agg(*named(**{name: f"sum(if({holds}, n, 0))" for name, holds in groups.items()}))
-        .selectExpr(
-            "*",
-            f"{share('n_true', 'n_true + n_false')} AS precision_score",
-            f"{share('n_true', 'n_true + n_missed')} AS recall_score",
+        .agg(
+            n_patients(is_selected).alias("n_selected"),
+            n_true.alias("n_true"),
+            n_false.alias("n_false"),
+            n_missed.alias("n_missed"),
+            share(n_true, n_true + n_false).alias("precision_score"),
+            share(n_true, n_true + n_missed).alias("recall_score"),
         )
     )
 
 
 def exclusion_candidates(mentions: DataFrame, min_instances: int = 3) -> DataFrame:
     """Pairs of a term and the word after it that the model mostly calls irrelevant."""
-    counts = named(
-        n_instances="count(DISTINCT instance_id)",
-        n_other=f"count(DISTINCT instance_id) FILTER (WHERE prediction = '{IRRELEVANT}')",
-        n_patients="count(DISTINCT patient_id)",
-    )
+    irrelevant_instance = F.when(F.col("prediction") == IRRELEVANT, F.col("instance_id"))
     return (
-        mentions.where("norm_term IS NOT NULL")
-        .selectExpr("*", f"{computed_once(word_after_term('snippet'))} AS next_word")
+        mentions.where(F.isnotnull("norm_term"))
+        .withColumn("next_word", computed_once(word_after_term("snippet")))
         .where("next_word != ''")
         .groupBy("norm_term", "next_word")
-        .agg(*counts)
-        .where(f"n_instances >= {min_instances} AND 2 * n_other > n_instances")
-        .selectExpr("*", "n_other / n_instances AS other_share")
+        .agg(
+            F.count_distinct("instance_id").alias("n_instances"),
+            F.count_distinct(irrelevant_instance).alias("n_other"),
+            F.count_distinct("patient_id").alias("n_patients"),
+        )
+        .withColumn("other_share", F.col("n_other") / F.col("n_instances"))
+        .where((F.col("n_instances") >= min_instances) & (F.col("other_share") > 0.5))
     )

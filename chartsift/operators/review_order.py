@@ -1,8 +1,8 @@
 """What to review, and in which order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import literal, named
 from chartsift.operators.facets import SCORED, FacetFilter
 from chartsift.operators.numbering import number_rows, per_range
 from chartsift.operators.picking import top_per_group
@@ -16,35 +16,33 @@ def review_queue(mentions: DataFrame, filters: FacetFilter = SCORED) -> DataFram
     Windows stay within a range of the sorted queue; what lies beyond a range's ends comes from the
     summaries of its neighbours. A patient's run may therefore span any number of tasks.
     """
-    pairs = filters.apply(mentions).selectExpr(
-        "isnull(patient_id) AS goes_last", "patient_id", "instance_id"
-    )
+    # Under this key a null patient sorts last and joins like any other.
+    patient = F.coalesce(F.concat(F.lit("+"), "patient_id"), F.lit("-")).alias("patient")
     queue = number_rows(
-        pairs.distinct(),
-        pairs.columns,
-        first_id="min_by(instance_id, place)",
-        last_id="max_by(instance_id, place)",
+        filters.apply(mentions).select(patient, "patient_id", "instance_id").distinct(),
+        ["patient", "instance_id"],
+        F.min_by("instance_id", "rn").alias("first_id"),
+        F.max_by("instance_id", "rn").alias("last_id"),
     )
     before = per_range(queue.ranges, [None, *(part.last_id for part in queue.ranges)], "string")
     after = per_range(queue.ranges, [part.first_id for part in queue.ranges[1:]], "string")
-    in_range = "OVER (PARTITION BY range_no ORDER BY rn)"
-    # Wrapped in a struct, a null patient joins like any other.
-    linked = queue.rows.selectExpr(
-        "*",
-        "struct(patient_id) AS patient",
-        f"coalesce(lag(instance_id) {in_range}, {before}) AS previous_instance_id",
-        f"coalesce(lead(instance_id) {in_range}, {after}) AS next_instance_id",
+    in_range = Window.partitionBy("range_no").orderBy("rn")
+    linked = queue.rows.withColumns(
+        {
+            "previous_instance_id": F.coalesce(F.lag("instance_id").over(in_range), before),
+            "next_instance_id": F.coalesce(F.lead("instance_id").over(in_range), after),
+        }
     )
     starts = (
-        linked.groupBy("range_no", "patient")
-        .agg(*named(rn="min(rn)"))
-        .selectExpr("range_no", "patient", "min(rn) OVER (PARTITION BY patient) AS first_rn")
+        queue.rows.groupBy("range_no", "patient")
+        .agg(F.min("rn").alias("first_rn"))
+        .withColumn("first_rn", F.min("first_rn").over(Window.partitionBy("patient")))
     )
-    return linked.join(starts, ["range_no", "patient"]).selectExpr(
+    return linked.join(starts, ["range_no", "patient"]).select(
         "patient_id",
         "instance_id",
-        "rn AS queue_position",
-        "rn - first_rn + 1 AS patient_position",
+        F.col("rn").alias("queue_position"),
+        (F.col("rn") - F.col("first_rn") + 1).alias("patient_position"),
         "previous_instance_id",
         "next_instance_id",
     )
@@ -55,15 +53,15 @@ def stratified_sample(
 ) -> DataFrame:
     """A repeatable draw of unreviewed instances from every category and prediction."""
     candidates = (
-        mentions.selectExpr("category1", "prediction", "instance_id")
+        mentions.select("category1", "prediction", "instance_id")
         .distinct()
         .join(reviewed, "instance_id", "left_anti")
-        .selectExpr("struct(category1, prediction) AS stratum", "instance_id")
+        .select(F.struct("category1", "prediction").alias("stratum"), "instance_id")
     )
-    shuffled = f"md5(concat(instance_id, {literal(f'|{seed}')})), instance_id"
-    drawn = top_per_group(candidates, ["stratum"], shuffled, per_stratum, "draw_no")
-    sizes = candidates.groupBy("stratum").agg(*named(stratum_size="count(*)"))
-    return drawn.join(sizes, "stratum").selectExpr(
+    lot = F.md5(F.concat_ws("|", "instance_id", F.lit(seed)))
+    drawn = top_per_group(candidates, "stratum", [lot, "instance_id"], per_stratum, "draw_no")
+    sizes = candidates.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
+    return drawn.join(sizes, "stratum").select(
         "stratum.*", "instance_id", "draw_no", "stratum_size"
     )
 
@@ -72,11 +70,11 @@ def least_sure(mentions: DataFrame, reviewed: DataFrame, per_class: int = 50) ->
     """For each predicted class, the unreviewed instances with the lowest probability."""
     candidates = (
         SCORED.apply(mentions)
-        .where("prediction IS NOT NULL")
+        .where(F.isnotnull("prediction"))
         .groupBy("prediction", "instance_id")
-        .agg(*named(probability="min(probability)"))
+        .agg(F.min("probability").alias("probability"))
         .join(reviewed, "instance_id", "left_anti")
-        .selectExpr("prediction", "instance_id", "probability")
+        .select("prediction", "instance_id", "probability")
     )
-    order = "probability, instance_id"
-    return top_per_group(candidates, ["prediction"], order, per_class, "rank_no")
+    order = "probability", "instance_id"
+    return top_per_group(candidates, "prediction", order, per_class, "rank_no")

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from functools import reduce
 from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from chartsift.functions.columns import is_one_of
 from chartsift.functions.markers import highlighted
-from chartsift.functions.sql import literal, named, one_of
 from chartsift.operators.categories import CATEGORIES
 from chartsift.operators.facets import FacetFilter
 from chartsift.operators.lookups import salted_join
@@ -16,7 +17,7 @@ from chartsift.operators.numbering import number_within_groups
 MISSING = "NA"
 PAGE_SIZE = 10
 EVIDENCE_GROUP = ("patient_id", "category1", "prediction")
-SUMMARY_CARD = """\
+PATIENT_CARD = """\
 Patient ID: {patient_id}
 Current Address: {location_city} , {location_state} , {location_country}
 Birthplace: {birth_city} , {birth_state}
@@ -25,86 +26,68 @@ Father Name: {father_name}
 Mother's Maiden Name: {mother_maiden_name}
 Most Recent Facility: {institution_name} : {facility_city} , {facility_state}"""
 
-_IS_REVIEWED = "true AS is_reviewed"
-_STATUS = "if(is_reviewed, 'Reviewed', 'Unreviewed') AS status"
-
 
 def evidence_counts(mentions: DataFrame) -> DataFrame:
     """``ct``, the number of rows per patient, category and prediction."""
-    return mentions.groupBy(*EVIDENCE_GROUP).agg(*named(ct="count(*)"))
+    return mentions.groupBy(*EVIDENCE_GROUP).agg(F.count("*").alias("ct"))
 
 
 def category_pivot(mentions: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Row counts per patient and prediction: a column for each category and one for the rest."""
-    counts = {
-        f"`n_{category.lower()}`": f"count_if(category1 = {literal(category)})"
+    listed = (
+        F.count_if(F.col("category1") == category).alias(f"n_{category.lower()}")
         for category in categories
-    }
-    unlisted = f"count_if(NOT {one_of('category1', categories)})"
-    return mentions.groupBy("patient_id", "prediction").agg(*named(**counts, n_unlisted=unlisted))
+    )
+    unlisted = F.count_if(~is_one_of("category1", categories)).alias("n_unlisted")
+    return mentions.groupBy("patient_id", "prediction").agg(*listed, unlisted)
 
 
-def instance_sheet(
-    mentions: DataFrame, reviewed: DataFrame, filters: FacetFilter = FacetFilter()
-) -> DataFrame:
+def instance_sheet(mentions: DataFrame, reviewed: DataFrame, filters: FacetFilter) -> DataFrame:
     """The filtered rows with the snippet as HTML and whether ``reviewed`` holds the instance."""
-    marks = reviewed.selectExpr("instance_id", _IS_REVIEWED)
-    details = (name for name in mentions.columns if name != "snippet")
-    return salted_join(filters.apply(mentions), marks, "instance_id", "left").selectExpr(
-        *details, f"{highlighted('snippet')} AS snippet_html", _STATUS
-    )
+    rows = salted_join(filters.apply(mentions), _marked_reviewed(reviewed), "instance_id", "left")
+    shown = {"snippet_html": highlighted("snippet"), "status": _status()}
+    return rows.withColumns(shown).drop("snippet", "is_reviewed")
 
 
-def summary_cards(patients: DataFrame) -> DataFrame:
-    """Each patient's distinct cards. A null is written as ``NA``."""
-    parts = ", ".join(
-        f"{literal(text)}, coalesce({column}, '{MISSING}')"
-        for text, column, _, _ in Formatter().parse(SUMMARY_CARD)
-    )
-    return patients.selectExpr("patient_id", f"concat({parts}) AS summary_card").distinct()
+def patient_cards(patients: DataFrame) -> DataFrame:
+    """Each patient's distinct summary cards. A null is written as ``NA``."""
+    parts = []
+    for text, column, _, _ in Formatter().parse(PATIENT_CARD):
+        parts += [F.lit(text), F.coalesce(column, F.lit(MISSING))]
+    return patients.select("patient_id", F.concat(*parts).alias("summary_card")).distinct()
 
 
 def patient_sheet(
     patients: DataFrame, mentions: DataFrame, origins: DataFrame, reviewed: DataFrame
 ) -> DataFrame:
     """Per known patient: cards, evidence counts, the forms' counts and review status."""
-    blank_line = literal("\n\n")
-    all_cards = f"array_join(sort_array(collect_list(summary_card)), {blank_line})"
-    cards = summary_cards(patients).groupBy("patient_id").agg(*named(summary_card=all_cards))
-    evidence = (
-        evidence_counts(mentions)
-        .groupBy("patient_id")
-        .agg(*named(evidence="sort_array(collect_list(struct(prediction, category1, ct)))"))
-    )
+    all_cards = F.array_join(F.sort_array(F.collect_list("summary_card")), "\n\n")
+    cards = patient_cards(patients).groupBy("patient_id").agg(all_cards.alias("summary_card"))
+    entries = F.sort_array(F.collect_list(F.struct("prediction", "category1", "ct")))
+    evidence = evidence_counts(mentions).groupBy("patient_id").agg(entries.alias("evidence"))
     return (
         cards.join(evidence, "patient_id", "left")
         .join(origins, "patient_id", "left")
-        .join(reviewed.selectExpr("patient_id", _IS_REVIEWED), "patient_id", "left")
-        .selectExpr(
-            "patient_id",
-            "summary_card",
-            "coalesce(evidence, array()) AS evidence",
-            *(name for name in origins.columns if name != "patient_id"),
-            _STATUS,
-        )
+        .join(_marked_reviewed(reviewed), "patient_id", "left")
+        .withColumns({"evidence": F.coalesce("evidence", F.array()), "status": _status()})
+        .drop("is_reviewed")
     )
 
 
 def snippet_pages(mentions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The snippets behind each summary count, by instance, joined into pages with ``<hr>``."""
-    rows = mentions.dropna(subset=list(EVIDENCE_GROUP)).selectExpr(
-        *EVIDENCE_GROUP, "instance_id", f"coalesce(snippet, '{MISSING}') AS snippet"
-    )
-    page = named(
-        total_pages=f"(max(group_size) - 1) DIV {page_size} + 1",
-        total_snippets="max(group_size)",
-        page_text="array_join(sort_array(collect_list(struct(rn, snippet))).snippet, '<hr>')",
-    )
+    """The snippets behind each summary count, by instance, joined into pages with ``<hr>``.
+
+    To drill down into a single count, filter ``mentions`` to its patient, category and prediction.
+    """
+    rows = mentions.select(*EVIDENCE_GROUP, "instance_id", "snippet").fillna({"snippet": MISSING})
+    in_order = F.sort_array(F.collect_list(F.struct("rn", "snippet")))["snippet"]
     paged = (
-        part.selectExpr("*", f"(rn - 1) DIV {page_size} + 1 AS page_no")
-        .groupBy(*EVIDENCE_GROUP, "page_no")
-        .agg(*page)
-        for part in number_within_groups(rows, EVIDENCE_GROUP, ["instance_id", "snippet"])
+        part.groupBy(*EVIDENCE_GROUP, F.ceil(F.col("rn") / page_size).alias("page_no")).agg(
+            F.ceil(F.max("group_size") / page_size).alias("total_pages"),
+            F.max("group_size").alias("total_snippets"),
+            F.array_join(in_order, "<hr>").alias("page_text"),
+        )
+        for part in number_within_groups(rows.dropna(), EVIDENCE_GROUP, ["instance_id", "snippet"])
     )
     return reduce(DataFrame.union, paged)
 
@@ -115,13 +98,22 @@ def review_status(
     """For every instance and every patient in ``mentions``, whether a review names it."""
 
     def level_status(level: str, reviews: DataFrame) -> DataFrame:
-        subject = f"{level}_id AS subject_id"
-        subjects = mentions.selectExpr(subject).dropna().distinct()
-        marks = reviews.selectExpr(subject, _IS_REVIEWED).distinct()
-        return subjects.join(marks, "subject_id", "left").selectExpr(
-            f"'{level}' AS review_level", "subject_id", _STATUS
+        subject = F.col(f"{level}_id").alias("subject_id")
+        return (
+            mentions.select(subject)
+            .dropna()
+            .distinct()
+            .join(_marked_reviewed(reviews.select(subject).distinct()), "subject_id", "left")
+            .select(F.lit(level).alias("review_level"), "subject_id", _status().alias("status"))
         )
 
-    return level_status("instance", instance_reviews).union(
-        level_status("patient", patient_reviews)
-    )
+    instances = level_status("instance", instance_reviews)
+    return instances.union(level_status("patient", patient_reviews))
+
+
+def _marked_reviewed(reviewed: DataFrame) -> DataFrame:
+    return reviewed.withColumn("is_reviewed", F.lit(True))
+
+
+def _status() -> Column:
+    return F.when(F.col("is_reviewed"), "Reviewed").otherwise("Unreviewed")

@@ -1,12 +1,11 @@
 """Keeping the review table, ``mentions``, filled, valid and in step with the term map."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.markers import has_marked_term
-from chartsift.functions.sql import named
+from chartsift.functions.markers import CLOSE, OPEN, has_marker_pair
 from chartsift.operators.categories import TermMap
 from chartsift.operators.codes import CodeLists
-from chartsift.operators.facets import SCORED
 from chartsift.operators.lookups import salted_join
 from chartsift.sources.schemas import MENTIONS, conform
 
@@ -15,43 +14,41 @@ SOUND = "ok"
 
 def as_mentions(scored: DataFrame, notes: DataFrame) -> DataFrame:
     """The batch job's output as distinct review rows, each with its note's patient."""
-    patients = notes.selectExpr("note_id", "patient_id").distinct()
+    patients = notes.select("note_id", "patient_id").distinct()
     rows = scored.withColumnRenamed("marker_context", "snippet").join(patients, "note_id", "left")
     return conform(rows, MENTIONS).distinct()
 
 
 def merge_mentions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The new rows in place of all stored rows of their instances; ``is_new`` tells them apart."""
-    replaced = new.selectExpr("instance_id").distinct()
-    kept = salted_join(stored, replaced, "instance_id", "left_anti")
-    return kept.selectExpr("*", "false AS is_new").unionByName(
-        new.selectExpr("*", "true AS is_new")
-    )
+    kept = salted_join(stored, new.select("instance_id").distinct(), "instance_id", "left_anti")
+    added = new.withColumn("is_new", F.lit(True))
+    return kept.withColumn("is_new", F.lit(False)).unionByName(added)
 
 
 def judge_rows(mentions: DataFrame, patients: DataFrame, codes: CodeLists) -> DataFrame:
     """Each distinct row with ``n_copies`` and a ``verdict``: ``ok`` or its first fault."""
-    rows = mentions.groupBy(*mentions.columns).agg(*named(n_copies="count(*)"))
-    known = patients.selectExpr("patient_id", "true AS is_known").distinct()
-    verdict = f"""CASE
-        WHEN is_known IS NULL THEN 'no_patient'
-        WHEN NOT {codes.is_listed("class", "prediction")} THEN 'bad_prediction'
-        WHEN ({SCORED.condition()}) IS NOT TRUE THEN 'bad_probability'
-        WHEN NOT {has_marked_term("snippet")} THEN 'no_marker'
-        ELSE '{SOUND}' END"""
-    return salted_join(rows, known, "patient_id", "left", mentions).selectExpr(
-        *rows.columns, f"{verdict} AS verdict"
+    rows = mentions.groupBy(mentions.columns).agg(F.count("*").alias("n_copies"))
+    known = patients.select("patient_id", F.lit(True).alias("is_known")).distinct()
+    has_old_markers = has_marker_pair("snippet", OPEN.lower(), CLOSE.lower())
+    verdict = (
+        F.when(F.isnull("is_known"), "no_patient")
+        .when(~codes.is_listed("class", "prediction"), "bad_prediction")
+        .when(F.isnull("probability") | ~F.col("probability").between(0, 1), "bad_probability")
+        .when(~(has_marker_pair("snippet") | has_old_markers), "no_marker")
+        .otherwise(SOUND)
     )
+    joined = salted_join(rows, known, "patient_id", "left", keys_from=mentions)
+    return joined.select(*rows.columns, verdict.alias("verdict"))
 
 
 def recategorize(mentions: DataFrame, term_map: TermMap) -> DataFrame:
     """The rows under their terms' present categories; ``changed`` where the set is another."""
     scoring = [name for name in mentions.columns if name != "category1"]
-    groups = mentions.groupBy(*scoring).agg(*named(old="sort_array(collect_set(category1))"))
+    groups = mentions.groupBy(scoring).agg(F.sort_array(F.collect_set("category1")).alias("old"))
     return (
         term_map.with_category_set(groups, "new")
-        .selectExpr(
-            *scoring, "explode_outer(new) AS category1", "old != coalesce(new, array()) AS changed"
-        )
-        .selectExpr(*mentions.columns, "changed")
+        .withColumn("changed", F.col("old") != F.coalesce("new", F.array()))
+        .withColumn("category1", F.explode_outer("new"))
+        .select(*mentions.columns, "changed")
     )

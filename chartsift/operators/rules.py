@@ -1,24 +1,24 @@
 """Rule files: one ``pattern@identifier`` to a line, the pattern being a Java regex."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chartsift.functions.anchors import required_anchors
-from chartsift.functions.sql import constant, let
+from chartsift.functions.arrays import using
+from chartsift.functions.columns import constant
 from chartsift.functions.text import is_blank, strip
-from chartsift.functions.word_scan import words_matching
-from chartsift.operators.sizing import short_list
+from chartsift.operators.sizing import collect_bounded
 
 log = logging.getLogger(__name__)
 
+USABLE = "usable"
+
 _RULE_TYPE = "struct<line_no: bigint, pattern: string, identifier: string, anchors: array<string>>"
-# Spark's regex functions fail the query on a bad pattern; this call gives null instead. Otherwise
-# it gives 'x' exactly if the pattern matches the empty string.
-_PROBE = "try_reflect('org.apache.commons.lang3.RegExUtils', 'replaceFirst', '', pattern, 'x')"
 
 
 class Rule(NamedTuple):
@@ -29,68 +29,80 @@ class Rule(NamedTuple):
     identifier: str
 
 
-def check_rules(lines: DataFrame) -> DataFrame:
-    """Replace each non-blank ``line_text`` by its ``pattern``, ``identifier`` and ``status``.
+class RuleSet:
+    """The usable rules of one file in line order. Rows refer to a rule by position: ``rule_no``."""
 
-    A line splits at its last ``@``. Its status is ``no_delimiter``, ``no_identifier``,
-    ``bad_pattern``, ``matches_empty`` or, failing those, ``usable``.
-    """
-    tail = "if(contains(line_text, '@'), substring_index(line_text, '@', -1), NULL)"
-    status = f"""CASE
-        WHEN pattern IS NULL THEN 'no_delimiter'
-        WHEN identifier = '' THEN 'no_identifier'
-        WHEN {_PROBE} IS NULL THEN 'bad_pattern'
-        WHEN {_PROBE} = 'x' THEN 'matches_empty'
-        ELSE 'usable' END"""
-    return (
-        lines.where(f"NOT {is_blank('line_text')}")
-        .selectExpr(
-            "* EXCEPT (line_text)",
-            f"left(line_text, length(line_text) - length({tail}) - 1) AS pattern",
-            f"{strip(tail)} AS identifier",
-        )
-        .selectExpr("*", f"{status} AS status")
-    )
+    def __init__(self, rules: Iterable[Rule]):
+        self._rules = sorted(rules)
+        self._anchors = [required_anchors(rule.pattern) for rule in self._rules]
 
+    @classmethod
+    def from_lines(cls, lines: DataFrame, file_name: str = "rules") -> "RuleSet":
+        """From ``line_no`` and ``line_text``. Unusable lines are logged and left out."""
+        return cls.from_checked(collect_bounded(check_rules(lines), "rules"), file_name)
 
-def usable_rules(lines: DataFrame, file_name: str = "rules") -> list[Rule]:
-    """The usable rules of one file in line order. The others are logged and left out."""
-    checked = check_rules(lines).selectExpr("line_no", "pattern", "identifier", "status")
-    rules = []
-    for line_no, pattern, identifier, status in short_list(checked, "rules"):
-        if status == "usable":
-            rules.append(Rule(line_no, pattern, identifier))
-        else:
-            log.warning("%s, line %d is not used: %s", file_name, line_no, status)
-    return sorted(rules)
-
-
-def rule_array(rules: Sequence[Rule]) -> str:
-    """SQL for the rules in line order with their anchors; any text holds the empty anchor."""
-    described = [
-        {**rule._asdict(), "anchors": required_anchors(rule.pattern) or [""]}
-        for rule in sorted(rules)
-    ]
-    return constant(described, f"array<{_RULE_TYPE}>")
-
-
-def rules_worth_trying(rules: str, text: str) -> str:
-    """SQL for the members of a rule array that have an anchor in the text."""
-    return let(
-        f"filter({rules}, rule -> exists(rule.anchors, anchor -> contains(folded, anchor)))",
-        folded=f"lower({text})",
-    )
+    @classmethod
+    def from_checked(cls, checked: Iterable[Row], file_name: str) -> "RuleSet":
+        """Like :meth:`from_lines`, from the rows that :func:`check_rules` gave."""
+        rules = []
+        for line in checked:
+            if line.status == USABLE:
+                rules.append(Rule(line.line_no, line.pattern, line.identifier))
+            else:
+                log.warning("%s, line %d is not used: %s", file_name, line.line_no, line.status)
+        return cls(rules)
+
+    def __iter__(self) -> Iterator[Rule]:
+        return iter(self._rules)
+
+    @property
+    def prefilters(self) -> list[str]:
+        """Per rule, an RE2 pattern that is found in every lower-cased text the rule can match."""
+        return ["|".join(anchors) for anchors in self._anchors]
 
+    def at(self, rule_no: Column | str) -> Column:
+        """The rule at a position, as a struct of ``line_no``, ``pattern`` and ``identifier``."""
+        return F.get(self._array, rule_no)
 
-def with_anchor_words(notes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``anchor_words``: a short stand-in for ``note_text`` that holds the same anchors."""
-    anchors = {anchor for rule in rules for anchor in required_anchors(rule.pattern)}
-    found = F.array_distinct(words_matching("note_text", anchors))
-    return notes.withColumn("anchor_words", F.array_join(found, " "))
+    def worth_trying(self, text: Column | str) -> Column:
+        """The array of the rules that have an anchor in a short text."""
 
+        def anchored_in(folded: Column) -> Column:
+            return F.filter(
+                self._array,
+                lambda rule: F.exists(rule["anchors"], lambda anchor: F.contains(folded, anchor)),
+            )
 
-def rules_for_note(rules: Sequence[Rule]) -> str:
-    """SQL for the rules that may match somewhere in a note, given its ``anchor_words``."""
-    unanchored = [rule for rule in rules if not required_anchors(rule.pattern)]
-    anchored_here = rules_worth_trying(rule_array(rules), "anchor_words")
-    return f"if(anchor_words = '', {rule_array(unanchored)}, {anchored_here})"
+        return using(F.lower(text), anchored_in)
+
+    @cached_property
+    def _array(self) -> Column:
+        described = [
+            {**rule._asdict(), "anchors": anchors}
+            for rule, anchors in zip(self._rules, self._anchors)
+        ]
+        return constant(described, f"array<{_RULE_TYPE}>")
+
+
+def check_rules(lines: DataFrame) -> DataFrame:
+    """Replace each non-blank ``line_text`` by its ``pattern``, ``identifier`` and ``status``.
+
+    A line splits at its last ``@``. Its status is ``no_delimiter``, ``no_identifier``,
+    ``bad_pattern``, ``matches_empty`` or, failing those, ``usable``.
+    """
+    line = F.when(F.contains("line_text", F.lit("@")), F.col("line_text"))
+    pattern, tail = (F.regexp_extract(line, "(?s)(.*)@(.*)", group) for group in (1, 2))
+    identifier = strip(tail)
+    # Spark's own regex functions fail the query on a bad pattern, where this call gives null.
+    # Otherwise it gives "x" exactly if the pattern matches the empty string.
+    method = F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceFirst")
+    probe = F.try_reflect(*method, F.lit(""), pattern, F.lit("x"))
+    status = (
+        F.when(F.isnull(pattern), "no_delimiter")
+        .when(identifier == "", "no_identifier")
+        .when(F.isnull(probe), "bad_pattern")
+        .when(probe == "x", "matches_empty")
+        .otherwise(USABLE)
+    )
+    parts = {"pattern": pattern, "identifier": identifier, "status": status}
+    return lines.where(~is_blank("line_text")).withColumns(parts).drop("line_text")

@@ -1,13 +1,15 @@
 """How the classifier's scores are spread."""
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import constant, named
 from chartsift.operators.facets import SCORED
 from chartsift.sources.schemas import DOUBLE, INT, declare
-from chartsift.sources.tables import listed_rows
+from chartsift.sources.tables import local_frame
 
 PERCENT_POINTS = (5, 25, 50, 75, 95)
 
@@ -19,22 +21,19 @@ def histogram(rows: DataFrame, column: str, n_bins: int = 30) -> DataFrame:
 
     Bins include their upper edge, and the first its lower edge too. Empty bins are listed.
     """
-    values = rows.selectExpr(f"double({column}) AS value").where("abs(value) < double('inf')")
-    low, high = values.selectExpr("min(value)", "max(value)").first()
+    value = F.col(column).cast("double")
+    finite = rows.where(F.abs(value) < math.inf)
+    low, high = finite.agg(F.min(value), F.max(value)).first()
     edges = [] if low is None else [low + k * (high - low) / n_bins for k in range(n_bins)] + [high]
-    bins = [
-        {"bin_no": number, "lower_edge": edges[number - 1], "upper_edge": edges[number]}
-        for number in range(1, len(edges))
-    ]
+    bins = [(bin_no, *bounds) for bin_no, bounds in enumerate(pairwise(edges), 1)]
     # Values are compared with the very edges that are reported; dividing by the bin width would
     # put some that lie on an edge into the neighbouring bin.
-    passed = " ".join(f"WHEN value <= {edge!r}D THEN {k}" for k, edge in enumerate(edges[1:-1], 1))
-    bin_no = f"CASE {passed} ELSE {n_bins} END" if passed else str(n_bins)
-    counts = values.selectExpr(f"{bin_no} AS bin_no").groupBy("bin_no").count()
+    fits = [F.when(value <= upper_edge, bin_no) for bin_no, _, upper_edge in bins[:-1]]
+    counts = finite.groupBy(F.coalesce(*fits, F.lit(n_bins)).alias("bin_no")).count()
     return (
-        listed_rows(rows.sparkSession, bins, _BINS)
+        local_frame(rows.sparkSession, bins, _BINS)
         .join(counts, "bin_no", "left")
-        .selectExpr(*_BINS.names, "coalesce(count, 0) AS n_rows")
+        .select(*_BINS.names, F.zeroifnull("count").alias("n_rows"))
     )
 
 
@@ -42,15 +41,12 @@ def probability_quantiles(
     mentions: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS
 ) -> DataFrame:
     """Score quantiles per category and prediction, within a hundredth of a percent in rank."""
-    shares = ", ".join(f"{point / 100}D" for point in percent_points)
-    summary = named(n_rows="count(*)", found=f"percentile_approx(probability, array({shares}))")
-    points = constant(list(percent_points), "array<int>")
+    quantiles = F.percentile_approx("probability", [point / 100 for point in percent_points])
+    by_point = F.map_from_arrays(F.lit(list(percent_points)), quantiles)
     return (
         SCORED.apply(mentions)
         .groupBy("category1", "prediction")
-        .agg(*summary)
-        .selectExpr("*", "posexplode(found) AS (k, probability)")
-        .selectExpr(
-            "category1", "prediction", f"{points}[k] AS percent_point", "n_rows", "probability"
-        )
+        .agg(F.count("*").alias("n_rows"), by_point.alias("by_point"))
+        .select("*", F.explode("by_point").alias("percent_point", "probability"))
+        .select("category1", "prediction", "percent_point", "n_rows", "probability")
     )

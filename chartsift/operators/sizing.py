@@ -1,13 +1,14 @@
 """Checks that stand between a table and any plan that assumes it is small."""
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 MAX_LIST_ROWS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def short_list(rows: DataFrame, what: str, limit: int = MAX_LIST_ROWS) -> list[Row]:
+def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_LIST_ROWS) -> list[Row]:
     """All rows of a hand-kept list or a bounded summary. A longer table is refused, never cut."""
     listed = rows.take(limit + 1)
     if len(listed) > limit:
@@ -17,16 +18,9 @@ def short_list(rows: DataFrame, what: str, limit: int = MAX_LIST_ROWS) -> list[R
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are few and narrow enough to send to every executor."""
-    measures = "count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
-    n_rows, n_bytes = rows.selectExpr(*measures).first()
-    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
-
-
-def spread(scan: DataFrame, max_tasks: int | None = None) -> DataFrame:
-    """Deal a file scan out over the cores if it has too few splits; a large one is untouched."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, max_tasks or cores)
-    return scan.repartition(tasks) if 2 * scan.rdd.getNumPartitions() <= tasks else scan
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -1,14 +1,15 @@
 """Words in the notes that are near misses of known terms."""
 
+import re
 from collections.abc import Iterator
 from itertools import combinations, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.functions.sql import constant, named, one_of
-from chartsift.functions.word_scan import words_matching
-from chartsift.operators.sizing import short_list
+from chartsift.functions.columns import constant
+from chartsift.functions.scanning import words_matching
+from chartsift.operators.sizing import collect_bounded
 
 MIN_TERM_LENGTH = 6
 MAX_EDITS = 2
@@ -38,27 +39,24 @@ def spelling_variants(notes: DataFrame, term_categories: DataFrame) -> DataFrame
     Words that cannot be near any term are dropped during the scan; edit distances are computed
     only for the distinct words that remain.
     """
-    entries = short_list(term_categories.selectExpr("norm_term").dropna(), "terms")
-    listed = sorted({entry.norm_term for entry in entries})
-    known = [
-        term
-        for term in listed
-        if len(term) >= MIN_TERM_LENGTH and term.isascii() and term.isalpha() and term.islower()
-    ]
+    entries = collect_bounded(term_categories.select("norm_term").dropna(), "terms")
+    listed = sorted({term for (term,) in entries})
+    known = [term for term in listed if re.fullmatch(f"[a-z]{{{MIN_TERM_LENGTH},}}", term)]
     patterns = (pattern for term in known for pattern in near_miss_patterns(term))
-    distances = f"""transform({constant(known, "array<string>")}, term -> named_struct(
-        'norm_term', term, 'distance', levenshtein(word, term, {MAX_EDITS})))"""
+
+    def compared_with(term: Column) -> Column:
+        # Beyond the threshold the distance is given as -1.
+        distance = F.levenshtein("word", term, MAX_EDITS)
+        return F.struct(term.alias("norm_term"), distance.alias("distance"))
+
+    distances = F.transform(constant(known, "array<string>"), compared_with)
+    occurrences = F.posexplode(words_matching("note_text", patterns)).alias("occurrence", "word")
     return (
-        notes.select("note_id", F.posexplode(words_matching("note_text", patterns)))
-        .toDF("note_id", "occurrence_no", "word")
-        .where(f"NOT {one_of('word', listed)}")
+        notes.select("note_id", occurrences)
+        .where(~F.array_contains(constant(listed, "array<string>"), F.col("word")))
         .distinct()
         .groupBy("word")
-        .agg(*named(n_notes="count(DISTINCT note_id)", n_occurrences="count(*)"))
-        .selectExpr(
-            "word",
-            f"inline(filter({distances}, pair -> pair.distance > 0))",
-            "n_notes",
-            "n_occurrences",
-        )
+        .agg(F.count_distinct("note_id").alias("n_notes"), F.count("*").alias("n_occurrences"))
+        .select("word", F.inline(distances), "n_notes", "n_occurrences")
+        .where("distance > 0")
     )

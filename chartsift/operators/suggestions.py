@@ -1,142 +1,170 @@
 """Growing the lexicon: unknown words that are used where known terms are.
 
 This is mutual bootstrapping (Riloff and Jones, 1999). Known terms show which contexts are telling,
-telling contexts show new terms, and those count as known in the next round.
+telling contexts show new terms, and those count as known in the next iteration.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import let, literal, named
+from chartsift.functions.arrays import using
+from chartsift.functions.columns import computed_once, constant
 from chartsift.operators.categories import TermMap
 from chartsift.operators.lookups import Lookup
-from chartsift.operators.rules import Rule, rule_array, rules_worth_trying
+from chartsift.operators.matching import note_sentences
+from chartsift.operators.rules import RuleSet
+from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.workspace import cut_lineage
 
-_CLAUSE_END = literal(r"[.!?]\s|\n\s*\n")
-_WORD = literal(r"\p{L}+")
-
 
 @dataclass(frozen=True)
 class Thresholds:
-    """A context is telling if ``min_terms`` known terms fill ``min_share`` of its uses. A word is
-    proposed if it stands in ``min_contexts`` telling contexts and its score reaches ``min_score``.
+    """When a context is telling and when a word is proposed.
+
+    A context is telling if, of the different words seen in it, at least ``min_terms`` and at
+    least ``min_share`` are known terms. Words count once each, or a frequent unknown term would
+    make its own contexts look useless. A word is proposed if it stands in ``min_contexts`` telling
+    contexts and its score reaches ``min_score``. It is spelt like a term if edits to at most
+    ``max_edit_share`` of the term's letters give the word.
     """
 
     min_terms: int = 3
     min_share: float = 0.4
     min_contexts: int = 3
     min_score: float = 0.35
-    max_rounds: int = 3
+    max_edit_share: float = 0.35
+    max_iterations: int = 3
 
 
 def word_contexts(notes: DataFrame) -> DataFrame:
     """How often, ``n``, each ``word`` fills each ``context``: two words before it and one after."""
-    slots = let(
-        """transform(words, (word, k) -> named_struct('word', word, 'context',
-            concat_ws(' ', get(words, k - 2), get(words, k - 1), '_', get(words, k + 1))))""",
-        words=f"regexp_extract_all(clause, {_WORD}, 0)",
-    )
-    # Notes are full of stock phrases, so equal clauses are counted before they are taken apart.
+
+    def slots(words: Column) -> Column:
+        def slot(word: Column, k: Column) -> Column:
+            around = F.get(words, k - 2), F.get(words, k - 1), F.lit("_"), F.get(words, k + 1)
+            return F.struct(word.alias("word"), F.concat_ws(" ", *around).alias("context"))
+
+        return F.transform(words, slot)
+
+    # Notes are full of stock phrases, so equal sentences are counted before they are taken apart.
     return (
-        notes.selectExpr("note_id", "note_text")
-        .distinct()
-        .selectExpr(f"explode(split(lower(note_text), {_CLAUSE_END})) AS clause")
-        .groupBy("clause")
-        .agg(*named(n="count(*)"))
-        .selectExpr("n", f"inline({slots})")
+        note_sentences(notes)
+        .groupBy("sentence")
+        .count()
+        .select("count", F.inline(using(_words("sentence"), slots)))
         .groupBy("word", "context")
-        .agg(*named(n="sum(n)"))
+        .agg(F.sum("count").alias("n"))
     )
 
 
 def suggest_terms(
-    notes: DataFrame, rules: Sequence[Rule], term_map: TermMap, limits: Thresholds = Thresholds()
+    notes: DataFrame, rules: RuleSet, term_map: TermMap, limits: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Words that no rule matches and no map entry holds, with the round that found them.
+    """Words that no rule matches and no map entry holds, with the ``iteration`` that found them.
 
-    ``score`` is the mean, over the word's occurrences, of the share that known terms have in the
-    context. ``category1`` is the category with most weight in those contexts and
-    ``category_share`` that weight; contexts tell regions apart poorly, so it is only a proposal.
+    ``score`` is the share of the word's occurrences that lie in telling contexts. Contexts tell
+    regions apart poorly, so a word spelt like a known term, its ``similar_term``, is proposed under
+    that term's category. Any other gets the category with most weight in its contexts.
     """
     uses = cut_lineage(word_contexts(notes))
     unknown = cut_lineage(_unknown_words(uses, rules, term_map))
     known = term_map.pairs().withColumnRenamed("norm_term", "word")
-    proposals = None
-    for round_no in range(1, limits.max_rounds + 1):
+    proposals = []
+    for iteration in range(1, limits.max_iterations + 1):
+        telling = cut_lineage(_telling_contexts(uses, known, limits))
         candidates = unknown.join(known, "word", "left_anti")
-        found = cut_lineage(_propose(uses, known, candidates, limits))
-        numbered = found.selectExpr(f"{round_no} AS round_no", "*")
-        proposals = numbered if proposals is None else proposals.union(numbered)
+        found = cut_lineage(_propose(uses, telling, candidates, limits))
+        proposals.append(found.select(F.lit(iteration).alias("iteration"), "*"))
         if found.isEmpty():
             break
-        known = known.union(found.selectExpr("word", "category1"))
-    return proposals
+        known = known.union(found.select("word", "category1"))
+    return _categorize_by_spelling(reduce(DataFrame.union, proposals), term_map, limits)
 
 
-def _unknown_words(uses: DataFrame, rules: Sequence[Rule], term_map: TermMap) -> DataFrame:
-    listed = term_map.entries.selectExpr(
-        f"explode(regexp_extract_all(lower(norm_term), {_WORD}, 0)) AS word"
-    )
-    worth_trying = rules_worth_trying(rule_array(rules), "word")
+def _words(text: str) -> Column:
+    """Runs of letters of any alphabet, so that an accented spelling stays one word."""
+    return F.array_remove(F.split(F.lower(text), r"\P{L}+"), "")
+
+
+def _unknown_words(uses: DataFrame, rules: RuleSet, term_map: TermMap) -> DataFrame:
+    listed = term_map.entries.select(F.explode(_words("norm_term")).alias("word"))
+    is_matched = F.exists(rules.worth_trying("word"), lambda rule: F.rlike("word", rule["pattern"]))
     return (
         uses.groupBy("word")
-        .agg(*named(n_occurrences="sum(n)"))
+        .agg(F.sum("n").alias("n_occurrences"))
+        .withColumn("is_matched", computed_once(is_matched))
+        .where("NOT is_matched")
         .join(listed, "word", "left_anti")
-        .where(f"NOT exists({worth_trying}, rule -> regexp_like(word, rule.pattern))")
     )
 
 
 def _telling_contexts(uses: DataFrame, known: DataFrame, limits: Thresholds) -> DataFrame:
     """Per telling context and category, the ``weight`` that the category's terms have in it."""
-    categories = known.groupBy("word").agg(*named(categories="collect_set(category1)"))
-    portion = "1 / greatest(size(categories), 1) AS portion"
-    of_known = "sum(if(category1 IS NULL, 0, {})) OVER (PARTITION BY context)"
+    categories = known.groupBy("word").agg(F.collect_set("category1").alias("categories"))
+    # A term with several categories is shared between them; other words have a null category.
+    portion = 1 / F.greatest(F.size("categories"), F.lit(1))
+    in_context = Window.partitionBy("context")
     return (
         Lookup(categories, "word")
         .join(uses, "left")
-        .selectExpr("context", "n", portion, "explode_outer(categories) AS category1")
+        .withColumn("category1", F.explode_outer("categories"))
         .groupBy("context", "category1")
-        .agg(*named(n="sum(n * portion)", n_words="sum(portion)"))
-        .selectExpr("*", "n / sum(n) OVER (PARTITION BY context) AS weight")
-        .selectExpr(
-            "*", f"{of_known.format('weight')} AS share", f"{of_known.format('n_words')} AS n_terms"
-        )
-        .where(f"share >= {limits.min_share} AND n_terms >= {limits.min_terms}")
-        .selectExpr("context", "category1", "weight")
-        .dropna()
+        .agg(F.sum(F.col("n") * portion).alias("n"), F.sum(portion).alias("n_words"))
+        .withColumn("n_seen", F.sum("n_words").over(in_context))
+        .where(F.isnotnull("category1"))
+        .withColumn("n_known", F.sum("n_words").over(in_context))
+        .withColumn("weight", F.col("n") / F.sum("n").over(in_context))
+        .where(F.col("n_known") >= limits.min_terms)
+        .where(F.col("n_known") >= limits.min_share * F.col("n_seen"))
+        .select("context", "category1", "weight")
     )
 
 
 def _propose(
-    uses: DataFrame, known: DataFrame, candidates: DataFrame, limits: Thresholds
+    uses: DataFrame, telling: DataFrame, candidates: DataFrame, limits: Thresholds
 ) -> DataFrame:
-    telling = cut_lineage(_telling_contexts(uses, known, limits))
-    per_word = named(
-        category1="min_by(category1, struct(-backing, category1)) FILTER (WHERE context IS NULL)",
-        best_backing="max(backing) FILTER (WHERE context IS NULL)",
-        backing="sum(backing) FILTER (WHERE context IS NULL)",
-        n_contexts="count(context)",
-        usual_context="min_by(context, struct(-backing, context)) FILTER (WHERE category1 IS NULL)",
-    )
+    # Decimal sums do not depend on the order of the rows, so ties always fall the same way.
+    backing = F.sum((F.col("n") * F.col("weight")).cast("decimal(28, 6)"))
+
+    def best_backed(name: str) -> Column:
+        return F.min_by(name, F.when(F.isnotnull(name), F.struct(F.negative("backing"), name)))
+
     return (
         Lookup(telling, "context")
         .join(uses, "inner")
         .groupingSets([("word", "category1"), ("word", "context")], "word", "category1", "context")
-        .agg(*named(backing="sum(cast(n * weight AS decimal(28, 6)))"))
+        .agg(backing.alias("backing"))
         .groupBy("word")
-        .agg(*per_word)
-        .join(candidates, "word")
-        .selectExpr(
-            "word",
-            "category1",
-            "double(backing) / n_occurrences AS score",
-            "double(best_backing) / double(backing) AS category_share",
-            "n_occurrences",
-            "n_contexts",
-            "usual_context",
+        .agg(
+            best_backed("category1").alias("category1"),
+            F.sum(F.when(F.isnotnull("category1"), F.col("backing"))).alias("backing"),
+            F.count("context").alias("n_contexts"),
+            best_backed("context").alias("usual_context"),
         )
-        .where(f"n_contexts >= {limits.min_contexts} AND score >= {limits.min_score}")
+        .join(candidates.select("word", "n_occurrences"), "word")
+        .withColumn("score", F.round("backing").cast("bigint") / F.col("n_occurrences"))
+        .where((F.col("n_contexts") >= limits.min_contexts) & (F.col("score") >= limits.min_score))
+        .drop("backing")
+    )
+
+
+def _categorize_by_spelling(found: DataFrame, term_map: TermMap, limits: Thresholds) -> DataFrame:
+    terms = [pair.asDict() for pair in collect_bounded(term_map.pairs(), "terms")]
+
+    def compared_with(known: Column) -> Column:
+        term = known["norm_term"]
+        edit_share = F.levenshtein("word", term) / F.greatest(F.length(term), F.lit(1))
+        return F.struct(edit_share.alias("edit_share"), known.alias("known"))
+
+    known_terms = constant(terms, "array<struct<norm_term: string, category1: string>>")
+    nearest = F.array_min(F.transform(known_terms, compared_with))
+    similar = F.when(F.col("nearest.edit_share") <= limits.max_edit_share, F.col("nearest.known"))
+    return (
+        found.withColumn("nearest", nearest)
+        .withColumn("category1", F.coalesce(similar["category1"], "category1"))
+        .withColumn("similar_term", similar["norm_term"])
+        .drop("nearest")
     )

@@ -24,7 +24,7 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hit table: every note that holds all words of some line of the keyword file."""
     data, work = Warehouse(spark, data_dir), new_work_folder(spark, "search")
     phrases = parse_phrases(read_lines(spark, write_keyword_file(data["keyword_lines"], work)))
-    return store_hits(work, hit_rows(data["notes"], phrases).selectExpr("note_id"))
+    return store_hits(work, hit_rows(data["notes"], phrases).select("note_id"))
 
 
 def build_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of the worklist, the notes read and matched and the instances that come out."""
     data = Warehouse(spark, data_dir)
     lexicon = data.lexicon()
-    hits = hit_rows(data["notes"].selectExpr("note_id", "note_text"), lexicon.phrases).distinct()
+    hits = hit_rows(data["notes"].select("note_id", "note_text"), lexicon.phrases).distinct()
     return extraction.batch_metrics(unprocessed(hits, data["note_ledger"]), lexicon)
 
 

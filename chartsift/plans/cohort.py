@@ -13,7 +13,7 @@ def station_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes through search, matching and exclusion per station and month."""
     data = Warehouse(spark, data_dir)
     return evidence.station_funnel(
-        data.notes_for_text_work(), data.phrases(), data.rules(TERMS), data.rules(EXCLUSIONS)
+        data["notes"], data.phrases(), data.rules(TERMS), data.rules(EXCLUSIONS)
     )
 
 
@@ -21,7 +21,7 @@ def patient_evidence_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how widely each patient's notes mention each category."""
     data = Warehouse(spark, data_dir)
     return evidence.evidence_timeline(
-        data.notes_for_text_work(), data.rules(TERMS), data.rules(EXCLUSIONS), data.term_map()
+        data["notes"], data.rules(TERMS), data.rules(EXCLUSIONS), data.term_map()
     )
 
 

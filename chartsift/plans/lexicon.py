@@ -22,47 +22,44 @@ def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_near_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes in which all words of a keyword phrase stand within five words."""
     data = Warehouse(spark, data_dir)
-    return keywords.near_hits(data.notes_for_text_work(), data.phrases())
+    return keywords.near_hits(data["notes"], data.phrases())
 
 
 def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each term rule contributes, exposing rules that never match or only repeat others."""
     data = Warehouse(spark, data_dir)
-    return lexicon_reports.rule_yield(data.notes_for_text_work(), data.rules(TERMS))
+    return lexicon_reports.rule_yield(data["notes"], data.rules(TERMS))
 
 
 def unmapped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched terms without a category, with their reach, to complete the term map."""
     data = Warehouse(spark, data_dir)
-    notes = data.notes_for_text_work()
-    return lexicon_reports.unmapped_terms(notes, data.rules(TERMS), data.term_map())
+    return lexicon_reports.unmapped_terms(data["notes"], data.rules(TERMS), data.term_map())
 
 
 def keyword_recall_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term by term, the notes and patients that the keyword search hides from the rules."""
     data = Warehouse(spark, data_dir)
-    notes = data.notes_for_text_work()
-    return lexicon_reports.recall_gaps(notes, data.rules(TERMS), data.phrases())
+    return lexicon_reports.recall_gaps(data["notes"], data.rules(TERMS), data.phrases())
 
 
 def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms each kind of exclusion flags, and how many flags hit mere neighbours."""
     data = Warehouse(spark, data_dir)
-    notes = data.notes_for_text_work()
-    return lexicon_reports.exclusion_impact(notes, data.rules(TERMS), data.rules(EXCLUSIONS))
+    rules, exclusions = data.rules(TERMS), data.rules(EXCLUSIONS)
+    return lexicon_reports.exclusion_impact(data["notes"], rules, exclusions)
 
 
 def lexicon_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instance that adopting the draft rules would add, remove or relabel."""
     data = Warehouse(spark, data_dir)
-    notes = data.notes_for_text_work()
-    return lexicon_reports.change_impact(notes, data.rules(TERMS), data.rules(DRAFT_TERMS))
+    return lexicon_reports.change_impact(data["notes"], data.rules(TERMS), data.rules(DRAFT_TERMS))
 
 
 def approx_matched_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of the distinct notes and patients that each term reaches."""
     data = Warehouse(spark, data_dir)
-    return lexicon_reports.approximate_reach(data.notes_for_text_work(), data.rules(TERMS))
+    return lexicon_reports.approximate_reach(data["notes"], data.rules(TERMS))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The stored predictions, judged by review."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartsift.models.calibration import Calibration, scores_with_verdicts
 from chartsift.operators import quality
@@ -45,6 +46,6 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = scores_with_verdicts(data["mentions"], data["instance_saves"], data.codes())
     calibration = Calibration.fit(scores)
     calibration.save(spark, new_work_folder(spark, "calibration").path)
-    return calibration.apply(scores).selectExpr(
-        "instance_id", "probability", "affirmed IS NOT NULL AS reviewed", "calibrated"
+    return calibration.apply(scores).select(
+        "instance_id", "probability", F.isnotnull("affirmed").alias("reviewed"), "calibrated"
     )

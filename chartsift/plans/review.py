@@ -20,7 +20,7 @@ CAMPAIGN = FacetFilter(
 
 
 def patient_evidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored instances per patient, category and prediction: the counts that can be drilled into."""
+    """Scored instances per patient, category and prediction: the counts to drill down into."""
     return review_sheets.evidence_counts(Warehouse(spark, data_dir)["mentions"])
 
 
@@ -50,7 +50,7 @@ def patient_review_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's address, birthplace, family names and latest facility as text."""
-    return review_sheets.summary_cards(Warehouse(spark, data_dir)["patients"])
+    return review_sheets.patient_cards(Warehouse(spark, data_dir)["patients"])
 
 
 def snippet_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,13 @@ def facet_choices(spark: SparkSession, data_dir: str, filters: FacetFilter = CAM
     return facets.facet_choices(Warehouse(spark, data_dir)["mentions"], filters)
 
 
+def facet_probability_bounds(
+    spark: SparkSession, data_dir: str, filters: FacetFilter = CAMPAIGN
+) -> DataFrame:
+    """The probability slider's bounds under filters that choose several values per facet."""
+    return facets.probability_bounds(Warehouse(spark, data_dir)["mentions"], filters)
+
+
 def facet_probability_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability slider's bounds for every choice of a term, a category and a prediction."""
     return facets.probability_ranges(Warehouse(spark, data_dir)["mentions"])

@@ -92,6 +92,13 @@ FROM (
 GROUP BY ALL
 """
 
+PROBABILITY_BOUNDS = f"""
+SELECT count(*) AS n_rows,
+    min(probability) FILTER (WHERE NOT isnan(probability)) AS min_probability,
+    max(probability) FILTER (WHERE NOT isnan(probability)) AS max_probability
+FROM mentions WHERE {_TERM} AND {_CATEGORY} AND {_PREDICTION}
+"""
+
 PROBABILITY_RANGES = """
 SELECT norm_term, category1, prediction, count(*) AS n_rows,
     min(probability) FILTER (WHERE NOT isnan(probability)) AS min_probability,

@@ -20,42 +20,40 @@ def abbreviation_aware_sentences(spark: SparkSession, data_dir: str) -> DataFram
 def term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One instance per span that a term rule matches in a sentence, with its normalised term."""
     data = Warehouse(spark, data_dir)
-    return matching.term_matches(data.notes_for_text_work(), data.rules(TERMS))
+    return matching.term_matches(data["notes"], data.rules(TERMS))
 
 
 def whole_note_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draft rules' matches in whole notes, where their guards see beyond the sentence."""
     data = Warehouse(spark, data_dir)
-    return matching.whole_note_matches(data.notes_for_text_work(), data.rules(DRAFT_TERMS))
+    return matching.whole_note_matches(data["notes"], data.rules(DRAFT_TERMS))
 
 
 def longest_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instances not nested in a longer one, so that a compound term counts once."""
     data = Warehouse(spark, data_dir)
-    return matching.longest_matches(data.notes_for_text_work(), data.rules(TERMS))
+    return matching.longest_matches(data["notes"], data.rules(TERMS))
 
 
 def instance_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's five-sentence context, plain for exclusions and marked for the model."""
     data = Warehouse(spark, data_dir)
-    return contexts.instance_contexts(data.notes_for_text_work(), data.rules(TERMS))
+    return contexts.instance_contexts(data["notes"], data.rules(TERMS))
 
 
 def span_marked_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contexts that mark only the instance itself, to score two uses in a sentence apart."""
     data = Warehouse(spark, data_dir)
-    return contexts.span_marked_contexts(data.notes_for_text_work(), data.rules(TERMS))
+    return contexts.span_marked_contexts(data["notes"], data.rules(TERMS))
 
 
 def exclusion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each instance, the exclusion phrase in its context, such as a care site's name."""
     data = Warehouse(spark, data_dir)
-    notes = data.notes_for_text_work()
-    return exclusions.context_flags(notes, data.rules(TERMS), data.rules(EXCLUSIONS))
+    return exclusions.context_flags(data["notes"], data.rules(TERMS), data.rules(EXCLUSIONS))
 
 
 def span_exclusion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each instance, the exclusion phrase it is part of; mere neighbours are spared."""
     data = Warehouse(spark, data_dir)
-    notes = data.notes_for_text_work()
-    return exclusions.span_flags(notes, data.rules(TERMS), data.rules(EXCLUSIONS))
+    return exclusions.span_flags(data["notes"], data.rules(TERMS), data.rules(EXCLUSIONS))

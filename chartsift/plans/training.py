@@ -1,6 +1,7 @@
 """Preparing examples, training classifiers and scoring with them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartsift.jobs.annotate import load_scorer
 from chartsift.jobs.training import Trainer, evaluate, log_quality
@@ -28,13 +29,14 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's class by its adjudicator's wording, and whether it is fit for training."""
     data = Warehouse(spark, data_dir)
     labelled = examples.label_examples(data["adjudications"], data.codes())
-    return labelled.selectExpr("example_id", "example_set", "label", "class_name", "status")
+    return labelled.select("example_id", "example_set", "label", "class_name", "status")
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable develop examples split 60/20/20, the same way on every run."""
     data = Warehouse(spark, data_dir)
-    usable = examples.usable_examples(data["adjudications"], data.codes(), examples.DEVELOP)
+    labelled = examples.label_examples(data["adjudications"], data.codes())
+    usable = examples.usable_examples(labelled, examples.DEVELOP)
     return examples.split_examples(usable.drop("example_text")).rows
 
 
@@ -46,6 +48,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_initial_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions on the test split, by a classifier trained with the initial class weights."""
     trainer, model_dir = _trainer_on_csv(Warehouse(spark, data_dir)), _new_model_dir(spark)
+    trainer.set_aside(new_work_folder(spark, "unusable-examples"))
     trainer.train(INITIAL, model_dir)
     return evaluate(Classifier.load(spark, model_dir), trainer.split.part(TEST), "test split")
 
@@ -58,7 +61,7 @@ def train_final_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and validation loss for each round of training; the best round's model is saved."""
+    """Train and validation loss for each epoch of training; the best epoch's model is saved."""
     return _trainer(Warehouse(spark, data_dir)).train(INITIAL, _new_model_dir(spark))
 
 
@@ -75,10 +78,10 @@ def retrain_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     extra = examples.examples_from_reviews(data["mentions"], data["instance_saves"], trainer.codes)
     retrained_dir, n_added = trainer.retrain(extra, FINAL, work / "retrained")
     models = {"predicted_before": present_dir, "predicted_after": retrained_dir}
-    cases = trainer.holdout().selectExpr("*", f"{n_added}L AS n_added")
+    cases = trainer.holdout().withColumn("n_added", F.lit(n_added).cast("bigint"))
     for column, model_dir in models.items():
         predictions = Classifier.load(spark, model_dir).predict(cases, "example_text")
-        cases = predictions.selectExpr(*cases.columns, f"predicted AS {column}")
+        cases = predictions.select(*cases.columns, F.col("predicted").alias(column))
     cases = cut_lineage(cases.drop("example_text"))
     for column in models:
         log_quality(f"holdout examples, {column}", cases.withColumnRenamed(column, "predicted"))
@@ -103,7 +106,7 @@ def fine_tune_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Every instance of every note, scored by the ONNX export or classifier in ``model_dir``."""
     data = Warehouse(spark, data_dir)
-    instances = instance_contexts(data.notes_for_text_work(), data.rules(TERMS)).drop("context")
+    instances = instance_contexts(data["notes"], data.rules(TERMS)).drop("context")
     return load_scorer(data, model_dir).score(instances, "marker_context")
 
 

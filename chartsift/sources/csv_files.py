@@ -1,7 +1,8 @@
 """CSV with header lines that gives back exactly what was written.
 
 Quotes are doubled as in RFC 4180. A null is an empty field and an empty string is ``""``. Outer
-blanks, backslashes and line breaks within a value are kept as they are.
+blanks, backslashes and line breaks within a value are kept as they are. Because of those line
+breaks a file cannot be split between tasks, so a large table should come as a folder of files.
 """
 
 import uuid
@@ -10,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartsift.sources.folders import MARK_COMPLETE, Folder
-from chartsift.sources.tables import listed_rows
+from chartsift.sources.tables import local_frame
 
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
@@ -25,7 +25,7 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> str:
     """Write the rows as the next version of the folder ``path``; return where the files lie."""
     target = Folder(rows.sparkSession, path).next_version().path
-    rows.write.options(**_DIALECT, **MARK_COMPLETE).csv(target)
+    rows.write.options(**_DIALECT, **MARK_COMPLETE).csv(target, lineSep="\n")
     return target
 
 
@@ -35,15 +35,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     A header that disagrees with the schema, or a malformed record, fails the read.
     """
     folder = Folder(spark, path)
+    source = (folder.latest_version() or folder).path
     # Spark puts its null token in place of an unquoted empty field and then reads that token as
     # null. With a token that no value equals, quoted empty strings stay what they are.
     reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
-    source = folder.latest_version() or folder
-    return reader.csv(source.path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = reader.options(multiLine=True, lineSep=_line_end(spark, source))
+    return reader.csv(source, enforceSchema=False, mode="FAILFAST")
 
 
 def read_csv_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like :func:`read_csv`, with no rows for a path that does not exist."""
     if Folder(spark, path).find("."):
         return read_csv(spark, path, schema)
-    return listed_rows(spark, [], schema)
+    return local_frame(spark, [], schema)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header line ends. Spark's own detection would rewrite line breaks within values."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"

@@ -26,6 +26,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        file_system, path = self._locate(".")
+        return file_system.makeQualified(path).toString()
+
     def find(self, pattern: str) -> list[list[str]]:
         """The paths below the folder that match a glob, sorted and split into their names."""
         file_system, glob = self._locate(pattern)

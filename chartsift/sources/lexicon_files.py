@@ -1,25 +1,24 @@
 """The text files in which keywords and rules are kept, one to a line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartsift.functions.sql import literal
-from chartsift.functions.text import LINE_FEED
-from chartsift.operators.sizing import short_list
+from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.folders import Folder
 
 KEYWORD_FILE, TERM_FILE, EXCLUSION_FILE = "keywords.txt", "terms.txt", "exclusions.txt"
 
-_BYTE_ORDER_MARK = literal("\ufeff")
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A file's ``line_text`` by ``line_no``, counted from 1."""
-    content = f"trim(LEADING {_BYTE_ORDER_MARK} FROM value)"
+    lines = F.split(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)), "\n")
     return (
         spark.read.schema("value string")
         .text(path, wholetext=True)
-        .selectExpr(f"posexplode(split({content}, {LINE_FEED})) AS (position, line_text)")
-        .selectExpr("position + 1L AS line_no", "line_text")
+        .select(F.posexplode(lines).alias("position", "line_text"))
+        .select((F.col("position") + 1).cast("bigint").alias("line_no"), "line_text")
     )
 
 
@@ -36,5 +35,5 @@ def write_rule_file(lines: DataFrame, folder: Folder, name: str) -> str:
 
 
 def _in_order(lines: DataFrame) -> list[str]:
-    numbered = short_list(lines.selectExpr("line_no", "line_text"), "lexicon lines")
+    numbered = collect_bounded(lines.select("line_no", "line_text"), "lexicon lines")
     return [text for _, text in sorted(numbered)]

@@ -27,7 +27,7 @@ def declare(*bases: StructType, **columns: DataType) -> StructType:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns, refusing rows that lack one or hold it in another type."""
     require_columns(rows, schema)
-    return rows.selectExpr(*schema.names)
+    return rows.select(schema.names)
 
 
 def require_columns(rows: DataFrame, schema: StructType) -> None:

@@ -1,28 +1,30 @@
 """The Parquet tables that the jobs keep."""
 
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartsift.functions.sql import constant
 from chartsift.sources.folders import COMPLETE, MARK_COMPLETE, Folder
 from chartsift.sources.schemas import require_columns
 
 BASE = "base"
 
 
-def listed_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
-    """A handful of known rows, or none, as a DataFrame that needs no Python worker."""
-    values = constant(rows, f"array<{schema.simpleString()}>")
-    return spark.sql(f"SELECT inline({values}) LIMIT {len(rows)}")
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A handful of known rows, or none. Passed as Arrow, they need no Python worker to be read."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The rows, and an observation whose ``n`` holds their number once they have been written."""
     tally = Observation()
-    return rows.observe(tally, F.expr("count(*) AS n")), tally
+    return rows.observe(tally, F.count("*").alias("n")), tally
 
 
 class Table:
@@ -33,7 +35,7 @@ class Table:
     counts, and the table is replaced by starting a new version. Nothing is ever deleted: folders
     that :meth:`paths` no longer lists are free for a retention policy to take.
 
-    A table has one writing job at a time; that job may append different parts at once.
+    A table has one writing job at a time.
     """
 
     def __init__(self, folder: Folder, schema: StructType):
@@ -54,16 +56,24 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not disturb the result."""
         paths = self.paths().values()
-        reader = self.folder.spark.read.schema(self.schema)
-        return reader.parquet(*paths) if paths else self.no_rows()
+        if not paths:
+            return local_frame(self.folder.spark, [], self.schema)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def no_rows(self) -> DataFrame:
-        return listed_rows(self.folder.spark, [], self.schema)
+    def read_as_written(self) -> DataFrame:
+        """The rows with the columns that the files really have, for a table of another job."""
+        if not (paths := self.paths().values()):
+            raise FileNotFoundError(f"nothing is stored in {self.folder.path}")
+        return self.folder.spark.read.parquet(*paths, mergeSchema=True)
 
     def create_if_absent(self, rows: DataFrame | None = None) -> "Table":
         """Start the table with ``rows``, or empty, unless anything has been stored in it."""
-        if not self.paths():
-            self.replace(self.no_rows() if rows is None else rows)
+        if self.paths():
+            return self
+        if rows is None:
+            self._write_nothing(self.folder.next_version() / BASE)
+        else:
+            self.replace(rows)
         return self
 
     def append(self, rows: DataFrame, part: str | None = None) -> DataFrame:
@@ -73,9 +83,9 @@ class Table:
     def withdraw(self, part: str) -> None:
         """Take back the rows that were appended under a name, if any were."""
         if self.has_part(part):
-            self.append(self.no_rows(), part)
+            self._write_nothing(self._version() / part)
 
-    def replace(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows``, which may derive from the table, its content; return them as stored.
 
         Columns beyond the table's own are stored and returned too, as a record of what the write
@@ -86,10 +96,11 @@ class Table:
     def _version(self) -> Folder:
         return self.folder.latest_version(f"{BASE}/*/{COMPLETE}") or self.folder / f"{0:08d}"
 
-    def _write(
-        self, rows: DataFrame, part: Folder, partition_by: tuple[str, ...] = ()
-    ) -> DataFrame:
+    def _write_nothing(self, part: Folder) -> None:
+        part.next_version().write_file(COMPLETE, "")
+
+    def _write(self, rows: DataFrame, part: Folder, partition_by: str | None = None) -> DataFrame:
         require_columns(rows, self.schema)
         path = part.next_version().path
-        rows.write.options(**MARK_COMPLETE).parquet(path, partitionBy=list(partition_by) or None)
+        rows.write.options(**MARK_COMPLETE).parquet(path, partitionBy=partition_by)
         return self.folder.spark.read.schema(rows.schema).parquet(path)

@@ -1,21 +1,23 @@
 """The input tables: a folder with one Parquet file or folder, ``<name>.parquet``, for each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.operators.categories import TermMap
 from chartsift.operators.codes import CodeLists
 from chartsift.operators.extraction import Lexicon
 from chartsift.operators.keywords import Phrase, parse_phrases
-from chartsift.operators.rules import Rule, usable_rules
-from chartsift.operators.sizing import spread
+from chartsift.operators.rules import RuleSet, check_rules
+from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.schemas import WAREHOUSE_TABLES
 
 TERMS, DRAFT_TERMS, EXCLUSIONS = "terms", "terms_draft", "exclusions"
 
 
 class Warehouse:
-    """Reads tables with their declared schemas, and the short lists among them as values."""
+    """Reads tables with their declared schemas, and the hand-kept lists among them as values."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -25,15 +27,12 @@ class Warehouse:
         reader = self.spark.read.schema(WAREHOUSE_TABLES[table])
         return reader.parquet(f"{self.path}/{table}.parquet")
 
-    def notes_for_text_work(self) -> DataFrame:
-        """The notes in enough partitions to keep every core busy."""
-        return spread(self["notes"])
-
     def rule_lines(self, rule_file: str) -> DataFrame:
         return self["rule_lines"].where(F.col("rule_file") == rule_file)
 
-    def rules(self, rule_file: str) -> list[Rule]:
-        return usable_rules(self.rule_lines(rule_file), rule_file)
+    def rules(self, rule_file: str) -> RuleSet:
+        lines = (line for line in self._checked_rules if line.rule_file == rule_file)
+        return RuleSet.from_checked(lines, rule_file)
 
     def phrases(self) -> list[Phrase]:
         return parse_phrases(self["keyword_lines"])
@@ -46,3 +45,7 @@ class Warehouse:
 
     def codes(self) -> CodeLists:
         return CodeLists.from_table(self["label_codes"])
+
+    @cached_property
+    def _checked_rules(self) -> list[Row]:
+        return collect_bounded(check_rules(self["rule_lines"]), "rules")

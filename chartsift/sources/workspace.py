@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     process. A cluster session is refused, since its executors would not see that folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
     folder = spark.conf.get(SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         temporary = tempfile.mkdtemp(prefix="chartsift-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
         folder = Path(temporary).as_uri()
-    if not in_use:
+    if not f"{in_use}/".startswith(f"{Folder(spark, folder).uri}/"):
         context.setCheckpointDir(folder)
     return folder
 

@@ -4,10 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from chartsift.functions.sql import named
 from chartsift.sources.folders import Folder
 from chartsift.sources.tables import Table
 
@@ -52,9 +52,13 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     This is ``dropDuplicates`` written as an aggregation, because only an aggregation merges the
     copies of a row before they are shuffled. Keep the rows narrow: each stays in the state store.
     """
-    is_new = named(is_new="min(arrived_at) = max(arrived_at)")
-    stamped = stream.selectExpr("*", "current_timestamp() AS arrived_at")
-    return stamped.groupBy(*stream.columns).agg(*is_new).where("is_new").drop("is_new")
+    return (
+        stream.withColumn("arrived_at", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("arrived_at") == F.max("arrived_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 class RunningSummary:

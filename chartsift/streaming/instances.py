@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartsift.jobs.batch import ledger_table, output_table
 from chartsift.jobs.timing import logged_step
 from chartsift.models.scoring import Scorer
 from chartsift.operators.extraction import Lexicon, extract_instances, review_snippets
@@ -14,7 +16,6 @@ from chartsift.operators.keywords import Phrase, hit_rows
 from chartsift.operators.ledger import unprocessed
 from chartsift.sources.folders import Folder
 from chartsift.sources.schemas import INSTANCES, NOTE_LEDGER, NOTES, SCORED_SNIPPETS
-from chartsift.sources.tables import Table
 from chartsift.streaming.base import FileStream
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,8 @@ class InstanceStream(FileStream):
         super().__init__(folder)
         self.phrases = phrases
         self.annotate = annotate
-        self.output = Table(folder / "instances", output_schema)
-        self.ledger = Table(folder / "ledger", NOTE_LEDGER)
+        self.output = output_table(folder, output_schema)
+        self.ledger = ledger_table(folder)
 
     @classmethod
     def extracting(cls, folder: Folder, lexicon: Lexicon) -> "InstanceStream":
@@ -61,10 +62,20 @@ class InstanceStream(FileStream):
     def store(self, rows: DataFrame, arrival: str) -> None:
         if self.ledger.has_part(arrival):
             return
-        notes = unprocessed(rows.distinct(), self.ledger.read()).persist()
+        hits = rows.distinct().persist()
         try:
             with logged_step(log, arrival):
-                self.output.append(self.annotate(notes), arrival)
-                self.ledger.append(notes.drop("note_text"), arrival)
+                recorded = self._recorded_among(hits.select("note_id"))
+                self.output.append(self.annotate(unprocessed(hits, recorded)), arrival)
+                self.ledger.append(unprocessed(hits.select(NOTE_LEDGER.names), recorded), arrival)
         finally:
-            notes.unpersist()
+            hits.unpersist()
+
+    def _recorded_among(self, note_ids: DataFrame) -> DataFrame:
+        """The ledger rows of these notes, so that an arrival need not shuffle the whole ledger.
+
+        The ids' range lets the scan skip old files, and Spark broadcasts the ids if they are few.
+        """
+        id_range = note_ids.agg(F.min("note_id"), F.max("note_id")).first()
+        nearby = self.ledger.read().where(F.col("note_id").between(*id_range))
+        return nearby.join(note_ids, "note_id", "left_semi")

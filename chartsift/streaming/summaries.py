@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartsift.functions.measures import number_or_null, utc_day
-from chartsift.functions.sql import named
+from chartsift.functions.measures import nan_to_null, utc_day
 from chartsift.operators.annotations import SAVE_ORDER, instance_fault, valid_instance_saves
 from chartsift.operators.codes import CodeLists
 from chartsift.operators.keywords import Phrase, flag_hits
@@ -50,20 +50,22 @@ class PatientCountStream(FileStream):
         self.summary = RunningSummary(Table(folder / "counts", PATIENT_COUNTS), self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        score = f"{number_or_null('probability')} AS best_probability"
-        rows = stream.selectExpr(*EVIDENCE_GROUP, "1L AS ct", "0L AS n_instances", score)
-        instances = first_sightings(stream.selectExpr(*EVIDENCE_GROUP, "instance_id"))
-        return rows.union(instances.selectExpr(*EVIDENCE_GROUP, "0L", "1L", "NULL"))
+        score = nan_to_null("probability").alias("best_probability")
+        rows = stream.select(*EVIDENCE_GROUP, F.lit(1).alias("ct"), score)
+        new_instances = first_sightings(stream.select(*EVIDENCE_GROUP, "instance_id"))
+        tallies = new_instances.select(*EVIDENCE_GROUP, F.lit(1).alias("n_instances"))
+        return rows.unionByName(tallies, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, arrival: str) -> None:
         self.summary.update(rows, arrival)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        totals = named(
-            ct="sum(ct)", n_instances="sum(n_instances)", best_probability="max(best_probability)"
+        return rows.groupBy(*EVIDENCE_GROUP).agg(
+            F.sum("ct").alias("ct"),
+            F.sum("n_instances").alias("n_instances"),
+            F.max("best_probability").alias("best_probability"),
         )
-        return rows.groupBy(*EVIDENCE_GROUP).agg(*totals)
 
 
 class AnnotationStream(FileStream):
@@ -78,17 +80,18 @@ class AnnotationStream(FileStream):
         self._refused = Table(folder / "refused", declare(INSTANCE_SAVES, outcome=TEXT))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        fault = f"{instance_fault(self.codes)} AS outcome"
-        requests = stream.selectExpr("*", fault, "0L AS n_saves", "saved_at AS first_saved_at")
-        valid = valid_instance_saves(stream, self.codes).selectExpr("instance_id", "save_id")
+        requests = stream.withColumns(
+            {"outcome": instance_fault(self.codes), "first_saved_at": F.col("saved_at")}
+        )
+        valid = valid_instance_saves(stream, self.codes).select("instance_id", "save_id")
         # These rows only count. Having no time, they lose to the request that they stand for.
-        tallies = first_sightings(valid).selectExpr("*", "1L AS n_saves")
+        tallies = first_sightings(valid).withColumn("n_saves", F.lit(1))
         return requests.unionByName(tallies, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, arrival: str) -> None:
         rows.persist()
         try:
-            invalid = rows.where("outcome IS NOT NULL").selectExpr(*self._refused.schema.names)
+            invalid = rows.where("outcome IS NOT NULL").select(self._refused.schema.names)
             self._refused.append(invalid.distinct(), arrival)
             self.summary.update(rows.where("outcome IS NULL").drop("outcome"), arrival)
         finally:
@@ -100,8 +103,8 @@ class AnnotationStream(FileStream):
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        totals = {"n_saves": "sum(n_saves)", "first_saved_at": "min(first_saved_at)"}
-        return last_per_key(rows, ["instance_id"], SAVE_ORDER, **totals)
+        totals = {"n_saves": F.sum("n_saves"), "first_saved_at": F.min("first_saved_at")}
+        return last_per_key(rows, "instance_id", SAVE_ORDER, **totals)
 
 
 class DailyHitStream(FileStream):
@@ -121,14 +124,14 @@ class DailyHitStream(FileStream):
             note_id, isnull(note_text), is_hit, NULL,
             NULL, false, false, if(is_hit, patient_id, NULL)
         ) AS (note_id, has_no_text, is_hit, patient_id)"""
-        searched = flag_hits(stream.where("etl_date IS NOT NULL"), self.phrases)
-        seen = searched.selectExpr(f"{utc_day('etl_date')} AS load_day", sightings)
-        return first_sightings(seen).selectExpr(
+        searched = flag_hits(stream.where(F.isnotnull("etl_date")), self.phrases)
+        dated = searched.withColumn("load_day", utc_day("etl_date"))
+        return first_sightings(dated.selectExpr("load_day", sightings)).select(
             "load_day",
-            "bigint(note_id IS NOT NULL) AS n_notes",
-            "bigint(has_no_text) AS n_null_text",
-            "bigint(is_hit) AS n_hits",
-            "bigint(patient_id IS NOT NULL) AS n_hit_patients",
+            F.isnotnull("note_id").cast("int").alias("n_notes"),
+            F.col("has_no_text").cast("int").alias("n_null_text"),
+            F.col("is_hit").cast("int").alias("n_hits"),
+            F.isnotnull("patient_id").cast("int").alias("n_hit_patients"),
         )
 
     def store(self, rows: DataFrame, arrival: str) -> None:
@@ -136,5 +139,5 @@ class DailyHitStream(FileStream):
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        totals = {name: f"sum({name})" for name in DAILY_COUNTS.names if name != "load_day"}
-        return rows.groupBy("load_day").agg(*named(**totals))
+        totals = (F.sum(name).alias(name) for name in DAILY_COUNTS.names if name != "load_day")
+        return rows.groupBy("load_day").agg(*totals)

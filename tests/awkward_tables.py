@@ -219,7 +219,8 @@ class _Maker(random.Random):
     def example(self, example_id: int) -> tuple:
         label = self.randrange(len(CLASSES))
         text = marked(TEMPLATES[label], self.choice(SPELLINGS))
-        odd_text = self.one(None, "", " \n", "a[TERM]b[/TERM]c", "[/TERM] [TERM]", "x " * 254 + text)
+        overlong = "x " * 254 + text
+        odd_text = self.one(None, "", " \n", "a[TERM]b[/TERM]c", "[/TERM] [TERM]", overlong)
         return (
             example_id,
             self.one(odd_text, *[text] * 5),

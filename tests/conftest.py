@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from chartsift.models.classifier import Classifier
+from chartsift.plans.training import saved_final_classifier
 from chartsift.sources.folders import Folder
 from chartsift.sources.warehouse import Warehouse
 from tests import awkward_tables
@@ -20,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         # Far from UTC, so that any result that leans on the session's zone goes wrong.
@@ -36,6 +39,11 @@ def sample():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
@@ -61,6 +69,21 @@ def codes(data):
     return data.codes()
 
 
+@pytest.fixture(scope="session")
+def lexicon(data):
+    return data.lexicon()
+
+
+@pytest.fixture(scope="session")
+def classifier(spark, data):
+    return Classifier.load(spark, saved_final_classifier(data))
+
+
+@pytest.fixture(scope="session")
+def sample_data(spark, sample):
+    return Warehouse(spark, sample)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

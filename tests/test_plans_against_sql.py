@@ -43,6 +43,7 @@ STATED_IN_SQL = {
     review.patient_summary_cards: review_sql.SUMMARY_CARDS,
     review.snippet_pages: review_sql.SNIPPET_PAGES,
     review.facet_choices: review_sql.FACET_CHOICES,
+    review.facet_probability_bounds: review_sql.PROBABILITY_BOUNDS,
     review.facet_probability_range: review_sql.PROBABILITY_RANGES,
     review.filtered_patients: review_sql.FILTERED_PATIENTS,
     review.review_queue: review_sql.REVIEW_QUEUE,
