@@ -8,7 +8,7 @@ the text down; what a word or pattern means is decided by Spark afterwards.
 Words are runs of ASCII letters, lower-cased. Patterns are RE2 patterns that match within a word.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import batched
 
 import numpy as np
@@ -27,14 +27,25 @@ _PATTERNS_PER_AUTOMATON = 500
 
 
 def words_among(text: Column | str, vocabulary: Iterable[str]) -> Column:
-    """The text's words that are in ``vocabulary``, repeats included; empty for a null text."""
+    """Each use of a word of the ``vocabulary``, as ``array<struct<word, position>>`` in text order.
+
+    Neighbouring words have consecutive positions. The array is empty for a null text.
+    """
     listed = pa.array(sorted(set(vocabulary)), pa.large_string())
 
-    @F.arrow_udf("array<string>")
-    def find_words(texts: pa.Array) -> pa.Array:
-        return _words_where(texts, lambda words: np.asarray(pc.is_in(words, value_set=listed)))
+    @F.arrow_udf("array<struct<word: string, position: int>>")
+    def locate_words(texts: pa.Array) -> pa.Array:
+        words = _split_words(texts)
+        kept = np.flatnonzero(pc.is_in(words.values, value_set=listed))
+        starts = words.offsets.to_numpy()
+        owners = np.searchsorted(starts, kept, side="right") - 1
+        located = {
+            "word": words.values.take(kept).cast(pa.string()),
+            "position": pa.array(kept - starts[owners], pa.int32()),
+        }
+        return as_lists(pa.record_batch(located).to_struct_array(), owners, len(texts))
 
-    return find_words(text)
+    return locate_words(text)
 
 
 def words_matching(text: Column | str, patterns: Iterable[str]) -> Column:
@@ -103,16 +114,13 @@ def from_bytes(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
 
 
 def _words_matching(texts: pa.Array, patterns: Sequence[str]) -> pa.ListArray:
-    def is_wanted(words: pa.Array) -> np.ndarray:
-        coded = words.dictionary_encode()
-        return has_any(coded.dictionary, patterns)[coded.indices.to_numpy()]
-
-    return _words_where(texts, is_wanted)
+    words = _split_words(texts)
+    coded = words.values.dictionary_encode()
+    kept = np.flatnonzero(has_any(coded.dictionary, patterns)[coded.indices.to_numpy()])
+    offsets = np.searchsorted(kept, words.offsets)
+    return pa.ListArray.from_arrays(offsets, words.values.take(kept).cast(pa.string()))
 
 
-def _words_where(texts: pa.Array, is_wanted: Callable[[pa.Array], np.ndarray]) -> pa.ListArray:
+def _split_words(texts: pa.Array) -> pa.ListArray:
     data, bounds = to_bytes(texts)
-    words = pc.ascii_split_whitespace(from_bytes(data.tobytes().translate(_LETTERS_ONLY), bounds))
-    kept = np.flatnonzero(is_wanted(words.values))
-    offsets = np.searchsorted(kept, words.offsets)
-    return pa.ListArray.from_arrays(offsets, words.values.take(kept).cast(pa.string()))
+    return pc.ascii_split_whitespace(from_bytes(data.tobytes().translate(_LETTERS_ONLY), bounds))

@@ -35,6 +35,7 @@ log = logging.getLogger(__name__)
 HITS = declare(note_id=LONG)
 WORKLIST = declare(NOTE_LEDGER, rn=LONG, batch_no=LONG)
 
+_BATCHES_PER_CORE = 4
 _LISTED_NOTES = declare(NOTES, batch_no=LONG)
 
 
@@ -43,7 +44,7 @@ class BatchOptions:
     """How a run is cut up and how it treats failures.
 
     ``n_batches``, if given, overrides ``batch_size``. ``group_size`` batches share a Spark job;
-    the default is one for every core of the cluster. ``check`` sees each batch with its counts
+    the default is four for every core of the cluster. ``check`` sees each batch with its counts
     after its output is stored and before its notes reach the ledger, and fails it by raising.
     """
 
@@ -101,8 +102,8 @@ class BatchJob:
             run = self._plan(notes, phrases)
         with logged_step(log, f"run {run.folder.name}") as figures:
             pending = run.pending()
-            group_size = self.options.group_size or self.spark.sparkContext.defaultParallelism
-            for group in batched(pending, group_size):
+            n_cores = self.spark.sparkContext.defaultParallelism
+            for group in batched(pending, self.options.group_size or _BATCHES_PER_CORE * n_cores):
                 self._settle(run, group)
             run.finish()
             figures.update(batches=len(pending), skipped=run.count_skipped())

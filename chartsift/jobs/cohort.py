@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -38,11 +39,13 @@ def assess_patients(
     """Train, save and test the assessment model; return its proposal for every patient."""
     patients = cut_lineage(patient_features(mentions, origins, saves, codes))
     model = fit_assessment_model(patients)
-    proposals = propose_assessments(patients, model)
-    if model:
-        version = folder.next_version()
-        model.save(version.path)
-        version.write_file(COMPLETE, "")
-        tested = proposals.where(F.col("split_name") == TEST)
-        log_quality("test patients", tested.withColumnRenamed("assessment", "label"))
+    if model is None:
+        return propose_assessments(patients, None)
+    version = folder.next_version()
+    model.save(version.path)
+    version.write_file(COMPLETE, "")
+    # A freshly fitted model carries a training summary, which Spark cannot always send to tasks.
+    proposals = propose_assessments(patients, PipelineModel.load(version.path))
+    tested = proposals.where(F.col("split_name") == TEST)
+    log_quality("test patients", tested.withColumnRenamed("assessment", "label"))
     return proposals

@@ -14,6 +14,7 @@ from chartsift.functions.columns import constant
 from chartsift.operators.annotations import latest_annotations
 from chartsift.operators.codes import CodeLists
 from chartsift.operators.facets import SCORED
+from chartsift.operators.lookups import salted_join
 from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.folders import Folder
 from chartsift.sources.schemas import DOUBLE, declare
@@ -26,7 +27,7 @@ def scores_with_verdicts(mentions: DataFrame, saves: DataFrame, codes: CodeLists
     """Each distinct score of an instance with ``affirmed``, null if nobody has reviewed it."""
     scores = SCORED.apply(mentions).select("instance_id", "probability").distinct()
     verdicts = latest_annotations(saves, codes).select("instance_id", "affirmed")
-    return scores.join(verdicts, "instance_id", "left")
+    return salted_join(scores, verdicts, "instance_id", "left", keys_from=mentions)
 
 
 @dataclass(frozen=True)

@@ -18,9 +18,10 @@ ship_with_tasks(__name__)
 Backward = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 Network = Callable[[np.ndarray, pa.ListArray], tuple[np.ndarray, Backward]]
 
-# ``sizes`` and ``losses`` give the valid split first, then the train split. ``moves`` are the
-# parameter changes of all models, multiplied by the shard's number of train examples.
-REPORT_SCHEMA = "sizes array<double>, losses array<double>, moves array<float>"
+# A task reports three packed arrays. ``sizes`` and ``losses`` give the valid split first, then the
+# train split. ``moves`` are all models' parameter changes, times the number of train examples.
+REPORT_SCHEMA = "sizes binary, losses binary, moves binary"
+_REPORT_TYPES = {"sizes": "<f8", "losses": "<f8", "moves": "<f4"}
 
 _STEP_EXAMPLES = 32
 _SCORING_EXAMPLES = 512
@@ -90,7 +91,7 @@ def sum_reports(reports: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
     """Element-wise totals of the reports' columns; an empty list without reports."""
     totals: list[np.ndarray] = []
     for report in _in_chunks(reports, 1):
-        columns = [column.flatten().to_numpy() for column in report.columns]
+        columns = [np.frombuffer(report[name][0], kind) for name, kind in _REPORT_TYPES.items()]
         totals = [total + column for total, column in zip(totals, columns)] or columns
     return totals
 
@@ -102,8 +103,9 @@ def merge_reports(reports: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _report(*columns: np.ndarray) -> pa.RecordBatch:
-    lists = [pa.ListArray.from_arrays([0, values.size], values.ravel()) for values in columns]
-    return pa.record_batch(lists, names=["sizes", "losses", "moves"])
+    kinds = _REPORT_TYPES.values()
+    packed = [[values.astype(kind).tobytes()] for values, kind in zip(columns, kinds)]
+    return pa.record_batch(packed, names=list(_REPORT_TYPES))
 
 
 def _in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,7 @@ from chartsift.models.descent import REPORT_SCHEMA, Learner, merge_reports, sum_
 
 log = logging.getLogger(__name__)
 
-# Averaging helps less the smaller the shards are, so they are kept from getting small.
-MIN_SHARD_EXAMPLES, MAX_SHARD_EXAMPLES, PREFERRED_SHARDS = 2_000, 200_000, 64
+MIN_SHARD_EXAMPLES, MAX_SHARD_EXAMPLES = 800, 200_000
 REPORTS_PER_MERGE = 16
 
 
@@ -39,7 +38,7 @@ FINAL = Schedule(class_weights=(1, 6, 6, 6, 4, 2, 2, 2), patience=5)
 
 @dataclass
 class Training:
-    """One model's course: unweighted mean losses per round, and the best epoch's parameters."""
+    """One model's course: unweighted mean losses per epoch, and the best epoch's parameters."""
 
     schedule: Schedule
     current: np.ndarray
@@ -67,9 +66,12 @@ class Training:
 
 
 def shard_count(n_train: int) -> int:
-    """How many shards to train on. It depends on the data alone, and so does the model."""
-    useful = min(math.ceil(n_train / MIN_SHARD_EXAMPLES), PREFERRED_SHARDS)
-    return max(1, useful, math.ceil(n_train / MAX_SHARD_EXAMPLES))
+    """How many shards to train on. It depends on the data alone, and so does the model.
+
+    Averaging works less well over small shards, so their size grows along with their number.
+    """
+    balanced = math.sqrt(n_train / MIN_SHARD_EXAMPLES)
+    return math.ceil(max(1, balanced, n_train / MAX_SHARD_EXAMPLES))
 
 
 def train(

@@ -72,14 +72,18 @@ def consensus(cast_votes: DataFrame, passes: int = CONSENSUS_PASSES) -> DataFram
     ballots = cut_lineage(_ballots(cast_votes))
     shared = _shared_ballots(ballots).withColumn("ballot_id", F.sha2(F.to_json("ballot"), 256))
     shared_votes = cut_lineage(shared.select("ballot_id", "n", F.inline("ballot")))
-    weights = None
+    weights = cut_lineage(shared_votes.select("annotator", F.lit(1).alias("weight")).distinct())
+    by_annotator = Lookup(weights, "annotator")
     for _ in range(passes - 1):
-        weights, n_changed = _reweigh(_decide(shared_votes, ["ballot_id", "n"], weights))
+        weighed = by_annotator.join(shared_votes, "inner", weights)
+        weights, n_changed = _reweigh(_decide(weighed, "ballot_id", "n"))
         if not n_changed:
             break
-    agreeing = F.filter("voters.vote", lambda vote: vote == F.col("consensus_class"))
+    # Someone who only ever voted alone has no learnt weight, and needs none to prevail.
     all_votes = ballots.select("instance_id", F.inline("ballot"))
-    return _decide(all_votes, ["instance_id"], weights).select(
+    weighed = by_annotator.join(all_votes, "left", weights).fillna({"weight": 1})
+    agreeing = F.filter("voters.vote", lambda vote: vote == F.col("consensus_class"))
+    return _decide(weighed, "instance_id").select(
         "instance_id",
         "consensus_class",
         F.size("voters").cast("bigint").alias("n_votes"),
@@ -98,7 +102,7 @@ def _shared_ballots(ballots: DataFrame) -> DataFrame:
     return ballots.where(F.size("ballot") > 1).groupBy("ballot").agg(F.count("*").alias("n"))
 
 
-def _decide(cast_votes: DataFrame, key: list[str], weights: Lookup | None) -> DataFrame:
+def _decide(weighed: DataFrame, *key: str) -> DataFrame:
     """Per key: ``voters``, the votes with their weights, and the heaviest class; ties go lowest."""
 
     def standing(choice: Column) -> Column:
@@ -106,20 +110,15 @@ def _decide(cast_votes: DataFrame, key: list[str], weights: Lookup | None) -> Da
         backing = F.aggregate(backers["weight"], F.lit(0).cast("bigint"), lambda a, b: a + b)
         return F.struct(-backing, choice.alias("vote"))
 
-    if weights is None:
-        weighed = cast_votes.withColumn("weight", F.lit(1))
-    else:
-        # Someone who only ever voted alone has no learnt weight, and needs none to prevail.
-        weighed = weights.join(cast_votes, "left").fillna({"weight": 1})
     return (
-        weighed.groupBy(key)
+        weighed.groupBy(*key)
         .agg(F.collect_list(F.struct("annotator", "vote", "weight")).alias("voters"))
         .withColumn("standings", F.transform(F.array_distinct("voters.vote"), standing))
         .withColumn("consensus_class", F.array_min("standings")["vote"])
     )
 
 
-def _reweigh(decided: DataFrame) -> tuple[Lookup, int]:
+def _reweigh(decided: DataFrame) -> tuple[DataFrame, int]:
     """Each annotator's smoothed share of agreeing votes in thousandths, and how many changed."""
     weight = F.expr("1000 * (sum(if(vote = consensus_class, n, 0)) + 1) DIV (sum(n) + 2)")
     changes = Observation()
@@ -130,4 +129,4 @@ def _reweigh(decided: DataFrame) -> tuple[Lookup, int]:
         .observe(changes, F.count_if(F.col("weight") != F.col("before")).alias("n"))
         .drop("before")
     )
-    return Lookup(cut_lineage(weights), "annotator"), changes.get["n"]
+    return cut_lineage(weights), changes.get["n"]

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartsift.functions.arrays import using
 from chartsift.functions.columns import computed_once, constant
 from chartsift.functions.scanning import words_among
 from chartsift.functions.text import words
@@ -27,35 +28,20 @@ def parse_phrases(lines: DataFrame) -> list[Phrase]:
     return sorted({tuple(sorted(set(line))) for (line,) in rows if line})
 
 
-def with_phrases(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
-    """Add ``phrases``: those that hit the note, each as an array of its words."""
-    vocabulary = {word for phrase in phrases for word in phrase}
-    candidates = F.when(F.size("keywords") > 0, constant(list(phrases), "array<array<string>>"))
-    complete = F.filter(
-        candidates.otherwise(F.array()),
-        lambda phrase: F.forall(phrase, lambda word: F.array_contains("keywords", word)),
-    )
-    return (
-        notes.withColumn("keywords", F.array_distinct(words_among("note_text", vocabulary)))
-        .withColumn("phrases", computed_once(complete))
-        .drop("keywords")
-    )
-
-
 def flag_hits(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
     """Add ``is_hit``, which is false for a null text."""
-    return with_phrases(notes, phrases).withColumn("is_hit", F.size("phrases") > 0).drop("phrases")
+    return _search(notes, phrases).select(*notes.columns, (F.size("phrases") > 0).alias("is_hit"))
 
 
 def hit_rows(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
     """The rows of notes that some phrase hits, repeated rows included."""
-    return with_phrases(notes, phrases).where(F.size("phrases") > 0).drop("phrases")
+    return flag_hits(notes, phrases).where("is_hit").drop("is_hit")
 
 
 def phrase_hit_counts(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
     """Per phrase, hit or not: its notes, their patients, and the notes that only it finds."""
     hits = (
-        with_phrases(notes, phrases)
+        _search(notes, phrases)
         .withColumn("is_sole", F.size("phrases") == 1)
         .select("note_id", "patient_id", "is_sole", F.explode("phrases").alias("phrase"))
         .withColumn("phrase", F.array_join("phrase", " "))
@@ -79,25 +65,38 @@ def near_hits(
 ) -> DataFrame:
     """Notes in which the words of a longer phrase stand within ``max_distance`` positions.
 
-    ``distance`` is the least span, in words, from the first to the last of them. Only the notes
-    that hold all words of such a phrase are taken apart into words.
+    ``distance`` is the least span, in words, from the first to the last of them.
     """
     steps = F.sequence(F.lit(0), F.lit(max_distance))
 
-    def distance_from(word: Column, position: Column) -> Column:
-        ahead = F.transform(steps, lambda step: F.get("words", position + step))
-        places = F.transform("phrase", lambda wanted: F.array_position(ahead, wanted))
-        opens_phrase = F.array_contains("phrase", word) & (F.array_min(places) > 0)
-        return F.when(opens_phrase, F.array_max(places) - 1)
+    def distance_from(first: Column, k: Column) -> Column:
+        ahead = F.transform(steps, lambda step: F.get("keywords", k + step))
+        places = F.transform("phrase", lambda word: F.array_position(ahead["word"], word))
+        last = F.get(ahead, F.array_max(places).cast("int") - 1)
+        opens_phrase = F.array_contains("phrase", first["word"]) & (F.array_min(places) > 0)
+        return F.when(opens_phrase, last["position"] - first["position"])
 
-    distance = F.array_min(F.transform("words", distance_from)).cast("int")
     return (
-        with_phrases(notes, [phrase for phrase in phrases if len(phrase) > 1])
-        .where(F.size("phrases") > 0)
-        .withColumn("words", words("note_text"))
+        _search(notes, [phrase for phrase in phrases if len(phrase) > 1])
         .withColumn("phrase", F.explode("phrases"))
-        .withColumn("distance", computed_once(distance))
+        .withColumn("distance", computed_once(F.array_min(F.transform("keywords", distance_from))))
+        .where(F.col("distance") <= max_distance)
         .select("note_id", F.array_join("phrase", " ").alias("phrase"), "distance")
-        .dropna()
         .distinct()
     )
+
+
+def _search(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
+    """Add ``keywords``, the uses of the phrases' words, and ``phrases``, those that hit."""
+    by_first_word: dict[str, list[Phrase]] = {word: [] for phrase in phrases for word in phrase}
+    for phrase in phrases:
+        by_first_word[phrase[0]].append(phrase)
+    phrases_of = constant(by_first_word, "map<string, array<array<string>>>")
+
+    def complete_phrases(found: Column) -> Column:
+        begun = F.flatten(F.transform(found, lambda word: F.try_element_at(phrases_of, word)))
+        return F.filter(begun, lambda phrase: F.size(F.array_except(phrase, found)) == 0)
+
+    hitting = using(F.array_distinct("keywords.word"), complete_phrases)
+    located = notes.withColumn("keywords", words_among("note_text", by_first_word))
+    return located.withColumn("phrases", computed_once(hitting))

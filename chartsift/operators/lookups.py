@@ -1,32 +1,34 @@
 """Joins from rows with skewed keys to a table that has only a few rows per key."""
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.operators.sizing import fits_broadcast, shuffle_width
+from chartsift.functions.columns import constant
+from chartsift.operators.sizing import fits_broadcast, hot_groups
 
-# The smallest share that Spark's frequent-items sketch can be asked for.
-_MIN_SUPPORT = 1e-4
+# Small slices of a hot key even out when they are hashed to partitions; large ones would collide.
+SALTS_PER_FAIR_SHARE = 8
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join on ``key`` with the rows of every hot key dealt out over all shuffle partitions.
+    """Join on ``key`` with the rows of every hot key dealt out over several partitions.
 
-    A key is hot if it may hold more than one partition's fair share of the rows. Such keys are
-    found with a sketch of bounded size; only their ``table`` rows are copied to every partition.
-    ``keys_from`` names a cheaper frame to sketch when ``rows`` is costly to compute twice.
+    Hot keys are found by counting key hashes, and only their ``table`` rows are copied.
+    ``keys_from`` names a cheaper frame to count when ``rows`` is costly to compute twice.
     ``how`` is one of inner, left, left_semi and left_anti.
     """
-    width = shuffle_width(rows)
-    hashes = (rows if keys_from is None else keys_from).select(F.xxhash64(key).alias("key_hash"))
-    frequent = hashes.freqItems(["key_hash"], max(1 / width, _MIN_SUPPORT)).first()[0]
-    if not frequent:
+    key_hash = F.xxhash64(key)
+    hot, fair_share = hot_groups(rows if keys_from is None else keys_from, key_hash)
+    if not hot:
         return rows.join(table, key, how)
-    n_salts = F.when(F.xxhash64(key).isin(frequent), width).otherwise(1)
+    salts = {value: math.ceil(SALTS_PER_FAIR_SHARE * n / fair_share) for value, n in hot}
+    own_salts = F.try_element_at(constant(salts, "map<string, int>"), key_hash.cast("string"))
+    n_salts = F.coalesce(own_salts, F.lit(1))
     # The partition id parts exact copies; unlike a random salt, it is the same on a retry.
     salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts))
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

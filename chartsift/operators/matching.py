@@ -58,10 +58,11 @@ def sentence_matches(
 
 
 def note_matches(notes: DataFrame, rules: RuleSet) -> DataFrame:
-    """Like :func:`sentence_matches`, with the rules run over whole notes and no sentences."""
+    """One row per ``rule_no`` and non-empty match in a whole note, with span and ``raw_term``."""
+    matches = match_spans(F.col("note_text"), rules.at("rule_no")["pattern"], keep_blank=True)
     return (
         notes.withColumn("rule_no", F.explode(patterns_found("note_text", rules.prefilters)))
-        .select("*", F.inline(match_spans(F.col("note_text"), rules.at("rule_no")["pattern"])))
+        .select("*", F.inline(matches))
         .withColumns(_span(F.col("stop")))
         .drop("note_text", "stop")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from chartsift.functions.columns import constant
-from chartsift.operators.sizing import shuffle_width
+from chartsift.operators.sizing import hot_groups
 from chartsift.sources.schemas import LONG, declare
 from chartsift.sources.tables import local_frame
 from chartsift.sources.workspace import cut_lineage
@@ -62,8 +62,7 @@ def number_within_groups(
 ) -> list[DataFrame]:
     """Add ``rn``, from 1 in each group, and ``group_size``. Group columns may not be null.
 
-    Ordinary groups go through a window. Groups with more than a partition's fair share of the
-    rows, of which there are fewer than partitions, are numbered across ranges. The two parts are
+    Ordinary groups go through a window. Hot groups are numbered across ranges. The two parts are
     returned apart, so that further grouping can reuse the window's shuffle.
     """
     whole_group = Window.partitionBy(*group)
@@ -71,32 +70,30 @@ def number_within_groups(
         "rn": F.row_number().over(whole_group.orderBy(*order)).cast("bigint"),
         "group_size": F.count("*").over(whole_group),
     }
-    hot_groups = _hot_groups(rows, group)
-    if hot_groups is None:
+    hot = _hot_groups_end_to_end(rows, group)
+    if hot is None:
         return [rows.withColumns(windowed)]
     # Exact copies get different ids so that a range may end among them. Sorting first makes the
     # ids the same when a task is run again.
     hot_rows = (
-        rows.join(hot_groups, list(group))
+        rows.join(hot, list(group))
         .sortWithinPartitions(*rows.columns)
         .withColumn("copy_id", F.monotonically_increasing_id())
     )
     numbered = number_rows(hot_rows, ["rows_before", *order, "copy_id"]).rows
     parts = (
-        rows.join(hot_groups, list(group), "left_anti").withColumns(windowed),
+        rows.join(hot, list(group), "left_anti").withColumns(windowed),
         numbered.withColumn("rn", F.col("rn") - F.col("rows_before")),
     )
     return [part.select(*rows.columns, *windowed) for part in parts]
 
 
-def _hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
-    """The oversized groups, laid end to end: ``group_size`` and ``rows_before``."""
-    fair_share = rows.count() / shuffle_width(rows)
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))
-    hot = sizes.where(F.col("group_size") > fair_share).collect()
+def _hot_groups_end_to_end(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    """The few hot groups, if any, with ``group_size`` and the ``rows_before`` them."""
+    hot, _ = hot_groups(rows, *group)
     if not hot:
         return None
     offsets = accumulate((found.group_size for found in hot), initial=0)
     listed = [(*found, offset) for found, offset in zip(hot, offsets)]
-    schema = declare(sizes.schema, rows_before=LONG)
+    schema = declare(rows.select(*group).schema, group_size=LONG, rows_before=LONG)
     return F.broadcast(local_frame(rows.sparkSession, listed, schema))

@@ -40,8 +40,9 @@ def histogram(rows: DataFrame, column: str, n_bins: int = 30) -> DataFrame:
 def probability_quantiles(
     mentions: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS
 ) -> DataFrame:
-    """Score quantiles per category and prediction, within a hundredth of a percent in rank."""
-    quantiles = F.percentile_approx("probability", [point / 100 for point in percent_points])
+    """Score quantiles per category and prediction, within a tenth of a percent in rank."""
+    shares = [point / 100 for point in percent_points]
+    quantiles = F.percentile_approx("probability", shares, accuracy=1000)
     by_point = F.map_from_arrays(F.lit(list(percent_points)), quantiles)
     return (
         SCORED.apply(mentions)

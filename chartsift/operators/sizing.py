@@ -1,11 +1,13 @@
-"""Checks that stand between a table and any plan that assumes it is small."""
+"""Measurements that stand between a table and any plan that assumes it is small or even."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_LIST_ROWS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
+# One task handles a group of this size faster than it can be split.
+MIN_HOT_ROWS = 50_000
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_LIST_ROWS) -> list[Row]:
@@ -23,6 +25,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions into which the session shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def hot_groups(rows: DataFrame, *key: Column | str) -> tuple[list[Row], float]:
+    """The groups that exceed one shuffle partition's fair share of the rows, and that share.
+
+    Each comes as its key followed by ``group_size``. There are fewer of them than partitions.
+    """
+    n_rows = rows.count()
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = max(n_rows / n_partitions, MIN_HOT_ROWS)
+    if n_rows <= fair_share:
+        return [], fair_share
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("group_size"))
+    return sizes.where(F.col("group_size") > fair_share).collect(), fair_share

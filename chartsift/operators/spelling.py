@@ -1,8 +1,6 @@
 """Words in the notes that are near misses of known terms."""
 
 import re
-from collections.abc import Iterator
-from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +13,26 @@ MIN_TERM_LENGTH = 6
 MAX_EDITS = 2
 
 
-def near_miss_patterns(term: str, edits: int = MAX_EDITS) -> Iterator[str]:
-    """Regexes of which every word within ``edits`` of the term matches at least one.
+def near_miss_patterns(term: str, edits: int = MAX_EDITS) -> set[str]:
+    """Regexes that together match the words within ``edits`` of the term.
 
-    Cut the term into ``edits + 2`` segments and two of them survive any such change, with the
-    stretches around them longer or shorter by at most ``edits``.
+    An edit is an optional letter, put in place of one of the term's letters or between two.
     """
-
-    def stretch(length: int) -> str:
-        return f".{{{max(0, length - edits)},{length + edits}}}"
-
-    cuts = [len(term) * k // (edits + 2) for k in range(edits + 3)]
-    for (start, stop), (later_start, later_stop) in combinations(pairwise(cuts), 2):
-        yield (
-            f"^{stretch(start)}{term[start:stop]}{stretch(later_start - stop)}"
-            f"{term[later_start:later_stop]}{stretch(len(term) - later_stop)}$"
-        )
+    forms = {term}
+    for _ in range(edits):
+        forms = {
+            f"{form[:k]}?{form[k + replaced :]}"
+            for form in forms
+            for k in range(len(form) + 1)
+            for replaced in (0, 1)
+        }
+    return {f"^{form.replace('?', '[a-z]?')}$" for form in forms}
 
 
 def spelling_variants(notes: DataFrame, term_categories: DataFrame) -> DataFrame:
     """Unlisted words one or two edits from a longer one-word term, with how often they occur.
 
-    Words that cannot be near any term are dropped during the scan; edit distances are computed
+    Words that are near no term are dropped during the scan; edit distances are computed
     only for the distinct words that remain.
     """
     entries = collect_bounded(term_categories.select("norm_term").dropna(), "terms")

@@ -95,6 +95,7 @@ EXCLUSION_RULES = (
     r"(?i)\bdr\.?\s+quov\b@staff",
     r"\b(trip to \w)?@travel",
     r"well\. @across",
+    r"\r\n@blank",
 )
 KEYWORDS = (
     "Velmoran ",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chartsift.models.classifier import Classifier
+from chartsift.operators import sizing
 from chartsift.plans.training import saved_final_classifier
 from chartsift.sources.folders import Folder
 from chartsift.sources.warehouse import Warehouse
@@ -105,8 +106,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
+def as_if_large(settings, monkeypatch):
     """Makes Spark plan small tables as it would large ones: many partitions, shuffled joins."""
+    monkeypatch.setattr(sizing, "MIN_HOT_ROWS", 1)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

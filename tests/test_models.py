@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
+from chartsift.jobs.cohort import assess_patients
 from chartsift.jobs.training import Trainer
 from chartsift.models import training as training_loop
 from chartsift.models.calibration import Calibration
@@ -18,6 +20,7 @@ from chartsift.models.classifier import LEARNER, Classifier
 from chartsift.models.descent import log_softmax
 from chartsift.models.features import N_FEATURES, with_features
 from chartsift.models.language_model import LanguageModel, WordVectors, read_word_vectors
+from chartsift.models.onnx_graph import FLOAT, Graph
 from chartsift.models.supplied import SuppliedModel
 from chartsift.models.training import INITIAL, Schedule, Training, train
 from chartsift.plans import batch, cohort, quality, training
@@ -223,6 +226,28 @@ def test_a_supplied_model_scores_every_instance(spark, folder, awkward, small_la
     assert_same_rows(scored.select("instance_id", "marker_context"), expected)
 
 
+def test_a_bert_style_export_gets_its_special_tokens_within_the_limit(spark, folder):
+    vocabulary = {"[UNK]": 0, "[CLS]": 1000, "[SEP]": 2000, "Qu": 1, "##ov": 2}
+    tokenizer = Tokenizer(models.WordPiece(vocabulary))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    tokenizer.post_processor = processors.BertProcessing(("[SEP]", 2000), ("[CLS]", 1000))
+    tokenizer.enable_padding(length=512, pad_id=7)
+    # A made-up network: the logit of class 1 is a thousandth of the sum of the token ids.
+    graph = Graph()
+    attended = graph.apply("Mul", graph.input("input_ids"), graph.input("attention_mask"))
+    typed = graph.apply("Add", attended, graph.input("token_type_ids"))
+    total = graph.apply("ReduceSum", graph.apply("Cast", typed, to=FLOAT), graph.constant([1]))
+    logits = graph.apply("Mul", total, graph.constant(np.eye(8)[1] / 1000, "float32"))
+    folder.write_file("model.onnx", graph.to_model(logits))
+    folder.write_file("tokenizer.json", tokenizer.to_str())
+
+    texts = texts_frame(spark, ["", "Quov", "Quov " * 500])
+    rows = sorted(SuppliedModel(spark, folder.path, CLASSES).score(texts, "text").collect())
+    expected = [1 / (1 + 7 * math.exp(-ids / 1000)) for ids in (3000, 3003, 3000 + 127 * 3)]
+    assert [row.probability for row in rows] == pytest.approx(expected)
+    assert {row.prediction for row in rows} == {"Patient"}
+
+
 def test_published_vectors_are_read_for_the_words_in_use(spark, folder):
     path = folder.write_file("vectors.txt", "3 2\nBorn 1 2 \nborn 3 4\nin 0.5 -1e-1\n")
     found = read_word_vectors(spark, path, texts_frame(spark, ["Born in Quov"]), "text")
@@ -230,6 +255,7 @@ def test_published_vectors_are_read_for_the_words_in_use(spark, folder):
     np.testing.assert_allclose(found.vectors, [[1, 2], [0.5, -0.1]])
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_calibration_is_the_least_squares_rising_function(spark, any_tables):
     annotations = run_sql(LATEST_ANNOTATIONS, any_tables)
     affirmed = dict(rows_of(annotations.select(["instance_id", "affirmed"])))
@@ -269,6 +295,13 @@ def test_assessments_beat_the_commonest_one_on_held_out_patients(spark, large_sa
     assert accuracy(tested, truth="assessment") >= max(0.55, commonest + 0.05)
 
 
+@pytest.mark.parametrize(("seen", "proposal"), [("Unclear", ("Unclear", 1.0)), ("", (None, None))])
+def test_assessments_with_one_class_or_none_to_learn(data, codes, folder, seen, proposal):
+    saves = data["patient_saves"].where(F.col("assessment") == seen)
+    proposals = assess_patients(data["mentions"], data["structured_origins"], saves, codes, folder)
+    assert_same_rows(proposals.select("predicted", "probability").distinct(), [proposal])
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,8 +1,8 @@
-"""The queries that rest on Java regexes, which DuckDB lacks, against brute force in Python."""
+"""The queries that rest on Java regexes or on estimates, against brute force in Python."""
 
 from collections import Counter
 
-from chartsift.plans import batch, cohort, lexicon, text
+from chartsift.plans import batch, cohort, lexicon, review, text
 from tests import by_hand
 from tests.by_hand import SPACE, grouped, instances, n_distinct, notes, rules
 from tests.support import assert_same_rows, read_table, rows_of
@@ -202,6 +202,20 @@ def test_approx_cohort_sizes(spark, any_tables):
         assert is_close_estimate(n_to_date, len(so_far))
 
 
+def test_approx_probability_quantiles(spark, any_tables):
+    scored = [row for row in read_table(any_tables, "mentions") if row["probability"] is not None]
+    valid = [row for row in scored if 0 <= row["probability"] <= 1]
+    groups = grouped(valid, lambda row: (row["category1"], row["prediction"]))
+    result = rows_of(review.approx_probability_quantiles(spark, any_tables))
+    points = [(*key, point, len(groups[key])) for key in groups for point in (5, 25, 50, 75, 95)]
+    assert_same_rows([row[:4] for row in result], points)
+    for *key, point, n_rows, estimate in result:
+        values = [row["probability"] for row in groups[tuple(key)]]
+        assert estimate in values
+        assert 100 * sum(value < estimate for value in values) <= (point + 1) * n_rows
+        assert 100 * sum(value <= estimate for value in values) >= (point - 1) * n_rows
+
+
 def test_station_cohort_funnel(spark, any_tables):
     hits = by_hand.hit_ids(any_tables)
     matched = hits & {one.note_id for one in instances(any_tables)}

@@ -40,11 +40,13 @@ def nothing_fits_broadcast(monkeypatch):
     [
         batch.build_worklist,
         training.training_split,
+        review.instance_review_sheet,
         review.review_queue,
         review.snippet_pages,
         review.recategorize_mentions,
         review.repair_review_table,
         annotations.annotator_consensus,
+        annotations.export_annotations,
         cohort.birthplace_evidence,
         cohort.patient_identity_groups,
     ],

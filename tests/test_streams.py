@@ -17,7 +17,7 @@ from chartsift.streaming.instances import InstanceStream
 from chartsift.streaming.summaries import AnnotationStream, DailyHitStream, PatientCountStream
 from tests import by_hand
 from tests.by_hand import grouped, n_distinct
-from tests.support import assert_same_rows, read_table, run_sql
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture
