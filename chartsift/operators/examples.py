@@ -6,12 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.functions.markers import (
-    MAX_TOKENS,
-    has_marker_pair,
-    tokens,
-    upper_case_markers,
-)
+from chartsift.functions.markers import MAX_TOKENS, has_marker_pair, tokens, upper_case_markers
 from chartsift.functions.text import is_blank
 from chartsift.operators.annotations import latest_annotations
 from chartsift.operators.codes import CodeLists
@@ -58,14 +53,14 @@ def usable_examples(labelled: DataFrame, example_set: str) -> DataFrame:
 def split_examples(examples: DataFrame, seed: str = SPLIT_SEED) -> Split:
     """Cut the examples exactly 60/20/20, in an order that only their ids and the seed decide."""
     lot = F.md5(F.concat_ws("|", "example_id", F.lit(seed)))
-    shuffled = number_rows(examples.withColumn("lot", lot), ["lot", "example_id"])
-    n_train = 3 * shuffled.total // 5
-    n_valid = (shuffled.total - n_train) // 2
-    sizes = {TRAIN: n_train, VALID: n_valid, TEST: shuffled.total - n_train - n_valid}
+    shuffled, n_examples = number_rows(examples.withColumn("lot", lot), ["lot", "example_id"])
+    n_train = 3 * n_examples // 5
+    n_valid = (n_examples - n_train) // 2
+    sizes = {TRAIN: n_train, VALID: n_valid, TEST: n_examples - n_train - n_valid}
     log.info("split sizes: %s", sizes)
     rn = F.col("rn")
     split_name = F.when(rn <= n_train, TRAIN).when(rn <= n_train + n_valid, VALID).otherwise(TEST)
-    return Split(shuffled.rows.select(*examples.columns, split_name.alias("split_name")), sizes)
+    return Split(shuffled.select(*examples.columns, split_name.alias("split_name")), sizes)
 
 
 def model_inputs(examples: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:

@@ -1,10 +1,9 @@
 """Gapless row numbers without sending a table, or a hot group, through one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartsift.functions.columns import constant
@@ -17,24 +16,11 @@ from chartsift.sources.workspace import cut_lineage
 _PLACE_BITS = (1 << 33) - 1
 
 
-@dataclass(frozen=True)
-class Numbered:
-    """Rows with ``rn`` and ``range_no``, and one summary per non-empty range, in order."""
-
-    rows: DataFrame
-    ranges: list[Row]
-
-    @property
-    def total(self) -> int:
-        return sum(summary.n_rows for summary in self.ranges)
-
-
-def number_rows(rows: DataFrame, order: Sequence[str], *summaries: Column) -> Numbered:
-    """Number the rows from 1 in ascending ``order``, nulls first.
+def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with ``rn``, from 1 in ascending ``order`` with nulls first, and their number.
 
     The rows are sorted into ranges, one per partition, and checkpointed, which pins the sampled
-    range bounds. One summary row per range is collected to give each range its offset;
-    ``summaries`` adds aggregates to that row.
+    range bounds. Only the size of each range is collected, to give the ranges their offsets.
     """
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS) + 1
     ranged = cut_lineage(
@@ -42,19 +28,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], *summaries: Column) -> Nu
         .sortWithinPartitions(*order)
         .withColumns({"range_no": F.spark_partition_id(), "rn": place})
     )
-    sizes = ranged.groupBy("range_no").agg(F.count("*").alias("n_rows"), *summaries)
-    ranges = sorted(sizes.collect())
-    offsets = list(accumulate((summary.n_rows for summary in ranges), initial=0))
-    rn = F.col("rn") + per_range(ranges, offsets, "bigint")
-    return Numbered(ranged.withColumn("rn", rn), ranges)
-
-
-def per_range(ranges: Sequence[Row], values: Sequence, data_type: str) -> Column:
-    """The one of ``values``, given in the order of ``ranges``, that belongs to a row's range."""
-    by_range = [None] * (ranges[-1].range_no + 1 if ranges else 0)
-    for summary, value in zip(ranges, values):
-        by_range[summary.range_no] = value
-    return F.get(constant(by_range, f"array<{data_type}>"), "range_no")
+    sizes = dict(ranged.groupBy("range_no").count().collect())
+    offsets = list(accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=0))
+    rn = F.col("rn") + F.get(constant(offsets, "array<bigint>"), "range_no")
+    return ranged.withColumn("rn", rn).drop("range_no"), sum(sizes.values())
 
 
 def number_within_groups(
@@ -80,7 +57,7 @@ def number_within_groups(
         .sortWithinPartitions(*rows.columns)
         .withColumn("copy_id", F.monotonically_increasing_id())
     )
-    numbered = number_rows(hot_rows, ["rows_before", *order, "copy_id"]).rows
+    numbered, _ = number_rows(hot_rows, ["rows_before", *order, "copy_id"])
     parts = (
         rows.join(hot, list(group), "left_anti").withColumns(windowed),
         numbered.withColumn("rn", F.col("rn") - F.col("rows_before")),

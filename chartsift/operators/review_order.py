@@ -1,50 +1,49 @@
 """What to review, and in which order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartsift.operators.facets import SCORED, FacetFilter
-from chartsift.operators.numbering import number_rows, per_range
+from chartsift.operators.numbering import number_rows
 from chartsift.operators.picking import top_per_group
 
 SAMPLE_SEED = "1234"
+QUEUE_BLOCK = 4096
 
 
 def review_queue(mentions: DataFrame, filters: FacetFilter = SCORED) -> DataFrame:
     """All filtered instances in one order, patient by patient, each with its two neighbours.
 
-    Windows stay within a range of the sorted queue; what lies beyond a range's ends comes from the
-    summaries of its neighbours. A patient's run may therefore span any number of tasks.
+    The numbered queue is cut into blocks of equal length, and windows stay within a block. A
+    patient's run may therefore span any number of tasks.
     """
-    # Under this key a null patient sorts last and joins like any other.
-    patient = F.coalesce(F.concat(F.lit("+"), "patient_id"), F.lit("-")).alias("patient")
-    queue = number_rows(
-        filters.apply(mentions).select(patient, "patient_id", "instance_id").distinct(),
-        ["patient", "instance_id"],
-        F.min_by("instance_id", "rn").alias("first_id"),
-        F.max_by("instance_id", "rn").alias("last_id"),
-    )
-    before = per_range(queue.ranges, [None, *(part.last_id for part in queue.ranges)], "string")
-    after = per_range(queue.ranges, [part.first_id for part in queue.ranges[1:]], "string")
-    in_range = Window.partitionBy("range_no").orderBy("rn")
-    linked = queue.rows.withColumns(
-        {
-            "previous_instance_id": F.coalesce(F.lag("instance_id").over(in_range), before),
-            "next_instance_id": F.coalesce(F.lead("instance_id").over(in_range), after),
-        }
-    )
-    starts = (
-        queue.rows.groupBy("range_no", "patient")
-        .agg(F.min("rn").alias("first_rn"))
-        .withColumn("first_rn", F.min("first_rn").over(Window.partitionBy("patient")))
-    )
-    return linked.join(starts, ["range_no", "patient"]).select(
-        "patient_id",
-        "instance_id",
-        F.col("rn").alias("queue_position"),
-        (F.col("rn") - F.col("first_rn") + 1).alias("patient_position"),
-        "previous_instance_id",
-        "next_instance_id",
+    # Under this key a null patient sorts last and compares like any other.
+    patient = F.coalesce(F.concat(F.lit("0"), "patient_id"), F.lit("1")).alias("patient")
+    pairs = filters.apply(mentions).select(patient, "patient_id", "instance_id").distinct()
+    queue, _ = number_rows(pairs, ["patient", "instance_id"])
+
+    rn, in_block = F.col("rn"), Window.partitionBy("block").orderBy("rn")
+    # A row at the edge of its block also visits the next block, to be a neighbour there.
+    blocks_visited = F.array_distinct(F.array(_block_of(rn - 1), _block_of(rn + 1)))
+    neighbours = {
+        "previous_instance_id": F.lag("instance_id").over(in_block),
+        "next_instance_id": F.lead("instance_id").over(in_block),
+        "run_start": F.when(F.col("patient") != F.lag("patient", default="").over(in_block), rn),
+    }
+    run_start = F.coalesce(F.max("run_start").over(in_block), "earlier_start")
+    return (
+        queue.withColumn("block", F.explode(blocks_visited))
+        .withColumns(neighbours)
+        .where(F.col("block") == _block_of(rn))
+        .join(_runs_from_earlier_blocks(queue), "block", "left")
+        .select(
+            "patient_id",
+            "instance_id",
+            rn.alias("queue_position"),
+            (rn - run_start + 1).alias("patient_position"),
+            "previous_instance_id",
+            "next_instance_id",
+        )
     )
 
 
@@ -78,3 +77,18 @@ def least_sure(mentions: DataFrame, reviewed: DataFrame, per_class: int = 50) ->
     )
     order = "probability", "instance_id"
     return top_per_group(candidates, "prediction", order, per_class, "rank_no")
+
+
+def _block_of(position: Column) -> Column:
+    return F.floor(position / QUEUE_BLOCK)
+
+
+def _runs_from_earlier_blocks(queue: DataFrame) -> DataFrame:
+    """For each block that opens in the middle of a patient's run, where that run began."""
+    first_block, last_block = _block_of(F.col("earlier_start")), _block_of(F.col("end"))
+    return (
+        queue.groupBy("patient")
+        .agg(F.min("rn").alias("earlier_start"), F.max("rn").alias("end"))
+        .where(first_block < last_block)
+        .select("earlier_start", F.explode(F.sequence(first_block + 1, last_block)).alias("block"))
+    )

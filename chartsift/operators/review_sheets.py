@@ -75,10 +75,7 @@ def patient_sheet(
 
 
 def snippet_pages(mentions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The snippets behind each summary count, by instance, joined into pages with ``<hr>``.
-
-    To drill down into a single count, filter ``mentions`` to its patient, category and prediction.
-    """
+    """The snippets behind each summary count, by instance, joined into pages with ``<hr>``."""
     rows = mentions.select(*EVIDENCE_GROUP, "instance_id", "snippet").fillna({"snippet": MISSING})
     in_order = F.sort_array(F.collect_list(F.struct("rn", "snippet")))["snippet"]
     paged = (
@@ -92,6 +89,16 @@ def snippet_pages(mentions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return reduce(DataFrame.union, paged)
 
 
+def drill_down(
+    mentions: DataFrame, patient_id: str, category1: str, prediction: str, page_no: int = 1
+) -> DataFrame:
+    """The instances and snippets on one page of one summary count, without paging all the rest."""
+    for name, value in zip(EVIDENCE_GROUP, (patient_id, category1, prediction)):
+        mentions = mentions.where(F.col(name) == value)
+    rows = mentions.select("instance_id", "snippet").fillna({"snippet": MISSING})
+    return rows.orderBy("instance_id", "snippet").offset((page_no - 1) * PAGE_SIZE).limit(PAGE_SIZE)
+
+
 def review_status(
     mentions: DataFrame, instance_reviews: DataFrame, patient_reviews: DataFrame
 ) -> DataFrame:

@@ -50,6 +50,7 @@ class PatientCountStream(FileStream):
         self.summary = RunningSummary(Table(folder / "counts", PATIENT_COUNTS), self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        # Every row adds to the row count, but only an instance's first row to the instance count.
         score = nan_to_null("probability").alias("best_probability")
         rows = stream.select(*EVIDENCE_GROUP, F.lit(1).alias("ct"), score)
         new_instances = first_sightings(stream.select(*EVIDENCE_GROUP, "instance_id"))

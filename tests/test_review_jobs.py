@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from chartsift.jobs.review_files import column_profile, load_workbook, status_from_files
 from chartsift.jobs.review_store import AnnotationTables, ReviewTables
 from chartsift.operators.facets import FacetFilter
+from chartsift.operators.review_sheets import drill_down, snippet_pages
 from chartsift.plans.annotations_sql import LATEST_ANNOTATIONS, VALID_PATIENT_SAVES
 from chartsift.sources.csv_files import write_csv
 from chartsift.sources.schemas import INSTANCE_SAVES, MENTIONS
+from tests.awkward_tables import HOT_PATIENT
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
 
 
@@ -129,6 +131,15 @@ def test_a_missing_review_file_leaves_its_level_unreviewed(spark, folder):
     )
 
 
+def test_drilling_down_gives_the_page_that_paging_gives(data):
+    group = HOT_PATIENT, "Eastreach", "Patient"
+    pages = sorted(page for page in snippet_pages(data["mentions"]).collect() if page[:3] == group)
+    for page in (pages[0], pages[1], pages[-1]):
+        shown = drill_down(data["mentions"], *group, page.page_no).collect()
+        assert "<hr>".join(row.snippet for row in shown) == page.page_text
+    assert drill_down(data["mentions"], *group, len(pages) + 1).isEmpty()
+
+
 def test_an_unset_filter_passes_every_row(data):
     assert_same_rows(FacetFilter().apply(data["mentions"]), data["mentions"])
     with pytest.raises(TypeError):

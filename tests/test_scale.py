@@ -5,14 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chartsift.operators import sizing
+from chartsift.operators import review_order, sizing
 from chartsift.operators.components import least_connected
 from chartsift.operators.exclusions import span_flags
 from chartsift.operators.lookups import Lookup, salted_join
 from chartsift.operators.matching import whole_note_matches
 from chartsift.operators.numbering import number_rows, number_within_groups
 from chartsift.operators.rules import Rule, RuleSet
-from chartsift.plans import annotations, batch, cohort, lexicon, review, text, training
+from chartsift.plans import annotations, batch, cohort, lexicon, review, review_sql, text, training
 from tests.support import assert_matches_sql, assert_same_rows, notes_of, plan_of
 from tests.test_plans_against_sql import STATED_IN_SQL
 
@@ -85,9 +85,9 @@ def test_a_list_that_is_too_long_is_refused_rather_than_cut(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_numbering_is_spread_over_the_tasks(spark):
-    numbered = number_rows(spark.range(5000).repartition(7), ["id"])
-    assert numbered.total == 5000 and numbered.rows.where("rn != id + 1").isEmpty()
-    assert largest_task_share(numbered.rows) < 0.25
+    numbered, n_rows = number_rows(spark.range(5000).repartition(7), ["id"])
+    assert n_rows == 5000 and numbered.where("rn != id + 1").isEmpty()
+    assert largest_task_share(numbered) < 0.25
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -98,6 +98,12 @@ def test_a_hot_group_of_copies_is_numbered_across_tasks(skewed):
     assert largest_task_share(hot) < 0.25
 
 
+@pytest.mark.parametrize("block", [2, 7])
+def test_the_review_queue_runs_across_its_blocks(spark, awkward, monkeypatch, block):
+    monkeypatch.setattr(review_order, "QUEUE_BLOCK", block)
+    assert_matches_sql(review.review_queue(spark, awkward), review_sql.REVIEW_QUEUE, awkward)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_long_chains_and_large_stars_are_connected(spark):
     chain = random.Random(5).sample(range(400), 400)
@@ -151,6 +157,19 @@ def test_filters_and_columns_reach_the_scan(spark, awkward, settings):
     assert "note_text" not in plan_of(batch.ledger_reconciliation(spark, awkward))
 
 
+@pytest.mark.parametrize(
+    ("query", "key", "n_tables"),
+    [
+        (review.patient_review_sheet, "patient_id", 4),
+        (review.instance_review_sheet, "instance_id", 2),
+    ],
+)
+def test_looking_up_one_sheet_filters_every_scan(spark, awkward, settings, query, key, n_tables):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(query(spark, awkward).where(F.col(key) == "7"))
+    assert plan.count(f"EqualTo({key},7)") == n_tables
+
+
 @pytest.mark.parametrize("query", [review.review_sample, review.least_sure_instances])
 def test_top_rows_are_chosen_before_the_shuffle(spark, awkward, query):
     steps = plan_of(query(spark, awkward)).split("\n\n")
