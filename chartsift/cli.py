@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from chartsift.functions.sentences import Splitter
 from chartsift.jobs.annotate import annotate_notes, export_resources, load_scorer, read_lexicon
-from chartsift.jobs.batch import BatchOptions, output_table
+from chartsift.jobs.batch import BatchOptions, stored_output
 from chartsift.jobs.review_files import load_workbook
 from chartsift.jobs.review_store import AnnotationTables, ReviewTables
+from chartsift.jobs.runs import Run
 from chartsift.jobs.training import Trainer, evaluate
 from chartsift.models.classifier import Classifier
 from chartsift.models.language_model import pretrain_word_vectors, read_word_vectors
@@ -20,9 +21,8 @@ from chartsift.operators.examples import TRAIN
 from chartsift.operators.ledger import BATCH_SIZE
 from chartsift.plans import annotations, batch, cohort, lexicon, quality, review, text, training
 from chartsift.sources.folders import Folder
-from chartsift.sources.schemas import SCORED_INSTANCES
-from chartsift.sources.warehouse import Warehouse
 from chartsift.streaming.instances import InstanceStream
+from chartsift.warehouse import Warehouse
 
 QUERIES = {
     name: function
@@ -104,11 +104,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the batch job's scored instances into the review table."""
+    """Merge the scored instances of the batch job's latest run into the review table."""
     data, tables = Warehouse(spark, options.input), ReviewTables(Folder(spark, options.review))
     tables.mentions.create_if_absent(data["mentions"])
-    output = output_table(Folder(spark, options.job), SCORED_INSTANCES)
-    tables.publish(output.read_as_written(), data["notes"])
+    job = Folder(spark, options.job)
+    tables.publish(stored_output(job, None if options.all_runs else Run.latest(job)), data["notes"])
 
 
 def _save_annotations(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -166,7 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--model", help=_LOCATIONS["model"])
     stream.add_argument("--every", help="interval such as '5 minutes'; by default run until done")
 
-    command("publish", _publish, "input", "job", "review")
+    publish = command("publish", _publish, "input", "job", "review")
+    publish.add_argument("--all-runs", action="store_true", help="publish earlier runs as well")
+
     command("load-workbook", _load_workbook, "workbook", "review")
     save = command("save-annotations", _save_annotations, "input", "review")
     save.add_argument("--corrections", action="store_true", help="let later saves replace earlier")

@@ -23,7 +23,8 @@ def indent(text: Column | str) -> Column:
 
 def collapse(text: Column | str) -> Column:
     """The text with every run of white space made one space."""
-    return F.regexp_replace(text, r"\s\s+|[\t-\r]", " ")
+    # Lone spaces, nearly all of the runs, are not matched and so cost nothing to replace.
+    return F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
 
 
 def tidy(text: Column | str) -> Column:

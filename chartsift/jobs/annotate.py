@@ -20,7 +20,7 @@ from chartsift.sources.lexicon_files import (
     write_rule_file,
 )
 from chartsift.sources.schemas import INSTANCES, SCORED_INSTANCES
-from chartsift.sources.warehouse import EXCLUSIONS, TERMS, Warehouse
+from chartsift.warehouse import EXCLUSIONS, TERMS, Warehouse
 
 
 def export_resources(warehouse: Warehouse, resource_dir: str) -> str:

@@ -1,6 +1,6 @@
 """The batch job: search, list what is new, and work through it batch by batch.
 
-The warehouse's text is scanned once. The hits keep their text and the worklist is stored in one
+The warehouse's text is scanned once. New hits keep their text and the worklist is stored in one
 folder per batch, so a batch reads nothing but its own notes.
 
 A batch is the unit of failure, but far too small to occupy a cluster. So consecutive batches go
@@ -25,10 +25,11 @@ from pyspark.sql.types import StructType
 from chartsift.jobs.runs import DONE, FAILED, SKIPPED, Batch, Run
 from chartsift.jobs.timing import logged_step
 from chartsift.operators.keywords import Phrase, hit_rows
-from chartsift.operators.ledger import BATCH_SIZE, Worklist, make_worklist, unprocessed
+from chartsift.operators.ledger import BATCH_SIZE, Worklist, flag_unprocessed, make_worklist
 from chartsift.sources.folders import Folder
-from chartsift.sources.schemas import LONG, NOTE_LEDGER, NOTES, conform, declare
-from chartsift.sources.tables import BASE, Table, counted
+from chartsift.sources.frames import counted, local_frame
+from chartsift.sources.schemas import LONG, NOTE_LEDGER, NOTES, SCORED_INSTANCES, conform, declare
+from chartsift.sources.tables import BASE, Table
 
 log = logging.getLogger(__name__)
 
@@ -56,20 +57,20 @@ class BatchOptions:
 
 
 def store_hits(folder: Folder, hits: DataFrame) -> DataFrame:
-    """Replace the job folder's hit table with one row, in the given columns, per hit note."""
+    """Replace the job folder's hit table with ``hits``, which has one row per note."""
     with logged_step(log, "keyword search") as figures:
-        distinct_hits, tally = counted(hits.distinct())
-        stored = Table(folder / "hits", HITS).replace(distinct_hits)
+        hits, tally = counted(hits)
+        stored = Table(folder / "hits", HITS).replace(hits)
         figures["distinct_hits"] = tally.get["n"]
     return stored
 
 
 def store_worklist(
-    folder: Folder, hits: DataFrame, ledger: DataFrame, options: BatchOptions = BatchOptions()
+    folder: Folder, new_hits: DataFrame, options: BatchOptions = BatchOptions()
 ) -> Worklist:
-    """Replace the job folder's worklist with those of the distinct hits that the ledger lacks."""
+    """Replace the job folder's worklist with these distinct notes, numbered and in batches."""
     with logged_step(log, "worklist") as figures:
-        worklist = make_worklist(unprocessed(hits, ledger), options.batch_size, options.n_batches)
+        worklist = make_worklist(new_hits, options.batch_size, options.n_batches)
         stored = _worklist_table(folder).replace(worklist.rows, partition_by="batch_no")
         figures["notes_to_process"] = worklist.n_notes
     return replace(worklist, rows=stored)
@@ -100,17 +101,17 @@ class BatchJob:
         run = self.latest_run()
         if run is None or run.is_finished:
             run = self._plan(notes, phrases)
-        with logged_step(log, f"run {run.folder.name}") as figures:
-            pending = run.pending()
+        with logged_step(log, run.name) as figures:
             n_cores = self.spark.sparkContext.defaultParallelism
-            for group in batched(pending, self.options.group_size or _BATCHES_PER_CORE * n_cores):
+            group_size = self.options.group_size or _BATCHES_PER_CORE * n_cores
+            for group in batched(run.pending(), group_size):
                 self._settle(run, group)
             run.finish()
-            figures.update(batches=len(pending), skipped=run.count_skipped())
+            figures.update(notes=run.n_notes, skipped=run.count_skipped())
         return run
 
     def latest_run(self) -> Run | None:
-        return Run.latest(self.folder / "runs")
+        return Run.latest(self.folder)
 
     def note_audit(self, run: Run) -> DataFrame:
         """For each note of a run, with its batch: what the ledger and the output table hold."""
@@ -133,14 +134,18 @@ class BatchJob:
         )
 
     def _plan(self, notes: DataFrame, phrases: Sequence[Phrase]) -> Run:
-        hits = store_hits(self.folder, hit_rows(conform(notes, NOTES), phrases))
-        worklist = store_worklist(self.folder, hits, self.ledger.read(), self.options)
+        # Dropping copies by id lets the join with the ledger use the same shuffle.
+        found = hit_rows(conform(notes, NOTES), phrases).dropDuplicates(["note_id"])
+        flagged = flag_unprocessed(found, self.ledger.read())
+        new_text = F.when(F.col("is_new"), F.col("note_text"))
+        hits = store_hits(self.folder, flagged.withColumn("note_text", new_text))
+        worklist = store_worklist(self.folder, hits.where("is_new").drop("is_new"), self.options)
         path = _worklist_table(self.folder).paths()[BASE]
-        return Run.start(self.folder / "runs", path, worklist.n_notes, worklist.batch_size)
+        return Run.start(self.folder, path, worklist.n_notes, worklist.batch_size)
 
     def _settle(self, run: Run, group: Sequence[Batch]) -> None:
         """Go on until each batch of the group is done or skipped. A skipped one leaves no rows."""
-        part = f"run-{run.folder.name}-batch-{group[0].batch_no:08d}"
+        part = f"{run.name}-batch-{group[0].batch_no:08d}"
         started = time.monotonic()
         try:
             finished = self._attempt(run, group, part)
@@ -182,6 +187,16 @@ def output_table(folder: Folder, schema: StructType) -> Table:
     return Table(folder / "instances", schema)
 
 
+def stored_output(folder: Folder, run: Run | None = None) -> DataFrame:
+    """A job folder's instances, or only those of one run, in the columns that its files have."""
+    table = output_table(folder, SCORED_INSTANCES)
+    parts = [path for name, path in table.paths().items() if not run or name.startswith(run.name)]
+    filled = [path for path in parts if Folder(folder.spark, path).find("*.parquet")]
+    if not filled:
+        return local_frame(folder.spark, [], SCORED_INSTANCES)
+    return folder.spark.read.parquet(*filled)
+
+
 def ledger_table(folder: Folder) -> Table:
     """The record of processed notes in a job folder."""
     return Table(folder / "ledger", NOTE_LEDGER)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from chartsift.jobs.timing import logged_step
 from chartsift.operators.ledger import latest_entries, reconcile
 from chartsift.operators.lookups import Lookup
+from chartsift.sources.frames import counted
 from chartsift.sources.schemas import NOTE_LEDGER, conform
-from chartsift.sources.tables import Table, counted
+from chartsift.sources.tables import Table
 from chartsift.sources.workspace import cut_lineage
 
 log = logging.getLogger(__name__)

@@ -14,6 +14,7 @@ from chartsift.operators.codes import CodeLists
 from chartsift.operators.review_sheets import review_status
 from chartsift.sources.csv_files import read_csv, read_csv_if_present, write_csv
 from chartsift.sources.folders import Folder
+from chartsift.sources.frames import local_frame
 from chartsift.sources.schemas import (
     INSTANCE_SAVES,
     INT,
@@ -25,7 +26,6 @@ from chartsift.sources.schemas import (
     declare,
     require_columns,
 )
-from chartsift.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
 

@@ -27,9 +27,16 @@ class ReviewTables:
         self.quarantine = Table(folder / "quarantine", declare(MENTIONS, verdict=TEXT))
 
     def publish(self, scored: DataFrame, notes: DataFrame) -> DataFrame:
-        """Merge the batch job's output in by instance; return the table with ``is_new``."""
-        new = review_table.as_mentions(scored, notes)
-        return self.mentions.replace(review_table.merge_mentions(self.mentions.read(), new))
+        """Merge the batch job's output in by instance; return the table with ``is_new``.
+
+        Usually every instance is new and the rows are just appended. The table is rewritten only
+        if stored rows have to give way.
+        """
+        kept, new = self.mentions.read(), review_table.as_mentions(scored, notes)
+        if review_table.share_an_instance(kept, scored):
+            merged = _old_and_new(review_table.without_instances_of(kept, scored), new)
+            return self.mentions.replace(merged)
+        return _old_and_new(kept, self.mentions.append(new))
 
     def recategorize(self, term_map: TermMap) -> DataFrame:
         """Apply the present term map; return the table with ``changed``."""
@@ -92,5 +99,9 @@ class AnnotationTables:
         return self.patients.read()
 
 
+def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+
 def _append_new_requests(table: Table, requests: DataFrame) -> None:
     table.append(requests.join(table.read().select("save_id"), "save_id", "left_anti"))

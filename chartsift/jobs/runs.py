@@ -1,7 +1,7 @@
 """What the batch job stores about a run: its batches, every attempt, and whether it has ended."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chartsift.operators.picking import last_per_key
 from chartsift.sources.folders import COMPLETE, Folder
+from chartsift.sources.frames import local_frame
 from chartsift.sources.schemas import DOUBLE, INT, LONG, TEXT, declare
-from chartsift.sources.tables import local_frame
 
 DONE, FAILED, SKIPPED = "done", "failed", "skipped"
 
@@ -54,17 +54,22 @@ class Run:
     batch_size: int
 
     @classmethod
-    def start(cls, runs: Folder, worklist_path: str, n_notes: int, batch_size: int) -> "Run":
+    def start(cls, job: Folder, worklist_path: str, n_notes: int, batch_size: int) -> "Run":
         plan = {"worklist_path": worklist_path, "n_notes": n_notes, "batch_size": batch_size}
-        folder = runs.next_version()
+        folder = (job / "runs").next_version()
         folder.write_file(_PLAN_FILE, json.dumps(plan))
         return cls(folder, **plan)
 
     @classmethod
-    def latest(cls, runs: Folder) -> "Run | None":
-        folder = runs.latest_version(_PLAN_FILE)
+    def latest(cls, job: Folder) -> "Run | None":
+        folder = (job / "runs").latest_version(_PLAN_FILE)
         return cls(folder, **json.loads(folder.read_file(_PLAN_FILE))) if folder else None
 
+    @property
+    def name(self) -> str:
+        """What the names of the run's parts in the output table and the ledger begin with."""
+        return f"run-{self.folder.name}"
+
     @property
     def is_finished(self) -> bool:
         return bool(self.folder.find(COMPLETE))
@@ -72,7 +77,7 @@ class Run:
     def finish(self) -> None:
         self.folder.write_file(COMPLETE, "")
 
-    def pending(self) -> list[Batch]:
+    def pending(self) -> Iterator[Batch]:
         """The batches that are neither done nor skipped, each at its next attempt.
 
         Batches end in order, so the last attempt on record tells where to go on.
@@ -85,15 +90,9 @@ class Run:
             else:
                 next_no = last.batch_no + 1
         firsts = range(next_no * self.batch_size + 1, self.n_notes + 1, self.batch_size)
-        return [
-            Batch(
-                batch_no,
-                first_rn,
-                last_rn=min(first_rn + self.batch_size - 1, self.n_notes),
-                attempt=attempt if batch_no == next_no else 1,
-            )
-            for batch_no, first_rn in enumerate(firsts, next_no)
-        ]
+        for batch_no, first_rn in enumerate(firsts, next_no):
+            last_rn = min(first_rn + self.batch_size - 1, self.n_notes)
+            yield Batch(batch_no, first_rn, last_rn, attempt if batch_no == next_no else 1)
 
     def record(self, batches: Sequence[Batch], status: str, **details) -> None:
         """Store the common outcome of batches that were attempted together."""

@@ -28,11 +28,11 @@ from chartsift.operators.examples import (
     usable_examples,
 )
 from chartsift.operators.quality import class_counts, classification_report, f1_score
-from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.csv_files import read_csv
 from chartsift.sources.folders import Folder
+from chartsift.sources.frames import collect_bounded, counted, local_frame
 from chartsift.sources.schemas import ADJUDICATIONS, DOUBLE, FLAG, INT, LONG, TEXT, declare
-from chartsift.sources.tables import Table, counted, local_frame
+from chartsift.sources.tables import Table
 from chartsift.sources.workspace import cut_lineage
 
 log = logging.getLogger(__name__)

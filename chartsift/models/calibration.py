@@ -15,10 +15,10 @@ from chartsift.operators.annotations import latest_annotations
 from chartsift.operators.codes import CodeLists
 from chartsift.operators.facets import SCORED
 from chartsift.operators.lookups import salted_join
-from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.folders import Folder
+from chartsift.sources.frames import collect_bounded, local_frame
 from chartsift.sources.schemas import DOUBLE, declare
-from chartsift.sources.tables import Table, local_frame
+from chartsift.sources.tables import Table
 
 _STEPS = declare(from_probability=DOUBLE, calibrated=DOUBLE)
 

@@ -1,9 +1,11 @@
 """The text classifier that tells what a marked context says about the patient."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -14,8 +16,8 @@ from chartsift.models.networks import linear
 from chartsift.models.scoring import VERDICT, Scorer
 from chartsift.models.training import Schedule, Training, shard_count, train
 from chartsift.operators.codes import N_CLASSES
-from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.folders import Folder
+from chartsift.sources.frames import collect_bounded
 from chartsift.sources.schemas import INT, TEXT, declare
 from chartsift.sources.tables import Table
 
@@ -35,7 +37,10 @@ class Classifier(Scorer):
         super().__init__(class_names)
         self.spark = spark
         self.weights = weights
-        self._shared_weights = spark.sparkContext.broadcast(weights)
+
+    @cached_property
+    def _shared_weights(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(self.weights)
 
     def predict(self, rows: DataFrame, text: Column | str) -> DataFrame:
         shared_weights = self._shared_weights

@@ -22,8 +22,8 @@ from chartsift.models.supplied import MODEL_FILE, TOKENIZER_FILE
 from chartsift.models.training import Schedule, Training, shard_count, train
 from chartsift.operators.codes import N_CLASSES
 from chartsift.operators.examples import TRAIN, VALID, Split
-from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.folders import COMPLETE, Folder
+from chartsift.sources.frames import collect_bounded
 
 VOCABULARY_SIZE = 50_000
 VECTOR_SIZE = 32

@@ -32,6 +32,7 @@ class Schedule:
     max_epochs: int = 50
 
 
+# The weights of classes 0 to 7 for a first model and for the model that the batch job loads.
 INITIAL = Schedule(class_weights=(1, 6, 4, 4, 4, 3, 4, 3), patience=3)
 FINAL = Schedule(class_weights=(1, 6, 6, 6, 4, 2, 2, 2), patience=5)
 

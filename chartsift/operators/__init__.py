@@ -1 +1,17 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are kept."""
+"""Steps from DataFrame to DataFrame. They store nothing but checkpoints.
+
+Finding instances
+    ``keywords``, ``ledger``, ``rules``, ``matching``, ``contexts``, ``exclusions`` and
+    ``categories``, put together in ``extraction``.
+Keeping the lexicon
+    ``lexicon_reports``, ``spelling``, ``suggestions``.
+Training data and model quality
+    ``codes``, ``examples``, ``quality``, ``scores``.
+Review
+    ``review_table``, ``facets``, ``review_sheets``, ``review_order``, ``annotations``,
+    ``agreement``.
+Cohorts
+    ``evidence``, ``cohorts``, ``identity``.
+Coping with size and skew
+    ``sizing``, ``lookups``, ``numbering``, ``picking``, ``components``.
+"""

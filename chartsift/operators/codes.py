@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions.columns import constant, is_one_of
-from chartsift.operators.sizing import collect_bounded
+from chartsift.sources.frames import collect_bounded
 
 N_CLASSES = 8
 

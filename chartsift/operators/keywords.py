@@ -13,9 +13,8 @@ from chartsift.functions.arrays import using
 from chartsift.functions.columns import computed_once, constant
 from chartsift.functions.scanning import words_among
 from chartsift.functions.text import words
-from chartsift.operators.sizing import collect_bounded
+from chartsift.sources.frames import collect_bounded, local_frame
 from chartsift.sources.schemas import TEXT, declare
-from chartsift.sources.tables import local_frame
 
 Phrase = tuple[str, ...]
 

@@ -18,8 +18,8 @@ from chartsift.operators.matching import (
     with_instance_names,
 )
 from chartsift.operators.rules import Rule, RuleSet
+from chartsift.sources.frames import local_frame
 from chartsift.sources.schemas import INT, LONG, TEXT, declare
-from chartsift.sources.tables import local_frame
 
 _SPAN = "note_id", "span_start", "span_end"
 

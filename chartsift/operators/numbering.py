@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.columns import constant
 from chartsift.operators.sizing import hot_groups
+from chartsift.sources.frames import local_frame
 from chartsift.sources.schemas import LONG, declare
-from chartsift.sources.tables import local_frame
 from chartsift.sources.workspace import cut_lineage
 
 # monotonically_increasing_id keeps a row's place within its partition in its lower 33 bits.

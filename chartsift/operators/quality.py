@@ -14,8 +14,8 @@ from chartsift.functions.measures import share
 from chartsift.operators.annotations import latest_annotations, latest_judgements
 from chartsift.operators.codes import IRRELEVANT, N_CLASSES, STATED, CodeLists
 from chartsift.operators.facets import SCORED
+from chartsift.sources.frames import local_frame
 from chartsift.sources.schemas import FLAG, INT, LONG, declare
-from chartsift.sources.tables import local_frame
 
 DOCUMENTED = "Documented"
 

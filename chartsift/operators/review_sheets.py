@@ -17,6 +17,7 @@ from chartsift.operators.numbering import number_within_groups
 MISSING = "NA"
 PAGE_SIZE = 10
 EVIDENCE_GROUP = ("patient_id", "category1", "prediction")
+# The layout of a patient's summary on the review screen; braces name columns of ``patients``.
 PATIENT_CARD = """\
 Patient ID: {patient_id}
 Current Address: {location_city} , {location_state} , {location_country}

@@ -19,11 +19,14 @@ def as_mentions(scored: DataFrame, notes: DataFrame) -> DataFrame:
     return conform(rows, MENTIONS).distinct()
 
 
-def merge_mentions(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The new rows in place of all stored rows of their instances; ``is_new`` tells them apart."""
-    kept = salted_join(stored, new.select("instance_id").distinct(), "instance_id", "left_anti")
-    added = new.withColumn("is_new", F.lit(True))
-    return kept.withColumn("is_new", F.lit(False)).unionByName(added)
+def share_an_instance(stored: DataFrame, new: DataFrame) -> bool:
+    stored_ids, new_ids = (rows.select("instance_id").distinct() for rows in (stored, new))
+    return not stored_ids.join(new_ids, "instance_id", "left_semi").isEmpty()
+
+
+def without_instances_of(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows, repeats included, of the instances that ``new`` does not hold."""
+    return salted_join(stored, new.select("instance_id").distinct(), "instance_id", "left_anti")
 
 
 def judge_rows(mentions: DataFrame, patients: DataFrame, codes: CodeLists) -> DataFrame:

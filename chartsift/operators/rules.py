@@ -12,7 +12,7 @@ from chartsift.functions.anchors import required_anchors
 from chartsift.functions.arrays import using
 from chartsift.functions.columns import constant
 from chartsift.functions.text import is_blank, strip
-from chartsift.operators.sizing import collect_bounded
+from chartsift.sources.frames import collect_bounded
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ class RuleSet:
     @cached_property
     def _array(self) -> Column:
         described = [
-            {**rule._asdict(), "anchors": anchors}
+            {**rule._asdict(), "pattern": _guarded(rule.pattern, anchors), "anchors": anchors}
             for rule, anchors in zip(self._rules, self._anchors)
         ]
         return constant(described, f"array<{_RULE_TYPE}>")
@@ -106,3 +106,14 @@ def check_rules(lines: DataFrame) -> DataFrame:
     )
     parts = {"pattern": pattern, "identifier": identifier, "status": status}
     return lines.where(~is_blank("line_text")).withColumns(parts).drop("line_text")
+
+
+def _guarded(pattern: str, anchors: tuple[str, ...]) -> str:
+    """Keep empty matches from falling between the two halves of an emoji, as Java lets them.
+
+    Only a pattern without anchors has empty matches. A quotation or comment may run to the end of
+    the pattern, so a pattern that could hold one cannot be enclosed.
+    """
+    if any(anchors) or r"\Q" in pattern or "#" in pattern:
+        return pattern
+    return rf"(?![\uDC00-\uDFFF])(?:{pattern})"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.operators.facets import SCORED
+from chartsift.sources.frames import local_frame
 from chartsift.sources.schemas import DOUBLE, INT, declare
-from chartsift.sources.tables import local_frame
 
 PERCENT_POINTS = (5, 25, 50, 75, 95)
 

@@ -3,21 +3,12 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_LIST_ROWS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 # One task handles a group of this size faster than it can be split.
 MIN_HOT_ROWS = 50_000
 
 
-def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_LIST_ROWS) -> list[Row]:
-    """All rows of a hand-kept list or a bounded summary. A longer table is refused, never cut."""
-    listed = rows.take(limit + 1)
-    if len(listed) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return listed
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are few and narrow enough to send to every executor."""
     row_bytes = F.octet_length(F.to_json(F.struct("*")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.columns import constant
 from chartsift.functions.scanning import words_matching
-from chartsift.operators.sizing import collect_bounded
+from chartsift.sources.frames import collect_bounded
 
 MIN_TERM_LENGTH = 6
 MAX_EDITS = 2

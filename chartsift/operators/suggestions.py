@@ -16,7 +16,7 @@ from chartsift.operators.categories import TermMap
 from chartsift.operators.lookups import Lookup
 from chartsift.operators.matching import note_sentences
 from chartsift.operators.rules import RuleSet
-from chartsift.operators.sizing import collect_bounded
+from chartsift.sources.frames import collect_bounded
 from chartsift.sources.workspace import cut_lineage
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chartsift.jobs import review_files
 from chartsift.jobs.review_store import AnnotationTables
 from chartsift.operators import agreement
-from chartsift.sources.warehouse import Warehouse
 from chartsift.sources.workspace import new_work_folder
+from chartsift.warehouse import Warehouse
 
 
 def save_instance_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,22 +16,22 @@ from chartsift.plans.training import saved_final_classifier
 from chartsift.sources.lexicon_files import read_lines, write_keyword_file
 from chartsift.sources.schemas import NOTE_LEDGER, TERM_MATCHES
 from chartsift.sources.tables import Table
-from chartsift.sources.warehouse import TERMS, Warehouse
 from chartsift.sources.workspace import new_work_folder
+from chartsift.warehouse import TERMS, Warehouse
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hit table: every note that holds all words of some line of the keyword file."""
     data, work = Warehouse(spark, data_dir), new_work_folder(spark, "search")
     phrases = parse_phrases(read_lines(spark, write_keyword_file(data["keyword_lines"], work)))
-    return store_hits(work, hit_rows(data["notes"], phrases).select("note_id"))
+    return store_hits(work, hit_rows(data["notes"], phrases).select("note_id").distinct())
 
 
 def build_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored worklist: the keyword hits not yet processed, numbered and put into batches."""
-    data = Warehouse(spark, data_dir)
+    data, work = Warehouse(spark, data_dir), new_work_folder(spark, "worklist")
     hits = hit_rows(data["notes"], data.phrases()).drop("note_text").distinct()
-    return store_worklist(new_work_folder(spark, "worklist"), hits, data["note_ledger"]).rows
+    return store_worklist(work, unprocessed(hits, data["note_ledger"])).rows
 
 
 def extract_new_instances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of the worklist, the notes read and matched and the instances that come out."""
     data = Warehouse(spark, data_dir)
     lexicon = data.lexicon()
-    hits = hit_rows(data["notes"].select("note_id", "note_text"), lexicon.phrases).distinct()
+    hits = hit_rows(data["notes"], lexicon.phrases).dropDuplicates(["note_id"])
     return extraction.batch_metrics(unprocessed(hits, data["note_ledger"]), lexicon)
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chartsift.jobs.cohort import assess_patients, extend_hit_summaries
 from chartsift.operators import cohorts, evidence
 from chartsift.operators.identity import identity_groups
-from chartsift.sources.warehouse import EXCLUSIONS, TERMS, Warehouse
 from chartsift.sources.workspace import new_work_folder
+from chartsift.warehouse import EXCLUSIONS, TERMS, Warehouse
 
 
 def station_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

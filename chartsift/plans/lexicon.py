@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartsift.operators import keywords, lexicon_reports, spelling
 from chartsift.operators.rules import check_rules
 from chartsift.operators.suggestions import suggest_terms
-from chartsift.sources.warehouse import DRAFT_TERMS, EXCLUSIONS, TERMS, Warehouse
+from chartsift.warehouse import DRAFT_TERMS, EXCLUSIONS, TERMS, Warehouse
 
 
 def rule_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from chartsift.models.calibration import Calibration, scores_with_verdicts
 from chartsift.operators import quality
-from chartsift.sources.warehouse import Warehouse
 from chartsift.sources.workspace import new_work_folder
+from chartsift.warehouse import Warehouse
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from chartsift.operators import facets, review_order, review_sheets, scores
 from chartsift.operators.annotations import reviewed_instances, reviewed_patients
 from chartsift.operators.codes import BORN, STATED
 from chartsift.operators.facets import SCORED, FacetFilter
-from chartsift.sources.warehouse import Warehouse
 from chartsift.sources.workspace import new_work_folder
+from chartsift.warehouse import Warehouse
 
 # The standing review campaign: likely but not certain statements of the commonest origins.
 CAMPAIGN = FacetFilter(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartsift.functions.sentences import ABBREVIATION_AWARE
 from chartsift.operators import contexts, exclusions, matching
-from chartsift.sources.warehouse import DRAFT_TERMS, EXCLUSIONS, TERMS, Warehouse
+from chartsift.warehouse import DRAFT_TERMS, EXCLUSIONS, TERMS, Warehouse
 
 
 def note_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

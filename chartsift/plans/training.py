@@ -15,8 +15,8 @@ from chartsift.operators.contexts import instance_contexts
 from chartsift.operators.examples import TEST, TRAIN
 from chartsift.sources.csv_files import write_csv
 from chartsift.sources.tables import Table
-from chartsift.sources.warehouse import TERMS, Warehouse
 from chartsift.sources.workspace import cut_lineage, new_work_folder
+from chartsift.warehouse import TERMS, Warehouse
 
 WEIGHTINGS = {
     "none": (1,) * N_CLASSES,

@@ -1 +1 @@
-"""Reading and writing: warehouse tables, lexicon files, CSV, JDBC and the jobs' own tables."""
+"""Reading and writing: declared schemas, lexicon files, CSV, JDBC and the jobs' own tables."""

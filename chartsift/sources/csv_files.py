@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartsift.sources.folders import MARK_COMPLETE, Folder
-from chartsift.sources.tables import local_frame
+from chartsift.sources.frames import local_frame
 
 _DIALECT = {
     "header": True,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.operators.sizing import collect_bounded
 from chartsift.sources.folders import Folder
+from chartsift.sources.frames import collect_bounded
 
 KEYWORD_FILE, TERM_FILE, EXCLUSION_FILE = "keywords.txt", "terms.txt", "exclusions.txt"
 

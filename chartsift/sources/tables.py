@@ -1,32 +1,17 @@
 """The Parquet tables that the jobs keep."""
 
 import uuid
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from chartsift.sources.folders import COMPLETE, MARK_COMPLETE, Folder
+from chartsift.sources.frames import local_frame
 from chartsift.sources.schemas import require_columns
 
 BASE = "base"
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A handful of known rows, or none. Passed as Arrow, they need no Python worker to be read."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """The rows, and an observation whose ``n`` holds their number once they have been written."""
-    tally = Observation()
-    return rows.observe(tally, F.count("*").alias("n")), tally
-
-
 class Table:
     """A table kept as ``<path>/<version>/<part>/<attempt>/*.parquet``.
 
@@ -60,12 +45,6 @@ class Table:
             return local_frame(self.folder.spark, [], self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def read_as_written(self) -> DataFrame:
-        """The rows with the columns that the files really have, for a table of another job."""
-        if not (paths := self.paths().values()):
-            raise FileNotFoundError(f"nothing is stored in {self.folder.path}")
-        return self.folder.spark.read.parquet(*paths, mergeSchema=True)
-
     def create_if_absent(self, rows: DataFrame | None = None) -> "Table":
         """Start the table with ``rows``, or empty, unless anything has been stored in it."""
         if self.paths():

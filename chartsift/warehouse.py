@@ -10,7 +10,7 @@ from chartsift.operators.codes import CodeLists
 from chartsift.operators.extraction import Lexicon
 from chartsift.operators.keywords import Phrase, parse_phrases
 from chartsift.operators.rules import RuleSet, check_rules
-from chartsift.operators.sizing import collect_bounded
+from chartsift.sources.frames import collect_bounded
 from chartsift.sources.schemas import WAREHOUSE_TABLES
 
 TERMS, DRAFT_TERMS, EXCLUSIONS = "terms", "terms_draft", "exclusions"

@@ -9,7 +9,7 @@ from chartsift.models.classifier import Classifier
 from chartsift.operators import sizing
 from chartsift.plans.training import saved_final_classifier
 from chartsift.sources.folders import Folder
-from chartsift.sources.warehouse import Warehouse
+from chartsift.warehouse import Warehouse
 from tests import awkward_tables
 from tests.support import write_tables
 

@@ -34,6 +34,11 @@ def test_from_examples_to_the_review_table(run, folder, awkward, learn):
     published = ReviewTables(folder / "review").mentions.read()
     assert scored.join(published, ["instance_id", "probability"], "left_anti").isEmpty()
 
+    run("annotate", "resources", "model", "job")
+    run("publish", "job", "review")
+    run("publish --all-runs", "job", "review")
+    assert_same_rows(ReviewTables(folder / "review").mentions.read(), published)
+
 
 def test_streamed_output_without_scores_cannot_be_published(run, folder, data, awkward):
     data["notes"].write.parquet((folder / "inbox").path)

@@ -70,6 +70,12 @@ def test_a_guard_sees_a_title_only_if_the_splitter_knows_abbreviations(spark):
     assert_same_rows(term_matches(notes, rules, ABBREVIATION_AWARE).select("span_start"), [(26,)])
 
 
+def test_empty_matches_do_not_shift_the_offsets_after_an_emoji(spark):
+    rules = RuleSet([Rule(1, r"(?=\S)(Quov)?", "place")])
+    found = term_matches(notes_of(spark, "🙂🙂 Quov"), rules)
+    assert_same_rows(found.select("span_start", "span_end"), [(3, 6)])
+
+
 def test_suggestions_build_on_earlier_ones(spark):
     first_uses = ("Pt is of {} descent.", "Her father was {} too.", "Speaks fluent {} daily.")
     later_uses = ("Raised among {} people.", "Calls himself {} now.", "Wed in {} style.")

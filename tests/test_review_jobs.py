@@ -71,6 +71,11 @@ def test_publishing_replaces_whole_instances_and_can_be_repeated(spark, folder):
     new = "1_0_3", "01", "quov", "Islander", "Patient", 0.9, "made-up new snippet"
     for _ in range(2):
         assert_same_rows(tables.publish(scored, notes), [(*kept, False)] * 2 + [(*new, True)])
+    parts = tables.mentions.paths()
+    other = tables.publish(scored.withColumn("instance_id", F.lit("1_5_8")), notes)
+    assert_same_rows(other, [(*kept, False)] * 2 + [(*new, False), ("1_5_8", *new[1:], True)])
+    assert_same_rows(tables.mentions.read(), other.drop("is_new"))
+    assert parts.items() < tables.mentions.paths().items()
     with pytest.raises(ValueError, match="prediction should be string but is missing"):
         tables.publish(scored.drop("prediction"), notes)
 

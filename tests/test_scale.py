@@ -13,6 +13,7 @@ from chartsift.operators.matching import whole_note_matches
 from chartsift.operators.numbering import number_rows, number_within_groups
 from chartsift.operators.rules import Rule, RuleSet
 from chartsift.plans import annotations, batch, cohort, lexicon, review, review_sql, text, training
+from chartsift.sources.frames import collect_bounded
 from tests.support import assert_matches_sql, assert_same_rows, notes_of, plan_of
 from tests.test_plans_against_sql import STATED_IN_SQL
 
@@ -80,7 +81,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch
 
 def test_a_list_that_is_too_long_is_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="more than 3 rules"):
-        sizing.collect_bounded(spark.range(4), "rules", limit=3)
+        collect_bounded(spark.range(4), "rules", limit=3)
 
 
 @pytest.mark.usefixtures("as_if_large")
