@@ -1,16 +1,12 @@
-"""How far annotators agree, and what to believe where they do not.
+"""How far annotators agree, and what to believe where they do not."""
 
-An instance's *ballot* is the array of its votes. However many requests an instance gets, they are
-first reduced to one vote per annotator, so no ballot is longer than the list of annotators.
-"""
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartsift.functions.measures import count_product, kappa
 from chartsift.operators.annotations import SAVE_ORDER, valid_instance_saves
 from chartsift.operators.codes import CodeLists
-from chartsift.operators.lookups import Lookup
+from chartsift.operators.lookups import Lookup, Salting
 from chartsift.sources.workspace import cut_lineage
 
 CONSENSUS_PASSES = 10
@@ -30,12 +26,17 @@ def votes(saves: DataFrame, codes: CodeLists) -> DataFrame:
 def pairwise_agreement(cast_votes: DataFrame) -> DataFrame:
     """Shared instances, agreements and Cohen's kappa for each two annotators who ever met.
 
-    Instances with the same ballot are counted first, so annotators are paired once per distinct
-    ballot rather than once per instance, and no ballot gives more pairs than the result has rows.
+    An instance's ballot lists its votes, one per annotator. Instances with the same ballot are
+    counted first, so annotators are paired once per distinct ballot rather than once per instance,
+    and no ballot gives more pairs than the result has rows.
     """
+    ballot = F.sort_array(F.collect_list(F.struct("annotator", "vote")))
     later_votes = F.slice("ballot", F.col("place") + 2, F.size("ballot"))
     pairs = (
-        _shared_ballots(_ballots(cast_votes))
+        cast_votes.groupBy("instance_id")
+        .agg(ballot.alias("ballot"))
+        .groupBy("ballot")
+        .agg(F.count("*").alias("n"))
         .select("*", F.posexplode("ballot").alias("place", "a"))
         .select("n", "a", F.explode(later_votes).alias("b"))
     )
@@ -66,65 +67,45 @@ def consensus(cast_votes: DataFrame, passes: int = CONSENSUS_PASSES) -> DataFram
     """Each instance's class by weighted vote, trusting those more who usually side with it.
 
     Everyone starts with weight 1; then consensus and weights are derived from each other in turn.
-    Weights are learnt on the distinct shared ballots only, and once they stop changing the
+    Weights are learnt on the instances with two or more votes, and once they stop changing the
     remaining passes, which would repeat the last, are left out.
     """
-    ballots = cut_lineage(_ballots(cast_votes))
-    shared = _shared_ballots(ballots).withColumn("ballot_id", F.sha2(F.to_json("ballot"), 256))
-    shared_votes = cut_lineage(shared.select("ballot_id", "n", F.inline("ballot")))
+    all_votes = cut_lineage(cast_votes)
+    by_instance = Salting(all_votes, "instance_id")
+    shared_instances = all_votes.groupBy("instance_id").count().where("count > 1")
+    shared_votes = cut_lineage(by_instance.join(all_votes, shared_instances, "left_semi"))
     weights = cut_lineage(shared_votes.select("annotator", F.lit(1).alias("weight")).distinct())
     by_annotator = Lookup(weights, "annotator")
     for _ in range(passes - 1):
         weighed = by_annotator.join(shared_votes, "inner", weights)
-        weights, n_changed = _reweigh(_decide(weighed, "ballot_id", "n"))
+        weights, n_changed = _reweigh(by_instance.join(weighed, _decide(weighed), "inner"))
         if not n_changed:
             break
     # Someone who only ever voted alone has no learnt weight, and needs none to prevail.
-    all_votes = ballots.select("instance_id", F.inline("ballot"))
-    weighed = by_annotator.join(all_votes, "left", weights).fillna({"weight": 1})
-    agreeing = F.filter("voters.vote", lambda vote: vote == F.col("consensus_class"))
-    return _decide(weighed, "instance_id").select(
-        "instance_id",
-        "consensus_class",
-        F.size("voters").cast("bigint").alias("n_votes"),
-        F.size(agreeing).cast("bigint").alias("n_agreeing"),
-    )
-
-
-def _ballots(cast_votes: DataFrame) -> DataFrame:
-    """Per instance, its ``ballot`` in order of annotator."""
-    ballot = F.sort_array(F.collect_list(F.struct("annotator", "vote")))
-    return cast_votes.groupBy("instance_id").agg(ballot.alias("ballot"))
+    return _decide(by_annotator.join(all_votes, "left", weights))
 
 
-def _shared_ballots(ballots: DataFrame) -> DataFrame:
-    """The distinct ballots of two or more votes, with ``n``, the instances that have each."""
-    return ballots.where(F.size("ballot") > 1).groupBy("ballot").agg(F.count("*").alias("n"))
-
-
-def _decide(weighed: DataFrame, *key: str) -> DataFrame:
-    """Per key: ``voters``, the votes with their weights, and the heaviest class; ties go lowest."""
-
-    def standing(choice: Column) -> Column:
-        backers = F.filter("voters", lambda voter: voter["vote"] == choice)
-        backing = F.aggregate(backers["weight"], F.lit(0).cast("bigint"), lambda a, b: a + b)
-        return F.struct(-backing, choice.alias("vote"))
-
+def _decide(weighed: DataFrame) -> DataFrame:
+    """Per instance, the class with the greatest weight behind it; ties go to the lowest class."""
+    heaviest_first = F.struct(F.negative("backing"), "vote")
     return (
-        weighed.groupBy(*key)
-        .agg(F.collect_list(F.struct("annotator", "vote", "weight")).alias("voters"))
-        .withColumn("standings", F.transform(F.array_distinct("voters.vote"), standing))
-        .withColumn("consensus_class", F.array_min("standings")["vote"])
+        weighed.groupBy("instance_id", "vote")
+        .agg(F.sum("weight").alias("backing"), F.count("*").alias("n"))
+        .groupBy("instance_id")
+        .agg(
+            F.min_by("vote", heaviest_first).alias("consensus_class"),
+            F.sum("n").alias("n_votes"),
+            F.min_by("n", heaviest_first).alias("n_agreeing"),
+        )
     )
 
 
-def _reweigh(decided: DataFrame) -> tuple[DataFrame, int]:
+def _reweigh(decided_votes: DataFrame) -> tuple[DataFrame, int]:
     """Each annotator's smoothed share of agreeing votes in thousandths, and how many changed."""
-    weight = F.expr("1000 * (sum(if(vote = consensus_class, n, 0)) + 1) DIV (sum(n) + 2)")
+    weight = F.expr("1000 * (count_if(vote = consensus_class) + 1) DIV (count(*) + 2)")
     changes = Observation()
     weights = (
-        decided.select("n", "consensus_class", F.inline("voters"))
-        .groupBy("annotator")
+        decided_votes.groupBy("annotator")
         .agg(F.max("weight").alias("before"), weight.alias("weight"))
         .observe(changes, F.count_if(F.col("weight") != F.col("before")).alias("n"))
         .drop("before")

@@ -2,12 +2,13 @@
 
 The steps are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), and
 their number grows with the logarithm of a chain's length. Between them each task shortcuts the
-links that it happens to hold, which settles most short chains at once.
+links of one range of ids, which settles chains of ids that were issued in turn at once.
 
 Throughout, a link leads from a ``node`` to a smaller one, its ``root`` so far.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from chartsift.sources.workspace import cut_lineage
 
 ship_with_tasks(__name__)
 
+# Bounds a task's memory: about a million links at Spark's default Arrow batch size.
+_BATCHES_PER_SHORTCUT = 100
+
 
 def least_connected(edges: DataFrame) -> DataFrame:
     """For two columns of connected ids: each ``node`` with the least id of its component, ``root``.
@@ -29,7 +33,8 @@ def least_connected(edges: DataFrame) -> DataFrame:
     """
     links = _as_links(edges)
     while True:
-        links = cut_lineage(links.mapInArrow(_shortcut, links.schema))
+        ranges = links.repartitionByRange("node", "root")
+        links = cut_lineage(ranges.mapInArrow(_shortcut, links.schema))
         if _are_stars(links):
             return links
         links = _small_star(cut_lineage(_large_star(links)))
@@ -70,8 +75,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every id straight to the least one that the links of its own batch connect it with."""
-    for batch in batches:
+    """Link every id straight to the least one that the links near it connect it with."""
+    for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_SHORTCUT)):
         ids = pc.unique(pa.concat_arrays(batch.columns)).sort()
         nodes, roots = (pc.index_in(column, ids).to_numpy() for column in batch.columns)
         least = np.arange(len(ids))

@@ -13,26 +13,34 @@ from chartsift.operators.sizing import fits_broadcast, hot_groups
 SALTS_PER_FAIR_SHARE = 8
 
 
+class Salting:
+    """Joins on ``key`` that deal the rows of every hot key out over several partitions.
+
+    The hot keys are found once, by counting the key hashes of ``rows``.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.key = key
+        hot, fair_share = hot_groups(rows, F.xxhash64(key))
+        self._salts = {value: math.ceil(SALTS_PER_FAIR_SHARE * n / fair_share) for value, n in hot}
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """An inner, left, left_semi or left_anti join. Only hot keys' table rows are copied."""
+        if not self._salts:
+            return rows.join(table, self.key, how)
+        salts = constant(self._salts, "map<string, int>")
+        n_salts = F.coalesce(F.try_element_at(salts, F.xxhash64(self.key).cast("string")), F.lit(1))
+        # The partition id parts exact copies; unlike a random salt, it is the same on a retry.
+        salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts))
+        copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return salted.join(copied, [self.key, "salt"], how).drop("salt")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join on ``key`` with the rows of every hot key dealt out over several partitions.
-
-    Hot keys are found by counting key hashes, and only their ``table`` rows are copied.
-    ``keys_from`` names a cheaper frame to count when ``rows`` is costly to compute twice.
-    ``how`` is one of inner, left, left_semi and left_anti.
-    """
-    key_hash = F.xxhash64(key)
-    hot, fair_share = hot_groups(rows if keys_from is None else keys_from, key_hash)
-    if not hot:
-        return rows.join(table, key, how)
-    salts = {value: math.ceil(SALTS_PER_FAIR_SHARE * n / fair_share) for value, n in hot}
-    own_salts = F.try_element_at(constant(salts, "map<string, int>"), key_hash.cast("string"))
-    n_salts = F.coalesce(own_salts, F.lit(1))
-    # The partition id parts exact copies; unlike a random salt, it is the same on a retry.
-    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts))
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copied, [key, "salt"], how).drop("salt")
+    """One salted join. ``keys_from`` is a cheaper frame than ``rows`` in which to find hot keys."""
+    return Salting(rows if keys_from is None else keys_from, key).join(rows, table, how)
 
 
 class Lookup:
