@@ -68,7 +68,7 @@ class Splitter:
         return pick_sentences(text)
 
     def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
-        """The sentences of a batch of texts in order, after the position of each one's text."""
+        """Split a batch of texts. Returns which text owns each sentence, and the sentences."""
         data, bounds = to_bytes(texts)
         cuts = self._cuts(data, bounds)
         pieces = from_bytes(data, cuts)
@@ -76,6 +76,7 @@ class Splitter:
         lengths = pc.utf8_length(unindented).to_numpy()
         kept = np.flatnonzero(lengths)
         owners = np.searchsorted(bounds, cuts[kept], side="right") - 1
+        # From here on offsets count code points, not bytes: first those of the cuts.
         code_points = np.append(0, np.cumsum(pc.utf8_length(pieces)))
         text_starts = code_points[np.searchsorted(cuts, bounds)]
         starts = code_points[kept + 1] - lengths[kept] - text_starts[owners]
@@ -101,8 +102,9 @@ class Splitter:
         line = re.compile(rf"\s*+(?:{endings})", re.ASCII | re.DOTALL)
         wraps = []
         for piece in np.flatnonzero(np.diff(cuts) > self.max_length):
-            text = data[cuts[piece] : cuts[piece + 1]].tobytes().rstrip().decode()
-            sizes = [len(part.encode()) for part in line.findall(text)]
+            encoded = data[cuts[piece] : cuts[piece + 1]].tobytes().rstrip()
+            lines = line.findall(encoded.decode(errors="surrogateescape"))
+            sizes = [len(text.encode(errors="surrogateescape")) for text in lines]
             wraps.extend(cuts[piece] + np.cumsum(sizes))
         return np.array(wraps, np.int64)
 

@@ -54,6 +54,21 @@ def load_scorer(warehouse: Warehouse, model_dir: str) -> Scorer:
     return Classifier.load(warehouse.spark, model_dir)
 
 
+def instance_job(
+    folder: Folder,
+    lexicon: Lexicon,
+    scorer: Scorer | None = None,
+    options: BatchOptions = BatchOptions(),
+) -> BatchJob:
+    """The batch job that extracts instances, and scores them if there is a scorer."""
+
+    def annotate(notes: DataFrame) -> DataFrame:
+        instances = extract_instances(notes, lexicon)
+        return scorer.score(instances, "marker_context") if scorer else instances
+
+    return BatchJob(folder, annotate, SCORED_INSTANCES if scorer else INSTANCES, options)
+
+
 def annotate_notes(
     spark: SparkSession,
     input_dir: str,
@@ -71,13 +86,7 @@ def annotate_notes(
     warehouse = Warehouse(spark, input_dir)
     lexicon = read_lexicon(warehouse, resource_dir, splitter)
     scorer = load_scorer(warehouse, model_dir) if model_dir else None
-
-    def annotate(notes: DataFrame) -> DataFrame:
-        instances = extract_instances(notes, lexicon)
-        return scorer.score(instances, "marker_context") if scorer else instances
-
-    schema = SCORED_INSTANCES if scorer else INSTANCES
-    job = BatchJob(Folder(spark, output_dir), annotate, schema, options)
+    job = instance_job(Folder(spark, output_dir), lexicon, scorer, options)
     job.ledger.create_if_absent(warehouse["note_ledger"])
     job.run(warehouse["notes"], lexicon.phrases)
     return job

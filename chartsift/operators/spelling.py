@@ -32,8 +32,8 @@ def near_miss_patterns(term: str, edits: int = MAX_EDITS) -> set[str]:
 def spelling_variants(notes: DataFrame, term_categories: DataFrame) -> DataFrame:
     """Unlisted words one or two edits from a longer one-word term, with how often they occur.
 
-    Words that are near no term are dropped during the scan; edit distances are computed
-    only for the distinct words that remain.
+    Words that are near no term are dropped during the scan; edit distances are computed only for
+    the distinct words that remain.
     """
     entries = collect_bounded(term_categories.select("norm_term").dropna(), "terms")
     listed = sorted({term for (term,) in entries})

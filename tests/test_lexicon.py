@@ -76,6 +76,15 @@ def test_empty_matches_do_not_shift_the_offsets_after_an_emoji(spark):
     assert_same_rows(found.select("span_start", "span_end"), [(3, 6)])
 
 
+def test_a_note_with_broken_utf8_does_not_stop_the_others(spark):
+    # Deliberately corrupted: bytes that are no UTF-8, in a sentence long enough to be wrapped.
+    texts = [(0, b"\xff " * 150 + b"Quov"), (1, b"In Quov")]
+    notes = spark.createDataFrame(texts, "note_id bigint, note_text binary").coalesce(1)
+    notes = notes.withColumn("note_text", notes["note_text"].cast("string"))
+    found = term_matches(notes, RuleSet([Rule(1, "Quov", "place")]))
+    assert_same_rows(found.select("instance_id"), [("0_300_303",), ("1_3_6",)])
+
+
 def test_suggestions_build_on_earlier_ones(spark):
     first_uses = ("Pt is of {} descent.", "Her father was {} too.", "Speaks fluent {} daily.")
     later_uses = ("Raised among {} people.", "Calls himself {} now.", "Wed in {} style.")

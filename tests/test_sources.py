@@ -10,7 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chartsift.jobs.database_exchange import exchange, read_work, store_work_table
+from chartsift.jobs.annotate import instance_job
+from chartsift.jobs.database_exchange import (
+    deliver,
+    exchange,
+    read_notes,
+    read_work,
+    store_work_table,
+)
 from chartsift.sources.csv_files import read_csv, read_csv_if_present, write_csv
 from chartsift.sources.database import Database
 from chartsift.sources.schemas import LONG, TEXT, WAREHOUSE_TABLES, declare
@@ -95,7 +102,7 @@ def database_url(spark, data):
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
     database = Database(spark, {"url": url})
     database.overwrite(data["note_ledger"], "ledger")
-    database.overwrite(data["notes"].select("note_id", "note_text").distinct(), "notes")
+    database.overwrite(data["notes"].distinct(), "notes")
     return url
 
 
@@ -111,6 +118,20 @@ def test_database_exchange_in_any_number_of_ranges(spark, awkward, database_url,
     assert work.rdd.getNumPartitions() == connections
 
 
+def test_the_batch_job_reads_from_and_delivers_to_a_database(
+    spark, awkward, folder, lexicon, database_url
+):
+    database, job = Database(spark, {"url": database_url}, 4), instance_job(folder, lexicon)
+    job.ledger.create_if_absent(read_notes(database, "ledger"))
+    job.run(read_notes(database, "notes"), lexicon.phrases)
+    # An earlier delivery that broke off half-way.
+    database.append(job.output.read().where("note_id < 40"), "instances")
+    for _ in range(2):
+        deliver(job, database, "instances", "ledger")
+    assert_same_rows(database.query("SELECT * FROM instances"), by_hand.job_output(awkward))
+    assert_same_rows(database.query("SELECT * FROM ledger"), job.ledger.read())
+
+
 def test_checkpoints_and_work_folders_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("rdd-*"))
