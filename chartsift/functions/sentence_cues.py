@@ -1,4 +1,4 @@
-"""Tell the dots that end a sentence from those of titles, initials and list numbers."""
+"""The cues by which a reader tells whether a dot or a line break ends a sentence."""
 
 import re
 from collections.abc import Iterable
@@ -23,6 +23,10 @@ CLOSING_ABBREVIATIONS = """
     jul jun kg lb lbs mar max mcg mg min ml mm mo mos neg no nov oct oz pos prn pt pts rd rm rx sec
     sep sept sr sx tab tabs tbsp tel temp tsp tx vol wk wks wt yr yrs
 """.split()
+# Words that cannot close a sentence, so that a line break after them is only wrapping.
+LINKING_WORDS = """
+    a an and are as at by for from in is near not of on or speaks the to was were with
+""".split()
 
 
 def _ending_in(*spellings: str) -> str:
@@ -39,16 +43,36 @@ _KIND_OR_UNIT = r"(?:\d|(?i:vitamin|hepatitis|type|group|plan))\p{Zs}\p{Lu}\.$"
 _LIST_NUMBER = r"(?:^|\n|[:;]\s)\s*\d{1,2}\.$"
 _SHORT_FORM = _ending_in(_any_case(CLOSING_ABBREVIATIONS))
 _DOTTED_FORM_OR_ELLIPSIS = r"\.\pL?\.$"
+_QUOTED_STOP = r"""[.!?]["')\]]$"""
 _OPENS_WITH_CAPITAL = r"^\s*\p{Lu}"
 
+_LIST_ITEM = r"^\s*(?:[-*•]|\d{1,2}[.)])[ \t]+\S"
+_RULED_LINE = r"^\s*[-=_*]{3,}\s*$"
+_ENDS_IN_PLAIN_WORD = r"(?:^|\s)[\p{Ll}\pN](?:\S*[\pL\pN])?\s*$"
+_ENDS_IN_LINKING_WORD = rf"(?:^|\s){_any_case(LINKING_WORDS)}\s*$"
+
 
 def runs_on(pieces: pa.Array) -> np.ndarray:
     """For consecutive pieces of text cut after every stop, whether each goes on in the next."""
     capital_follows = np.roll(has_match(pieces, _OPENS_WITH_CAPITAL), -1)
+    may_end_or_go_on = has_match(pieces, f"{_SHORT_FORM}|{_DOTTED_FORM_OR_ELLIPSIS}|{_QUOTED_STOP}")
     return (
         has_match(pieces, _TITLE)
         | has_match(pieces, _LIST_NUMBER)
         | (has_match(pieces, _INITIAL) & ~has_match(pieces, _KIND_OR_UNIT))
-        | (has_match(pieces, _SHORT_FORM) & ~capital_follows)
-        | (has_match(pieces, _DOTTED_FORM_OR_ELLIPSIS) & ~capital_follows)
+        | (may_end_or_go_on & ~capital_follows)
+    )
+
+
+def breaks_between(lines: pa.Array) -> np.ndarray:
+    """For each line but the last, whether a sentence ends there even without punctuation.
+
+    A line that ends in a capitalised word may hold the first half of a name, so it goes on.
+    """
+    line, following = lines[:-1], lines[1:]
+    may_end = has_match(line, _ENDS_IN_PLAIN_WORD) & ~has_match(line, _ENDS_IN_LINKING_WORD)
+    return (
+        has_match(line, _RULED_LINE)
+        | has_match(following, f"{_LIST_ITEM}|{_RULED_LINE}")
+        | (may_end & has_match(following, _OPENS_WITH_CAPITAL))
     )

@@ -8,6 +8,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,22 +16,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartsift.functions.abbreviations import runs_on
 from chartsift.functions.scanning import as_lists, from_bytes, has_any, to_bytes, which_found
+from chartsift.functions.sentence_cues import breaks_between, runs_on
 from chartsift.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _SENTENCE = "sent_num: int, sent_start: int, sentence: string"
 _SURROUNDINGS = "before: array<string>, after: array<string>, patterns: array<int>"
-_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
+_SPACES, _CLOSERS = string.whitespace.encode(), b"\"')]"
 
 
 @dataclass(frozen=True)
 class Splitter:
     """Breaks after ``.``, ``!`` or ``?`` and at blank lines, and wraps long sentences at a space.
 
-    With ``knows_abbreviations`` it reads on past titles, initials, abbreviations and list numbers.
+    With ``knows_abbreviations`` it reads on past titles, initials, abbreviations and list numbers,
+    and it also breaks after a quoted sentence, before a list item and after an unpunctuated line.
     Sentences are trimmed and numbered from 0; offsets and lengths count code points.
     """
 
@@ -89,10 +91,16 @@ class Splitter:
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The byte offsets, in order, between which lie one sentence or only white space."""
-        paragraphs = _merge(bounds, _blank_lines(data))
-        cuts = _merge(paragraphs, _stops(data))
+        line_bounds = _merge(bounds, _offsets_of(b"\n", data))
+        lines = from_bytes(data, line_bounds)
+        paragraphs = _merge(bounds, line_bounds[:-1][np.asarray(pc.ascii_is_space(lines))])
+        past_marks = 1 + _offsets_of(b".!?", data)
+        cuts = _merge(paragraphs, _pointing_at(_SPACES, data, past_marks))
         if self.knows_abbreviations:
-            cuts = _merge(paragraphs, cuts[1:][~runs_on(from_bytes(data, cuts))])
+            past_closers = 1 + _pointing_at(_CLOSERS, data, past_marks)
+            possible = _merge(cuts, _pointing_at(_SPACES, data, past_closers))
+            true_stops = possible[1:][~runs_on(from_bytes(data, possible))]
+            cuts = _merge(paragraphs, true_stops, line_bounds[1:-1][breaks_between(lines)])
         return _merge(cuts, self._wraps(data, cuts))
 
     def _wraps(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -113,17 +121,15 @@ PLAIN = Splitter()
 ABBREVIATION_AWARE = Splitter(knows_abbreviations=True)
 
 
-def _stops(data: np.ndarray) -> np.ndarray:
-    """The offsets of white space that directly follows ``.``, ``!`` or ``?``."""
-    head = data[:-1]
-    after_mark = np.flatnonzero((head == ord(".")) | (head == ord("!")) | (head == ord("?"))) + 1
-    return after_mark[_IS_SPACE[data[after_mark]]]
+def _offsets_of(characters: bytes, data: np.ndarray) -> np.ndarray:
+    """All offsets at which the data holds one of the characters."""
+    return np.flatnonzero(reduce(np.logical_or, (data == character for character in characters)))
 
 
-def _blank_lines(data: np.ndarray) -> np.ndarray:
-    """The offsets of line feeds from which only white space leads to the next line feed."""
-    line_feeds = np.flatnonzero(data == ord("\n"))
-    return line_feeds[:-1][np.asarray(pc.ascii_is_space(from_bytes(data, line_feeds)))]
+def _pointing_at(characters: bytes, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Those of the offsets at which the data holds one of the characters."""
+    inside = offsets[offsets < len(data)]
+    return inside[np.isin(data[inside], list(characters))]
 
 
 def _neighbours(

@@ -20,6 +20,9 @@ from chartsift.streaming.base import FileStream
 
 log = logging.getLogger(__name__)
 
+# Every arrival lists the ledger's parts and adds one, so now and then they are merged.
+MAX_LEDGER_PARTS = 256
+
 
 class InstanceStream(FileStream):
     """Annotates each keyword hit when it first arrives, and records it in the ledger.
@@ -60,8 +63,11 @@ class InstanceStream(FileStream):
         return hit_rows(stream, self.phrases)
 
     def store(self, rows: DataFrame, arrival: str) -> None:
-        if self.ledger.has_part(arrival):
+        recorded_arrivals = self.ledger.paths()
+        if arrival in recorded_arrivals:
             return
+        if len(recorded_arrivals) >= MAX_LEDGER_PARTS:
+            self.ledger.replace(self.ledger.read())
         hits = rows.distinct().persist()
         try:
             with logged_step(log, arrival):

@@ -51,13 +51,15 @@ def feed(deliver):
     return feed_table
 
 
-def test_extracting_gives_the_batch_output(feed, folder, data, lexicon, awkward):
+def test_extracting_gives_the_batch_output(feed, folder, data, lexicon, awkward, monkeypatch):
+    monkeypatch.setattr("chartsift.streaming.instances.MAX_LEDGER_PARTS", 2)
     new_stream = partial(InstanceStream.extracting, folder / "job", lexicon)
     new_stream().ledger.create_if_absent(data["note_ledger"])
     stream = feed("notes", new_stream)
     assert_same_rows(stream.output.read(), by_hand.job_output(awkward))
     added = stream.ledger.read().exceptAll(data["note_ledger"])
     assert sorted(row.note_id for row in added.collect()) == by_hand.worklist(awkward)
+    assert len(stream.ledger.paths()) == 2
 
 
 def test_scoring_survives_a_stop_between_its_writes(

@@ -51,6 +51,15 @@ def test_splitter_agrees_with_the_plain_rule(texts, limit):
     ]
 
 
+@thorough
+@given(st.lists(joined(("Dr.", "mg.", "1.", "word", "Word", "===", '"', " ", "\n", "\n"), 8)))
+def test_a_note_is_split_alike_whatever_notes_surround_it(texts):
+    def split(batch):
+        return ABBREVIATION_AWARE.split(pa.array(batch, pa.string()))[1].to_pylist()
+
+    assert split(texts) == [sentence for text in texts for sentence in split([text])]
+
+
 @pytest.mark.parametrize(
     "sentences",
     [
@@ -59,6 +68,7 @@ def test_splitter_agrees_with_the_plain_rule(texts, limit):
         ["Use drops b.i.d. for a week.", "Then p.r.n.", "Return in May."],
         ["Plan: 1. Rest.", "2. Fluids.", "3. Recheck."],
         ["Low vitamin D.", "Fever of 38 C.", "Has MS.", "Pulse 56.", "Stable."],
+        ['Says "I am fine."', 'Asked "why?" twice (in vain.)', "Left."],
         ["Was unsure... will think.", "Any pain?", "None!"],
     ],
 )
@@ -67,6 +77,19 @@ def test_abbreviations_do_not_end_sentences(sentences):
     assert found["sentence"].to_pylist() == sentences
 
 
+@pytest.mark.parametrize(
+    "sentences",
+    [
+        ["Plan:", "1. Rest", "2) fluids", "- recheck in May", "=====", "signed"],
+        ["Prefers to decide with family", "Pain free for 9 days."],
+        ["Pt is an Outer\nIslander born in\nVelmora, seen by Dr.\nQuov for chest\npain."],
+    ],
+)
+def test_line_breaks_end_sentences_only_where_a_reader_would_stop(sentences):
+    _, found = ABBREVIATION_AWARE.split(pa.array(["\r\n".join(sentences)]))
+    assert found["sentence"].to_pylist() == sentences
+
+
 def test_abbreviations_yield_to_paragraphs_and_notes_but_not_to_wrapping():
     texts = ["Ask the Dr.\n\nNext", "Ask the Dr.", " next", "x" * 190 + " with Dr. Quov"]
     _, found = ABBREVIATION_AWARE.split(pa.array(texts))
