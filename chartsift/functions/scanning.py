@@ -2,7 +2,7 @@
 
 Spark has no multi-pattern search. ``contains`` costs a pass over the text per word, and Java's
 regex engine tries the branches of an alternation one by one. These Arrow UDFs use a hash set or
-an RE2 automaton instead, whose cost per byte does not grow with the lexicon. They only narrow
+an RE2 automaton instead, whose cost per byte hardly grows with the lexicon. They only narrow
 the text down; what a word or pattern means is decided by Spark afterwards.
 
 Words are runs of ASCII letters, lower-cased. Patterns are RE2 patterns that match within a word.

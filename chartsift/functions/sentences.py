@@ -97,7 +97,8 @@ class Splitter:
         past_marks = 1 + _offsets_of(b".!?", data)
         cuts = _merge(paragraphs, _pointing_at(_SPACES, data, past_marks))
         if self.knows_abbreviations:
-            past_closers = 1 + _pointing_at(_CLOSERS, data, past_marks)
+            within_text = past_marks[~np.isin(past_marks, bounds)]
+            past_closers = 1 + _pointing_at(_CLOSERS, data, within_text)
             possible = _merge(cuts, _pointing_at(_SPACES, data, past_closers))
             true_stops = possible[1:][~runs_on(from_bytes(data, possible))]
             cuts = _merge(paragraphs, true_stops, line_bounds[1:-1][breaks_between(lines)])

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from chartsift.models.scoring import VERDICT, Scorer
 from chartsift.models.training import Schedule, Training, shard_count, train
 from chartsift.operators.codes import N_CLASSES
 from chartsift.sources.folders import Folder
-from chartsift.sources.frames import collect_bounded
+from chartsift.sources.frames import collect_bounded, local_frame
 from chartsift.sources.schemas import INT, TEXT, declare
 from chartsift.sources.tables import Table
 
@@ -59,12 +60,8 @@ class Classifier(Scorer):
 
     def save(self, path: str) -> None:
         """Store weights and class names, in place of a classifier saved there before."""
-        saved = {
-            "class_no": pa.array(range(len(self.class_names)), pa.int32()),
-            "class_name": self.class_names,
-            "weights": [column.astype(_PACKED).tobytes() for column in self.weights.T],
-        }
-        rows = self.spark.createDataFrame(pa.table(saved), _SAVED)
+        packed = (column.astype(_PACKED).tobytes() for column in self.weights.T)
+        rows = local_frame(self.spark, zip(count(), self.class_names, packed), _SAVED)
         Table(Folder(self.spark, path), _SAVED).replace(rows.coalesce(1))
 
     @classmethod

@@ -19,19 +19,19 @@ def with_features(rows: DataFrame, text: Column | str) -> DataFrame:
     that touch it. A text without a marker is read as if all of it came before the term.
     """
     phrases = [
-        _feature(f"{side} {length}", F.substring_index(side, " ", direction * length))
+        _feature(f"{side} {length}", F.substring_index(f"_{side}", " ", direction * length))
         for side, direction in (("before", -1), ("after", 1))
         for length in range(1, PHRASE_TOKENS + 1)
     ]
-    touching = F.substring_index("before", " ", -1), F.substring_index("after", " ", 1)
+    touching = F.substring_index("_before", " ", -1), F.substring_index("_after", " ", 1)
     features = F.concat(
-        F.transform(F.split("before", " "), lambda token: _feature("before", token)),
-        F.transform(F.split("after", " "), lambda token: _feature("after", token)),
+        F.transform(F.split("_before", " "), lambda token: _feature("before", token)),
+        F.transform(F.split("_after", " "), lambda token: _feature("after", token)),
         F.array(*phrases, _feature("around", *touching), _feature("bias")),
     )
     return (
-        rows.withColumn("model_text", F.coalesce(model_text(text), F.lit("")))
-        .withColumns({"before": _before_term("model_text"), "after": _after_term("model_text")})
+        rows.withColumn("_kept", F.coalesce(model_text(text), F.lit("")))
+        .withColumns({"_before": _before_term("_kept"), "_after": _after_term("_kept")})
         .select(*rows.columns, computed_once(F.array_distinct(features)).alias("inputs"))
     )
 

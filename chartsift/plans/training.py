@@ -8,7 +8,7 @@ from chartsift.jobs.training import Trainer, evaluate, log_quality
 from chartsift.models.classifier import Classifier
 from chartsift.models.language_model import pretrain_word_vectors
 from chartsift.models.scoring import rescore
-from chartsift.models.training import FINAL, INITIAL
+from chartsift.models.training import FINAL, INITIAL, Schedule
 from chartsift.operators import examples
 from chartsift.operators.codes import N_CLASSES
 from chartsift.operators.contexts import instance_contexts
@@ -47,17 +47,14 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_initial_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions on the test split, by a classifier trained with the initial class weights."""
-    trainer, model_dir = _trainer_on_csv(Warehouse(spark, data_dir)), _new_model_dir(spark)
-    trainer.set_aside(new_work_folder(spark, "unusable-examples"))
-    trainer.train(INITIAL, model_dir)
-    return evaluate(Classifier.load(spark, model_dir), trainer.split.part(TEST), "test split")
+    trainer, classifier = _train_on_record(Warehouse(spark, data_dir), INITIAL)
+    return evaluate(classifier, trainer.split.part(TEST), "test split")
 
 
 def train_final_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions on the holdout examples, by the saved and reloaded final classifier."""
-    trainer, model_dir = _trainer_on_csv(Warehouse(spark, data_dir)), _new_model_dir(spark)
-    trainer.train(FINAL, model_dir)
-    return evaluate(Classifier.load(spark, model_dir), trainer.holdout(), "holdout examples")
+    trainer, classifier = _train_on_record(Warehouse(spark, data_dir), FINAL)
+    return evaluate(classifier, trainer.holdout(), "holdout examples")
 
 
 def early_stopping_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +118,14 @@ def _trainer(data: Warehouse) -> Trainer:
     return Trainer(data["adjudications"], data.codes())
 
 
-def _trainer_on_csv(data: Warehouse) -> Trainer:
-    """Train from CSV files, the form in which adjudicated examples are handed over."""
-    path = write_csv(data["adjudications"], new_work_folder(data.spark, "examples").path)
-    return Trainer.from_csv(data.spark, path, data.codes())
+def _train_on_record(data: Warehouse, schedule: Schedule) -> tuple[Trainer, Classifier]:
+    """Train from a CSV copy of the examples, which stays beside the model to reproduce it."""
+    work = new_work_folder(data.spark, "training")
+    copy = write_csv(data["adjudications"], (work / "examples").path)
+    trainer, model_dir = Trainer.from_csv(data.spark, copy, data.codes()), (work / "model").path
+    trainer.set_aside(work / "unusable")
+    trainer.train(schedule, model_dir)
+    return trainer, Classifier.load(data.spark, model_dir)
 
 
 def _new_model_dir(spark: SparkSession) -> str:

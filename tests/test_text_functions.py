@@ -51,13 +51,12 @@ def test_splitter_agrees_with_the_plain_rule(texts, limit):
     ]
 
 
-@thorough
-@given(st.lists(joined(("Dr.", "mg.", "1.", "word", "Word", "===", '"', " ", "\n", "\n"), 8)))
-def test_a_note_is_split_alike_whatever_notes_surround_it(texts):
-    def split(batch):
-        return ABBREVIATION_AWARE.split(pa.array(batch, pa.string()))[1].to_pylist()
-
-    assert split(texts) == [sentence for text in texts for sentence in split([text])]
+def test_a_note_is_split_alike_whatever_notes_surround_it():
+    parts, draw = ("Dr.", "mg.", "1.", "word", "Word", "===", '"', " ", "\n"), random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(20_000)]
+    kept_apart = [note for text in texts for note in (text, "\n\n")]
+    together, apart = (ABBREVIATION_AWARE.split(pa.array(each))[1] for each in (texts, kept_apart))
+    assert together.equals(apart)
 
 
 @pytest.mark.parametrize(
