@@ -14,7 +14,7 @@ VERDICT = declare(predicted=INT, probability=DOUBLE)
 
 
 class Scorer(ABC):
-    """Classifies texts where they lie: scoring shuffles nothing and depends on the text alone."""
+    """Classifies texts in Spark's tasks. A verdict depends on its own text alone."""
 
     def __init__(self, class_names: Sequence[str]):
         self.class_names = list(class_names)

@@ -16,14 +16,18 @@ from chartsift.functions.markers import MAX_TOKENS
 from chartsift.functions.shipping import ship_with_tasks
 from chartsift.models.descent import log_softmax
 from chartsift.models.scoring import VERDICT, Scorer
+from chartsift.operators.lookups import salted_join
 from chartsift.sources.folders import Folder
+from chartsift.sources.workspace import cut_lineage
 
 ship_with_tasks(__name__)
 
 MODEL_FILE, TOKENIZER_FILE = "model.onnx", "tokenizer.json"
 MAX_MODEL_BYTES, MAX_TOKENIZER_BYTES = 2 << 30, 64 << 20
+# From this size on a model takes milliseconds per text rather than microseconds.
+COSTLY_MODEL_BYTES = 16 << 20
 
-_TEXTS_PER_BATCH, _TEXTS_PER_RUN = 4096, 64
+_TEXTS_PER_TASK, _TEXTS_PER_BATCH, _TEXTS_PER_RUN = 20_000, 4096, 64
 
 
 class SuppliedModel(Scorer):
@@ -33,13 +37,10 @@ class SuppliedModel(Scorer):
         super().__init__(class_names)
         folder = Folder(spark, path)
         folder = folder.latest_version() or folder
-        files = spark.sparkContext.broadcast(
-            (
-                folder.read_file(MODEL_FILE, MAX_MODEL_BYTES),
-                folder.read_file(TOKENIZER_FILE, MAX_TOKENIZER_BYTES).decode(),
-            )
-        )
-        n_classes = len(class_names)
+        graph = folder.read_file(MODEL_FILE, MAX_MODEL_BYTES)
+        tokenizer = folder.read_file(TOKENIZER_FILE, MAX_TOKENIZER_BYTES).decode()
+        files, n_classes = spark.sparkContext.broadcast((graph, tokenizer)), len(class_names)
+        self._is_costly = len(graph) >= COSTLY_MODEL_BYTES
         self._classify = predict_batch_udf(
             lambda: _open_model(*files.value, n_classes),
             return_type=VERDICT,
@@ -47,8 +48,27 @@ class SuppliedModel(Scorer):
         )
 
     def predict(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        verdict = self._classify(F.coalesce(text, F.lit("")))
-        return rows.withColumn("verdict", verdict).select(*rows.columns, "verdict.*")
+        text = F.coalesce(text, F.lit(""))
+        if self._is_costly:
+            scored = self._classify_each_text_once(rows, text)
+        else:
+            scored = rows.withColumn("verdict", self._classify(text))
+        return scored.select(*rows.columns, "verdict.*")
+
+    def _classify_each_text_once(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Notes are copied forward, so many contexts repeat; a shuffle is cheaper than a rerun.
+
+        Tasks are sized by their number of texts, because by bytes alone each would take hours.
+        """
+        keyed = cut_lineage(rows.withColumn("digest", F.sha2(text, 256)))
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        verdicts = (
+            keyed.select("digest", text.alias("text"))
+            .distinct()
+            .repartition(max(n_cores, keyed.count() // _TEXTS_PER_TASK), "text")
+            .select("digest", self._classify("text").alias("verdict"))
+        )
+        return salted_join(keyed, cut_lineage(verdicts), "digest", "inner")
 
 
 def is_supplied_model(spark: SparkSession, path: str) -> bool:

@@ -7,7 +7,7 @@ telling contexts show new terms, and those count as known in the next iteration.
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions.arrays import using
@@ -67,7 +67,7 @@ def suggest_terms(
 
     ``score`` is the share of the word's occurrences that lie in telling contexts. Contexts tell
     regions apart poorly, so a word spelt like a known term, its ``similar_term``, is proposed under
-    that term's category. Any other gets the category with most weight in its contexts.
+    that term's category. Any other gets the category that its contexts mostly stand for.
     """
     uses = cut_lineage(word_contexts(notes))
     unknown = cut_lineage(_unknown_words(uses, rules, term_map))
@@ -98,59 +98,58 @@ def _unknown_words(uses: DataFrame, rules: RuleSet, term_map: TermMap) -> DataFr
         .withColumn("is_matched", computed_once(is_matched))
         .where("NOT is_matched")
         .join(listed, "word", "left_anti")
+        .drop("is_matched")
     )
 
 
 def _telling_contexts(uses: DataFrame, known: DataFrame, limits: Thresholds) -> DataFrame:
-    """Per telling context and category, the ``weight`` that the category's terms have in it."""
-    categories = known.groupBy("word").agg(F.collect_set("category1").alias("categories"))
-    # A term with several categories is shared between them; other words have a null category.
-    portion = 1 / F.greatest(F.size("categories"), F.lit(1))
-    in_context = Window.partitionBy("context")
+    """The telling contexts, each with the category whose terms fill it most often."""
+    categories = known.groupBy("word").agg(F.min("category1").alias("category1"))
     return (
         Lookup(categories, "word")
         .join(uses, "left")
-        .withColumn("category1", F.explode_outer("categories"))
         .groupBy("context", "category1")
-        .agg(F.sum(F.col("n") * portion).alias("n"), F.sum(portion).alias("n_words"))
-        .withColumn("n_seen", F.sum("n_words").over(in_context))
-        .where(F.isnotnull("category1"))
-        .withColumn("n_known", F.sum("n_words").over(in_context))
-        .withColumn("weight", F.col("n") / F.sum("n").over(in_context))
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_words"))
+        .groupBy("context")
+        .agg(
+            _commonest("category1").alias("category1"),
+            F.sum(F.when(F.isnotnull("category1"), F.col("n_words"))).alias("n_known"),
+            F.sum("n_words").alias("n_seen"),
+        )
         .where(F.col("n_known") >= limits.min_terms)
         .where(F.col("n_known") >= limits.min_share * F.col("n_seen"))
-        .select("context", "category1", "weight")
+        .select("context", "category1")
     )
 
 
 def _propose(
     uses: DataFrame, telling: DataFrame, candidates: DataFrame, limits: Thresholds
 ) -> DataFrame:
-    # Decimal sums do not depend on the order of the rows, so ties always fall the same way.
-    backing = F.sum((F.col("n") * F.col("weight")).cast("decimal(28, 6)"))
-
-    def best_backed(name: str) -> Column:
-        return F.min_by(name, F.when(F.isnotnull(name), F.struct(F.negative("backing"), name)))
-
+    """The candidates that stand in enough telling contexts, often enough."""
     return (
         Lookup(telling, "context")
         .join(uses, "inner")
         .groupingSets([("word", "category1"), ("word", "context")], "word", "category1", "context")
-        .agg(backing.alias("backing"))
+        .agg(F.sum("n").alias("n"))
         .groupBy("word")
         .agg(
-            best_backed("category1").alias("category1"),
-            F.sum(F.when(F.isnotnull("category1"), F.col("backing"))).alias("backing"),
+            _commonest("category1").alias("category1"),
+            _commonest("context").alias("usual_context"),
             F.count("context").alias("n_contexts"),
-            best_backed("context").alias("usual_context"),
+            F.sum(F.when(F.isnotnull("context"), F.col("n"))).alias("n_telling"),
         )
-        .join(candidates.select("word", "n_occurrences"), "word")
-        .withColumn("score", F.round("backing").cast("bigint") / F.col("n_occurrences"))
+        .join(candidates, "word")
+        .withColumn("score", F.col("n_telling") / F.col("n_occurrences"))
         .where((F.col("n_contexts") >= limits.min_contexts) & (F.col("score") >= limits.min_score))
-        .drop("backing")
+        .drop("n_telling")
     )
 
 
+def _commonest(name: str) -> Column:
+    """Aggregate to the column's non-null value with the greatest ``n``; ties go to the least."""
+    return F.min_by(name, F.when(F.isnotnull(name), F.struct(F.negative("n"), name)))
+
+
 def _categorize_by_spelling(found: DataFrame, term_map: TermMap, limits: Thresholds) -> DataFrame:
     terms = [pair.asDict() for pair in collect_bounded(term_map.pairs(), "terms")]
 

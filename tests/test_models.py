@@ -226,6 +226,23 @@ def test_a_supplied_model_scores_every_instance(spark, folder, awkward, small_la
     assert_same_rows(scored.select("instance_id", "marker_context"), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_costly_model_gives_repeated_texts_the_same_verdicts(
+    spark, data, folder, small_language_model, monkeypatch
+):
+    small_language_model.export(spark, folder.path)
+    in_place = SuppliedModel(spark, folder.path, CLASSES)
+    monkeypatch.setattr("chartsift.models.supplied.COSTLY_MODEL_BYTES", 0)
+    once_per_text = SuppliedModel(spark, folder.path, CLASSES)
+    snippets = data["mentions"].select("instance_id", "snippet")
+    one, other = (
+        model.score(snippets, "snippet").orderBy(snippets.columns).collect()
+        for model in (in_place, once_per_text)
+    )
+    assert [row[:3] for row in one] == [row[:3] for row in other]
+    assert [row.probability for row in one] == pytest.approx([row.probability for row in other])
+
+
 def test_a_bert_style_export_gets_its_special_tokens_within_the_limit(spark, folder):
     vocabulary = {"[UNK]": 0, "[CLS]": 1000, "[SEP]": 2000, "Qu": 1, "##ov": 2}
     tokenizer = Tokenizer(models.WordPiece(vocabulary))
