@@ -113,7 +113,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _save_annotations(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate the save requests and store the annotations and judgements among them."""
-    data, tables = Warehouse(spark, options.input), AnnotationTables(Folder(spark, options.review))
+    data = Warehouse(spark, options.input)
+    tables = AnnotationTables(Folder(spark, options.review) / "annotations")
     save_instances = tables.upsert_instances if options.corrections else tables.insert_instances
     save_instances(data["instance_saves"], data.codes())
     tables.append_patients(data["patient_saves"], data.codes())

@@ -26,24 +26,23 @@ _LETTERS_ONLY = bytes(byte if bytes([byte]).isalpha() else ord(" ") for byte in
 _PATTERNS_PER_AUTOMATON = 500
 
 
-def words_among(text: Column | str, vocabulary: Iterable[str]) -> Column:
-    """Each use of a word of the ``vocabulary``, as ``array<struct<word, position>>`` in text order.
+def words_among(text: Column | str, vocabulary: Sequence[str]) -> Column:
+    """Each use of a word of the ``vocabulary``, in order, as ``array<struct<word_no, position>>``.
 
-    Neighbouring words have consecutive positions. The array is empty for a null text.
+    ``word_no`` is the word's place in the vocabulary; neighbours in the text have consecutive
+    positions. The array is empty for a null text.
     """
-    listed = pa.array(sorted(set(vocabulary)), pa.large_string())
+    listed = pa.array(vocabulary, pa.large_string())
 
-    @F.arrow_udf("array<struct<word: string, position: int>>")
+    @F.arrow_udf("array<struct<word_no: int, position: int>>")
     def locate_words(texts: pa.Array) -> pa.Array:
         words = _split_words(texts)
-        kept = np.flatnonzero(pc.is_in(words.values, value_set=listed))
-        starts = words.offsets.to_numpy()
+        word_nos = pc.index_in(words.values, value_set=listed)
+        kept, starts = np.flatnonzero(word_nos.is_valid()), words.offsets.to_numpy()
         owners = np.searchsorted(starts, kept, side="right") - 1
-        located = {
-            "word": words.values.take(kept).cast(pa.string()),
-            "position": pa.array(kept - starts[owners], pa.int32()),
-        }
-        return as_lists(pa.record_batch(located).to_struct_array(), owners, len(texts))
+        positions = pa.array(kept - starts[owners], pa.int32())
+        located = pa.record_batch({"word_no": word_nos.take(kept), "position": positions})
+        return as_lists(located.to_struct_array(), owners, len(texts))
 
     return locate_words(text)
 

@@ -42,8 +42,7 @@ def phrase_hit_counts(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
     hits = (
         _search(notes, phrases)
         .withColumn("is_sole", F.size("phrases") == 1)
-        .select("note_id", "patient_id", "is_sole", F.explode("phrases").alias("phrase"))
-        .withColumn("phrase", F.array_join("phrase", " "))
+        .select("note_id", "patient_id", "is_sole", F.explode("phrases.phrase").alias("phrase"))
         .distinct()
     )
     names = [(" ".join(phrase),) for phrase in phrases]
@@ -70,32 +69,38 @@ def near_hits(
 
     def distance_from(first: Column, k: Column) -> Column:
         ahead = F.transform(steps, lambda step: F.get("keywords", k + step))
-        places = F.transform("phrase", lambda word: F.array_position(ahead["word"], word))
+        places = F.transform("word_nos", lambda wanted: F.array_position(ahead["word_no"], wanted))
         last = F.get(ahead, F.array_max(places).cast("int") - 1)
-        opens_phrase = F.array_contains("phrase", first["word"]) & (F.array_min(places) > 0)
+        opens_phrase = F.array_contains("word_nos", first["word_no"]) & (F.array_min(places) > 0)
         return F.when(opens_phrase, last["position"] - first["position"])
 
     return (
         _search(notes, [phrase for phrase in phrases if len(phrase) > 1])
-        .withColumn("phrase", F.explode("phrases"))
+        .select("note_id", "keywords", F.inline("phrases"))
         .withColumn("distance", computed_once(F.array_min(F.transform("keywords", distance_from))))
         .where(F.col("distance") <= max_distance)
-        .select("note_id", F.array_join("phrase", " ").alias("phrase"), "distance")
+        .select("note_id", "phrase", "distance")
         .distinct()
     )
 
 
 def _search(notes: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
-    """Add ``keywords``, the uses of the phrases' words, and ``phrases``, those that hit."""
-    by_first_word: dict[str, list[Phrase]] = {word: [] for phrase in phrases for word in phrase}
+    """Add ``keywords``, the uses of the phrases' words, and ``phrases``, those that hit.
+
+    Phrases are filed under their first word, so a note is checked only against those it begins.
+    """
+    vocabulary = sorted({word for phrase in phrases for word in phrase})
+    number_of = {word: number for number, word in enumerate(vocabulary)}
+    filed: list[list[dict]] = [[] for _ in vocabulary]
     for phrase in phrases:
-        by_first_word[phrase[0]].append(phrase)
-    phrases_of = constant(by_first_word, "map<string, array<array<string>>>")
+        word_nos = [number_of[word] for word in phrase]
+        filed[word_nos[0]].append({"phrase": " ".join(phrase), "word_nos": word_nos})
+    by_first_word = constant(filed, "array<array<struct<phrase: string, word_nos: array<int>>>>")
 
     def complete_phrases(found: Column) -> Column:
-        begun = F.flatten(F.transform(found, lambda word: F.try_element_at(phrases_of, word)))
-        return F.filter(begun, lambda phrase: F.size(F.array_except(phrase, found)) == 0)
+        begun = F.flatten(F.transform(found, lambda word_no: F.get(by_first_word, word_no)))
+        return F.filter(begun, lambda it: F.size(F.array_except(it["word_nos"], found)) == 0)
 
-    hitting = using(F.array_distinct("keywords.word"), complete_phrases)
-    located = notes.withColumn("keywords", words_among("note_text", by_first_word))
+    hitting = using(F.array_distinct("keywords.word_no"), complete_phrases)
+    located = notes.withColumn("keywords", words_among("note_text", vocabulary))
     return located.withColumn("phrases", computed_once(hitting))

@@ -77,7 +77,11 @@ def patient_sheet(
 
 def snippet_pages(mentions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The snippets behind each summary count, by instance, joined into pages with ``<hr>``."""
-    rows = mentions.select(*EVIDENCE_GROUP, "instance_id", "snippet").fillna({"snippet": MISSING})
+    rows = (
+        mentions.select(*EVIDENCE_GROUP, "instance_id", "snippet")
+        .dropna(subset=EVIDENCE_GROUP)
+        .fillna({"snippet": MISSING})
+    )
     in_order = F.sort_array(F.collect_list(F.struct("rn", "snippet")))["snippet"]
     paged = (
         part.groupBy(*EVIDENCE_GROUP, F.ceil(F.col("rn") / page_size).alias("page_no")).agg(
@@ -85,7 +89,7 @@ def snippet_pages(mentions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
             F.max("group_size").alias("total_snippets"),
             F.array_join(in_order, "<hr>").alias("page_text"),
         )
-        for part in number_within_groups(rows.dropna(), EVIDENCE_GROUP, ["instance_id", "snippet"])
+        for part in number_within_groups(rows, EVIDENCE_GROUP, ["instance_id", "snippet"])
     )
     return reduce(DataFrame.union, paged)
 

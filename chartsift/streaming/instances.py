@@ -68,7 +68,7 @@ class InstanceStream(FileStream):
             return
         if len(recorded_arrivals) >= MAX_LEDGER_PARTS:
             self.ledger.replace(self.ledger.read())
-        hits = rows.distinct().persist()
+        hits = rows.dropDuplicates(["note_id"]).persist()
         try:
             with logged_step(log, arrival):
                 recorded = self._recorded_among(hits.select("note_id"))

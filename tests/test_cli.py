@@ -7,6 +7,7 @@ from chartsift.jobs.batch import output_table
 from chartsift.jobs.review_store import AnnotationTables, ReviewTables
 from chartsift.plans.annotations_sql import VALID_PATIENT_SAVES
 from chartsift.plans.review_sql import CATEGORY_PIVOT
+from chartsift.sources.csv_files import write_csv
 from chartsift.sources.schemas import INSTANCES, SCORED_INSTANCES
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_same_rows
@@ -51,11 +52,17 @@ def test_streamed_output_without_scores_cannot_be_published(run, folder, data, a
 
 def test_saving_annotations(run, folder, awkward):
     run("save-annotations --corrections", "review")
-    tables = AnnotationTables(folder / "review")
+    tables = AnnotationTables(folder / "review" / "annotations")
     assert not tables.instances.read().isEmpty()
     assert_matches_sql(tables.patients.read(), VALID_PATIENT_SAVES, awkward)
 
 
+def test_loading_a_workbook(spark, folder, data):
+    write_csv(data["structured_origins"], f"{folder.path}/structured_origins.csv")
+    assert main(["load-workbook", "--workbook", folder.path, "--review", f"{folder.path}/out"]) == 0
+    assert_same_rows(spark.table("review_data.structured_origins"), data["structured_origins"])
+
+
 def test_a_query_is_written_as_parquet(run, spark, folder, awkward):
     run("query patient_category_pivot", "output")
     assert_matches_sql(spark.read.parquet((folder / "output").path), CATEGORY_PIVOT, awkward)
