@@ -27,26 +27,26 @@ _TOKEN = re.compile(
 )
 
 
-def required_anchors(pattern: str) -> tuple[str, ...]:
-    """Runs of lower-case letters of which every match of a valid pattern holds at least one.
+def anchor_sets(pattern: str) -> list[tuple[str, ...]]:
+    """Sets of lower-case letter runs; every match of a valid pattern holds a run from each set.
 
-    Case aside, a text without any of them cannot match. Where nothing can be promised, the only
-    anchor is the empty string, which every text holds.
+    Case aside, a text that lacks one of the sets cannot match. The set with the longest runs comes
+    first. Where nothing can be promised, the only anchor is the empty string, which any text holds.
     """
     tokens = [(token.lastgroup, token.group()) for token in _TOKEN.finditer(pattern)]
-    if any(kind == "unknown" for kind, _ in tokens):
-        return ("",)
-    return tuple(sorted(_group_anchors([("close", ")"), *reversed(tokens)]))) or ("",)
+    is_understood = all(kind != "unknown" for kind, _ in tokens)
+    found = _group_anchors([("close", ")"), *reversed(tokens)]) if is_understood else []
+    return [tuple(sorted(runs)) for runs in sorted(found, key=_shortest, reverse=True)] or [("",)]
 
 
-def _group_anchors(unread: list[tuple[str, str]]) -> set[str]:
-    """Pop tokens up to the end of the group; join the best anchors of each of its branches."""
+def _group_anchors(unread: list[tuple[str, str]]) -> list[set[str]]:
+    """Pop tokens up to the end of the group. Several branches give one set: the best of each."""
     branches: list[list[set[str]]] = [[]]
     spellings = {""}
     kind = None
     while kind != "close":
         kind, text = unread.pop()
-        inner = _group_anchors(unread) if kind in ("group", "lookaround") else set()
+        inner = _group_anchors(unread) if kind in ("group", "lookaround") else []
         longer = {spelling + text[0].lower() for spelling in spellings}
         if kind == "letter" and unread[-1][0] != "optional":
             spellings = longer
@@ -55,13 +55,15 @@ def _group_anchors(unread: list[tuple[str, str]]) -> set[str]:
             branches[-1].append(spellings)
         goes_on = kind == "optional_letter" and unread[-1][0] == "letter"
         spellings = spellings | longer if goes_on and len(spellings) < MAX_SPELLINGS else {""}
-        if kind == "group" and inner and unread[-1][0] != "optional":
-            branches[-1].append(inner)
+        if kind == "group" and unread[-1][0] != "optional":
+            branches[-1].extend(inner)
         elif kind == "either":
             branches.append([])
+    if len(branches) == 1:
+        return branches[0]
     if not all(branches):
-        return set()
-    return set().union(*(max(options, key=_shortest) for options in branches))
+        return []
+    return [set().union(*(max(sets, key=_shortest) for sets in branches))]
 
 
 def _shortest(anchors: set[str]) -> int:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from chartsift.functions.anchors import required_anchors
+from chartsift.functions.anchors import anchor_sets
 from chartsift.functions.arrays import using
 from chartsift.functions.columns import constant
 from chartsift.functions.text import is_blank, strip
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 USABLE = "usable"
 
-_RULE_TYPE = "struct<line_no: bigint, pattern: string, identifier: string, anchors: array<string>>"
+_RULE_FIELDS = "line_no: bigint, pattern: string, identifier: string, anchors: array<array<string>>"
 
 
 class Rule(NamedTuple):
@@ -34,7 +34,7 @@ class RuleSet:
 
     def __init__(self, rules: Iterable[Rule]):
         self._rules = sorted(rules)
-        self._anchors = [required_anchors(rule.pattern) for rule in self._rules]
+        self._anchors = [anchor_sets(rule.pattern) for rule in self._rules]
 
     @classmethod
     def from_lines(cls, lines: DataFrame, file_name: str = "rules") -> "RuleSet":
@@ -58,30 +58,30 @@ class RuleSet:
     @property
     def prefilters(self) -> list[str]:
         """Per rule, an RE2 pattern that is found in every lower-cased text the rule can match."""
-        return ["|".join(anchors) for anchors in self._anchors]
+        return ["|".join(anchors[0]) for anchors in self._anchors]
 
     def at(self, rule_no: Column | str) -> Column:
         """The rule at a position, as a struct of ``line_no``, ``pattern`` and ``identifier``."""
         return F.get(self._array, rule_no)
 
     def worth_trying(self, text: Column | str) -> Column:
-        """The array of the rules that have an anchor in a short text."""
+        """The array of the rules whose anchors are all in a short text."""
 
         def anchored_in(folded: Column) -> Column:
-            return F.filter(
-                self._array,
-                lambda rule: F.exists(rule["anchors"], lambda anchor: F.contains(folded, anchor)),
-            )
+            def is_held(runs: Column) -> Column:
+                return F.exists(runs, lambda run: F.contains(folded, run))
+
+            return F.filter(self._array, lambda rule: F.forall(rule["anchors"], is_held))
 
         return using(F.lower(text), anchored_in)
 
     @cached_property
     def _array(self) -> Column:
         described = [
-            {**rule._asdict(), "pattern": _guarded(rule.pattern, anchors), "anchors": anchors}
+            {**rule._asdict(), "pattern": _guarded(rule.pattern, anchors[0]), "anchors": anchors}
             for rule, anchors in zip(self._rules, self._anchors)
         ]
-        return constant(described, f"array<{_RULE_TYPE}>")
+        return constant(described, f"array<struct<{_RULE_FIELDS}>>")
 
 
 def check_rules(lines: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Rule files, keyword files and suggestions. All rules and notes here are made up for the tests."""
 
 import logging
+import random
+
+from pyspark.sql import functions as F
 
 from chartsift.functions.sentences import ABBREVIATION_AWARE
 from chartsift.operators.categories import TermMap
 from chartsift.operators.keywords import near_hits, parse_phrases
-from chartsift.operators.matching import term_matches
+from chartsift.operators.matching import note_sentences, sentence_matches, term_matches
 from chartsift.operators.rules import Rule, RuleSet, check_rules
 from chartsift.operators.suggestions import suggest_terms
 from chartsift.plans import lexicon
@@ -26,6 +29,10 @@ CHECKED_LINES = {
     "(tea)?@drink": ("(tea)?", "drink", "matches_empty"),
     "@drink": ("", "drink", "matches_empty"),
 }
+JAVA_SYNTAX = r"""
+    ? ?? ?+ * + {0} {0,1} {2} | ( ) ^ $ . ] } # \b \B \s* \R \1 \Q \E \x61 \0141 \pL \( [ab] [^a]
+    []a] [a[bc]] (abc) (?:bca|cab) (abc|) (?!abc) (?<=abc) (?>abc) (?<n>cab) (?i) (?x) (?iu) é 🙂
+""".split()
 
 
 def test_every_rule_line_gets_its_status(spark):
@@ -70,6 +77,24 @@ def test_a_guard_sees_a_title_only_if_the_splitter_knows_abbreviations(spark):
     assert_same_rows(term_matches(notes, rules, ABBREVIATION_AWARE).select("span_start"), [(26,)])
 
 
+def test_anchors_never_hide_a_match_of_any_java_pattern(spark):
+    draw, letters = random.Random(3), ["abc", "cab", "Bca", "a", "b", "C"]
+    patterns = ("".join(draw.choices(letters * 6 + JAVA_SYNTAX, k=4)) for _ in range(600))
+    lines = [("terms", k, f"{pattern}@any") for k, pattern in enumerate(patterns)]
+    rules = RuleSet.from_lines(frame(spark, "rule_lines", lines))
+    text_parts = [*letters, "ABC", "bca", " ", ". ", "\n", "é", "🙂", "]"]
+    notes = notes_of(spark, *("".join(draw.choices(text_parts, k=14)) for _ in range(100)))
+    every_rule = F.posexplode(F.lit([rule.pattern for rule in rules])).alias("rule_no", "pattern")
+    matches = F.explode(F.regexp_extract_all("sentence", "pattern", 0)).alias("raw_term")
+    expected = (
+        note_sentences(notes)
+        .select("*", every_rule)
+        .select("note_id", "sent_num", "rule_no", matches)
+        .where(F.col("raw_term").rlike(r"\S"))
+    )
+    assert_same_rows(sentence_matches(notes, rules).select(expected.columns), expected)
+
+
 def test_empty_matches_do_not_shift_the_offsets_after_an_emoji(spark):
     rules = RuleSet([Rule(1, r"(?=\S)(Quov)?", "place")])
     found = term_matches(notes_of(spark, "🙂🙂 Quov"), rules)

@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chartsift.functions.anchors import required_anchors
+from chartsift.functions.anchors import anchor_sets
 from chartsift.functions.arrays import last_where, running_totals
 from chartsift.functions.markers import highlighted, model_text, tokens
 from chartsift.functions.scanning import has_any, which_found
@@ -110,7 +110,12 @@ def test_abbreviations_yield_to_paragraphs_and_notes_but_not_to_wrapping():
     ],
 )
 def test_anchors(pattern, anchors):
-    assert required_anchors(pattern) == anchors
+    assert anchor_sets(pattern)[0] == anchors
+
+
+def test_a_pattern_needs_all_of_its_anchor_sets():
+    pattern = r"(?i)\b(velmoran|druvamese)\s+(summer\s+)?(wall clock)"
+    assert anchor_sets(pattern) == [("druvamese", "velmoran"), ("clock",), ("wall",)]
 
 
 @thorough
@@ -120,11 +125,11 @@ def test_every_match_holds_an_anchor(pattern):
         compiled = re.compile(pattern)
     except re.error:
         assume(False)
-    anchors, draw = required_anchors(pattern), random.Random(0)
+    required, draw = anchor_sets(pattern), random.Random(0)
     for _ in range(200):
         text = "".join(draw.choices(("abc", "cab", "bca", "ab", "a", "B", "c", " "), k=6))
         for match in compiled.finditer(text):
-            assert any(anchor in match.group().lower() for anchor in anchors)
+            assert all(any(run in match.group().lower() for run in runs) for runs in required)
 
 
 def test_patterns_are_found_in_any_case_and_beyond_one_automaton():
