@@ -104,11 +104,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the scored instances of the batch job's latest run into the review table."""
+    """Merge the batch job's scored instances into the review table."""
     data, tables = Warehouse(spark, options.input), ReviewTables(Folder(spark, options.review))
     tables.mentions.create_if_absent(data["mentions"])
     job = Folder(spark, options.job)
-    tables.publish(stored_output(job, None if options.all_runs else Run.latest(job)), data["notes"])
+    run = Run.latest(job) if options.latest_run else None
+    tables.publish(stored_output(job, run), data["notes"])
 
 
 def _save_annotations(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="interval such as '5 minutes'; by default run until done")
 
     publish = command("publish", _publish, "input", "job", "review")
-    publish.add_argument("--all-runs", action="store_true", help="publish earlier runs as well")
+    publish.add_argument("--latest-run", action="store_true", help="leave out earlier runs")
 
     command("load-workbook", _load_workbook, "workbook", "review")
     save = command("save-annotations", _save_annotations, "input", "review")

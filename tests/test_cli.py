@@ -31,13 +31,13 @@ def test_from_examples_to_the_review_table(run, folder, awkward, learn):
     run("annotate --batch-size 20", "resources", "model", "job")
     scored = output_table(folder / "job", SCORED_INSTANCES).read().dropna(subset="prediction")
     assert_same_rows(scored.select(INSTANCES.names), by_hand.job_output(awkward))
-    run("publish", "job", "review")
+    run("publish --latest-run", "job", "review")
     published = ReviewTables(folder / "review").mentions.read()
     assert scored.join(published, ["instance_id", "probability"], "left_anti").isEmpty()
 
     run("annotate", "resources", "model", "job")
+    run("publish --latest-run", "job", "review")
     run("publish", "job", "review")
-    run("publish --all-runs", "job", "review")
     assert_same_rows(ReviewTables(folder / "review").mentions.read(), published)
 
 
