@@ -68,14 +68,15 @@ class InstanceStream(FileStream):
             return
         if len(recorded_arrivals) >= MAX_LEDGER_PARTS:
             self.ledger.replace(self.ledger.read())
-        hits = rows.dropDuplicates(["note_id"]).persist()
+        # Cached before the shuffle, so that Spark can still merge a small arrival's partitions.
+        hits = rows.persist().dropDuplicates(["note_id"])
         try:
             with logged_step(log, arrival):
-                recorded = self._recorded_among(hits.select("note_id"))
+                recorded = self._recorded_among(rows.select("note_id"))
                 self.output.append(self.annotate(unprocessed(hits, recorded)), arrival)
                 self.ledger.append(unprocessed(hits.select(NOTE_LEDGER.names), recorded), arrival)
         finally:
-            hits.unpersist()
+            rows.unpersist()
 
     def _recorded_among(self, note_ids: DataFrame) -> DataFrame:
         """The ledger rows of these notes, so that an arrival need not shuffle the whole ledger.
@@ -84,4 +85,4 @@ class InstanceStream(FileStream):
         """
         id_range = note_ids.agg(F.min("note_id"), F.max("note_id")).first()
         nearby = self.ledger.read().where(F.col("note_id").between(*id_range))
-        return nearby.join(note_ids, "note_id", "left_semi")
+        return nearby.join(note_ids.distinct(), "note_id", "left_semi")
