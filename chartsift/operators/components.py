@@ -75,15 +75,19 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every id straight to the least one that the links near it connect it with."""
-    for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_SHORTCUT)):
-        ids = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        nodes, roots = (pc.index_in(column, ids).to_numpy() for column in batch.columns)
-        least = np.arange(len(ids))
-        while (least[nodes] != least[roots]).any():
-            ends = least[nodes], least[roots]
-            np.minimum.at(least, np.maximum(*ends), np.minimum(*ends))
-            while (least != least[least]).any():
-                least = least[least]
-        linked = np.flatnonzero(least != np.arange(len(ids)))
-        yield pa.record_batch([ids.take(linked), ids.take(least[linked])], schema=batch.schema)
+    for near in batched(batches, _BATCHES_PER_SHORTCUT):
+        yield as_stars(pa.concat_batches(near))
+
+
+def as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Link every id of a batch straight to the least one that the batch connects it with."""
+    ids = pc.unique(pa.concat_arrays(links.columns)).sort()
+    nodes, roots = (pc.index_in(column, ids).to_numpy() for column in links.columns)
+    least = np.arange(len(ids))
+    while (least[nodes] != least[roots]).any():
+        ends = least[nodes], least[roots]
+        np.minimum.at(least, np.maximum(*ends), np.minimum(*ends))
+        while (least != least[least]).any():
+            least = least[least]
+    linked = np.flatnonzero(least != np.arange(len(ids)))
+    return pa.record_batch([ids.take(linked), ids.take(least[linked])], schema=links.schema)
