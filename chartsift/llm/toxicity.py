@@ -31,7 +31,7 @@ STEM_LENGTHS = 3, 4, 5, 6, 7, WINDOW + 1
 # What training holds outside Spark, whatever the size of its input.
 MAX_STEMS = 20_000
 MAX_WORDS_PER_ROUND = 2_000
-SENTENCES_PER_TOXIC_DOCUMENT = 3
+SENTENCES_PER_TOXIC_DOCUMENT = 10
 
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _FINDINGS = "word string, margin double, hits double, n_words bigint"
@@ -95,15 +95,18 @@ def label_sentences(docs: DataFrame) -> DataFrame:
     """Labelled sentences from distinct labelled documents.
 
     All sentences of a clean document are clean. A toxic document gives the few sentences whose
-    words are most peculiar to toxic documents; its other sentences stay unlabelled.
+    words are most peculiar to toxic documents, provided that they surely double the odds. Its other
+    sentences stay unlabelled, and so do all those of a document that was labelled in error.
     """
+    n_toxic, n_docs = docs.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
+    doubled_odds = F.lit(2 * n_toxic / max(n_docs + n_toxic, 1))
     sentence = F.explode(F.split("text", _SENTENCE_END)).alias("text")
     keyed = docs.withColumn("document", F.xxhash64("text"))
     sentences = keyed.select("document", sentence, "toxic")
     evidence = _findings(docs.sparkSession, _stem_evidence(docs)).margin
     strongest_first = Window.partitionBy("document").orderBy(F.desc("evidence"), "text")
     is_telling = (F.row_number().over(strongest_first) <= SENTENCES_PER_TOXIC_DOCUMENT) & (
-        F.col("evidence") >= 0.75 * F.first("evidence").over(strongest_first)
+        F.col("evidence") >= F.greatest(0.6 * F.first("evidence").over(strongest_first), doubled_odds)
     )
     toxic = sentences.where("toxic = 1").withColumn("evidence", evidence)
     toxic = toxic.withColumn("is_telling", is_telling).where("is_telling")
