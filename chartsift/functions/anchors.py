@@ -13,11 +13,11 @@ _TOKEN = re.compile(
     | (?P<optional>(?:[?*]|\{0+(?:,\d*)?\})[?+]?)
     | (?P<repeated>(?:\+|\{\d+(?:,\d*)?\})[?+]?)
     | (?P<lookaround>\(\?<?[=!])
-    | (?P<group>\((?!\?)|\(\?[idms-]*:|\(\?>|\(\?<[A-Za-z0-9]+>)
+    | (?P<group>\((?!\?)|\(\?[idmsuU-]*:|\(\?>|\(\?<[A-Za-z0-9]+>)
     | (?P<close>\))
     | (?P<either>\|)
     | (?P<other>
-          \(\?[idms-]*\)
+          \(\?[idmsuU-]*\)
         | \[\^?+(?:[^\[\]\\]|\\[^Qc])+\]
         | \\(?:[bBdDsSwWhHvVRAzZGtnrf]|[pP]\{\w+\}|[^A-Za-z0-9])
         | [^\\\[({])
@@ -25,6 +25,10 @@ _TOKEN = re.compile(
     """,
     re.VERBOSE | re.DOTALL,
 )
+_QUOTATION_OR_ESCAPE = re.compile(r"\\Q(.*?)(?:\\E|\Z)|\\.", re.DOTALL)
+_UNICODE_FLAG = re.compile(r"\(\?[a-z]*[uU]")
+# Under Unicode case folding these also match letters beyond ASCII, such as the Kelvin sign.
+_WIDELY_FOLDED = "iksIKS"
 
 
 def anchor_sets(pattern: str) -> list[tuple[str, ...]]:
@@ -33,12 +37,22 @@ def anchor_sets(pattern: str) -> list[tuple[str, ...]]:
     Case aside, a text that lacks one of the sets cannot match. The set with the longest runs comes
     first. Where nothing can be promised, the only anchor is the empty string, which any text holds.
     """
-    tokens = [(token.lastgroup, token.group()) for token in _TOKEN.finditer(pattern)]
+    pattern = _QUOTATION_OR_ESCAPE.sub(_unquoted, pattern)
+    unsure = _WIDELY_FOLDED if _UNICODE_FLAG.search(pattern) else ""
+    tokens = [
+        ("other" if token[0][0] in unsure else token.lastgroup, token[0])
+        for token in _TOKEN.finditer(pattern)
+    ]
     is_understood = all(kind != "unknown" for kind, _ in tokens)
     found = _group_anchors([("close", ")"), *reversed(tokens)]) if is_understood else []
     return [tuple(sorted(runs)) for runs in sorted(found, key=_shortest, reverse=True)] or [("",)]
 
 
+def _unquoted(found: re.Match) -> str:
+    """A quotation as its letters, with an escaped dot standing in for every other character."""
+    return found[0] if found[1] is None else re.sub("[^A-Za-z]", r"\\.", found[1])
+
+
 def _group_anchors(unread: list[tuple[str, str]]) -> list[set[str]]:
     """Pop tokens up to the end of the group. Several branches give one set: the best of each."""
     branches: list[list[set[str]]] = [[]]

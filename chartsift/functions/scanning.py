@@ -14,7 +14,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions.shipping import ship_with_tasks
@@ -47,15 +47,15 @@ def words_among(text: Column | str, vocabulary: Sequence[str]) -> Column:
     return locate_words(text)
 
 
-def words_matching(text: Column | str, patterns: Iterable[str]) -> Column:
-    """The text's words that hold one of the patterns, repeats included; empty for a null text."""
-    listed = sorted(set(patterns))
+def vocabulary(rows: DataFrame, text: str) -> DataFrame:
+    """Each distinct ``word`` of a text column. Repeats are dropped batch by batch first."""
 
-    @F.arrow_udf("array<string>")
-    def find_words(texts: pa.Array) -> pa.Array:
-        return _words_matching(texts, listed)
+    def distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            words = pc.unique(_split_words(batch[text]).values)
+            yield pa.record_batch({"word": words.filter(pc.not_equal(words, "")).cast(pa.string())})
 
-    return find_words(text)
+    return rows.select(text).mapInArrow(distinct_words, "word string").distinct()
 
 
 def patterns_found(text: Column | str, patterns: Sequence[str]) -> Column:
@@ -78,9 +78,10 @@ def has_any(texts: pa.Array, patterns: Sequence[str]) -> np.ndarray:
 
 
 def which_found(texts: pa.Array, patterns: Sequence[str]) -> pa.ListArray:
-    """For each text, the positions of the patterns that it holds."""
-    # Reduced to the words that matter, the texts have only a few distinct values.
-    reduced = pc.binary_join(_words_matching(texts, patterns), " ").dictionary_encode()
+    """For each text, the positions of the patterns that it holds. All hold an empty pattern."""
+    # Reduced to the words that the other patterns match, the texts have few distinct values.
+    telling = _words_matching(texts, [pattern for pattern in patterns if pattern])
+    reduced = pc.binary_join(telling, " ").dictionary_encode()
     found = np.zeros((len(reduced.dictionary), len(patterns)), bool)
     for position, pattern in enumerate(patterns):
         found[:, position] = has_match(reduced.dictionary, pattern)

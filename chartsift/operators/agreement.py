@@ -1,15 +1,16 @@
 """How far annotators agree, and what to believe where they do not."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartsift.functions.measures import count_product, kappa
 from chartsift.operators.annotations import SAVE_ORDER, valid_instance_saves
 from chartsift.operators.codes import CodeLists
-from chartsift.operators.lookups import Lookup, Salting
+from chartsift.operators.lookups import Lookup, Salting, salted_join
 from chartsift.sources.workspace import cut_lineage
 
 CONSENSUS_PASSES = 10
+VOTES_PER_SALT = 64
 
 
 def votes(saves: DataFrame, codes: CodeLists) -> DataFrame:
@@ -26,34 +27,31 @@ def votes(saves: DataFrame, codes: CodeLists) -> DataFrame:
 def pairwise_agreement(cast_votes: DataFrame) -> DataFrame:
     """Shared instances, agreements and Cohen's kappa for each two annotators who ever met.
 
-    An instance's ballot lists its votes, one per annotator. Instances with the same ballot are
-    counted first, so annotators are paired once per distinct ballot rather than once per instance,
-    and no ballot gives more pairs than the result has rows.
+    Votes are joined with the other votes on their instance. An instance with many is salted, so
+    that each share of its votes meets a copy of all of them in another task.
     """
-    ballot = F.sort_array(F.collect_list(F.struct("annotator", "vote")))
-    later_votes = F.slice("ballot", F.col("place") + 2, F.size("ballot"))
-    pairs = (
-        cast_votes.groupBy("instance_id")
-        .agg(ballot.alias("ballot"))
-        .groupBy("ballot")
-        .agg(F.count("*").alias("n"))
-        .select("*", F.posexplode("ballot").alias("place", "a"))
-        .select("n", "a", F.explode(later_votes).alias("b"))
-    )
-    nothing = F.lit(0).cast("bigint")
-    both_votes = F.stack(F.lit(2), "a.vote", "n", nothing, "b.vote", nothing, "n")
+    cast_votes = cut_lineage(cast_votes)
+    n_salts = F.ceil(F.col("count") / VOTES_PER_SALT)
+    shared_instances = cast_votes.groupBy("instance_id").count().where("count > 1")
+    shared = salted_join(cast_votes, shared_instances, "instance_id", "inner")
+    # Spark would size the tasks by their input, which says little about their pairs.
+    n_tasks = int(cast_votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["instance_id", "salt"]
+
+    def side(name: str, salt: Column) -> DataFrame:
+        salted = shared.select("instance_id", salt, "annotator", "vote")
+        return salted.toDF(*key, f"annotator_{name}", f"vote_{name}").repartition(n_tasks, *key)
+
     per_class = (
-        pairs.select(
-            F.col("a.annotator").alias("annotator_a"),
-            F.col("b.annotator").alias("annotator_b"),
-            (F.col("a.vote") == F.col("b.vote")).cast("int").alias("agree"),
-            both_votes.alias("vote", "by_a", "by_b"),
-        )
+        side("a", F.pmod(F.xxhash64("annotator"), n_salts))
+        .join(side("b", F.explode(F.sequence(F.lit(0), n_salts - 1))), key)
+        .where("annotator_a < annotator_b")
+        .selectExpr("*", "stack(2, vote_a, true, vote_b, false) AS (vote, is_by_a)")
         .groupBy("annotator_a", "annotator_b", "vote")
         .agg(
-            F.sum("by_a").alias("shared"),
-            F.sum(F.col("by_a") * F.col("agree")).alias("agreed"),
-            count_product(F.sum("by_a"), F.sum("by_b")).alias("chance"),
+            F.count_if("is_by_a").alias("shared"),
+            F.count_if(F.expr("is_by_a AND vote_a = vote_b")).alias("agreed"),
+            count_product(F.count_if("is_by_a"), F.count_if(~F.col("is_by_a"))).alias("chance"),
         )
     )
     return per_class.groupBy("annotator_a", "annotator_b").agg(

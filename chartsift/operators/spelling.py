@@ -1,58 +1,63 @@
 """Words in the notes that are near misses of known terms."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.functions.columns import constant
-from chartsift.functions.scanning import words_matching
-from chartsift.sources.frames import collect_bounded
+from chartsift.functions.scanning import vocabulary
+from chartsift.functions.text import words
+from chartsift.operators.lookups import Lookup
+from chartsift.sources.workspace import cut_lineage
 
 MIN_TERM_LENGTH = 6
 MAX_EDITS = 2
 
 
-def near_miss_patterns(term: str, edits: int = MAX_EDITS) -> set[str]:
-    """Regexes that together match the words within ``edits`` of the term.
-
-    An edit is an optional letter, put in place of one of the term's letters or between two.
-    """
-    forms = {term}
-    for _ in range(edits):
-        forms = {
-            f"{form[:k]}?{form[k + replaced :]}"
-            for form in forms
-            for k in range(len(form) + 1)
-            for replaced in (0, 1)
-        }
-    return {f"^{form.replace('?', '[a-z]?')}$" for form in forms}
-
-
 def spelling_variants(notes: DataFrame, term_categories: DataFrame) -> DataFrame:
     """Unlisted words one or two edits from a longer one-word term, with how often they occur.
 
-    Words that are near no term are dropped during the scan; edit distances are computed only for
-    the distinct words that remain.
+    One scan gathers the distinct words, and a second counts those that proved to be near misses.
     """
-    entries = collect_bounded(term_categories.select("norm_term").dropna(), "terms")
-    listed = sorted({term for (term,) in entries})
-    known = [term for term in listed if re.fullmatch(f"[a-z]{{{MIN_TERM_LENGTH},}}", term)]
-    patterns = (pattern for term in known for pattern in near_miss_patterns(term))
-
-    def compared_with(term: Column) -> Column:
-        # Beyond the threshold the distance is given as -1.
-        distance = F.levenshtein("word", term, MAX_EDITS)
-        return F.struct(term.alias("norm_term"), distance.alias("distance"))
-
-    distances = F.transform(constant(known, "array<string>"), compared_with)
-    occurrences = F.posexplode(words_matching("note_text", patterns)).alias("occurrence", "word")
+    variants = cut_lineage(near_misses(vocabulary(notes, "note_text"), term_categories))
+    uses = notes.select("note_id", F.posexplode(words("note_text")).alias("position", "word"))
     return (
-        notes.select("note_id", occurrences)
-        .where(~F.array_contains(constant(listed, "array<string>"), F.col("word")))
+        Lookup(variants.select("word").distinct(), "word")
+        .join(uses, "left_semi")
         .distinct()
         .groupBy("word")
         .agg(F.count_distinct("note_id").alias("n_notes"), F.count("*").alias("n_occurrences"))
-        .select("word", F.inline(distances), "n_notes", "n_occurrences")
-        .where("distance > 0")
+        .join(variants, "word")
+        .select(*variants.columns, "n_notes", "n_occurrences")
     )
+
+
+def near_misses(distinct_words: DataFrame, term_categories: DataFrame) -> DataFrame:
+    """Each unlisted ``word`` with every ``norm_term`` close to it, and their ``distance``.
+
+    Two words within two edits become equal when at most two letters are deleted from each. So they
+    are joined on such shortened forms, and only the pairs that meet have their distance computed.
+    """
+    listed = term_categories.select("norm_term").distinct()
+    known = listed.where(F.col("norm_term").rlike(rf"\A[a-z]{{{MIN_TERM_LENGTH},}}\z"))
+    longest = known.agg(F.max(F.length("norm_term"))).first()[0] or 0
+    could_be_close = F.length("word").between(MIN_TERM_LENGTH - MAX_EDITS, longest + MAX_EDITS)
+    return (
+        distinct_words.where(could_be_close)
+        .join(listed.toDF("word"), "word", "left_anti")
+        .select("word", _shortened_forms("word"))
+        .join(known.select("norm_term", _shortened_forms("norm_term")), "form")
+        .select("word", "norm_term", F.levenshtein("word", "norm_term").alias("distance"))
+        .where(F.col("distance") <= MAX_EDITS)
+        .distinct()
+    )
+
+
+def _shortened_forms(word: str) -> Column:
+    def less_a_letter(form: Column) -> Column:
+        # The last place lies past the end, which keeps the form itself.
+        places = F.sequence(F.lit(0), F.length(form))
+        return F.transform(places, lambda k: F.concat(F.left(form, k), F.substr(form, k + 2)))
+
+    forms = F.array(word)
+    for _ in range(MAX_EDITS):
+        forms = F.array_distinct(F.flatten(F.transform(forms, less_a_letter)))
+    return F.explode(forms).alias("form")

@@ -6,19 +6,21 @@ telling contexts show new terms, and those count as known in the next iteration.
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions.arrays import using
-from chartsift.functions.columns import computed_once, constant
+from chartsift.functions.columns import computed_once
+from chartsift.functions.sentences import PLAIN
 from chartsift.operators.categories import TermMap
 from chartsift.operators.lookups import Lookup
-from chartsift.operators.matching import note_sentences
 from chartsift.operators.rules import RuleSet
-from chartsift.sources.frames import collect_bounded
 from chartsift.sources.workspace import cut_lineage
 
+_PIECE_LETTERS = 3
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -36,11 +38,13 @@ class Thresholds:
     min_contexts: int = 3
     min_score: float = 0.35
     max_edit_share: float = 0.35
-    max_iterations: int = 3
 
 
 def word_contexts(notes: DataFrame) -> DataFrame:
-    """How often, ``n``, each ``word`` fills each ``context``: two words before it and one after."""
+    """How often, ``n``, each ``word`` fills each ``context``: two words before it and one after.
+
+    Only counts are shuffled. A repeated row counts again, as a note that was copied forward does.
+    """
 
     def slots(words: Column) -> Column:
         def slot(word: Column, k: Column) -> Column:
@@ -49,14 +53,11 @@ def word_contexts(notes: DataFrame) -> DataFrame:
 
         return F.transform(words, slot)
 
-    # Notes are full of stock phrases, so equal sentences are counted before they are taken apart.
     return (
-        note_sentences(notes)
-        .groupBy("sentence")
-        .count()
-        .select("count", F.inline(using(_words("sentence"), slots)))
+        notes.select(F.inline(PLAIN.sentences("note_text")))
+        .select(F.inline(using(_words("sentence"), slots)))
         .groupBy("word", "context")
-        .agg(F.sum("count").alias("n"))
+        .agg(F.count("*").alias("n"))
     )
 
 
@@ -67,13 +68,14 @@ def suggest_terms(
 
     ``score`` is the share of the word's occurrences that lie in telling contexts. Contexts tell
     regions apart poorly, so a word spelt like a known term, its ``similar_term``, is proposed under
-    that term's category. Any other gets the category that its contexts mostly stand for.
+    that term's category. Any other gets the category that its contexts mostly stand for. The search
+    goes on until an iteration finds nothing.
     """
     uses = cut_lineage(word_contexts(notes))
     unknown = cut_lineage(_unknown_words(uses, rules, term_map))
     known = term_map.pairs().withColumnRenamed("norm_term", "word")
     proposals = []
-    for iteration in range(1, limits.max_iterations + 1):
+    for iteration in count(1):
         telling = cut_lineage(_telling_contexts(uses, known, limits))
         candidates = unknown.join(known, "word", "left_anti")
         found = cut_lineage(_propose(uses, telling, candidates, limits))
@@ -151,19 +153,32 @@ def _commonest(name: str) -> Column:
 
 
 def _categorize_by_spelling(found: DataFrame, term_map: TermMap, limits: Thresholds) -> DataFrame:
-    terms = [pair.asDict() for pair in collect_bounded(term_map.pairs(), "terms")]
-
-    def compared_with(known: Column) -> Column:
-        term = known["norm_term"]
-        edit_share = F.levenshtein("word", term) / F.greatest(F.length(term), F.lit(1))
-        return F.struct(edit_share.alias("edit_share"), known.alias("known"))
+    """Cut into one more part than it may take edits, a term has a part that survives in the word.
 
-    known_terms = constant(terms, "array<struct<norm_term: string, category1: string>>")
-    nearest = F.array_min(F.transform(known_terms, compared_with))
-    similar = F.when(F.col("nearest.edit_share") <= limits.max_edit_share, F.col("nearest.known"))
+    So words meet only the terms with which they share the beginning of such a part.
+    """
+    length = F.length("norm_term")
+    n_parts = F.floor(length * limits.max_edit_share) + 1
+
+    def piece_of_term(k: Column) -> Column:
+        start, end = (F.floor(length * place / n_parts) for place in (k, k + 1))
+        return F.substr("norm_term", start + 1, F.least(end - start, F.lit(_PIECE_LETTERS)))
+
+    def pieces_of_word(start: Column) -> Column:
+        return F.array(*(F.substr("word", start, F.lit(n + 1)) for n in range(_PIECE_LETTERS)))
+
+    term_pieces = F.transform(F.sequence(F.lit(0), n_parts - 1), piece_of_term)
+    word_pieces = F.flatten(F.transform(F.sequence(F.lit(1), F.length("word")), pieces_of_word))
+    nearest = (
+        found.select("word", F.explode(F.array_distinct(word_pieces)).alias("piece"))
+        .join(term_map.pairs().withColumn("piece", F.explode(term_pieces)), "piece")
+        .withColumn("edit_share", F.try_divide(F.levenshtein("word", "norm_term"), length))
+        .where(F.col("edit_share") <= limits.max_edit_share)
+        .groupBy("word")
+        .agg(F.min(F.struct("edit_share", "norm_term", "category1")).alias("nearest"))
+    )
     return (
-        found.withColumn("nearest", nearest)
-        .withColumn("category1", F.coalesce(similar["category1"], "category1"))
-        .withColumn("similar_term", similar["norm_term"])
-        .drop("nearest")
+        found.join(nearest, "word", "left")
+        .withColumn("category1", F.coalesce("nearest.category1", "category1"))
+        .select(*found.columns, F.col("nearest.norm_term").alias("similar_term"))
     )

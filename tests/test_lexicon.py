@@ -2,6 +2,7 @@
 
 import logging
 import random
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from chartsift.operators.categories import TermMap
 from chartsift.operators.keywords import near_hits, parse_phrases
 from chartsift.operators.matching import note_sentences, sentence_matches, term_matches
 from chartsift.operators.rules import Rule, RuleSet, check_rules
-from chartsift.operators.suggestions import suggest_terms
+from chartsift.operators.spelling import spelling_variants
+from chartsift.operators.suggestions import Thresholds, suggest_terms
 from chartsift.plans import lexicon
 from chartsift.sources.lexicon_files import read_lines
 from tests import by_hand
@@ -128,6 +130,35 @@ def test_suggestions_build_on_earlier_ones(spark):
     assert_same_rows(found.select("iteration", "word", "category1"), expected)
 
 
+def test_suggestions_go_on_until_none_is_left(spark):
+    chain = [letter * 5 for letter in "abcdefgh"]
+    uses = [(k, word, ending) for k in range(5) for word in chain[k : k + 4] for ending in "xyz"]
+    notes = notes_of(spark, *(f"{'q' * (k + 1)} {word} {ending}." for k, word, ending in uses))
+    known = frame(spark, "term_categories", [(term, "Broad", None, None) for term in chain[:3]])
+    found = suggest_terms(notes, RuleSet([]), TermMap(known), Thresholds(min_score=0.2))
+    assert_same_rows(found.select("iteration", "word"), enumerate(chain[3:], 1))
+
+
+def test_both_word_reports_take_a_very_long_term_map(spark):
+    filler = ("".join(letters) for letters in product("bcdfghj", repeat=6))
+    terms = [(term, "Broad", None, None) for term in (*filler, "velmoran", "alpan", "betan")]
+    entries = frame(spark, "term_categories", terms)
+    uses = "Is {} too.", "A {} man.", "In {} now."
+    words = "velmoran", "alpan", "betan", "velmorian"
+    notes = notes_of(spark, *(use.format(word) for use in uses for word in words))
+    assert len(terms) > 100_000
+    assert_same_rows(spelling_variants(notes, entries), [("velmorian", "velmoran", 1, 3, 3)])
+    found = suggest_terms(notes, RuleSet([]), TermMap(entries))
+    assert_same_rows(found.select("word", "similar_term"), [("velmorian", "velmoran")])
+
+
+def test_a_rule_with_unicode_case_folding_or_a_quotation_keeps_its_prefilter(spark):
+    rules = RuleSet([Rule(1, "(?iu)kelmoris", "folded"), Rule(2, r"\QQuov (1)\E", "quoted")])
+    assert rules.prefilters == ["elmor", "quov"]
+    notes = notes_of(spark, "\u212aELMOR\u0131\u017f", "Quov (1)", "Quov 1")
+    assert_same_rows(term_matches(notes, rules).select("instance_id"), [("0_0_7",), ("1_0_7",)])
+
+
 def test_suggestions_recover_terms_that_were_held_out(spark, sample_data):
     held_out = {"velmoran", "tessuvan", "druvamese"}
     rules = RuleSet(

@@ -105,8 +105,8 @@ def test_abbreviations_yield_to_paragraphs_and_notes_but_not_to_wrapping():
         (r"(?<!harbour\s)quov", ("quov",)),
         (r"quov|\d+", ("",)),
         (r"(?x) q u o v  # not this", ("",)),
-        (r"(?iu)kaldiru", ("",)),
-        (r"\Qquov\E?", ("",)),
+        (r"(?iu)kaldiru", ("ald",)),
+        (r"\Qquov\E?", ("quo",)),
     ],
 )
 def test_anchors(pattern, anchors):
