@@ -1,17 +1,29 @@
 """What all the streams share: the file source, stored progress, and sinks that bear replays."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chartsift.sources.folders import Folder
-from chartsift.sources.tables import Table
+from chartsift.sources.frames import local_frame
+from chartsift.sources.schemas import conform
 
 MAX_ARRIVAL_BYTES = 256 << 30
+# No row is dropped as late, so every key is remembered. RocksDB keeps them off the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_MANIFEST = "_buckets.json"
 
 
 class FileStream(ABC):
@@ -29,13 +41,14 @@ class FileStream(ABC):
         reader = self.folder.spark.readStream.schema(self.schema)
         files = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(files.parquet(inbox))
             .writeStream.outputMode("update")
             .foreachBatch(lambda rows, number: self.store(rows, f"arrival-{number:08d}"))
             .trigger(**trigger)
-            .start(checkpointLocation=(self.folder / "progress").path)
         )
+        with _defaults(self.folder.spark, STATE_STORE):
+            return writer.start(checkpointLocation=(self.folder / "progress").path)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -62,24 +75,70 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 class RunningSummary:
-    """A stored summary that arrivals are merged into by key.
+    """A stored table with one row per ``key``, which arrivals are merged into.
 
-    ``merge`` reduces rows to one per key and can be applied to its own results. An arrival writes
-    only the keys that it touches, so its cost does not grow with the table; reading merges these
-    changes in, and every ``fold_after`` arrivals they are folded into the table for good.
+    ``merge`` reduces rows to one per key and can be applied to its own results. The table lies in
+    buckets by a hash of the key. An arrival writes anew just the buckets that it touches, and then
+    a manifest of where every bucket lies. ``n_buckets`` is fixed by the first arrival.
     """
 
-    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], fold_after: int = 32):
-        self.table = table
-        self.merge = merge
-        self.fold_after = fold_after
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        n_buckets: int | None = None,
+    ):
+        self.folder, self.schema, self.key, self.merge = folder, schema, key, merge
+        self._n_buckets = n_buckets or int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def update(self, rows: DataFrame, arrival: str) -> None:
-        parts = self.table.paths()
-        # A replayed arrival must find its earlier part still standing, to take its place.
-        if len(parts) >= self.fold_after and arrival not in parts:
-            self.table.replace(self.read())
-        self.table.append(self.merge(rows), arrival)
+        manifest = self._manifest()
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(manifest["n_buckets"])).cast("string")
+        changes = conform(self.merge(rows), self.schema).persist()
+        try:
+            # A replay is computed too, since the stream's state moves on only if it is.
+            touched = {number for (number,) in changes.select(bucket).distinct().collect()}
+            if manifest["arrival"] == arrival:
+                return
+            stored = self._read([path for k, path in self.paths().items() if k in touched])
+            merged = conform(self.merge(changes.union(stored)), self.schema)
+            version = self.folder.next_version()
+            by_bucket = merged.withColumn("bucket", bucket).repartition("bucket")
+            by_bucket.write.parquet(version.path, partitionBy="bucket")
+        finally:
+            changes.unpersist()
+        manifest["buckets"] |= dict.fromkeys(touched, version.name)
+        version.write_file(_MANIFEST, json.dumps(manifest | {"arrival": arrival}))
+
+    def paths(self) -> dict[str, str]:
+        """The Parquet folders that make up the table now, by bucket."""
+        buckets = self._manifest()["buckets"].items()
+        return {k: f"{self.folder.path}/{version}/bucket={k}" for k, version in buckets}
 
     def read(self) -> DataFrame:
-        return self.merge(self.table.read())
+        return self._read(list(self.paths().values()))
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return local_frame(self.folder.spark, [], self.schema)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
+    def _manifest(self) -> dict:
+        if version := self.folder.latest_version(_MANIFEST):
+            return json.loads(version.read_file(_MANIFEST, 1 << 30))
+        return {"arrival": None, "n_buckets": self._n_buckets, "buckets": {}}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session does not make itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

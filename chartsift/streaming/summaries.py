@@ -47,7 +47,9 @@ class PatientCountStream(FileStream):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.summary = RunningSummary(Table(folder / "counts", PATIENT_COUNTS), self._merge)
+        self.summary = RunningSummary(
+            folder / "counts", PATIENT_COUNTS, EVIDENCE_GROUP, self._merge
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Every row adds to the row count, but only an instance's first row to the instance count.
@@ -77,7 +79,9 @@ class AnnotationStream(FileStream):
     def __init__(self, folder: Folder, codes: CodeLists):
         super().__init__(folder)
         self.codes = codes
-        self.summary = RunningSummary(Table(folder / "latest", LATEST_ANNOTATIONS), self._merge)
+        self.summary = RunningSummary(
+            folder / "latest", LATEST_ANNOTATIONS, ["instance_id"], self._merge
+        )
         self._refused = Table(folder / "refused", declare(INSTANCE_SAVES, outcome=TEXT))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ class DailyHitStream(FileStream):
     def __init__(self, folder: Folder, phrases: Sequence[Phrase]):
         super().__init__(folder)
         self.phrases = phrases
-        self.summary = RunningSummary(Table(folder / "counts", DAILY_COUNTS), self._merge)
+        self.summary = RunningSummary(folder / "counts", DAILY_COUNTS, ["load_day"], self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A note stands for itself and, if it is a hit, for its patient's day. One state store

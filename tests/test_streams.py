@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from chartsift.operators.extraction import review_snippets
 from chartsift.plans.annotations_sql import LATEST_ANNOTATIONS, SAVE_OUTCOMES, VALID_INSTANCE_SAVES
 from chartsift.sources.schemas import LONG, declare
-from chartsift.sources.tables import Table
 from chartsift.streaming.base import RunningSummary
 from chartsift.streaming.instances import InstanceStream
 from chartsift.streaming.summaries import AnnotationStream, DailyHitStream, PatientCountStream
@@ -35,7 +34,10 @@ def deliver(awkward, tmp_path):
 
 @pytest.fixture
 def feed(deliver):
-    """Streams a table in three arrivals, each to a new query, and has the second one replayed."""
+    """Streams a table in three arrivals, each to a new query, and has the second one replayed.
+
+    After each, a summary's files must hold every key once, and its seen keys lie in RocksDB.
+    """
 
     def feed_table(name, new_stream):
         for number in range(3):
@@ -46,6 +48,10 @@ def feed(deliver):
                 for commit in Path(stream.folder.path).glob("progress/commits/*1*"):
                     commit.unlink()
                 new_stream().start(inbox).awaitTermination()
+            if summary := getattr(stream, "summary", None):
+                stored = stream.folder.spark.read.parquet(*summary.paths().values())
+                assert stored.groupBy(*summary.key).count().where("count > 1").isEmpty()
+                assert any(Path(stream.folder.path).glob("progress/state/**/*.changelog"))
         return stream
 
     return feed_table
@@ -112,10 +118,15 @@ def test_daily_hit_counts(feed, folder, lexicon, awkward):
     assert_same_rows(stream.summary.read(), expected)
 
 
-def test_folding_a_summary_counts_no_replayed_arrival_twice(spark, folder):
-    table = Table(folder, declare(id=LONG))
-    summary = RunningSummary(table, lambda rows: rows.agg(F.sum("id").alias("id")), fold_after=2)
-    for arrival in (1, 2, 2, 3, 3, 4, 4):
-        summary.update(spark.range(arrival, arrival + 1), f"arrival-{arrival}")
-    assert len(table.paths()) == 2
-    assert_same_rows(summary.read(), [(10,)])
+def test_an_arrival_rewrites_only_its_buckets_and_counts_once(spark, folder):
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    summary = RunningSummary(folder, declare(id=LONG, n=LONG), ["id"], merge, n_buckets=4)
+    summary.update(spark.range(100).selectExpr("id", "1L AS n"), "first")
+    before = summary.paths()
+    for _ in range(2):
+        summary.update(spark.range(1).selectExpr("id", "5L AS n"), "second")
+    assert len(before) == 4 and len(summary.paths().items() - before.items()) == 1
+    stored = spark.read.parquet(*summary.paths().values())
+    assert_same_rows(stored, [(0, 6), *((key, 1) for key in range(1, 100))])
