@@ -2,25 +2,39 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from chartsift.functions.sentences import Splitter
-from chartsift.jobs.annotate import annotate_notes, export_resources, load_scorer, read_lexicon
-from chartsift.jobs.batch import BatchOptions, stored_output
+from chartsift.jobs.annotate import (
+    annotate_notes,
+    export_resources,
+    load_scorer,
+    read_lexicon,
+    read_rules,
+)
+from chartsift.jobs.batch import BatchOptions
+from chartsift.jobs.database_runs import DatabaseJob, DatabaseTables
 from chartsift.jobs.review_files import load_workbook
+from chartsift.jobs.review_loop import deliver_cohort, maintain_stores
 from chartsift.jobs.review_store import AnnotationTables, ReviewTables
-from chartsift.jobs.runs import Run
 from chartsift.jobs.training import Trainer, evaluate
 from chartsift.models.classifier import Classifier
-from chartsift.models.language_model import pretrain_word_vectors, read_word_vectors
 from chartsift.models.training import FINAL, INITIAL
-from chartsift.operators.examples import TRAIN
+from chartsift.operators.cohorts import CohortDefinition
+from chartsift.operators.facets import FACETS, FacetFilter
 from chartsift.operators.ledger import BATCH_SIZE
+from chartsift.operators.review_sheets import Selection
 from chartsift.plans import annotations, batch, cohort, lexicon, quality, review, text, training
+from chartsift.plans.origins import ISLAND_COHORT
+from chartsift.sources.database import Database
 from chartsift.sources.folders import Folder
+from chartsift.sources.stores import Stores
 from chartsift.streaming.instances import InstanceStream
 from chartsift.warehouse import Warehouse
 
@@ -28,7 +42,7 @@ QUERIES = {
     name: function
     for module in (batch, text, lexicon, training, quality, review, annotations, cohort)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters)[1:] in (["data_dir"], ["data_dir", "filters"])
+    if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
 
 _SCHEDULES = {"initial": INITIAL, "final": FINAL}
@@ -40,6 +54,7 @@ _LOCATIONS = {
     "review": "folder of the review tables",
     "workbook": "folder with one CSV sheet per table",
     "inbox": "folder in which Parquet files of notes arrive",
+    "connection": "local JSON file of JDBC options, such as url, user and password",
     "output": "new folder for the result",
 }
 
@@ -65,18 +80,6 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     evaluate(Classifier.load(spark, options.model), trainer.holdout(), "holdout examples")
 
 
-def _fine_tune(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fine-tune word vectors into a classifier, export it to ONNX and report its quality."""
-    trainer = _trainer(spark, options)
-    if options.vectors:
-        examples = trainer.split.part(TRAIN)
-        vectors = read_word_vectors(spark, options.vectors, examples, "example_text")
-    else:
-        vectors = pretrain_word_vectors(Warehouse(spark, options.input)["notes"], "note_text")
-    exported = trainer.fine_tune(vectors, _SCHEDULES[options.schedule], options.model)
-    evaluate(exported, trainer.holdout(), "holdout examples")
-
-
 def _annotate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Process new keyword hits, or finish a stopped run. Exits with 1 if a batch was skipped."""
     job = annotate_notes(
@@ -91,6 +94,13 @@ def _annotate(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1 if job.latest_run().count_skipped() else 0
 
 
+def _annotate_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Process the new keyword hits of a database, and keep output and ledger there."""
+    scorer = load_scorer(Warehouse(spark, options.input), options.model) if options.model else None
+    database = Database(spark, _read_json(options.connection))
+    DatabaseJob(database, *read_rules(spark, options.resources), scorer, options.tables).run()
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract instances from arriving notes; with a model, score them for review."""
     data, folder = Warehouse(spark, options.input), Folder(spark, options.job)
@@ -104,18 +114,28 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the batch job's scored instances into the review table."""
+    """Merge what the batch job or a stream has scored since last time into the review table."""
     data, tables = Warehouse(spark, options.input), ReviewTables(Folder(spark, options.review))
     tables.mentions.create_if_absent(data["mentions"])
-    job = Folder(spark, options.job)
-    run = Run.latest(job) if options.latest_run else None
-    tables.publish(stored_output(job, run), data["notes"])
+    tables.publish_job(Folder(spark, options.job), data.term_map())
+
+
+def _deliver_cohort(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Annotate, publish, save the annotations, and replace the review folder's cohort table."""
+    rules = read_lexicon(Warehouse(spark, options.input), options.resources)
+    deliver_cohort(spark, _stores(options), rules, options.model, options.cohort or ISLAND_COHORT)
+
+
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rescore reloaded notes, consolidate the ledger, recategorise and repair the review table."""
+    rules = read_lexicon(Warehouse(spark, options.input), options.resources)
+    maintain_stores(spark, _stores(options), rules, options.model)
 
 
 def _save_annotations(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate the save requests and store the annotations and judgements among them."""
     data = Warehouse(spark, options.input)
-    tables = AnnotationTables(Folder(spark, options.review) / "annotations")
+    tables = AnnotationTables(Folder(spark, options.review))
     save_instances = tables.upsert_instances if options.corrections else tables.insert_instances
     save_instances(data["instance_saves"], data.codes())
     tables.append_patients(data["patient_saves"], data.codes())
@@ -128,7 +148,25 @@ def _load_workbook(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query and write its result as Parquet."""
-    QUERIES[options.name](spark, options.input).write.parquet(options.output)
+    query, settings = QUERIES[options.name], {}
+    filters = FacetFilter(**{it.name: getattr(options, it.name) for it in fields(FacetFilter)})
+    selection = Selection(*(getattr(options, f"pick_{it.name}") for it in fields(Selection)))
+    if filters != FacetFilter() or options.unfiltered:
+        settings["filters"] = filters
+    if selection != Selection():
+        settings["selection"] = selection
+    settings |= {name: value for name in ("cohort", "categories") if (value := vars(options)[name])}
+    if unknown := sorted(settings.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{options.name} takes no {' and no '.join(unknown)}")
+    query(spark, _stores(options), **settings).write.parquet(options.output)
+
+
+def _stores(options: argparse.Namespace) -> Stores:
+    return Stores(options.input, options.review, options.job)
+
+
+def _read_json(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
 def _trainer(spark: SparkSession, options: argparse.Namespace) -> Trainer:
@@ -152,11 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     command("export-resources", _export_resources, "input", "resources")
 
     train = command("train", _train, "input", "model")
-    fine_tune = command("fine-tune", _fine_tune, "input", "model")
-    fine_tune.add_argument("--vectors", help="word2vec text file; by default learnt from the notes")
-    for learning in (train, fine_tune):
-        learning.add_argument("--examples", help="CSV file to use instead of the adjudications")
-        learning.add_argument("--schedule", choices=_SCHEDULES, default="final")
+    train.add_argument("--examples", help="CSV file to use instead of the adjudications")
+    train.add_argument("--schedule", choices=_SCHEDULES, default="final")
 
     annotate = command("annotate", _annotate, "input", "resources", "job")
     annotate.add_argument("--model", help=_LOCATIONS["model"])
@@ -168,8 +203,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--model", help=_LOCATIONS["model"])
     stream.add_argument("--every", help="interval such as '5 minutes'; by default run until done")
 
-    publish = command("publish", _publish, "input", "job", "review")
-    publish.add_argument("--latest-run", action="store_true", help="leave out earlier runs")
+    remote = command("annotate-database", _annotate_database, "input", "resources", "connection")
+    remote.add_argument("--model", help=_LOCATIONS["model"])
+    remote.add_argument(
+        "--tables",
+        type=lambda path: DatabaseTables(**_read_json(path)),
+        default=DatabaseTables(),
+        help="local JSON file with other names for the database's tables",
+    )
+
+    command("publish", _publish, "input", "job", "review")
+    everything = "input", "resources", "model", "job", "review"
+    command("maintain", _maintain, *everything)
+    loop = command("deliver-cohort", _deliver_cohort, *everything)
 
     command("load-workbook", _load_workbook, "workbook", "review")
     save = command("save-annotations", _save_annotations, "input", "review")
@@ -177,4 +223,24 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "input", "output")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("--review", help="read mentions and annotations from this review folder")
+    query.add_argument("--job", help="read the ledger from this job folder")
+    query.add_argument("--categories", nargs="+", help="the categories that get a column each")
+    for facet in FACETS:
+        query.add_argument(_flag(facet), nargs="+", default=(), help="filter: the values to keep")
+    query.add_argument("--probability", nargs=2, type=float, help="filter: the least and the most")
+    query.add_argument("--unfiltered", action="store_true", help="drop the query's usual filters")
+    for picked in fields(Selection):
+        kind = int if picked.name == "page_no" else str
+        query.add_argument(_flag(f"pick_{picked.name}"), type=kind, help="look up only this one")
+    for defined in (loop, query):
+        defined.add_argument(
+            "--cohort",
+            type=lambda path: CohortDefinition(**_read_json(path)),
+            help="local JSON file with categories, form_columns and other_answers",
+        )
     return parser
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")

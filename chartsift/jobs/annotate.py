@@ -34,16 +34,16 @@ def export_resources(warehouse: Warehouse, resource_dir: str) -> str:
 
 def read_lexicon(warehouse: Warehouse, resource_dir: str, splitter: Splitter = PLAIN) -> Lexicon:
     """The keywords and rules of the text files, with the warehouse's term map."""
+    phrases = parse_phrases(read_lines(warehouse.spark, f"{resource_dir}/{KEYWORD_FILE}"))
+    terms, exclusions = read_rules(warehouse.spark, resource_dir)
+    return Lexicon(phrases, terms, exclusions, warehouse.term_map(), splitter)
 
-    def lines(name: str) -> DataFrame:
-        return read_lines(warehouse.spark, f"{resource_dir}/{name}")
 
-    return Lexicon(
-        parse_phrases(lines(KEYWORD_FILE)),
-        RuleSet.from_lines(lines(TERM_FILE), TERM_FILE),
-        RuleSet.from_lines(lines(EXCLUSION_FILE), EXCLUSION_FILE),
-        warehouse.term_map(),
-        splitter,
+def read_rules(spark: SparkSession, resource_dir: str) -> tuple[RuleSet, RuleSet]:
+    """The term rules and the exclusion rules of the text files."""
+    return tuple(
+        RuleSet.from_lines(read_lines(spark, f"{resource_dir}/{name}"), name)
+        for name in (TERM_FILE, EXCLUSION_FILE)
     )
 
 
@@ -60,10 +60,13 @@ def instance_job(
     scorer: Scorer | None = None,
     options: BatchOptions = BatchOptions(),
 ) -> BatchJob:
-    """The batch job that extracts instances, and scores them if there is a scorer."""
+    """The batch job that extracts instances, and scores them if there is a scorer.
+
+    The stored rows also keep their note's patient, for the note may be archived before review.
+    """
 
     def annotate(notes: DataFrame) -> DataFrame:
-        instances = extract_instances(notes, lexicon)
+        instances = extract_instances(notes, lexicon, "patient_id")
         return scorer.score(instances, "marker_context") if scorer else instances
 
     return BatchJob(folder, annotate, SCORED_INSTANCES if scorer else INSTANCES, options)

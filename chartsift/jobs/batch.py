@@ -1,34 +1,38 @@
 """The batch job: search, list what is new, and work through it batch by batch.
 
-The warehouse's text is scanned once. New hits keep their text and the worklist is stored in one
-folder per batch, so a batch reads nothing but its own notes.
+Hits are listed and numbered without their text. The text of the listed notes is then shuffled and
+stored once, in one folder per batch, so a batch reads nothing but its own notes.
 
-A batch is the unit of failure, but far too small to occupy a cluster. So consecutive batches go
-through one Spark job as a group, and a group that fails is halved until the batch at fault stands
-alone. Only then do its attempts count.
+A batch is the unit of failure, but far too small to occupy a cluster. So each step takes a group of
+batches through one Spark job. If that job fails, the failure is recorded and the group is halved
+until the batch at fault stands alone. A batch that fails its check is charged at once, and the rest
+of its group stands.
 
-A group writes its output and then its ledger rows, both under the name of its first batch. Writing
-under a name again takes the place of what was there, so work can be repeated after a failure or a
-stop at any point without losing or doubling a row.
+A step writes its output, then its ledger rows, then its record, all under its number. Writing under
+a number again takes the place of what was there, so a run can go on after a stop at any point
+without losing or doubling a row.
 """
 
 import logging
 import time
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartsift.jobs.runs import DONE, FAILED, SKIPPED, Batch, Run
+from chartsift.jobs.runs import DONE, FAILED, GROUP_FAILED, SKIPPED, Batch, Run
 from chartsift.jobs.timing import logged_step
 from chartsift.operators.keywords import Phrase, hit_rows
 from chartsift.operators.ledger import BATCH_SIZE, Worklist, flag_unprocessed, make_worklist
+from chartsift.operators.lookups import Lookup
 from chartsift.sources.folders import Folder
-from chartsift.sources.frames import counted, local_frame
+from chartsift.sources.frames import counted
 from chartsift.sources.schemas import LONG, NOTE_LEDGER, NOTES, SCORED_INSTANCES, conform, declare
+from chartsift.sources.stores import ledger_table
 from chartsift.sources.tables import BASE, Table
 
 log = logging.getLogger(__name__)
@@ -47,12 +51,15 @@ class BatchOptions:
     ``n_batches``, if given, overrides ``batch_size``. ``group_size`` batches share a Spark job;
     the default is four for every core of the cluster. ``check`` sees each batch with its counts
     after its output is stored and before its notes reach the ledger, and fails it by raising.
+    Once the jobs of ``max_skips_in_a_row`` batches have failed for good with no success in between,
+    the fault is taken to lie elsewhere and the run stops; the next call goes on with it.
     """
 
     batch_size: int = BATCH_SIZE
     n_batches: int | None = None
     group_size: int | None = None
     max_attempts: int = 2
+    max_skips_in_a_row: int = 3
     check: Callable[[Batch], None] | None = None
 
 
@@ -71,13 +78,13 @@ def store_worklist(
     """Replace the job folder's worklist with these distinct notes, numbered and in batches."""
     with logged_step(log, "worklist") as figures:
         worklist = make_worklist(new_hits, options.batch_size, options.n_batches)
-        stored = _worklist_table(folder).replace(worklist.rows, partition_by="batch_no")
+        stored = Table(folder / "worklist", WORKLIST).replace(worklist.rows)
         figures["notes_to_process"] = worklist.n_notes
     return replace(worklist, rows=stored)
 
 
 class BatchJob:
-    """Keeps ``hits``, ``worklist``, ``instances``, ``ledger`` and ``runs`` in one folder.
+    """Keeps ``hits``, ``worklist``, ``texts``, ``instances``, ``ledger`` and ``runs`` in a folder.
 
     ``annotate`` turns notes into rows of ``output_schema``.
     """
@@ -102,10 +109,7 @@ class BatchJob:
         if run is None or run.is_finished:
             run = self._plan(notes, phrases)
         with logged_step(log, run.name) as figures:
-            n_cores = self.spark.sparkContext.defaultParallelism
-            group_size = self.options.group_size or _BATCHES_PER_CORE * n_cores
-            for group in batched(run.pending(), group_size):
-                self._settle(run, group)
+            self._work_through(run)
             run.finish()
             figures.update(notes=run.n_notes, skipped=run.count_skipped())
         return run
@@ -134,52 +138,77 @@ class BatchJob:
         )
 
     def _plan(self, notes: DataFrame, phrases: Sequence[Phrase]) -> Run:
+        notes = conform(notes, NOTES)
         # Dropping copies by id lets the join with the ledger use the same shuffle.
-        found = hit_rows(conform(notes, NOTES), phrases).dropDuplicates(["note_id"])
-        flagged = flag_unprocessed(found, self.ledger.read())
-        new_text = F.when(F.col("is_new"), F.col("note_text"))
-        hits = store_hits(self.folder, flagged.withColumn("note_text", new_text))
+        found = hit_rows(notes, phrases).drop("note_text").dropDuplicates(["note_id"])
+        hits = store_hits(self.folder, flag_unprocessed(found, self.ledger.read()))
         worklist = store_worklist(self.folder, hits.where("is_new").drop("is_new"), self.options)
-        path = _worklist_table(self.folder).paths()[BASE]
-        return Run.start(self.folder, path, worklist.n_notes, worklist.batch_size)
-
-    def _settle(self, run: Run, group: Sequence[Batch]) -> None:
-        """Go on until each batch of the group is done or skipped. A skipped one leaves no rows."""
-        part = f"{run.name}-batch-{group[0].batch_no:08d}"
-        started = time.monotonic()
+        # Either way, the notes that are no hits are left behind before the shuffle.
+        listed = Lookup(worklist.rows.select("note_id"), "note_id")
+        wanted = listed.join(notes, "left_semi") if listed.is_small else hit_rows(notes, phrases)
+        texts = Table(self.folder / "texts", _LISTED_NOTES)
+        texts.replace(worklist.with_text(wanted), partition_by="batch_no")
+        return Run.start(self.folder, texts.paths()[BASE], worklist.n_notes, worklist.batch_size)
+
+    def _work_through(self, run: Run) -> None:
+        """Go on until each batch is done or skipped."""
+        n_cores = self.spark.sparkContext.defaultParallelism
+        group_size = self.options.group_size or _BATCHES_PER_CORE * n_cores
+        groups = deque(batched(run.pending(), group_size))
+        step_nos, skips_in_a_row = count(run.n_steps), 0
+        while groups:
+            group = groups.popleft()
+            ended = self._step(run, next(step_nos), group)
+            if ended[0].status == GROUP_FAILED:
+                groups.extendleft([group[len(group) // 2 :], group[: len(group) // 2]])
+            elif failed := [batch for batch, end in zip(group, ended) if end.status == FAILED]:
+                groups.appendleft([replace(batch, attempt=batch.attempt + 1) for batch in failed])
+            wrote_output = ended[0].output_rows is not None
+            skips_in_a_row = 0 if wrote_output else skips_in_a_row + (ended[0].status == SKIPPED)
+            if groups and skips_in_a_row >= self.options.max_skips_in_a_row:
+                raise RuntimeError(f"{skips_in_a_row} batches in a row failed: {ended[0].error}")
+
+    def _step(self, run: Run, step_no: int, group: Sequence[Batch]) -> list[Batch]:
+        """Attempt a group and record how its batches ended. Only those done leave any rows."""
+        part, started = f"{run.name}-step-{step_no:08d}", time.monotonic()
         try:
-            finished = self._attempt(run, group, part)
+            ended = self._attempt(run, group, part)
         except Exception as error:
-            reason = f"{type(error).__name__}: {error}"
-            failure = {"error": reason, "seconds": time.monotonic() - started}
-            log.error("batches %d to %d failed: %s", group[0].batch_no, group[-1].batch_no, reason)
-        else:
-            run.record(finished, DONE, seconds=(time.monotonic() - started) / len(group))
-            return
-        if len(group) > 1:
-            self._settle(run, group[: len(group) // 2])
-            self._settle(run, group[len(group) // 2 :])
-        elif group[0].attempt < self.options.max_attempts:
-            run.record(group, FAILED, **failure)
-            self._settle(run, [replace(group[0], attempt=group[0].attempt + 1)])
-        else:
-            log.error("batch %d is skipped; its notes are left for the next run", group[0].batch_no)
             self.ledger.withdraw(part)
             self.output.withdraw(part)
-            run.record(group, SKIPPED, **failure)
+            ended = [self._charged(batch, error) for batch in group]
+            if len(group) > 1:
+                ended = [replace(batch, status=GROUP_FAILED) for batch in ended]
+        seconds = time.monotonic() - started
+        run.record(step_no, ended, seconds)
+        for batch in ended:
+            level = logging.INFO if batch.status == DONE else logging.ERROR
+            log.log(level, "%s, one of %d that took %.1f s together", batch, len(group), seconds)
+        return ended
 
     def _attempt(self, run: Run, group: Sequence[Batch], part: str) -> list[Batch]:
-        """Write the group's output, then its ledger rows; return its batches with their counts."""
-        with logged_step(log, f"batches {group[0].batch_no} to {group[-1].batch_no}"):
-            reader = self.spark.read.schema(_LISTED_NOTES).option("basePath", run.worklist_path)
-            notes = reader.parquet(*(f"{run.worklist_path}/batch_no={b.batch_no}" for b in group))
-            finished = _with_counts(group, notes, self.output.append(self.annotate(notes), part))
-            for batch in finished:
-                log.info("%s", batch)
-                if self.options.check:
-                    self.options.check(batch)
-            self.ledger.append(notes.select(NOTE_LEDGER.names), part)
-        return finished
+        """Write the group's output, check each batch, and write the ledger rows of those done."""
+        reader = self.spark.read.schema(_LISTED_NOTES).option("basePath", run.worklist_path)
+        notes = reader.parquet(*(f"{run.worklist_path}/batch_no={b.batch_no}" for b in group))
+        output = self.output.append(self.annotate(notes), part)
+        ended = [self._checked(batch) for batch in _with_counts(group, notes, output)]
+        if refused := [batch.batch_no for batch in ended if batch.status != DONE]:
+            notes = notes.where(~F.col("batch_no").isin(refused))
+            self.output.append(output.join(notes, "note_id", "left_semi"), part)
+        self.ledger.append(notes.select(NOTE_LEDGER.names), part)
+        return ended
+
+    def _checked(self, batch: Batch) -> Batch:
+        try:
+            if self.options.check:
+                self.options.check(batch)
+        except Exception as error:
+            return self._charged(batch, error)
+        return replace(batch, status=DONE)
+
+    def _charged(self, batch: Batch, error: Exception) -> Batch:
+        status = FAILED if batch.attempt < self.options.max_attempts else SKIPPED
+        return replace(batch, status=status, error=f"{type(error).__name__}: {error}")
 
 
 def output_table(folder: Folder, schema: StructType) -> Table:
@@ -187,23 +216,12 @@ def output_table(folder: Folder, schema: StructType) -> Table:
     return Table(folder / "instances", schema)
 
 
-def stored_output(folder: Folder, run: Run | None = None) -> DataFrame:
-    """A job folder's instances, or only those of one run, in the columns that its files have."""
-    table = output_table(folder, SCORED_INSTANCES)
-    parts = [path for name, path in table.paths().items() if not run or name.startswith(run.name)]
-    filled = [path for path in parts if Folder(folder.spark, path).find("*.parquet")]
-    if not filled:
-        return local_frame(folder.spark, [], SCORED_INSTANCES)
-    return folder.spark.read.parquet(*filled)
-
-
-def ledger_table(folder: Folder) -> Table:
-    """The record of processed notes in a job folder."""
-    return Table(folder / "ledger", NOTE_LEDGER)
-
-
-def _worklist_table(folder: Folder) -> Table:
-    return Table(folder / "worklist", WORKLIST)
+def finished_output(folder: Folder) -> dict[str, str]:
+    """The paths of a job folder's instances by part name, but for those of a run under way."""
+    parts, run = output_table(folder, SCORED_INSTANCES).paths(), Run.latest(folder)
+    if run is None or run.is_finished:
+        return parts
+    return {name: path for name, path in parts.items() if not name.startswith(run.name)}
 
 
 def _output_per_note(output: DataFrame) -> DataFrame:

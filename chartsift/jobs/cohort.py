@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType
 from chartsift.jobs.training import log_quality
 from chartsift.models.assessment import fit_assessment_model, patient_features, propose_assessments
 from chartsift.operators.codes import CodeLists
+from chartsift.operators.cohorts import CohortDefinition
 from chartsift.operators.evidence import merge_hit_summaries, monthly_hit_summaries
 from chartsift.operators.examples import TEST
 from chartsift.operators.keywords import Phrase
@@ -34,10 +35,15 @@ def extend_hit_summaries(
 
 
 def assess_patients(
-    mentions: DataFrame, origins: DataFrame, saves: DataFrame, codes: CodeLists, folder: Folder
+    mentions: DataFrame,
+    origins: DataFrame,
+    saves: DataFrame,
+    codes: CodeLists,
+    cohort: CohortDefinition,
+    folder: Folder,
 ) -> DataFrame:
     """Train, save and test the assessment model; return its proposal for every patient."""
-    patients = cut_lineage(patient_features(mentions, origins, saves, codes))
+    patients = cut_lineage(patient_features(mentions, origins, saves, codes, cohort))
     model = fit_assessment_model(patients)
     if model is None:
         return propose_assessments(patients, None)

@@ -1,7 +1,7 @@
 """Jobs that bring the ledger up to date between batch runs."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartsift.jobs.timing import logged_step
 from chartsift.operators.ledger import latest_entries, reconcile
 from chartsift.operators.lookups import Lookup
+from chartsift.operators.review_table import with_note_id
 from chartsift.sources.frames import counted
 from chartsift.sources.schemas import NOTE_LEDGER, conform
 from chartsift.sources.tables import Table
@@ -24,13 +25,14 @@ def consolidate(master: Table, records: DataFrame) -> DataFrame:
 
 
 def reprocess_reloaded(
-    notes: DataFrame, ledger: Table, instances: Table, extract: Callable[[DataFrame], DataFrame]
+    notes: DataFrame, ledger: Table, extractors: Mapping[Table, Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:
     """Extract afresh from the notes that were loaded again after they had been processed.
 
-    Their stored instances are replaced first and their ledger rows second, so that a stop in
-    between leaves the notes to be found again. The ledger is returned with ``refreshed`` and, for
-    refreshed rows, ``n_instances``.
+    ``extractors`` has one or more tables of instances, each with what makes its rows from notes.
+    The instances are replaced first and the ledger rows second, so that a stop in between leaves
+    the notes to be found again. The ledger is returned with ``refreshed`` and, for refreshed rows,
+    ``n_instances``.
     """
     recorded = ledger.read()
     with logged_step(log, "reloaded notes") as figures:
@@ -39,11 +41,13 @@ def reprocess_reloaded(
         figures["notes"] = tally.get["n"]
         fresh = reloaded.join(notes, "left_semi")
 
-        kept = reloaded.join(instances.read(), "left_anti")
-        stored = instances.replace(kept.unionByName(extract(fresh)))
+        for table, extract in extractors.items():
+            new = extract(fresh)
+            kept = reloaded.join(with_note_id(table.read(new.schema)), "left_anti")
+            stored = table.replace(kept.select(new.columns).union(new))
 
         counts = (
-            reloaded.join(stored, "left_semi")
+            reloaded.join(with_note_id(stored), "left_semi")
             .groupBy("note_id")
             .agg(F.count_distinct("instance_id").alias("n_instances"))
         )

@@ -1,15 +1,20 @@
 """The tables behind review, and the jobs that change them. Each job is safe to run again."""
 
+import hashlib
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartsift.jobs.batch import finished_output
 from chartsift.jobs.timing import logged_step
 from chartsift.operators import annotations, review_table
 from chartsift.operators.categories import TermMap
 from chartsift.operators.codes import CodeLists
+from chartsift.operators.lookups import salted_join
 from chartsift.operators.picking import last_per_key
+from chartsift.sources import stores
 from chartsift.sources.folders import Folder
 from chartsift.sources.schemas import INSTANCE_SAVES, MENTIONS, PATIENT_SAVES, TEXT, declare
 from chartsift.sources.tables import Table
@@ -17,22 +22,39 @@ from chartsift.sources.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
+_PARTS = "parts.txt"
+
 
 class ReviewTables:
-    """The review table of scored instances, with its repaired form and its quarantine."""
+    """The review table of scored instances, and the quarantine for its unusable rows."""
 
     def __init__(self, folder: Folder):
-        self.mentions = Table(folder / "mentions", MENTIONS)
-        self.repaired = Table(folder / "repaired_mentions", MENTIONS)
+        self.folder = folder
+        self.mentions = stores.mention_table(folder)
         self.quarantine = Table(folder / "quarantine", declare(MENTIONS, verdict=TEXT))
 
-    def publish(self, scored: DataFrame, notes: DataFrame) -> DataFrame:
-        """Merge the batch job's output in by instance; return the table with ``is_new``.
+    def publish_job(self, job: Folder, term_map: TermMap) -> DataFrame:
+        """Publish what a batch job or a stream has finished since it was last published."""
+        record, finished = self._publications(job).latest_version(_PARTS), finished_output(job)
+        published = set(record.read_file(_PARTS, 1 << 30).decode().split() if record else ())
+        new = [path for part, path in finished.items() if part not in published]
+        if filled := [path for path in new if Folder(job.spark, path).find("*.parquet")]:
+            table = self.publish(job.spark.read.parquet(*filled), term_map)
+            self.mark_published(job, finished)
+            return table
+        return self.mentions.read().withColumn("is_new", F.lit(False))
+
+    def mark_published(self, job: Folder, parts: Iterable[str]) -> None:
+        """Note that the review table is up to date with these parts of a job's output."""
+        self._publications(job).next_version().write_file(_PARTS, "\n".join(parts))
+
+    def publish(self, scored: DataFrame, term_map: TermMap) -> DataFrame:
+        """Merge scored instances in by instance; return the table with ``is_new``.
 
         Usually every instance is new and the rows are just appended. The table is rewritten only
         if stored rows have to give way.
         """
-        kept, new = self.mentions.read(), review_table.as_mentions(scored, notes)
+        kept, new = self.mentions.read(), review_table.as_mentions(scored, term_map)
         if review_table.share_an_instance(kept, scored):
             merged = _old_and_new(review_table.without_instances_of(kept, scored), new)
             return self.mentions.replace(merged)
@@ -47,25 +69,39 @@ class ReviewTables:
         return rows
 
     def repair(self, mentions: DataFrame, patients: DataFrame, codes: CodeLists) -> DataFrame:
-        """Store each sound row once and quarantine the rest; return all with their verdicts."""
+        """Make each sound row, once, the review table; return all rows with their verdicts.
+
+        The others join the quarantine first, so that a stop in between loses none.
+        """
         judged = cut_lineage(review_table.judge_rows(mentions, patients, codes))
         is_sound = F.col("verdict") == review_table.SOUND
-        self.quarantine.replace(judged.where(~is_sound))
-        self.repaired.replace(judged.where(is_sound).select(MENTIONS.names))
+        faulty = judged.where(~is_sound).select(self.quarantine.schema.names)
+        self.quarantine.replace(self.quarantine.read().union(faulty).distinct())
+        self.mentions.replace(judged.where(is_sound).select(MENTIONS.names))
         return judged
 
+    def with_ledger_dates(self, master_ledger: DataFrame) -> DataFrame:
+        """The rows of both tables, each with its verdict and its note's date in the ledger."""
+        sound = self.mentions.read().withColumn("verdict", F.lit(review_table.SOUND))
+        rows = review_table.with_note_id(sound.union(self.quarantine.read()))
+        dates = master_ledger.select("note_id", F.col("etl_date").alias("ledger_date"))
+        return salted_join(rows, dates, "note_id", "left").drop("note_id")
+
+    def _publications(self, job: Folder) -> Folder:
+        return self.folder / "published" / hashlib.sha256(job.uri.encode()).hexdigest()
+
 
 class AnnotationTables:
-    """Instance and patient annotations, each with a table of refused requests and their reason."""
+    """A review folder's instance and patient annotations, and the requests that were refused."""
 
     def __init__(self, folder: Folder):
-        self.instances = Table(folder / "instance_annotations", INSTANCE_SAVES)
-        self.patients = Table(folder / "patient_annotations", PATIENT_SAVES)
+        self.instances = stores.instance_annotation_table(folder)
+        self.patients = stores.patient_annotation_table(folder)
         self.refused_instances = Table(
-            folder / "refused_instance_saves", declare(INSTANCE_SAVES, outcome=TEXT)
+            folder / "annotations/refused_instance_saves", declare(INSTANCE_SAVES, outcome=TEXT)
         )
         self.refused_patients = Table(
-            folder / "refused_patient_saves", declare(PATIENT_SAVES, outcome=TEXT)
+            folder / "annotations/refused_patient_saves", declare(PATIENT_SAVES, outcome=TEXT)
         )
 
     def create_if_absent(self) -> None:

@@ -1,7 +1,7 @@
 """What the batch job stores about a run: its batches, every attempt, and whether it has ended."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,8 @@ from chartsift.sources.frames import local_frame
 from chartsift.sources.schemas import DOUBLE, INT, LONG, TEXT, declare
 
 DONE, FAILED, SKIPPED = "done", "failed", "skipped"
+# The Spark job of several batches failed. None is to blame yet, so none loses an attempt.
+GROUP_FAILED = "group_failed"
 
 ATTEMPTS = declare(
     batch_no=LONG,
@@ -23,7 +25,9 @@ ATTEMPTS = declare(
     error=TEXT,
     matched_notes=LONG,
     output_rows=LONG,
-    seconds=DOUBLE,
+    step_no=LONG,
+    step_batches=INT,
+    step_seconds=DOUBLE,
 )
 
 _PLAN_FILE = "plan.json"
@@ -33,7 +37,7 @@ _PLAN_FILE = "plan.json"
 class Batch:
     """An attempt at the worklist's notes from ``first_rn`` to ``last_rn``, inclusive.
 
-    The two counts are known once its output has been written.
+    The two counts are known once its output has been written, and the status once it has ended.
     """
 
     batch_no: int
@@ -42,11 +46,16 @@ class Batch:
     attempt: int = 1
     matched_notes: int | None = None
     output_rows: int | None = None
+    status: str | None = None
+    error: str | None = None
 
 
 @dataclass(frozen=True)
 class Run:
-    """One pass over a stored worklist, kept in a numbered folder of its own."""
+    """One pass over a stored worklist, kept in a numbered folder of its own.
+
+    It goes in numbered steps, each of which attempts a group of batches.
+    """
 
     folder: Folder
     worklist_path: str
@@ -77,40 +86,37 @@ class Run:
     def finish(self) -> None:
         self.folder.write_file(COMPLETE, "")
 
-    def pending(self) -> Iterator[Batch]:
-        """The batches that are neither done nor skipped, each at its next attempt.
-
-        Batches end in order, so the last attempt on record tells where to go on.
-        """
-        next_no, attempt = 0, 1
-        if self._has_attempts():
-            last = self.attempts().orderBy(F.desc("batch_no"), F.desc("attempt")).first()
-            if last.status == FAILED:
-                next_no, attempt = last.batch_no, last.attempt + 1
-            else:
-                next_no = last.batch_no + 1
-        firsts = range(next_no * self.batch_size + 1, self.n_notes + 1, self.batch_size)
-        for batch_no, first_rn in enumerate(firsts, next_no):
-            last_rn = min(first_rn + self.batch_size - 1, self.n_notes)
-            yield Batch(batch_no, first_rn, last_rn, attempt if batch_no == next_no else 1)
-
-    def record(self, batches: Sequence[Batch], status: str, **details) -> None:
-        """Store the common outcome of batches that were attempted together."""
-        lines = (json.dumps({**asdict(batch), "status": status, **details}) for batch in batches)
-        name = f"batch-{batches[0].batch_no:08d}-attempt-{batches[0].attempt}-{status}.json"
-        (self.folder / "attempts").write_file(name, "\n".join(lines) + "\n")
+    def pending(self) -> list[Batch]:
+        """The batches that are neither done nor skipped, each at its next attempt."""
+        last = {row.batch_no: row for row in self.last_attempts().collect()} if self.n_steps else {}
+        batches = []
+        for batch_no, first_rn in enumerate(range(1, self.n_notes + 1, self.batch_size)):
+            last_rn, before = min(first_rn + self.batch_size - 1, self.n_notes), last.get(batch_no)
+            if before is None or before.status in (FAILED, GROUP_FAILED):
+                attempt = before.attempt + (before.status == FAILED) if before else 1
+                batches.append(Batch(batch_no, first_rn, last_rn, attempt))
+        return batches
+
+    @property
+    def n_steps(self) -> int:
+        return len(self.folder.find("attempts/*.json"))
+
+    def record(self, step_no: int, batches: Sequence[Batch], seconds: float) -> None:
+        """Store, all or none, the outcomes of the batches of a step and the time they shared."""
+        step = {"step_no": step_no, "step_batches": len(batches), "step_seconds": seconds}
+        lines = "".join(json.dumps(asdict(batch) | step) + "\n" for batch in batches)
+        n_skipped = sum(batch.status == SKIPPED for batch in batches)
+        self.folder.write_file(f"attempts/step-{step_no:08d}-{n_skipped}-{SKIPPED}.json", lines)
 
     def attempts(self) -> DataFrame:
         """Every attempt that came to an end, with its outcome and error."""
-        if not self._has_attempts():
+        if not self.n_steps:
             return local_frame(self.folder.spark, [], ATTEMPTS)
         return self.folder.spark.read.schema(ATTEMPTS).json((self.folder / "attempts").path)
 
     def last_attempts(self) -> DataFrame:
-        return last_per_key(self.attempts(), "batch_no", ["attempt"])
+        """How each batch's latest attempt ended, without the error."""
+        return last_per_key(self.attempts().drop("error"), "batch_no", [F.col("step_no")])
 
     def count_skipped(self) -> int:
-        return len(self.folder.find(f"attempts/*-{SKIPPED}.json"))
-
-    def _has_attempts(self) -> bool:
-        return bool(self.folder.find("attempts/*.json"))
+        return sum(int(name.split("-")[2]) for _, name in self.folder.find("attempts/*.json"))

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.models.classifier import Classifier, train_classifiers
-from chartsift.models.language_model import LanguageModel, WordVectors
 from chartsift.models.scoring import Scorer
-from chartsift.models.supplied import SuppliedModel
 from chartsift.models.training import INITIAL, Schedule, Training
 from chartsift.operators.codes import N_CLASSES, CodeLists
 from chartsift.operators.examples import (
@@ -131,12 +129,6 @@ class Trainer:
             .withColumn("f1_score", f1_score())
         )
 
-    def fine_tune(self, pretrained: WordVectors, schedule: Schedule, model_dir: str) -> Scorer:
-        """Fine-tune a language model, export its best epoch, and open the export for scoring."""
-        tuned, _ = LanguageModel.from_pretrained(pretrained).fine_tune(self.split, schedule)
-        tuned.export(self.spark, model_dir)
-        return SuppliedModel(self.spark, model_dir, self.codes.model_class_names())
-
     def _fit(self, schedules: Sequence[Schedule]) -> list[Training]:
         parts = self.split.part(TRAIN), self.split.part(VALID)
         return train_classifiers(*parts, self.split.sizes[TRAIN], schedules)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.columns import constant, is_one_of
 from chartsift.operators.annotations import latest_judgements
-from chartsift.operators.categories import ISLAND_CATEGORIES
 from chartsift.operators.codes import CodeLists
+from chartsift.operators.cohorts import CohortDefinition
 from chartsift.operators.examples import TEST, TRAIN
 
 UNLABELLED = "unlabelled"
@@ -19,17 +19,21 @@ _DESCRIPTION = "patient_id", "assessment", "split_name"
 
 
 def patient_features(
-    mentions: DataFrame, origins: DataFrame, saves: DataFrame, codes: CodeLists
+    mentions: DataFrame,
+    origins: DataFrame,
+    saves: DataFrame,
+    codes: CodeLists,
+    cohort: CohortDefinition,
 ) -> DataFrame:
     """Per patient with mentions: the latest ``assessment``, a ``split_name`` and ``features``.
 
-    For each predicted class the features tell whether and how often it occurs with an island
+    For each predicted class the features tell whether and how often it occurs with a cohort
     category and with another; the rest are the forms' counts. A quarter of the judged patients,
     chosen by a hash of the id, are kept for testing.
     """
-    is_island = is_one_of("category1", ISLAND_CATEGORIES)
+    in_cohort = is_one_of("category1", cohort.categories)
     has_class = [F.col("prediction") == name for name in codes.model_class_names()]
-    counts = (F.count_if(has & origin) for has in has_class for origin in (is_island, ~is_island))
+    counts = (F.count_if(has & origin) for has in has_class for origin in (in_cohort, ~in_cohort))
     on_forms = F.array([name for name in origins.columns if name != "patient_id"])
     amounts = F.transform(F.concat("in_notes", on_forms), lambda n: F.greatest(n, F.lit(0)))
     features = F.concat(F.transform(amounts, F.signum), F.transform(amounts, F.log1p))

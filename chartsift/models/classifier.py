@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from chartsift.models.descent import Learner, log_softmax
-from chartsift.models.features import N_FEATURES, with_features
-from chartsift.models.networks import linear
+from chartsift.models.descent import Learner, class_scores
+from chartsift.models.features import N_CLAUSE_FEATURES, N_FEATURES, with_features
 from chartsift.models.scoring import VERDICT, Scorer
 from chartsift.models.training import Schedule, Training, shard_count, train
 from chartsift.operators.codes import N_CLASSES
@@ -22,7 +21,7 @@ from chartsift.sources.frames import collect_bounded, local_frame
 from chartsift.sources.schemas import INT, TEXT, declare
 from chartsift.sources.tables import Table
 
-LEARNER = Learner(linear, learning_rate=0.2)
+LEARNER = Learner(learning_rate=0.2, first_noisy=N_CLAUSE_FEATURES, noisy_rate=0.03)
 
 # A saved classifier has a row per class, with its weight for every feature as packed floats.
 _SAVED = declare(class_no=INT, class_name=TEXT, weights=BinaryType())
@@ -30,7 +29,7 @@ _PACKED = "<f4"
 
 
 class Classifier(Scorer):
-    """Softmax regression over hashed features. Its weights are a fixed 2 MB."""
+    """Softmax regression over hashed features. Its weights are a fixed 4 MB."""
 
     def __init__(self, spark: SparkSession, weights: np.ndarray, class_names: Sequence[str]):
         if weights.shape != (N_FEATURES, len(class_names)):
@@ -48,7 +47,7 @@ class Classifier(Scorer):
 
         @F.arrow_udf(VERDICT)
         def likeliest_class(features: pa.Array) -> pa.Array:
-            scores = log_softmax(linear(shared_weights.value, features)[0])
+            scores = class_scores(shared_weights.value, features)
             best = scores.argmax(axis=1).astype(np.int32), np.exp(scores.max(axis=1))
             return pa.StructArray.from_arrays(best, VERDICT.names)
 

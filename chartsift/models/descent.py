@@ -1,11 +1,9 @@
 """What one task does in a training pass: measure the model on its shard, then improve a copy.
 
-A model's parameters are one float32 matrix, and a *network* is a function of the parameters and a
-list array of int inputs. It returns the logits together with a function that turns their gradient
-into gradients for the parameter rows it used.
+The model is softmax regression: a float32 matrix with a row of class weights for each feature.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +13,6 @@ from chartsift.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Backward = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-Network = Callable[[np.ndarray, pa.ListArray], tuple[np.ndarray, Backward]]
-
 # A task reports three packed arrays. ``sizes`` and ``losses`` give the valid split first, then the
 # train split. ``moves`` are all models' parameter changes, times the number of train examples.
 REPORT_SCHEMA = "sizes binary, losses binary, moves binary"
@@ -41,12 +36,22 @@ def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def class_scores(weights: np.ndarray, features: pa.ListArray) -> np.ndarray:
+    """Each example's log probabilities of the classes, given its feature numbers."""
+    rows, lengths = features.flatten().to_numpy(), features.value_lengths().to_numpy()
+    return log_softmax(sum_runs(weights.take(rows, axis=0), lengths))
+
+
 @dataclass(frozen=True)
 class Learner:
-    """A network with AdaGrad on class-weighted cross-entropy."""
+    """AdaGrad on class-weighted cross-entropy.
+
+    The features from ``first_noisy`` on mostly tell nothing, so they take smaller steps.
+    """
 
-    network: Network
     learning_rate: float
+    first_noisy: int
+    noisy_rate: float
 
     def run_pass(
         self, models: np.ndarray, class_weights: np.ndarray, shard: Iterable[pa.RecordBatch]
@@ -66,8 +71,8 @@ class Learner:
         yield _report(sizes, losses, (improved - models) * np.float32(sizes[1]))
 
     def _losses(self, parameters: np.ndarray, examples: pa.RecordBatch) -> np.ndarray:
-        logits, _ = self.network(parameters, examples["inputs"])
-        return -log_softmax(logits)[np.arange(len(logits)), examples["label"].to_numpy()]
+        scores = class_scores(parameters, examples["inputs"])
+        return -scores[np.arange(len(scores)), examples["label"].to_numpy()]
 
     def _step(
         self,
@@ -76,15 +81,16 @@ class Learner:
         class_weights: np.ndarray,
         examples: pa.RecordBatch,
     ) -> None:
-        labels = examples["label"].to_numpy()
-        logits, backward = self.network(parameters, examples["inputs"])
-        errors = np.exp(log_softmax(logits))
+        labels, features = examples["label"].to_numpy(), examples["inputs"]
+        errors = np.exp(class_scores(parameters, features))
         errors[np.arange(len(labels)), labels] -= 1
-        rows, gradients = backward((errors * class_weights[labels, None]).astype(np.float32))
+        errors = (errors * class_weights[labels, None]).astype(np.float32)
+        rows, owners = features.flatten().to_numpy(), features.value_parent_indices().to_numpy()
         touched, uses = np.unique(rows, return_counts=True)
-        gradient = sum_runs(gradients[np.argsort(rows, kind="stable")], uses)
+        gradient = sum_runs(errors.take(owners[np.argsort(rows, kind="stable")], axis=0), uses)
         squares[touched] += np.square(gradient).sum(axis=1)
-        parameters[touched] -= self.learning_rate * gradient / np.sqrt(squares[touched, None])
+        rates = np.where(touched < self.first_noisy, self.learning_rate, self.noisy_rate)
+        parameters[touched] -= (rates / np.sqrt(squares[touched]))[:, None] * gradient
 
 
 def sum_reports(reports: Iterable[pa.RecordBatch]) -> list[np.ndarray]:

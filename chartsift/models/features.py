@@ -6,48 +6,69 @@ from pyspark.sql import functions as F
 from chartsift.functions.columns import computed_once
 from chartsift.functions.markers import CLOSE, OPEN, model_text
 
-N_FEATURES = 1 << 16
-SIDE_TOKENS = 8
+# The numbers below N_CLAUSE_FEATURES describe the clause around the term; the rest, every token.
+N_FEATURES, N_CLAUSE_FEATURES = 1 << 17, 1 << 15
+CLAUSE_TOKENS = 8
 PHRASE_TOKENS = 3
 
 
 def with_features(rows: DataFrame, text: Column | str) -> DataFrame:
-    """Add ``inputs``, the feature numbers of the tokens that a model may read, case kept.
+    """Add ``inputs``, the feature numbers of all the tokens that a model may read, case kept.
 
-    What a mention says about the patient lies in the words around the term, not in the term. So
-    the features are the tokens on either side of it in its own sentence, and the short phrases
-    that touch it. A text without a marker is read as if all of it came before the term.
+    Every token counts, by its side of the term and a band of its distance from it. What a mention
+    says about the patient mostly lies close to the term, so the nearest tokens of its sentence and
+    the phrases that touch it count once more. A text without a marker all comes before the term.
     """
-    phrases = [
-        _feature(f"{side} {length}", F.substring_index(f"_{side}", " ", direction * length))
-        for side, direction in (("before", -1), ("after", 1))
-        for length in range(1, PHRASE_TOKENS + 1)
-    ]
-    touching = F.substring_index("_before", " ", -1), F.substring_index("_after", " ", 1)
+    head = F.substring_index("_kept", OPEN, 1)
+    rest = F.substr("_kept", F.length(head) + len(OPEN) + 1)
+    term = F.substring_index(rest, CLOSE, 1)
+    parts = {"_head": head, "_term": term, "_tail": F.substr(rest, F.length(term) + len(CLOSE) + 1)}
     features = F.concat(
-        F.transform(F.split("_before", " "), lambda token: _feature("before", token)),
-        F.transform(F.split("_after", " "), lambda token: _feature("after", token)),
-        F.array(*phrases, _feature("around", *touching), _feature("bias")),
+        _token_features("head", F.reverse(F.split("_head", " "))),
+        _token_features("term", F.split("_term", " ")),
+        _token_features("tail", F.split("_tail", " ")),
+        _clause_features(),
     )
     return (
         rows.withColumn("_kept", F.coalesce(model_text(text), F.lit("")))
-        .withColumns({"_before": _before_term("_kept"), "_after": _after_term("_kept")})
+        .withColumns({name: F.trim(part) for name, part in parts.items()})
+        .withColumns({"_before": _clause_before("_head"), "_after": _clause_after("_tail")})
         .select(*rows.columns, computed_once(F.array_distinct(features)).alias("inputs"))
     )
 
 
-def _before_term(text: str) -> Column:
-    head = F.substring_index(text, OPEN, 1)
-    for sentence_end in (". ", "! ", "? "):
-        head = F.substring_index(head, sentence_end, -1)
-    nearest = F.substring_index(F.rtrim(head), " ", -SIDE_TOKENS)
-    return F.when(F.contains(text, F.lit(OPEN)), nearest).otherwise(F.col(text))
+def _token_features(side: str, nearest_first: Column) -> Column:
+    def feature(token: Column, distance: Column) -> Column:
+        band = F.floor(F.log2(distance + 1) / 2)
+        return F.pmod(F.hash(F.lit(side), band, token), N_FEATURES - N_CLAUSE_FEATURES)
+
+    return F.transform(nearest_first, lambda token, k: N_CLAUSE_FEATURES + feature(token, k))
 
 
-def _after_term(text: str) -> Column:
-    tail = F.regexp_extract(text, rf"\Q{CLOSE}\E (.*?[.!?](?= )|.*)", 1)
-    return F.substring_index(tail, " ", SIDE_TOKENS)
+def _clause_features() -> Column:
+    def feature(kind: str, *values: Column) -> Column:
+        return F.pmod(F.hash(F.lit(kind), *values), N_CLAUSE_FEATURES)
+
+    phrases = [
+        feature(f"{side} {length}", F.substring_index(f"_{side}", " ", direction * length))
+        for side, direction in (("before", -1), ("after", 1))
+        for length in range(1, PHRASE_TOKENS + 1)
+    ]
+    touching = F.substring_index("_before", " ", -1), F.substring_index("_after", " ", 1)
+    previous = feature("previous", F.substring_index("_head", " ", -1))
+    return F.concat(
+        F.transform(F.split("_before", " "), lambda token: feature("before", token)),
+        F.transform(F.split("_after", " "), lambda token: feature("after", token)),
+        F.array(*phrases, previous, feature("around", *touching), feature("bias")),
+    )
+
+
+def _clause_before(head: str) -> Column:
+    sentence = F.concat(head, F.lit(" "))
+    for sentence_end in (". ", "! ", "? "):
+        sentence = F.substring_index(sentence, sentence_end, -1)
+    return F.substring_index(F.rtrim(sentence), " ", -CLAUSE_TOKENS)
 
 
-def _feature(kind: str, *values: Column) -> Column:
-    return F.pmod(F.hash(F.lit(kind), *values), N_FEATURES)
+def _clause_after(tail: str) -> Column:
+    return F.substring_index(F.regexp_extract(tail, r".*?[.!?](?= )|.*", 0), " ", CLAUSE_TOKENS)

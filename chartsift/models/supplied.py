@@ -18,14 +18,13 @@ from chartsift.models.descent import log_softmax
 from chartsift.models.scoring import VERDICT, Scorer
 from chartsift.operators.lookups import salted_join
 from chartsift.sources.folders import Folder
+from chartsift.sources.frames import collect_bounded
 from chartsift.sources.workspace import cut_lineage
 
 ship_with_tasks(__name__)
 
 MODEL_FILE, TOKENIZER_FILE = "model.onnx", "tokenizer.json"
 MAX_MODEL_BYTES, MAX_TOKENIZER_BYTES = 2 << 30, 64 << 20
-# From this size on a model takes milliseconds per text rather than microseconds.
-COSTLY_MODEL_BYTES = 16 << 20
 
 _TEXTS_PER_TASK, _TEXTS_PER_BATCH, _TEXTS_PER_RUN = 20_000, 4096, 64
 
@@ -36,11 +35,9 @@ class SuppliedModel(Scorer):
     def __init__(self, spark: SparkSession, path: str, class_names: Sequence[str]):
         super().__init__(class_names)
         folder = Folder(spark, path)
-        folder = folder.latest_version() or folder
         graph = folder.read_file(MODEL_FILE, MAX_MODEL_BYTES)
         tokenizer = folder.read_file(TOKENIZER_FILE, MAX_TOKENIZER_BYTES).decode()
         files, n_classes = spark.sparkContext.broadcast((graph, tokenizer)), len(class_names)
-        self._is_costly = len(graph) >= COSTLY_MODEL_BYTES
         self._classify = predict_batch_udf(
             lambda: _open_model(*files.value, n_classes),
             return_type=VERDICT,
@@ -48,18 +45,11 @@ class SuppliedModel(Scorer):
         )
 
     def predict(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        text = F.coalesce(text, F.lit(""))
-        if self._is_costly:
-            scored = self._classify_each_text_once(rows, text)
-        else:
-            scored = rows.withColumn("verdict", self._classify(text))
-        return scored.select(*rows.columns, "verdict.*")
-
-    def _classify_each_text_once(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Notes are copied forward, so many contexts repeat; a shuffle is cheaper than a rerun.
+        """Notes are copied forward, so each distinct text is scored once and joined back.
 
         Tasks are sized by their number of texts, because by bytes alone each would take hours.
         """
+        text = F.coalesce(text, F.lit(""))
         keyed = cut_lineage(rows.withColumn("digest", F.sha2(text, 256)))
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         verdicts = (
@@ -68,12 +58,20 @@ class SuppliedModel(Scorer):
             .repartition(max(n_cores, keyed.count() // _TEXTS_PER_TASK), "text")
             .select("digest", self._classify("text").alias("verdict"))
         )
-        return salted_join(keyed, cut_lineage(verdicts), "digest", "inner")
+        scored = salted_join(keyed, cut_lineage(verdicts), "digest", "inner")
+        return scored.select(*rows.columns, "verdict.*")
 
 
 def is_supplied_model(spark: SparkSession, path: str) -> bool:
-    folder = Folder(spark, path)
-    return bool((folder.latest_version() or folder).find(MODEL_FILE))
+    return bool(Folder(spark, path).find(MODEL_FILE))
+
+
+def unpack_model(files: DataFrame, folder: Folder) -> str:
+    """Write a model that is kept as rows of ``file_name`` and ``content``; return its folder."""
+    wanted = files.where(F.col("file_name").isin(MODEL_FILE, TOKENIZER_FILE))
+    for file in collect_bounded(wanted, "model files", 2):
+        folder.write_file(file.file_name, bytes(file.content))
+    return folder.path
 
 
 def _open_model(graph: bytes, tokenizer_json: str, n_classes: int) -> Callable[[np.ndarray], dict]:
@@ -101,7 +99,7 @@ def _open_model(graph: bytes, tokenizer_json: str, n_classes: int) -> Callable[[
         return logits[0]
 
     def classify(texts: np.ndarray) -> dict:
-        encoded = [tokenizer.encode(text).ids for text in texts]
+        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.tolist())]
         lengths = np.array([len(ids) for ids in encoded])
         logits = np.empty((len(texts), n_classes), np.float32)
         # Texts run with others of their own length: no work is spent on padding, and a text's

@@ -8,10 +8,6 @@ from chartsift.operators.lookups import Lookup
 # What output tables hold where no exclusion or second category applies.
 NONE = "None"
 
-# The values of ``category1``, in the order of the review screens, and the island origins.
-CATEGORIES = ("Broad", "Islander", "Mainland", "Eastreach", "Southreach", "Northreach")
-ISLAND_CATEGORIES = ("Islander", "Eastreach", "Southreach", "Northreach")
-
 
 class TermMap:
     """Attaches categories to rows by exact ``norm_term``. The map has no key and may repeat."""

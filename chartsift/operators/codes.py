@@ -12,6 +12,7 @@ N_CLASSES = 8
 
 # Class names that cohort reports give a meaning to.
 STATED, NEGATED, BORN, IRRELEVANT = "Patient", "Patient_negated", "Patient was born/from", "Other"
+STATED_CLASS = 1
 
 
 @dataclass(frozen=True)

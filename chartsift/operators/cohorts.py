@@ -4,7 +4,8 @@ Evidence is reduced to a row or a few per patient before any join, so that a pat
 large part of the table weighs no more in a shuffle than any other.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +13,40 @@ from pyspark.sql import functions as F
 from chartsift.functions.columns import is_one_of
 from chartsift.functions.measures import count_product, kappa, nan_to_null
 from chartsift.functions.text import normalize_term, tidy
-from chartsift.operators.annotations import latest_judgements
-from chartsift.operators.categories import ISLAND_CATEGORIES, TermMap
-from chartsift.operators.codes import BORN, NEGATED, STATED, CodeLists
+from chartsift.operators.annotations import latest_annotations, latest_judgements
+from chartsift.operators.categories import TermMap
+from chartsift.operators.codes import BORN, NEGATED, STATED, STATED_CLASS, CodeLists
+from chartsift.operators.lookups import salted_join
 
-# The categories for which the forms have a count.
-FORM_COLUMNS = {
-    "Broad": "strc_broad",
-    "Northreach": "strc_northreach",
-    "Eastreach": "strc_eastreach",
-    "Islander": "strc_islander",
-}
 
+@dataclass(frozen=True)
+class CohortDefinition:
+    """The ``categories`` of the term map that make up a cohort, and how the forms record origin.
 
-def form_agreement(mentions: DataFrame, origins: DataFrame) -> DataFrame:
+    ``form_columns`` names the forms' count for each category that has one. ``other_answers`` names,
+    first things first, the counts that describe a patient whom no form puts in the cohort.
+    """
+
+    categories: Sequence[str]
+    form_columns: Mapping[str, str]
+    other_answers: Mapping[str, str]
+
+    def is_on_form(self) -> Column:
+        counts = (self.form_columns[name] for name in self.categories if name in self.form_columns)
+        return F.array_max(F.array(F.lit(0), *counts)) > 0
+
+
+def form_agreement(mentions: DataFrame, origins: DataFrame, cohort: CohortDefinition) -> DataFrame:
     """Per category, the patients with forms by what text and forms say, and Cohen's kappa."""
     stated = (
-        _statements(mentions, FORM_COLUMNS)
+        _statements(mentions, cohort.form_columns)
         .groupBy("patient_id")
         .agg(F.collect_set("category1").alias("stated"))
     )
 
     def tally(category: str) -> Column:
-        by_text, by_form = F.array_contains("stated", category), F.col(FORM_COLUMNS[category]) > 0
+        by_text = F.array_contains("stated", category)
+        by_form = F.col(cohort.form_columns[category]) > 0
         return F.struct(
             F.lit(category).alias("category1"),
             F.count_if(by_text).alias("n_text"),
@@ -45,9 +57,10 @@ def form_agreement(mentions: DataFrame, origins: DataFrame) -> DataFrame:
     everyone, text, form, both = map(F.col, ("n_patients", "n_text", "n_form", "n_both"))
     neither = everyone - text - form + both
     chance = count_product(text, form) + count_product(everyone - text, everyone - form)
+    tallies = F.array(*map(tally, cohort.form_columns))
     return (
         origins.join(stated, "patient_id", "left")
-        .agg(F.count("*").alias("n_patients"), F.array(*map(tally, FORM_COLUMNS)).alias("tallies"))
+        .agg(F.count("*").alias("n_patients"), tallies.alias("tallies"))
         .select("n_patients", F.inline("tallies"))
         .select(
             "category1",
@@ -60,14 +73,56 @@ def form_agreement(mentions: DataFrame, origins: DataFrame) -> DataFrame:
     )
 
 
-def newly_identified(mentions: DataFrame, origins: DataFrame) -> DataFrame:
-    """The patients whose island origin the notes state and no form records."""
+def reviewed_cohort(
+    mentions: DataFrame,
+    new_instances: DataFrame,
+    annotations: DataFrame,
+    judgements: DataFrame,
+    origins: DataFrame,
+    codes: CodeLists,
+    cohort: CohortDefinition,
+) -> DataFrame:
+    """The patients whom the notes put in the cohort, with annotations overruling predictions.
+
+    Each comes with counts of the instances that say so, whether a form agrees, and the latest
+    whole-record judgement.
+    """
+    is_predicted = codes.class_no("class", "prediction") == STATED_CLASS
+    candidates = (
+        mentions.where(F.isnotnull("patient_id") & is_one_of("category1", cohort.categories))
+        .groupBy("patient_id", "instance_id")
+        .agg(F.bool_or(is_predicted).alias("is_predicted"))
+    )
+    new = new_instances.select("instance_id", F.lit(True).alias("is_new")).distinct()
+    facts = latest_annotations(annotations, codes).join(new, "instance_id", "full")
+    is_stated = F.when(F.isnotnull("save_id"), F.col("annotated_class") == STATED_CLASS)
+    evidence = (
+        salted_join(candidates, facts, "instance_id", "left", keys_from=mentions)
+        .where(is_stated.otherwise(F.col("is_predicted")))
+        .groupBy("patient_id")
+        .agg(
+            F.count("*").alias("n_instances"),
+            F.count("is_new").alias("n_new"),
+            F.count("save_id").alias("n_reviewed"),
+        )
+    )
+    return (
+        evidence.join(origins, "patient_id", "left")
+        .join(latest_judgements(judgements, codes), "patient_id", "left")
+        .select(*evidence.columns, cohort.is_on_form().alias("on_form"), "assessment")
+    )
+
+
+def newly_identified(
+    mentions: DataFrame, origins: DataFrame, cohort: CohortDefinition
+) -> DataFrame:
+    """The patients whom the notes put in the cohort and no form does."""
     categories_stated = (
         F.when(F.bool_or(F.col("category1") == category), category)
-        for category in sorted(ISLAND_CATEGORIES)
+        for category in sorted(cohort.categories)
     )
     evidence = (
-        _statements(mentions, ISLAND_CATEGORIES)
+        _statements(mentions, cohort.categories)
         .groupBy("patient_id")
         .agg(
             F.count_distinct("instance_id").alias("n_instances"),
@@ -75,15 +130,11 @@ def newly_identified(mentions: DataFrame, origins: DataFrame) -> DataFrame:
             F.max(nan_to_null("probability")).alias("best_probability"),
         )
     )
-    form_state = (
-        F.when(F.isnull("has_form"), "no_record")
-        .when(F.col("strc_broad") > 0, "broad")
-        .when(F.col("strc_other") > 0, "other")
-        .otherwise("blank")
-    )
+    answers = (F.when(F.col(count) > 0, answer) for answer, count in cohort.other_answers.items())
+    form_state = F.coalesce(F.when(F.isnull("has_form"), "no_record"), *answers, F.lit("blank"))
     return (
         evidence.join(origins.withColumn("has_form", F.lit(True)), "patient_id", "left")
-        .where(~_island_on_form())
+        .where(~cohort.is_on_form())
         .select(*evidence.columns, form_state.alias("form_state"))
     )
 
@@ -112,13 +163,15 @@ def birthplace_evidence(patients: DataFrame, term_map: TermMap, mentions: DataFr
     )
 
 
-def facility_rollup(patients: DataFrame, mentions: DataFrame, origins: DataFrame) -> DataFrame:
-    """Island-origin patients by text, by form and by either: per facility, per state, overall.
+def facility_rollup(
+    patients: DataFrame, mentions: DataFrame, origins: DataFrame, cohort: CohortDefinition
+) -> DataFrame:
+    """The cohort's patients by text, by form and by either: per facility, per state, overall.
 
     A patient may be listed at several facilities, so each level counts its own distinct patients.
     """
-    in_text = _statements(mentions, ISLAND_CATEGORIES).select("patient_id").distinct()
-    on_form = origins.where(_island_on_form()).select("patient_id")
+    in_text = _statements(mentions, cohort.categories).select("patient_id").distinct()
+    on_form = origins.where(cohort.is_on_form()).select("patient_id")
     levels = """stack(3,
         'facility', facility_state, institution_name,
         'state', facility_state, NULL,
@@ -145,10 +198,6 @@ def _statements(mentions: DataFrame, categories: Iterable[str]) -> DataFrame:
     return mentions.where(is_statement & is_one_of("category1", categories))
 
 
-def _island_on_form() -> Column:
-    return F.greatest("strc_islander", "strc_eastreach", "strc_northreach", F.lit(0)) > 0
-
-
 def _instances_by_prediction(mentions: DataFrame, **predictions: str) -> DataFrame:
     """Per patient and category: ``n_instances``, and those that have each named prediction."""
     has = (F.bool_or(F.col("prediction") == predictions[name]).alias(name) for name in predictions)

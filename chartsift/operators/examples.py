@@ -19,6 +19,8 @@ TRAIN, VALID, TEST = "train", "valid", "test"
 DEVELOP, HOLDOUT = "develop", "holdout"
 USABLE = "usable"
 
+_LOT = "lot", "example_id"
+
 
 @dataclass(frozen=True)
 class Split:
@@ -51,16 +53,21 @@ def usable_examples(labelled: DataFrame, example_set: str) -> DataFrame:
 
 
 def split_examples(examples: DataFrame, seed: str = SPLIT_SEED) -> Split:
-    """Cut the examples exactly 60/20/20, in an order that only their ids and the seed decide."""
-    lot = F.md5(F.concat_ws("|", "example_id", F.lit(seed)))
-    shuffled, n_examples = number_rows(examples.withColumn("lot", lot), ["lot", "example_id"])
+    """Cut the examples exactly 60/20/20, in an order that only their ids and the seed decide.
+
+    Only the ids are sorted, to find the two places of the cuts.
+    """
+    lot = F.struct(F.md5(F.concat_ws("|", "example_id", F.lit(seed))).alias("lot"), "example_id")
+    shuffled, n_examples = number_rows(examples.select(F.inline(F.array(lot))), _LOT)
     n_train = 3 * n_examples // 5
     n_valid = (n_examples - n_train) // 2
     sizes = {TRAIN: n_train, VALID: n_valid, TEST: n_examples - n_train - n_valid}
     log.info("split sizes: %s", sizes)
-    rn = F.col("rn")
-    split_name = F.when(rn <= n_train, TRAIN).when(rn <= n_train + n_valid, VALID).otherwise(TEST)
-    return Split(shuffled.select(*examples.columns, split_name.alias("split_name")), sizes)
+    split_name, ends = F.lit(TEST), {n_train + n_valid: VALID, n_train: TRAIN}
+    for last in sorted(shuffled.where(F.col("rn").isin(*ends)).collect(), reverse=True):
+        cut = F.struct(*(F.lit(last[name]).alias(name) for name in _LOT))
+        split_name = F.when(lot <= cut, ends[last.rn]).otherwise(split_name)
+    return Split(examples.withColumn("split_name", split_name), sizes)
 
 
 def model_inputs(examples: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:

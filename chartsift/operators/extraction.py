@@ -28,12 +28,12 @@ class Lexicon:
     splitter: Splitter = PLAIN
 
 
-def extract_instances(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The batch job's output rows for these notes: one per instance and term-map entry."""
-    instances = instances_in_context(note_texts(notes), lexicon.terms, lexicon.splitter)
+def extract_instances(notes: DataFrame, lexicon: Lexicon, *carried: str) -> DataFrame:
+    """One row per instance and term-map entry, with the ``carried`` columns of its note."""
+    instances = instances_in_context(note_texts(notes, *carried), lexicon.terms, lexicon.splitter)
     flagged = flag_by_context(instances, lexicon.exclusions)
     marked = flagged.withColumn("marker_context", marker_context())
-    return lexicon.term_map.categorize(marked).select(INSTANCES.names)
+    return lexicon.term_map.categorize(marked).select(*INSTANCES.names, *carried)
 
 
 def review_snippets(notes: DataFrame, lexicon: Lexicon) -> DataFrame:

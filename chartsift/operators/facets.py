@@ -38,6 +38,10 @@ class FacetFilter:
             checks["probability"] = F.col("probability").between(*self.probability)
         return checks
 
+    def passes(self) -> Column:
+        """Whether a row passes every filter; null counts as no."""
+        return _all_but(self.checks(), None)
+
     def apply(self, mentions: DataFrame, ignoring: str | None = None) -> DataFrame:
         """The rows that pass every filter but the one on the column ``ignoring``."""
         return mentions.where(_all_but(self.checks(), ignoring))

@@ -1,6 +1,7 @@
 """What the review screens show: instances, patients, summary counts and the snippets behind."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
 from string import Formatter
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.columns import is_one_of
 from chartsift.functions.markers import highlighted
-from chartsift.operators.categories import CATEGORIES
 from chartsift.operators.facets import FacetFilter
 from chartsift.operators.lookups import salted_join
 from chartsift.operators.numbering import number_within_groups
@@ -28,12 +28,30 @@ Mother's Maiden Name: {mother_maiden_name}
 Most Recent Facility: {institution_name} : {facility_city} , {facility_state}"""
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What to look up in the evidence. A value that is not set passes every row."""
+
+    patient_id: str | None = None
+    category1: str | None = None
+    prediction: str | None = None
+    instance_id: str | None = None
+    page_no: int | None = None
+
+    def apply(self, rows: DataFrame, *names: str) -> DataFrame:
+        """The rows that match in the named columns."""
+        for name, value in asdict(self).items():
+            if name in names and value is not None:
+                rows = rows.where(F.col(name) == value)
+        return rows
+
+
 def evidence_counts(mentions: DataFrame) -> DataFrame:
     """``ct``, the number of rows per patient, category and prediction."""
     return mentions.groupBy(*EVIDENCE_GROUP).agg(F.count("*").alias("ct"))
 
 
-def category_pivot(mentions: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+def category_pivot(mentions: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Row counts per patient and prediction: a column for each category and one for the rest."""
     listed = (
         F.count_if(F.col("category1") == category).alias(f"n_{category.lower()}")
@@ -95,13 +113,31 @@ def snippet_pages(mentions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def drill_down(
-    mentions: DataFrame, patient_id: str, category1: str, prediction: str, page_no: int = 1
+    mentions: DataFrame, filters: FacetFilter, selection: Selection = Selection()
 ) -> DataFrame:
-    """The instances and snippets on one page of one summary count, without paging all the rest."""
-    for name, value in zip(EVIDENCE_GROUP, (patient_id, category1, prediction)):
-        mentions = mentions.where(F.col(name) == value)
-    rows = mentions.select("instance_id", "snippet").fillna({"snippet": MISSING})
-    return rows.orderBy("instance_id", "snippet").offset((page_no - 1) * PAGE_SIZE).limit(PAGE_SIZE)
+    """All evidence of the patients behind the filters, numbered and paged per summary count.
+
+    ``in_filter`` tells whether a row passes the filters itself. A selection changes no value; its
+    patient, category and prediction reach the scan, so that a lookup pages nobody else.
+    """
+    mentions = selection.apply(mentions, "patient_id")
+    patients = filters.apply(mentions).select("patient_id").distinct()
+    rows = selection.apply(mentions, *EVIDENCE_GROUP).dropna(subset=EVIDENCE_GROUP)
+    snippet, is_left_out = F.coalesce("snippet", F.lit(MISSING)), ~filters.passes().eqNullSafe(True)
+    rows = salted_join(rows, patients, "patient_id", "left_semi").select(
+        *EVIDENCE_GROUP, "instance_id", snippet.alias("snippet"), is_left_out.alias("is_left_out")
+    )
+    parts = number_within_groups(rows, EVIDENCE_GROUP, ["instance_id", "snippet", "is_left_out"])
+    paged = reduce(DataFrame.union, parts).select(
+        *EVIDENCE_GROUP,
+        F.col("rn").alias("snippet_no"),
+        F.ceil(F.col("rn") / PAGE_SIZE).alias("page_no"),
+        F.ceil(F.col("group_size") / PAGE_SIZE).alias("total_pages"),
+        "instance_id",
+        "snippet",
+        (~F.col("is_left_out")).alias("in_filter"),
+    )
+    return selection.apply(paged, "instance_id", "page_no")
 
 
 def review_status(

@@ -6,22 +6,30 @@ from pyspark.sql import functions as F
 from chartsift.functions.markers import CLOSE, OPEN, has_marker_pair
 from chartsift.operators.categories import TermMap
 from chartsift.operators.codes import CodeLists
-from chartsift.operators.lookups import salted_join
+from chartsift.operators.lookups import Lookup, salted_join
 from chartsift.sources.schemas import MENTIONS, conform
 
 SOUND = "ok"
 
 
-def as_mentions(scored: DataFrame, notes: DataFrame) -> DataFrame:
-    """The batch job's output as distinct review rows, each with its note's patient."""
-    patients = notes.select("note_id", "patient_id").distinct()
-    rows = scored.withColumnRenamed("marker_context", "snippet").join(patients, "note_id", "left")
-    return conform(rows, MENTIONS).distinct()
+def as_mentions(scored: DataFrame, term_map: TermMap) -> DataFrame:
+    """Stored output, which carries its patients, as distinct review rows.
+
+    The scoring stream's output has no categories yet and gets them from the term map.
+    """
+    rows = scored if "category1" in scored.columns else term_map.categorize(scored)
+    return conform(rows.withColumnRenamed("marker_context", "snippet"), MENTIONS).distinct()
+
+
+def with_note_id(instances: DataFrame) -> DataFrame:
+    """Set ``note_id`` to the number before the first underscore of ``instance_id``, if any."""
+    note_id = F.regexp_extract("instance_id", "^(0|-?[1-9][0-9]*)_", 1).try_cast("bigint")
+    return instances.withColumn("note_id", note_id)
 
 
 def share_an_instance(stored: DataFrame, new: DataFrame) -> bool:
-    stored_ids, new_ids = (rows.select("instance_id").distinct() for rows in (stored, new))
-    return not stored_ids.join(new_ids, "instance_id", "left_semi").isEmpty()
+    new_ids = Lookup(new.select("instance_id").distinct(), "instance_id")
+    return not new_ids.join(stored.select("instance_id"), "left_semi").isEmpty()
 
 
 def without_instances_of(stored: DataFrame, new: DataFrame) -> DataFrame:

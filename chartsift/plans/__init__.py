@@ -1,5 +1,8 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
+Given ``Stores`` in place of the folder, a query reads what the jobs have stored in a review or a
+job folder instead of the input's first state of those tables.
+
 They wire the tables to the operators and jobs with the usual settings. A query that keeps tables
 or models does so in a new folder below ``spark.checkpoint.dir`` and never writes to its input.
 

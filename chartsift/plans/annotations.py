@@ -5,37 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 from chartsift.jobs import review_files
 from chartsift.jobs.review_store import AnnotationTables
 from chartsift.operators import agreement
+from chartsift.sources.stores import Source
 from chartsift.sources.workspace import new_work_folder
 from chartsift.warehouse import Warehouse
 
 
-def save_instance_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_instance_annotations(spark: SparkSession, source: Source) -> DataFrame:
     """Every save request's outcome, after each instance's first valid one has been stored."""
-    data, work = Warehouse(spark, data_dir), new_work_folder(spark, "annotations")
+    data, work = Warehouse(spark, source), new_work_folder(spark, "annotations")
     return AnnotationTables(work).insert_instances(data["instance_saves"], data.codes())
 
 
-def save_patient_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_patient_annotations(spark: SparkSession, source: Source) -> DataFrame:
     """The patient annotation table after all valid whole-record judgements have been appended."""
-    data, work = Warehouse(spark, data_dir), new_work_folder(spark, "annotations")
+    data, work = Warehouse(spark, source), new_work_folder(spark, "annotations")
     return AnnotationTables(work).append_patients(data["patient_saves"], data.codes())
 
 
-def export_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_annotations(spark: SparkSession, source: Source) -> DataFrame:
     """The CSV export of instance annotations with the judgements they led to, as read back."""
-    data, work = Warehouse(spark, data_dir), new_work_folder(spark, "export")
+    data, work = Warehouse(spark, source), new_work_folder(spark, "export")
     return review_files.export_annotations(
         data["instance_saves"], data["patient_saves"], data.codes(), work.path
     )
 
 
-def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotator_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How well each two annotators agree on the instances that both annotated."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return agreement.pairwise_agreement(agreement.votes(data["instance_saves"], data.codes()))
 
 
-def annotator_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotator_consensus(spark: SparkSession, source: Source) -> DataFrame:
     """Each instance's class by a vote in which usually agreeing annotators weigh more."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return agreement.consensus(agreement.votes(data["instance_saves"], data.codes()))

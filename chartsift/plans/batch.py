@@ -6,85 +6,99 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartsift.jobs import ledger_upkeep
 from chartsift.jobs.annotate import annotate_notes, export_resources
-from chartsift.jobs.batch import store_hits, store_worklist
+from chartsift.jobs.batch import BatchJob, store_hits, store_worklist
+from chartsift.jobs.review_loop import maintain_stores
 from chartsift.jobs.review_store import ReviewTables
 from chartsift.operators import extraction
 from chartsift.operators.keywords import hit_rows, parse_phrases
 from chartsift.operators.ledger import reconcile, unprocessed
 from chartsift.operators.matching import term_matches
-from chartsift.plans.training import saved_final_classifier
+from chartsift.plans.training import saved_final_classifier, supplied_model
 from chartsift.sources.lexicon_files import read_lines, write_keyword_file
 from chartsift.sources.schemas import NOTE_LEDGER, TERM_MATCHES
+from chartsift.sources.stores import Source, Stores, ledger_table
 from chartsift.sources.tables import Table
 from chartsift.sources.workspace import new_work_folder
 from chartsift.warehouse import TERMS, Warehouse
 
 
-def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_search(spark: SparkSession, source: Source) -> DataFrame:
     """The stored hit table: every note that holds all words of some line of the keyword file."""
-    data, work = Warehouse(spark, data_dir), new_work_folder(spark, "search")
+    data, work = Warehouse(spark, source), new_work_folder(spark, "search")
     phrases = parse_phrases(read_lines(spark, write_keyword_file(data["keyword_lines"], work)))
     return store_hits(work, hit_rows(data["notes"], phrases).select("note_id").distinct())
 
 
-def build_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """The stored worklist: the keyword hits not yet processed, numbered and put into batches."""
-    data, work = Warehouse(spark, data_dir), new_work_folder(spark, "worklist")
+    data, work = Warehouse(spark, source), new_work_folder(spark, "worklist")
     hits = hit_rows(data["notes"], data.phrases()).drop("note_text").distinct()
     return store_worklist(work, unprocessed(hits, data["note_ledger"])).rows
 
 
-def extract_new_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_new_instances(spark: SparkSession, source: Source) -> DataFrame:
     """The output of the batch job without a classifier: marked, flagged, categorised instances."""
-    return _run_batch_job(Warehouse(spark, data_dir), model_dir=None)
+    return _run_batch_job(Warehouse(spark, source), model_dir=None).output.read()
 
 
-def annotate_and_score_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotate_and_score_notes(spark: SparkSession, source: Source) -> DataFrame:
     """The output of the whole batch job, scored by a classifier trained and saved beforehand."""
-    data = Warehouse(spark, data_dir)
-    return _run_batch_job(data, saved_final_classifier(data))
+    data = Warehouse(spark, source)
+    return _run_batch_job(data, saved_final_classifier(data)).output.read()
 
 
-def _run_batch_job(data: Warehouse, model_dir: str | None) -> DataFrame:
+def _run_batch_job(data: Warehouse, model_dir: str | None) -> BatchJob:
     work = new_work_folder(data.spark, "batch")
     resource_dir = export_resources(data, (work / "resources").path)
     job = annotate_notes(data.spark, data.path, resource_dir, model_dir, work.path)
     if n_skipped := job.latest_run().count_skipped():
         raise RuntimeError(f"the output lacks {n_skipped} skipped batches; see {work.path}/runs")
-    return job.output.read()
+    return job
 
 
-def publish_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_review_table(spark: SparkSession, source: Source) -> DataFrame:
     """The review table after the batch job's newly scored instances have been merged into it."""
-    data, tables = Warehouse(spark, data_dir), ReviewTables(new_work_folder(spark, "review"))
+    data, tables = Warehouse(spark, source), ReviewTables(new_work_folder(spark, "review"))
     tables.mentions.create_if_absent(data["mentions"])
-    return tables.publish(annotate_and_score_notes(spark, data_dir), data["notes"])
+    job = _run_batch_job(data, saved_final_classifier(data))
+    return tables.publish_job(job.folder, data.term_map())
 
 
-def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintain_stored_results(spark: SparkSession, source: Source) -> DataFrame:
+    """Stored copies of the review table and its quarantine after all four stages of upkeep."""
+    data, work = Warehouse(spark, source), new_work_folder(spark, "upkeep")
+    tables, job = ReviewTables(work / "review"), work / "job"
+    tables.mentions.create_if_absent(data["mentions"])
+    ledger = ledger_table(job).create_if_absent(data["note_ledger"])
+    stores = Stores(data.path, tables.folder.path, job.path)
+    maintain_stores(spark, stores, data.lexicon(), supplied_model(data))
+    return tables.with_ledger_dates(ledger.read())
+
+
+def batch_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Per batch of the worklist, the notes read and matched and the instances that come out."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     lexicon = data.lexicon()
     hits = hit_rows(data["notes"], lexicon.phrases).dropDuplicates(["note_id"])
     return extraction.batch_metrics(unprocessed(hits, data["note_ledger"]), lexicon)
 
 
-def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Which notes are unprocessed, archived, reloaded, recorded twice or under another patient."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return reconcile(data["notes"], data["note_ledger"])
 
 
-def reprocess_reloaded_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprocess_reloaded_notes(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger after instances have been extracted afresh from the reloaded notes."""
-    data, work = Warehouse(spark, data_dir), new_work_folder(spark, "reprocess")
+    data, work = Warehouse(spark, source), new_work_folder(spark, "reprocess")
     ledger = Table(work / "ledger", NOTE_LEDGER).create_if_absent(data["note_ledger"])
     instances = Table(work / "instances", TERM_MATCHES)
     extract = partial(term_matches, rules=data.rules(TERMS))
-    return ledger_upkeep.reprocess_reloaded(data["notes"], ledger, instances, extract)
+    return ledger_upkeep.reprocess_reloaded(data["notes"], ledger, {instances: extract})
 
 
-def consolidate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The master ledger, with one row per note, after the appended records are merged into it."""
     master = Table(new_work_folder(spark, "master-ledger"), NOTE_LEDGER)
-    return ledger_upkeep.consolidate(master, Warehouse(spark, data_dir)["note_ledger"])
+    return ledger_upkeep.consolidate(master, Warehouse(spark, source)["note_ledger"])

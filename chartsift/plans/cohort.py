@@ -3,78 +3,102 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartsift.jobs.cohort import assess_patients, extend_hit_summaries
+from chartsift.jobs.review_loop import deliver_cohort
 from chartsift.operators import cohorts, evidence
+from chartsift.operators.cohorts import CohortDefinition
 from chartsift.operators.identity import identity_groups
+from chartsift.plans.origins import ISLAND_COHORT
+from chartsift.plans.training import supplied_model
+from chartsift.sources.stores import Source, Stores
 from chartsift.sources.workspace import new_work_folder
 from chartsift.warehouse import EXCLUSIONS, TERMS, Warehouse
 
 
-def station_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def notes_to_reviewed_cohort(
+    spark: SparkSession, source: Source, cohort: CohortDefinition = ISLAND_COHORT
+) -> DataFrame:
+    """The stored cohort after the whole loop: score, publish, annotate and correct."""
+    data, work = Warehouse(spark, source), new_work_folder(spark, "loop")
+    stores = Stores(data.path, (work / "review").path, (work / "job").path)
+    return deliver_cohort(spark, stores, data.lexicon(), supplied_model(data), cohort)
+
+
+def station_cohort_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Notes through search, matching and exclusion per station and month."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return evidence.station_funnel(
         data["notes"], data.phrases(), data.rules(TERMS), data.rules(EXCLUSIONS)
     )
 
 
-def patient_evidence_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_evidence_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """When and how widely each patient's notes mention each category."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return evidence.evidence_timeline(
         data["notes"], data.rules(TERMS), data.rules(EXCLUSIONS), data.term_map()
     )
 
 
-def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cohort_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated patients with keyword hits per month and to date, from stored summaries."""
-    data, work = Warehouse(spark, data_dir), new_work_folder(spark, "hit-summaries")
+    data, work = Warehouse(spark, source), new_work_folder(spark, "hit-summaries")
     return evidence.cohort_sizes(extend_hit_summaries(work, data["notes"], data.phrases(), "all"))
 
 
-def structured_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def structured_agreement(
+    spark: SparkSession, source: Source, cohort: CohortDefinition = ISLAND_COHORT
+) -> DataFrame:
     """Per category, how well origin in the notes agrees with origin on the forms."""
-    data = Warehouse(spark, data_dir)
-    return cohorts.form_agreement(data["mentions"], data["structured_origins"])
+    data = Warehouse(spark, source)
+    return cohorts.form_agreement(data["mentions"], data.origins(cohort), cohort)
 
 
-def newly_identified_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def newly_identified_patients(
+    spark: SparkSession, source: Source, cohort: CohortDefinition = ISLAND_COHORT
+) -> DataFrame:
     """The patients whose island origin only the notes reveal."""
-    data = Warehouse(spark, data_dir)
-    return cohorts.newly_identified(data["mentions"], data["structured_origins"])
+    data = Warehouse(spark, source)
+    return cohorts.newly_identified(data["mentions"], data.origins(cohort), cohort)
 
 
-def conflicting_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_evidence(spark: SparkSession, source: Source) -> DataFrame:
     """Patients whose notes both state and deny an origin, with their latest judgement."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return cohorts.conflicting_evidence(data["mentions"], data["patient_saves"], data.codes())
 
 
-def birthplace_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def birthplace_evidence(spark: SparkSession, source: Source) -> DataFrame:
     """Recorded birthplaces against the notes, showing where they are the only sign of an origin."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return cohorts.birthplace_evidence(data["patients"], data.term_map(), data["mentions"])
 
 
-def facility_cohort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_cohort_rollup(
+    spark: SparkSession, source: Source, cohort: CohortDefinition = ISLAND_COHORT
+) -> DataFrame:
     """Island-origin patients by notes, by forms and by either: per facility, state and overall."""
-    data = Warehouse(spark, data_dir)
-    return cohorts.facility_rollup(data["patients"], data["mentions"], data["structured_origins"])
+    data = Warehouse(spark, source)
+    tables = data["patients"], data["mentions"], data.origins(cohort)
+    return cohorts.facility_rollup(*tables, cohort)
 
 
-def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Patient ids linked by shared charts, so that one person's evidence is reviewed together."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     records = data["notes"].drop("note_text").unionByName(data["note_ledger"])
     return identity_groups(records, data["mentions"])
 
 
-def patient_assessment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_assessment_model(
+    spark: SparkSession, source: Source, cohort: CohortDefinition = ISLAND_COHORT
+) -> DataFrame:
     """A proposed whole-record judgement for every patient, learnt from those already judged."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return assess_patients(
         data["mentions"],
-        data["structured_origins"],
+        data.origins(cohort),
         data["patient_saves"],
         data.codes(),
+        cohort,
         new_work_folder(spark, "assessment-model"),
     )

@@ -5,70 +5,71 @@ from pyspark.sql import DataFrame, SparkSession
 from chartsift.operators import keywords, lexicon_reports, spelling
 from chartsift.operators.rules import check_rules
 from chartsift.operators.suggestions import suggest_terms
+from chartsift.sources.stores import Source
 from chartsift.warehouse import DRAFT_TERMS, EXCLUSIONS, TERMS, Warehouse
 
 
-def rule_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_file_check(spark: SparkSession, source: Source) -> DataFrame:
     """Which lines of the rule files are usable, to be known before a long run starts."""
-    return check_rules(Warehouse(spark, data_dir)["rule_lines"])
+    return check_rules(Warehouse(spark, source)["rule_lines"])
 
 
-def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_hit_counts(spark: SparkSession, source: Source) -> DataFrame:
     """What each keyword phrase finds and what only it finds, to prune or extend the list."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return keywords.phrase_hit_counts(data["notes"], data.phrases())
 
 
-def keyword_near_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_near_search(spark: SparkSession, source: Source) -> DataFrame:
     """The notes in which all words of a keyword phrase stand within five words."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return keywords.near_hits(data["notes"], data.phrases())
 
 
-def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_yield(spark: SparkSession, source: Source) -> DataFrame:
     """What each term rule contributes, exposing rules that never match or only repeat others."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return lexicon_reports.rule_yield(data["notes"], data.rules(TERMS))
 
 
-def unmapped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_terms(spark: SparkSession, source: Source) -> DataFrame:
     """The matched terms without a category, with their reach, to complete the term map."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return lexicon_reports.unmapped_terms(data["notes"], data.rules(TERMS), data.term_map())
 
 
-def keyword_recall_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_recall_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Term by term, the notes and patients that the keyword search hides from the rules."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return lexicon_reports.recall_gaps(data["notes"], data.rules(TERMS), data.phrases())
 
 
-def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusion_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Which terms each kind of exclusion flags, and how many flags hit mere neighbours."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     rules, exclusions = data.rules(TERMS), data.rules(EXCLUSIONS)
     return lexicon_reports.exclusion_impact(data["notes"], rules, exclusions)
 
 
-def lexicon_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Every instance that adopting the draft rules would add, remove or relabel."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return lexicon_reports.change_impact(data["notes"], data.rules(TERMS), data.rules(DRAFT_TERMS))
 
 
-def approx_matched_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_matched_counts(spark: SparkSession, source: Source) -> DataFrame:
     """A cheap estimate of the distinct notes and patients that each term reaches."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return lexicon_reports.approximate_reach(data["notes"], data.rules(TERMS))
 
 
-def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Near misses of known terms in the notes, as candidates for new keywords and rules."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return spelling.spelling_variants(data["notes"], data["term_categories"])
 
 
-def suggest_lexicon_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_lexicon_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Unknown words that are used like known terms, each with a proposed category."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return suggest_terms(data["notes"], data.rules(TERMS), data.term_map())

@@ -5,44 +5,45 @@ from pyspark.sql import functions as F
 
 from chartsift.models.calibration import Calibration, scores_with_verdicts
 from chartsift.operators import quality
+from chartsift.sources.stores import Source
 from chartsift.sources.workspace import new_work_folder
 from chartsift.warehouse import Warehouse
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, source: Source) -> DataFrame:
     """Precision, recall, F1 and support per class by the annotations, with accuracy and means."""
-    return quality.classification_report(_reviewed_cases(Warehouse(spark, data_dir)))
+    return quality.classification_report(_reviewed_cases(Warehouse(spark, source)))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Which classes the model confuses, according to the annotations."""
-    return quality.confusion_matrix(_reviewed_cases(Warehouse(spark, data_dir)))
+    return quality.confusion_matrix(_reviewed_cases(Warehouse(spark, source)))
 
 
 def _reviewed_cases(data: Warehouse) -> DataFrame:
     return quality.reviewed_cases(data["mentions"], data["instance_saves"], data.codes())
 
 
-def term_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_precision(spark: SparkSession, source: Source) -> DataFrame:
     """Per term and prediction, how far review has come and how often it confirms the model."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return quality.term_precision(data["mentions"], data["instance_saves"], data.codes())
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Cohort size and agreement with whole-record review at each probability cut-off."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return quality.threshold_sweep(data["mentions"], data["patient_saves"], data.codes())
 
 
-def exclusion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusion_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Terms and following words that are mostly irrelevant, as candidates for exclusion rules."""
-    return quality.exclusion_candidates(Warehouse(spark, data_dir)["mentions"])
+    return quality.exclusion_candidates(Warehouse(spark, source)["mentions"])
 
 
-def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     """Every scored instance's chance of being confirmed, by a mapping learnt from review."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     scores = scores_with_verdicts(data["mentions"], data["instance_saves"], data.codes())
     calibration = Calibration.fit(scores)
     calibration.save(spark, new_work_folder(spark, "calibration").path)

@@ -1,5 +1,7 @@
 """The data behind the review screens, and the upkeep of the review table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartsift.jobs.review_store import AnnotationTables, ReviewTables
@@ -7,6 +9,9 @@ from chartsift.operators import facets, review_order, review_sheets, scores
 from chartsift.operators.annotations import reviewed_instances, reviewed_patients
 from chartsift.operators.codes import BORN, STATED
 from chartsift.operators.facets import SCORED, FacetFilter
+from chartsift.operators.review_sheets import Selection
+from chartsift.plans.origins import CATEGORIES
+from chartsift.sources.stores import Source
 from chartsift.sources.workspace import new_work_folder
 from chartsift.warehouse import Warehouse
 
@@ -19,106 +24,120 @@ CAMPAIGN = FacetFilter(
 )
 
 
-def patient_evidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_evidence_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Scored instances per patient, category and prediction: the counts to drill down into."""
-    return review_sheets.evidence_counts(Warehouse(spark, data_dir)["mentions"])
+    return review_sheets.evidence_counts(Warehouse(spark, source)["mentions"])
 
 
-def patient_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_category_pivot(
+    spark: SparkSession, source: Source, categories: Sequence[str] = CATEGORIES
+) -> DataFrame:
     """Review start-up: make sure of the annotation tables, and count evidence by category."""
     AnnotationTables(new_work_folder(spark, "annotations")).create_if_absent()
-    return review_sheets.category_pivot(Warehouse(spark, data_dir)["mentions"])
+    return review_sheets.category_pivot(Warehouse(spark, source)["mentions"], categories)
 
 
 def instance_review_sheet(
-    spark: SparkSession, data_dir: str, filters: FacetFilter = CAMPAIGN
+    spark: SparkSession, source: Source, filters: FacetFilter = CAMPAIGN
 ) -> DataFrame:
     """The filtered instances, each with its details, highlighted snippet and review status."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     reviewed = reviewed_instances(data["instance_saves"], data.codes())
     return review_sheets.instance_sheet(data["mentions"], reviewed, filters)
 
 
-def patient_review_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_review_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """Each patient's details, text evidence, form counts and review status, side by side."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     reviewed = reviewed_patients(data["patient_saves"], data.codes())
     return review_sheets.patient_sheet(
         data["patients"], data["mentions"], data["structured_origins"], reviewed
     )
 
 
-def patient_summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_summary_cards(spark: SparkSession, source: Source) -> DataFrame:
     """Each patient's address, birthplace, family names and latest facility as text."""
-    return review_sheets.patient_cards(Warehouse(spark, data_dir)["patients"])
+    return review_sheets.patient_cards(Warehouse(spark, source)["patients"])
 
 
-def snippet_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def snippet_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The snippets behind every patient's summary counts, ten to a page."""
-    return review_sheets.snippet_pages(Warehouse(spark, data_dir)["mentions"])
+    return review_sheets.snippet_pages(Warehouse(spark, source)["mentions"])
+
+
+def drill_down(
+    spark: SparkSession,
+    source: Source,
+    filters: FacetFilter = CAMPAIGN,
+    selection: Selection = Selection(),
+) -> DataFrame:
+    """The whole evidence of the patients behind the filters, or a selection of it, by page."""
+    return review_sheets.drill_down(Warehouse(spark, source)["mentions"], filters, selection)
 
 
-def facet_choices(spark: SparkSession, data_dir: str, filters: FacetFilter = CAMPAIGN) -> DataFrame:
+def facet_choices(
+    spark: SparkSession, source: Source, filters: FacetFilter = CAMPAIGN
+) -> DataFrame:
     """The values that each facet can still take under the other filters, with counts."""
-    return facets.facet_choices(Warehouse(spark, data_dir)["mentions"], filters)
+    return facets.facet_choices(Warehouse(spark, source)["mentions"], filters)
 
 
 def facet_probability_bounds(
-    spark: SparkSession, data_dir: str, filters: FacetFilter = CAMPAIGN
+    spark: SparkSession, source: Source, filters: FacetFilter = CAMPAIGN
 ) -> DataFrame:
     """The probability slider's bounds under filters that choose several values per facet."""
-    return facets.probability_bounds(Warehouse(spark, data_dir)["mentions"], filters)
+    return facets.probability_bounds(Warehouse(spark, source)["mentions"], filters)
 
 
-def facet_probability_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_probability_range(spark: SparkSession, source: Source) -> DataFrame:
     """The probability slider's bounds for every choice of a term, a category and a prediction."""
-    return facets.probability_ranges(Warehouse(spark, data_dir)["mentions"])
+    return facets.probability_ranges(Warehouse(spark, source)["mentions"])
 
 
 def filtered_patients(
-    spark: SparkSession, data_dir: str, filters: FacetFilter = CAMPAIGN
+    spark: SparkSession, source: Source, filters: FacetFilter = CAMPAIGN
 ) -> DataFrame:
     """The patients behind the filtered instances, each with the strongest one to start from."""
-    return facets.filtered_patients(Warehouse(spark, data_dir)["mentions"], filters)
+    return facets.filtered_patients(Warehouse(spark, source)["mentions"], filters)
 
 
-def review_queue(spark: SparkSession, data_dir: str, filters: FacetFilter = SCORED) -> DataFrame:
+def review_queue(spark: SparkSession, source: Source, filters: FacetFilter = SCORED) -> DataFrame:
     """All instances in one review order, patient by patient, with the previous and the next."""
-    return review_order.review_queue(Warehouse(spark, data_dir)["mentions"], filters)
+    return review_order.review_queue(Warehouse(spark, source)["mentions"], filters)
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, source: Source) -> DataFrame:
     """Twenty unreviewed instances per category and prediction, so that rare ones are seen too."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     reviewed = reviewed_instances(data["instance_saves"], data.codes())
     return review_order.stratified_sample(data["mentions"], reviewed)
 
 
-def least_sure_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+def least_sure_instances(spark: SparkSession, source: Source) -> DataFrame:
     """Per predicted class, the fifty unreviewed instances that the model is least sure of."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     reviewed = reviewed_instances(data["instance_saves"], data.codes())
     return review_order.least_sure(data["mentions"], reviewed)
 
 
-def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """The model's scores in thirty equal bins, to see how sure it is."""
-    return scores.histogram(Warehouse(spark, data_dir)["mentions"], "probability")
+    return scores.histogram(Warehouse(spark, source)["mentions"], "probability")
 
 
-def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_probability_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated score quantiles per category and prediction, to guide the probability filter."""
-    return scores.probability_quantiles(Warehouse(spark, data_dir)["mentions"])
+    return scores.probability_quantiles(Warehouse(spark, source)["mentions"])
 
 
-def repair_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_review_table(spark: SparkSession, source: Source) -> DataFrame:
     """Each distinct review row's verdict, after sound and faulty rows have been stored apart."""
-    data, tables = Warehouse(spark, data_dir), ReviewTables(new_work_folder(spark, "review"))
+    data, tables = Warehouse(spark, source), ReviewTables(new_work_folder(spark, "review"))
     return tables.repair(data["mentions"], data["patients"], data.codes())
 
 
-def recategorize_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def recategorize_mentions(spark: SparkSession, source: Source) -> DataFrame:
     """The review table under the present term map, without anything being scored again."""
-    data, tables = Warehouse(spark, data_dir), ReviewTables(new_work_folder(spark, "review"))
+    data, tables = Warehouse(spark, source), ReviewTables(new_work_folder(spark, "review"))
     tables.mentions.create_if_absent(data["mentions"])
     return tables.recategorize(data.term_map())

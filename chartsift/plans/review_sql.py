@@ -119,6 +119,20 @@ FROM mentions WHERE {_IN_CAMPAIGN} AND patient_id IS NOT NULL
 GROUP BY patient_id
 """
 
+PAGED_EVIDENCE = f"""
+SELECT patient_id, category1, prediction,
+    row_number() OVER (evidence ORDER BY instance_id, snippet, in_filter DESC) AS snippet_no,
+    (snippet_no + 9) // 10 AS page_no,
+    (count(*) OVER evidence + 9) // 10 AS total_pages,
+    instance_id, snippet, in_filter
+FROM (
+    SELECT * REPLACE (coalesce(snippet, 'NA') AS snippet), ({_IN_CAMPAIGN}) IS TRUE AS in_filter
+    FROM mentions
+    WHERE category1 IS NOT NULL AND prediction IS NOT NULL
+        AND patient_id IN (SELECT patient_id FROM ({FILTERED_PATIENTS})))
+WINDOW evidence AS (PARTITION BY patient_id, category1, prediction)
+"""
+
 REVIEW_QUEUE = """
 SELECT patient_id, instance_id,
     row_number() OVER queue AS queue_position,

@@ -4,56 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartsift.functions.sentences import ABBREVIATION_AWARE
 from chartsift.operators import contexts, exclusions, matching
+from chartsift.sources.stores import Source
 from chartsift.warehouse import DRAFT_TERMS, EXCLUSIONS, TERMS, Warehouse
 
 
-def note_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_sentences(spark: SparkSession, source: Source) -> DataFrame:
     """Every note's sentences with exact offsets, broken at paragraphs and at 200 characters."""
-    return matching.note_sentences(Warehouse(spark, data_dir)["notes"])
+    return matching.note_sentences(Warehouse(spark, source)["notes"])
 
 
-def abbreviation_aware_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def abbreviation_aware_sentences(spark: SparkSession, source: Source) -> DataFrame:
     """Sentences as a reader takes them: whole across titles, initials and list numbers."""
-    return matching.note_sentences(Warehouse(spark, data_dir)["notes"], ABBREVIATION_AWARE)
+    return matching.note_sentences(Warehouse(spark, source)["notes"], ABBREVIATION_AWARE)
 
 
-def term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_matches(spark: SparkSession, source: Source) -> DataFrame:
     """One instance per span that a term rule matches in a sentence, with its normalised term."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return matching.term_matches(data["notes"], data.rules(TERMS))
 
 
-def whole_note_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_note_matches(spark: SparkSession, source: Source) -> DataFrame:
     """The draft rules' matches in whole notes, where their guards see beyond the sentence."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return matching.whole_note_matches(data["notes"], data.rules(DRAFT_TERMS))
 
 
-def longest_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_term_matches(spark: SparkSession, source: Source) -> DataFrame:
     """The instances not nested in a longer one, so that a compound term counts once."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return matching.longest_matches(data["notes"], data.rules(TERMS))
 
 
-def instance_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+def instance_contexts(spark: SparkSession, source: Source) -> DataFrame:
     """Each instance's five-sentence context, plain for exclusions and marked for the model."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return contexts.instance_contexts(data["notes"], data.rules(TERMS))
 
 
-def span_marked_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_marked_contexts(spark: SparkSession, source: Source) -> DataFrame:
     """Contexts that mark only the instance itself, to score two uses in a sentence apart."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return contexts.span_marked_contexts(data["notes"], data.rules(TERMS))
 
 
-def exclusion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusion_flags(spark: SparkSession, source: Source) -> DataFrame:
     """For each instance, the exclusion phrase in its context, such as a care site's name."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return exclusions.context_flags(data["notes"], data.rules(TERMS), data.rules(EXCLUSIONS))
 
 
-def span_exclusion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_exclusion_flags(spark: SparkSession, source: Source) -> DataFrame:
     """For each instance, the exclusion phrase it is part of; mere neighbours are spared."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     return exclusions.span_flags(data["notes"], data.rules(TERMS), data.rules(EXCLUSIONS))

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from chartsift.jobs.annotate import load_scorer
 from chartsift.jobs.training import Trainer, evaluate, log_quality
 from chartsift.models.classifier import Classifier
-from chartsift.models.language_model import pretrain_word_vectors
 from chartsift.models.scoring import rescore
+from chartsift.models.supplied import unpack_model
 from chartsift.models.training import FINAL, INITIAL, Schedule
 from chartsift.operators import examples
 from chartsift.operators.codes import N_CLASSES
 from chartsift.operators.contexts import instance_contexts
-from chartsift.operators.examples import TEST, TRAIN
+from chartsift.operators.examples import TEST
 from chartsift.sources.csv_files import write_csv
+from chartsift.sources.stores import Source
 from chartsift.sources.tables import Table
 from chartsift.sources.workspace import cut_lineage, new_work_folder
 from chartsift.warehouse import TERMS, Warehouse
@@ -25,51 +26,51 @@ WEIGHTINGS = {
 }
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Each example's class by its adjudicator's wording, and whether it is fit for training."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     labelled = examples.label_examples(data["adjudications"], data.codes())
     return labelled.select("example_id", "example_set", "label", "class_name", "status")
 
 
-def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_split(spark: SparkSession, source: Source) -> DataFrame:
     """The usable develop examples split 60/20/20, the same way on every run."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     labelled = examples.label_examples(data["adjudications"], data.codes())
     usable = examples.usable_examples(labelled, examples.DEVELOP)
     return examples.split_examples(usable.drop("example_text")).rows
 
 
-def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_inputs(spark: SparkSession, source: Source) -> DataFrame:
     """Each example as the classifier gets it, and whether the token limit loses its term."""
-    return examples.model_inputs(Warehouse(spark, data_dir)["adjudications"])
+    return examples.model_inputs(Warehouse(spark, source)["adjudications"])
 
 
-def train_initial_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_initial_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Predictions on the test split, by a classifier trained with the initial class weights."""
-    trainer, classifier = _train_on_record(Warehouse(spark, data_dir), INITIAL)
+    trainer, classifier = _train_on_record(Warehouse(spark, source), INITIAL)
     return evaluate(classifier, trainer.split.part(TEST), "test split")
 
 
-def train_final_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_final_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Predictions on the holdout examples, by the saved and reloaded final classifier."""
-    trainer, classifier = _train_on_record(Warehouse(spark, data_dir), FINAL)
+    trainer, classifier = _train_on_record(Warehouse(spark, source), FINAL)
     return evaluate(classifier, trainer.holdout(), "holdout examples")
 
 
-def early_stopping_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping_history(spark: SparkSession, source: Source) -> DataFrame:
     """Train and validation loss for each epoch of training; the best epoch's model is saved."""
-    return _trainer(Warehouse(spark, data_dir)).train(INITIAL, _new_model_dir(spark))
+    return _trainer(Warehouse(spark, source)).train(INITIAL, _new_model_dir(spark))
 
 
-def compare_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_class_weights(spark: SparkSession, source: Source) -> DataFrame:
     """Per-class quality on the test split with no, the initial and the final class weights."""
-    return _trainer(Warehouse(spark, data_dir)).compare_weightings(WEIGHTINGS)
+    return _trainer(Warehouse(spark, source)).compare_weightings(WEIGHTINGS)
 
 
-def retrain_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_with_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Holdout predictions before and after the annotations from review join the training set."""
-    data, work = Warehouse(spark, data_dir), new_work_folder(spark, "models")
+    data, work = Warehouse(spark, source), new_work_folder(spark, "models")
     trainer, present_dir = _trainer(data), (work / "present").path
     trainer.train(FINAL, present_dir)
     extra = examples.examples_from_reviews(data["mentions"], data["instance_saves"], trainer.codes)
@@ -85,26 +86,25 @@ def retrain_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases
 
 
-def rescore_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_mentions(spark: SparkSession, source: Source) -> DataFrame:
     """A stored table of every snippet's old prediction beside a new classifier's."""
-    data = Warehouse(spark, data_dir)
+    data = Warehouse(spark, source)
     scores = rescore(data["mentions"], Classifier.load(spark, saved_final_classifier(data)))
     return Table(new_work_folder(spark, "rescored"), scores.schema).replace(scores)
 
 
-def fine_tune_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout predictions by the ONNX export of word vectors that were pretrained, then tuned."""
-    trainer = _trainer(Warehouse(spark, data_dir))
-    pretrained = pretrain_word_vectors(trainer.split.part(TRAIN), "example_text")
-    exported = trainer.fine_tune(pretrained, FINAL, _new_model_dir(spark))
-    return evaluate(exported, trainer.holdout(), "holdout examples")
+def score_with_supplied_model(
+    spark: SparkSession, source: Source, model_dir: str | None = None
+) -> DataFrame:
+    """Every instance of every note, scored by a model in a folder or in ``model_files``."""
+    data = Warehouse(spark, source)
+    instances = instance_contexts(data["notes"], data.rules(TERMS)).drop("context")
+    return load_scorer(data, model_dir or supplied_model(data)).score(instances, "marker_context")
 
 
-def score_with_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Every instance of every note, scored by the ONNX export or classifier in ``model_dir``."""
-    data = Warehouse(spark, data_dir)
-    instances = instance_contexts(data["notes"], data.rules(TERMS)).drop("context")
-    return load_scorer(data, model_dir).score(instances, "marker_context")
+def supplied_model(data: Warehouse) -> str:
+    """Put the ONNX export that the warehouse holds into a folder; return the folder."""
+    return unpack_model(data["model_files"], new_work_folder(data.spark, "model"))
 
 
 def saved_final_classifier(data: Warehouse) -> str:

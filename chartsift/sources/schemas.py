@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -98,6 +99,7 @@ PATIENT_SAVES = declare(
     assessor_comment=TEXT,
     saved_at=INSTANT,
 )
+MODEL_FILES = declare(file_name=TEXT, content=BinaryType())
 
 WAREHOUSE_TABLES = {
     "notes": NOTES,
@@ -112,6 +114,7 @@ WAREHOUSE_TABLES = {
     "structured_origins": STRUCTURED_ORIGINS,
     "instance_saves": INSTANCE_SAVES,
     "patient_saves": PATIENT_SAVES,
+    "model_files": MODEL_FILES,
 }
 
 TERM_MATCHES = declare(

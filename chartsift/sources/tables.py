@@ -38,12 +38,18 @@ class Table:
     def has_part(self, part: str) -> bool:
         return (self._version() / part).latest_version() is not None
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now; later writes do not disturb the result."""
-        paths = self.paths().values()
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The table's rows as of now, in its own or a wider schema. Later writes do not show."""
+        paths, schema = self.paths().values(), schema or self.schema
         if not paths:
-            return local_frame(self.folder.spark, [], self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+            return local_frame(self.folder.spark, [], schema)
+        return self.folder.spark.read.schema(schema).parquet(*paths)
+
+    def require(self) -> "Table":
+        """Refuse a table that was never created, which would otherwise read as empty."""
+        if not self.paths():
+            raise FileNotFoundError(f"no table has been stored in {self.folder.path}")
+        return self
 
     def create_if_absent(self, rows: DataFrame | None = None) -> "Table":
         """Start the table with ``rows``, or empty, unless anything has been stored in it."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartsift.jobs.batch import ledger_table, output_table
+from chartsift.jobs.batch import output_table
 from chartsift.jobs.timing import logged_step
 from chartsift.models.scoring import Scorer
 from chartsift.operators.extraction import Lexicon, extract_instances, review_snippets
@@ -16,6 +16,7 @@ from chartsift.operators.keywords import Phrase, hit_rows
 from chartsift.operators.ledger import unprocessed
 from chartsift.sources.folders import Folder
 from chartsift.sources.schemas import INSTANCES, NOTE_LEDGER, NOTES, SCORED_SNIPPETS
+from chartsift.sources.stores import ledger_table
 from chartsift.streaming.base import FileStream
 
 log = logging.getLogger(__name__)

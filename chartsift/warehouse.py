@@ -4,14 +4,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartsift.operators.categories import TermMap
 from chartsift.operators.codes import CodeLists
+from chartsift.operators.cohorts import CohortDefinition
 from chartsift.operators.extraction import Lexicon
 from chartsift.operators.keywords import Phrase, parse_phrases
 from chartsift.operators.rules import RuleSet, check_rules
+from chartsift.sources import stores
+from chartsift.sources.folders import Folder
 from chartsift.sources.frames import collect_bounded
-from chartsift.sources.schemas import WAREHOUSE_TABLES
+from chartsift.sources.schemas import INT, TEXT, WAREHOUSE_TABLES, declare
 
 TERMS, DRAFT_TERMS, EXCLUSIONS = "terms", "terms_draft", "exclusions"
 
@@ -19,13 +23,28 @@ TERMS, DRAFT_TERMS, EXCLUSIONS = "terms", "terms_draft", "exclusions"
 class Warehouse:
     """Reads tables with their declared schemas, and the hand-kept lists among them as values."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, source: stores.Source):
         self.spark = spark
-        self.path = path
+        source = source if isinstance(source, stores.Stores) else stores.Stores(source)
+        self.path, self._stored = source.input_dir, {}
+        if source.job_dir:
+            job = Folder(spark, source.job_dir)
+            self._stored["note_ledger"] = stores.ledger_table(job).require()
+        if source.review_dir:
+            review = Folder(spark, source.review_dir)
+            self._stored["mentions"] = stores.mention_table(review).require()
+            self._stored["instance_saves"] = stores.instance_annotation_table(review)
+            self._stored["patient_saves"] = stores.patient_annotation_table(review)
 
     def __getitem__(self, table: str) -> DataFrame:
-        reader = self.spark.read.schema(WAREHOUSE_TABLES[table])
-        return reader.parquet(f"{self.path}/{table}.parquet")
+        if table in self._stored:
+            return self._stored[table].read()
+        return self._read(table, WAREHOUSE_TABLES[table])
+
+    def origins(self, cohort: CohortDefinition) -> DataFrame:
+        """``structured_origins`` with the counts that a cohort definition names."""
+        counts = dict.fromkeys([*cohort.form_columns.values(), *cohort.other_answers.values()], INT)
+        return self._read("structured_origins", declare(patient_id=TEXT, **counts))
 
     def rule_lines(self, rule_file: str) -> DataFrame:
         return self["rule_lines"].where(F.col("rule_file") == rule_file)
@@ -46,6 +65,9 @@ class Warehouse:
     def codes(self) -> CodeLists:
         return CodeLists.from_table(self["label_codes"])
 
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
+
     @cached_property
     def _checked_rules(self) -> list[Row]:
         return collect_bounded(check_rules(self["rule_lines"]), "rules")

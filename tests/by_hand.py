@@ -5,6 +5,11 @@ import string
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
+import onnxruntime
+from tokenizers import Tokenizer
+
+from tests.awkward_tables import CLASSES
 from tests.support import read_table
 
 SPACE = string.whitespace
@@ -167,6 +172,26 @@ def job_output(data_dir: str) -> list[tuple]:
     ]
 
 
+@cache
+def _supplied_model(data_dir: str) -> tuple[Tokenizer, onnxruntime.InferenceSession]:
+    files = {row["file_name"]: row["content"] for row in read_table(data_dir, "model_files")}
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    network = onnxruntime.InferenceSession(files["model.onnx"], options)
+    return Tokenizer.from_str(files["tokenizer.json"].decode()), network
+
+
+@cache
+def supplied_verdict(data_dir: str, text: str) -> tuple[str, float]:
+    """The supplied model's class and probability for at most 256 tokens, the last being [SEP]."""
+    tokenizer, network = _supplied_model(data_dir)
+    *body, separator = tokenizer.encode(text).ids
+    ids = np.array([[*body[:255], separator]])
+    inputs = {"input_ids": ids, "attention_mask": ids * 0 + 1, "token_type_ids": ids * 0}
+    odds = np.exp(network.run(None, inputs)[0][0].astype(float))
+    return CLASSES[odds.argmax()], float(odds.max() / odds.sum())
+
+
 def grouped(items, key) -> dict:
     groups = {}
     for item in items:

@@ -11,7 +11,7 @@ from chartsift.plans.training import saved_final_classifier
 from chartsift.sources.folders import Folder
 from chartsift.warehouse import Warehouse
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import read_table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,13 +46,18 @@ def large_sample():
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
+def model_files(sample):
+    return {"model_files": [tuple(row.values()) for row in read_table(sample, "model_files")]}
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def awkward(tmp_path_factory, model_files):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables.build() | model_files)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory, model_files):
+    return write_tables(tmp_path_factory.mktemp("empty"), model_files)
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])

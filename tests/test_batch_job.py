@@ -4,21 +4,24 @@ import logging
 from collections import Counter
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from chartsift.jobs.batch import BatchJob, BatchOptions
 from chartsift.jobs.ledger_upkeep import consolidate, reprocess_reloaded
 from chartsift.jobs.runs import Run
+from chartsift.operators import sizing
 from chartsift.operators.extraction import extract_instances
-from chartsift.operators.ledger import reconcile
+from chartsift.operators.ledger import make_worklist, reconcile
 from chartsift.operators.matching import term_matches
 from chartsift.plans.batch_sql import MASTER_LEDGER
 from chartsift.sources.schemas import INSTANCES, LONG, NOTE_LEDGER, TERM_MATCHES, TEXT, declare
 from chartsift.sources.tables import Table
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_same_rows, read_table, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, read_table, rows_of
 
+TEXTS = ["note_id", "note_text"]
 ONE_ROW_PER_NOTE = declare(note_id=LONG, instance_id=TEXT)
 
 
@@ -83,11 +86,17 @@ def test_counts_are_logged_and_recorded_per_batch(run_job, awkward, worklist, ca
 
 
 def test_a_batch_that_fails_once_is_tried_again(run_job, worklist, assert_processed_once):
+    calls = []
+
     def fail_once(batch):
-        if (batch.batch_no, batch.attempt) == (1, 1):
+        calls.append(batch.batch_no)
+        if calls == [0, 1]:
             raise ValueError("made-up fault")
 
     job = run_job(n_batches=3, check=fail_once)
+    assert calls == [0, 1, 2, 1]
+    steps = job.latest_run().attempts().select("step_no", "step_batches", "step_seconds").distinct()
+    assert_same_rows(steps.drop("step_seconds"), [(0, 3), (1, 1)])
     assert outcomes(job) == [(0, 1, "done"), (1, 1, "failed"), (1, 2, "done"), (2, 1, "done")]
     errors = job.latest_run().attempts().select("error").dropna()
     assert_same_rows(errors, [("ValueError: made-up fault",)])
@@ -95,12 +104,17 @@ def test_a_batch_that_fails_once_is_tried_again(run_job, worklist, assert_proces
 
 
 def test_a_note_that_breaks_its_task_costs_only_its_batch(run_job, worklist, assert_processed_once):
+    runs = Counter()
+
     def choke(notes):
+        runs.update(row.batch_no for row in notes.select("batch_no").distinct().collect())
         return one_row_per_note(notes.where(F.assert_true(notes.note_id != worklist[25]).isNull()))
 
-    job = run_job(choke, batch_size=10, group_size=100)
-    not_done = [outcome for outcome in outcomes(job) if outcome[2] != "done"]
-    assert not_done == [(2, 1, "failed"), (2, 2, "skipped")]
+    job = run_job(choke, batch_size=10)
+    assert Counter(batch_no for batch_no, _, _ in outcomes(job)) == runs
+    charged = [outcome for outcome in outcomes(job) if outcome[2] in ("failed", "skipped")]
+    assert charged == [(2, 1, "failed"), (2, 2, "skipped")]
+    assert job.latest_run().attempts().where("isnull(error) != (status = 'done')").isEmpty()
     assert_processed_once(job, worklist[:20] + worklist[30:])
 
     job = run_job()
@@ -108,6 +122,33 @@ def test_a_note_that_breaks_its_task_costs_only_its_batch(run_job, worklist, ass
     assert_processed_once(job, worklist)
 
 
+def test_a_fault_that_every_batch_meets_stops_the_run(run_job, worklist, assert_processed_once):
+    def unavailable(_):
+        raise OSError("made-up outage")
+
+    with pytest.raises(RuntimeError, match="3 batches in a row failed: OSError"):
+        run_job(unavailable, batch_size=2)
+    job = run_job()
+    assert job.latest_run().count_skipped() == 3
+    assert_processed_once(job, worklist[6:])
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_note_text_is_stored_once(run_job, tmp_path, awkward, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", broadcast_rows)
+    run_job(batch_size=10)
+    files = [f for f in tmp_path.rglob("*.parquet") if "note_text" in pq.read_schema(f).names]
+    assert len(files) == len({file.parent for file in files})
+    stored = [row for file in files for row in rows_of(pq.read_table(file, columns=TEXTS))]
+    texts = {note["note_id"]: note["note_text"] for note in by_hand.notes(awkward)}
+    assert_same_rows(stored, [(key, texts[key]) for key in by_hand.worklist(awkward)])
+
+
+def test_note_text_is_shuffled_once(data):
+    listed = make_worklist(data["notes"].drop("note_text").distinct(), batch_size=10)
+    assert plan_of(listed.with_text(data["notes"])).count(") Exchange\n") == 1
+
+
 def test_a_skipped_batch_takes_back_its_output(run_job, worklist):
     def refuse(batch):
         if batch.batch_no == 0:
@@ -172,7 +213,7 @@ def test_reprocessing_replaces_instances_of_reloaded_notes_only(folder, data, le
     expected = [(row.instance_id, states[row.note_id] == "reloaded") for row in outdated.collect()]
     assert any(is_reloaded for _, is_reloaded in expected)
 
-    reprocess_reloaded(notes, ledger, instances, extract)
-    assert reprocess_reloaded(notes, ledger, instances, extract).where("refreshed").isEmpty()
+    reprocess_reloaded(notes, ledger, {instances: extract})
+    assert reprocess_reloaded(notes, ledger, {instances: extract}).where("refreshed").isEmpty()
     stored = instances.read().select("instance_id", F.col("identifier") != "outdated")
     assert_same_rows(stored, expected)

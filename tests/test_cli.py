@@ -1,44 +1,99 @@
 """The commands, run one after the other as a team would."""
 
+import json
+from datetime import UTC, datetime
+
 import pytest
 
 from chartsift.cli import QUERIES, main
 from chartsift.jobs.batch import output_table
 from chartsift.jobs.review_store import AnnotationTables, ReviewTables
+from chartsift.models.supplied import unpack_model
 from chartsift.plans.annotations_sql import VALID_PATIENT_SAVES
 from chartsift.plans.review_sql import CATEGORY_PIVOT
 from chartsift.sources.csv_files import write_csv
 from chartsift.sources.schemas import INSTANCES, SCORED_INSTANCES
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, read_table, write_tables
 
 
 @pytest.fixture
 def run(spark, awkward, folder):
     """Runs a command on the awkward tables, with each named location below the test's folder."""
 
-    def run_command(command, *locations):
+    def run_command(command, *locations, tables=awkward):
         flags = [f"--{name}={(folder / name).path}" for name in locations]
-        assert main([*command.split(), f"--input={awkward}", *flags]) == 0
+        assert main([*command.split(), f"--input={tables}", *flags]) == 0
 
     return run_command
 
 
-@pytest.mark.parametrize("learn", ["train", "fine-tune"])
-def test_from_examples_to_the_review_table(run, folder, awkward, learn):
+@pytest.fixture
+def query(run, spark, folder):
+    """Runs a query on the test's review folder and reads its result."""
+
+    def run_query(arguments):
+        output = (folder / "results").next_version().path
+        run(f"query {arguments} --output={output}", "review")
+        return spark.read.parquet(output)
+
+    return run_query
+
+
+def test_from_examples_to_reviewed_results(run, query, folder, awkward, tmp_path_factory):
     run("export-resources", "resources")
-    run(learn, "model")
+    run("train", "model")
     run("annotate --batch-size 20", "resources", "model", "job")
     scored = output_table(folder / "job", SCORED_INSTANCES).read().dropna(subset="prediction")
     assert_same_rows(scored.select(INSTANCES.names), by_hand.job_output(awkward))
-    run("publish --latest-run", "job", "review")
-    published = ReviewTables(folder / "review").mentions.read()
+    run("publish", "job", "review")
+    mentions = ReviewTables(folder / "review").mentions
+    published, parts = mentions.read(), mentions.paths()
     assert scored.join(published, ["instance_id", "probability"], "left_anti").isEmpty()
 
+    # Later, all notes have been archived and a made-up reviewer has annotated a new instance.
+    new = published.join(scored, ["instance_id", "probability"], "left_semi").dropna().first()
+    save = 1, new.instance_id, "made-up name", "Patient", 1, None, datetime(2025, 1, 1, tzinfo=UTC)
+    codes = [tuple(row.values()) for row in read_table(awkward, "label_codes")]
+    later = {"instance_saves": [save], "label_codes": codes}
+    later = write_tables(tmp_path_factory.mktemp("later"), later)
     run("annotate", "resources", "model", "job")
-    run("publish --latest-run", "job", "review")
-    run("publish", "job", "review")
-    assert_same_rows(ReviewTables(folder / "review").mentions.read(), published)
+    run("publish", "job", "review", tables=later)
+    assert mentions.paths() == parts
+    run("save-annotations", "review", tables=later)
+    reviewed = query("instance_review_sheet --unfiltered").where("status = 'Reviewed'")
+    subjects = reviewed.select("instance_id", "patient_id").distinct()
+    assert_same_rows(subjects, [(new.instance_id, new.patient_id)])
+    lookup = f"--pick-patient-id {new.patient_id} --pick-instance-id {new.instance_id}"
+    shown = query(f"drill_down --category1 {new.category1} --probability 0 1 {lookup}")
+    assert_same_rows(shown.where("in_filter").select("snippet"), [(new.snippet,)])
+    with pytest.raises(SystemExit, match="confusion_matrix takes no filters"):
+        query("confusion_matrix --prediction Patient")
+
+
+def test_scored_stream_output_is_published_arrival_by_arrival(run, folder, data, awkward):
+    run("export-resources", "resources")
+    unpack_model(data["model_files"], folder / "model")
+    mentions = ReviewTables(folder / "review").mentions.create_if_absent()
+    for half in (0, 1):
+        parts = mentions.paths()
+        arrival = data["notes"].where(f"pmod(note_id, 2) = {half}")
+        arrival.write.parquet(f"{folder.path}/inbox/{half}")
+        run("stream", "resources", "inbox", "job", "model")
+        run("publish", "job", "review")
+        assert parts.items() < mentions.paths().items()
+    patients = {note["note_id"]: note["patient_id"] for note in by_hand.notes(awkward)}
+    expected = {(row[0], patients[row[1]], row[-3]) for row in by_hand.job_output(awkward)}
+    assert_same_rows(mentions.read().select("instance_id", "patient_id", "category1"), expected)
+
+
+def test_a_cohort_of_other_categories(query, spark, folder):
+    stated = [("1_0_3", "77", "quov", "Quovian", "Patient", 0.9, None)]
+    ReviewTables(folder / "review").mentions.replace(frame(spark, "mentions", stated))
+    cohort = {"categories": ["Quovian"], "form_columns": {}, "other_answers": {}}
+    path = folder.write_file("cohort.json", json.dumps(cohort))
+    found = query(f"newly_identified_patients --cohort {path}")
+    assert_same_rows(found, [("77", 1, "Quovian", 0.9, "no_record")])
 
 
 def test_streamed_output_without_scores_cannot_be_published(run, folder, data, awkward):
@@ -52,7 +107,7 @@ def test_streamed_output_without_scores_cannot_be_published(run, folder, data, a
 
 def test_saving_annotations(run, folder, awkward):
     run("save-annotations --corrections", "review")
-    tables = AnnotationTables(folder / "review" / "annotations")
+    tables = AnnotationTables(folder / "review")
     assert not tables.instances.read().isEmpty()
     assert_matches_sql(tables.patients.read(), VALID_PATIENT_SAVES, awkward)
 

@@ -7,10 +7,8 @@ from collections import Counter
 from statistics import mean
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from chartsift.jobs.cohort import assess_patients
 from chartsift.jobs.training import Trainer
@@ -19,16 +17,15 @@ from chartsift.models.calibration import Calibration
 from chartsift.models.classifier import LEARNER, Classifier
 from chartsift.models.descent import log_softmax
 from chartsift.models.features import N_FEATURES, with_features
-from chartsift.models.language_model import LanguageModel, WordVectors, read_word_vectors
-from chartsift.models.onnx_graph import FLOAT, Graph
 from chartsift.models.supplied import SuppliedModel
 from chartsift.models.training import INITIAL, Schedule, Training, train
 from chartsift.plans import batch, cohort, quality, training
 from chartsift.plans.annotations_sql import LATEST_ANNOTATIONS
+from chartsift.plans.origins import ISLAND_COHORT
 from chartsift.plans.training_sql import EXAMPLE_LABELS, EXAMPLE_SPLIT
 from tests import by_hand
 from tests.awkward_tables import CLASSES, TEMPLATES, marked
-from tests.support import assert_same_rows, read_table, rows_of, run_sql
+from tests.support import assert_same_rows, frame, read_table, rows_of, run_sql
 
 HOLDOUT = f"""
     SELECT example_id, label FROM ({EXAMPLE_LABELS})
@@ -46,20 +43,13 @@ def texts_frame(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "id int, text string")
 
 
-@pytest.fixture
-def small_language_model():
-    vectors = np.random.default_rng(1).normal(size=(4, 6)).astype(np.float32)
-    return LanguageModel.from_pretrained(WordVectors(["Born", "born", "in", "Quov"], vectors))
-
-
 @pytest.mark.parametrize(
     ("query", "examples"),
     [
         (training.train_initial_classifier, TEST_SPLIT),
         (training.train_final_classifier, HOLDOUT),
-        (training.fine_tune_language_model, HOLDOUT),
     ],
-    ids=["initial", "final", "fine-tuned"],
+    ids=["initial", "final"],
 )
 def test_held_out_accuracy(spark, sample, query, examples, caplog):
     with caplog.at_level(logging.INFO, "chartsift"):
@@ -163,6 +153,25 @@ def test_the_classifier_reads_the_context_and_bears_odd_texts(spark, classifier)
     assert all(row.prediction in CLASSES and 0.125 <= row.probability <= 1 for row in rows)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{} " + "filler " * 20 + "[TERM] Quov [/TERM] today.",
+        "{} by Dr. [TERM] Quov [/TERM] today.",
+        "In [TERM] {} [/TERM] today.",
+        "[TERM] Quov [/TERM] here. " + "filler " * 251 + "{}",
+    ],
+    ids=["far before", "before a title", "the term", "token 256"],
+)
+def test_a_cue_anywhere_in_the_input_decides(spark, codes, folder, layout):
+    texts = [layout.format(cue) for cue in ("Denied", "Confirmed")]
+    rows = [(k, texts[k % 2], CLASSES[k % 2], "develop") for k in range(400)]
+    trainer = Trainer(frame(spark, "adjudications", rows), codes)
+    trainer.train(Schedule((1,) * 8, patience=2, max_epochs=5), folder.path)
+    scored = Classifier.load(spark, folder.path).predict(texts_frame(spark, texts), "text")
+    assert_same_rows(scored.select("id", "predicted"), [(0, 0), (1, 1)])
+
+
 def test_tokens_beyond_the_input_limit_do_not_count(spark, classifier):
     texts = ["word " * 256 + marked(template, "Quov") for template in TEMPLATES]
     scores = classifier.predict(texts_frame(spark, texts), "text")
@@ -195,81 +204,26 @@ def test_the_published_table_holds_old_and_new_rows(spark, data, awkward):
     assert_same_rows(table.where("NOT is_new").drop("is_new"), kept)
 
 
-def test_the_encoder_gradient_is_the_numerical_one(small_language_model):
-    encoder = small_language_model.encoder
-    parameters = small_language_model.parameters.astype(float)
-    texts = pa.array([[3, 5, 1, 6, 2, 0, 4], [], [4, 4]])
-    errors = np.random.default_rng(2).normal(size=(3, 8))
-    gradient = np.zeros_like(parameters)
-    np.add.at(gradient, *encoder(parameters, texts)[1](errors))
-    nudge = np.random.default_rng(3).normal(size=parameters.shape) * 1e-6
-    change = encoder(parameters + nudge, texts)[0] - encoder(parameters - nudge, texts)[0]
-    assert (change * errors).sum() / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
-
-
-def test_the_onnx_export_scores_as_the_model_does(spark, folder, small_language_model):
-    model, texts = small_language_model, ["Born in [TERM]Quov[/TERM] born x", "born in", *ODD_TEXTS]
-    model.export(spark, folder.path)
-    exported = SuppliedModel(spark, folder.path, CLASSES)
-    rows = sorted(exported.score(texts_frame(spark, texts), "text").collect())
-    token_ids = [model.tokenizer().encode(text or "").ids for text in texts]
-    assert token_ids[0] == [3, 5, 1, 6, 2, 4, 0] and len(token_ids[-1]) == 256
-    scores = np.exp(log_softmax(model.encoder(model.parameters, pa.array(token_ids))[0]))
-    assert [row.prediction for row in rows] == [CLASSES[k] for k in scores.argmax(axis=1)]
-    assert [row.probability for row in rows] == pytest.approx(scores.max(axis=1), rel=1e-5)
+def assert_scored_as_one_by_one(rows, text_column, data_dir):
+    names, scores = zip(*(by_hand.supplied_verdict(data_dir, r[text_column] or "") for r in rows))
+    assert tuple(row.prediction for row in rows) == names
+    assert tuple(row.probability for row in rows) == pytest.approx(scores, rel=1e-5)
 
 
-def test_a_supplied_model_scores_every_instance(spark, folder, awkward, small_language_model):
-    small_language_model.export(spark, folder.path)
-    scored = training.score_with_model(spark, awkward, folder.path).dropna()
-    expected = [one.values("instance_id", "marker_context") for one in by_hand.instances(awkward)]
-    assert_same_rows(scored.select("instance_id", "marker_context"), expected)
+def test_a_supplied_model_scores_every_instance(spark, sample):
+    rows = training.score_with_supplied_model(spark, sample).collect()
+    expected = [one.values("instance_id", "marker_context") for one in by_hand.instances(sample)]
+    assert_same_rows([(row.instance_id, row.marker_context) for row in rows], expected)
+    assert_scored_as_one_by_one(rows, "marker_context", sample)
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_costly_model_gives_repeated_texts_the_same_verdicts(
-    spark, data, folder, small_language_model, monkeypatch
-):
-    small_language_model.export(spark, folder.path)
-    in_place = SuppliedModel(spark, folder.path, CLASSES)
-    monkeypatch.setattr("chartsift.models.supplied.COSTLY_MODEL_BYTES", 0)
-    once_per_text = SuppliedModel(spark, folder.path, CLASSES)
-    snippets = data["mentions"].select("instance_id", "snippet")
-    one, other = (
-        model.score(snippets, "snippet").orderBy(snippets.columns).collect()
-        for model in (in_place, once_per_text)
-    )
-    assert [row[:3] for row in one] == [row[:3] for row in other]
-    assert [row.probability for row in one] == pytest.approx([row.probability for row in other])
-
-
-def test_a_bert_style_export_gets_its_special_tokens_within_the_limit(spark, folder):
-    vocabulary = {"[UNK]": 0, "[CLS]": 1000, "[SEP]": 2000, "Qu": 1, "##ov": 2}
-    tokenizer = Tokenizer(models.WordPiece(vocabulary))
-    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    tokenizer.post_processor = processors.BertProcessing(("[SEP]", 2000), ("[CLS]", 1000))
-    tokenizer.enable_padding(length=512, pad_id=7)
-    # A made-up network: the logit of class 1 is a thousandth of the sum of the token ids.
-    graph = Graph()
-    attended = graph.apply("Mul", graph.input("input_ids"), graph.input("attention_mask"))
-    typed = graph.apply("Add", attended, graph.input("token_type_ids"))
-    total = graph.apply("ReduceSum", graph.apply("Cast", typed, to=FLOAT), graph.constant([1]))
-    logits = graph.apply("Mul", total, graph.constant(np.eye(8)[1] / 1000, "float32"))
-    folder.write_file("model.onnx", graph.to_model(logits))
-    folder.write_file("tokenizer.json", tokenizer.to_str())
-
-    texts = texts_frame(spark, ["", "Quov", "Quov " * 500])
-    rows = sorted(SuppliedModel(spark, folder.path, CLASSES).score(texts, "text").collect())
-    expected = [1 / (1 + 7 * math.exp(-ids / 1000)) for ids in (3000, 3003, 3000 + 127 * 3)]
-    assert [row.probability for row in rows] == pytest.approx(expected)
-    assert {row.prediction for row in rows} == {"Patient"}
-
-
-def test_published_vectors_are_read_for_the_words_in_use(spark, folder):
-    path = folder.write_file("vectors.txt", "3 2\nBorn 1 2 \nborn 3 4\nin 0.5 -1e-1\n")
-    found = read_word_vectors(spark, path, texts_frame(spark, ["Born in Quov"]), "text")
-    assert found.words == ["Born", "in"]
-    np.testing.assert_allclose(found.vectors, [[1, 2], [0.5, -0.1]])
+def test_a_supplied_model_bears_odd_repeated_and_overlong_texts(spark, data, awkward):
+    texts = [*ODD_TEXTS, "Born in " * 400, *[marked(TEMPLATES[1], "Quov")] * 50]
+    model = SuppliedModel(spark, training.supplied_model(data), CLASSES)
+    rows = sorted(model.score(texts_frame(spark, texts), "text").collect())
+    assert [row.text for row in rows] == texts
+    assert_scored_as_one_by_one(rows, "text", awkward)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -315,7 +269,8 @@ def test_assessments_beat_the_commonest_one_on_held_out_patients(spark, large_sa
 @pytest.mark.parametrize(("seen", "proposal"), [("Unclear", ("Unclear", 1.0)), ("", (None, None))])
 def test_assessments_with_one_class_or_none_to_learn(data, codes, folder, seen, proposal):
     saves = data["patient_saves"].where(F.col("assessment") == seen)
-    proposals = assess_patients(data["mentions"], data["structured_origins"], saves, codes, folder)
+    tables = data["mentions"], data["structured_origins"], saves
+    proposals = assess_patients(*tables, codes, ISLAND_COHORT, folder)
     assert_same_rows(proposals.select("predicted", "probability").distinct(), [proposal])
 
 
@@ -325,7 +280,9 @@ def test_assessments_with_one_class_or_none_to_learn(data, codes, folder, seen,
         batch.annotate_and_score_notes,
         training.train_initial_classifier,
         training.retrain_with_reviews,
-        training.fine_tune_language_model,
+        training.score_with_supplied_model,
+        cohort.notes_to_reviewed_cohort,
+        batch.maintain_stored_results,
         cohort.patient_assessment_model,
     ],
     ids=lambda query: query.__name__,

@@ -42,6 +42,7 @@ STATED_IN_SQL = {
     review.patient_review_sheet: review_sql.PATIENT_SHEET,
     review.patient_summary_cards: review_sql.SUMMARY_CARDS,
     review.snippet_pages: review_sql.SNIPPET_PAGES,
+    review.drill_down: review_sql.PAGED_EVIDENCE,
     review.facet_choices: review_sql.FACET_CHOICES,
     review.facet_probability_bounds: review_sql.PROBABILITY_BOUNDS,
     review.facet_probability_range: review_sql.PROBABILITY_RANGES,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartsift.jobs.review_files import column_profile, load_workbook, status_from_files
 from chartsift.jobs.review_store import AnnotationTables, ReviewTables
 from chartsift.operators.facets import FacetFilter
-from chartsift.operators.review_sheets import drill_down, snippet_pages
+from chartsift.operators.review_sheets import Selection, drill_down, snippet_pages
 from chartsift.plans.annotations_sql import LATEST_ANNOTATIONS, VALID_PATIENT_SAVES
 from chartsift.sources.csv_files import write_csv
 from chartsift.sources.schemas import INSTANCE_SAVES, MENTIONS
@@ -57,27 +57,27 @@ def test_every_judgement_is_stored_or_refused_once(folder, data, codes, awkward)
     assert_same_rows(stored.union(tables.refused_patients.read().drop("outcome")), saves.distinct())
 
 
-def test_publishing_replaces_whole_instances_and_can_be_repeated(spark, folder):
+def test_publishing_replaces_whole_instances_and_can_be_repeated(spark, folder, data):
     kept = "7_0_3", "07", "quov", None, "Other", 0.5, "made-up snippet"
     replaced = "1_0_3", "99", "quov", "Broad", "Other", 0.5, "made-up old snippet"
     tables = ReviewTables(folder)
     tables.mentions.create_if_absent(frame(spark, "mentions", [kept, kept, replaced]))
-    notes = frame(spark, "notes", [(1, "01", None, None, None, None)] * 2)
+    terms = data.term_map()
     scored = spark.createDataFrame(
-        [("1_0_3", 1, "quov", "Islander", "Patient", 0.9, "made-up new snippet")] * 2,
-        "instance_id string, note_id bigint, norm_term string, category1 string,"
+        [("1_0_3", "01", "quov", "Islander", "Patient", 0.9, "made-up new snippet")] * 2,
+        "instance_id string, patient_id string, norm_term string, category1 string,"
         "prediction string, probability double, marker_context string",
     )
     new = "1_0_3", "01", "quov", "Islander", "Patient", 0.9, "made-up new snippet"
     for _ in range(2):
-        assert_same_rows(tables.publish(scored, notes), [(*kept, False)] * 2 + [(*new, True)])
+        assert_same_rows(tables.publish(scored, terms), [(*kept, False)] * 2 + [(*new, True)])
     parts = tables.mentions.paths()
-    other = tables.publish(scored.withColumn("instance_id", F.lit("1_5_8")), notes)
+    other = tables.publish(scored.withColumn("instance_id", F.lit("1_5_8")), terms)
     assert_same_rows(other, [(*kept, False)] * 2 + [(*new, False), ("1_5_8", *new[1:], True)])
     assert_same_rows(tables.mentions.read(), other.drop("is_new"))
     assert parts.items() < tables.mentions.paths().items()
     with pytest.raises(ValueError, match="prediction should be string but is missing"):
-        tables.publish(scored.drop("prediction"), notes)
+        tables.publish(scored.drop("prediction"), terms)
 
 
 def test_a_second_recategorisation_finds_nothing_changed(folder, data):
@@ -92,7 +92,7 @@ def test_a_second_recategorisation_finds_nothing_changed(folder, data):
 def test_repair_puts_every_distinct_row_in_one_of_two_tables(folder, data, codes):
     tables = ReviewTables(folder)
     judged = tables.repair(data["mentions"], data["patients"], codes)
-    sound, faulty = tables.repaired.read(), tables.quarantine.read()
+    sound, faulty = tables.mentions.read(), tables.quarantine.read()
     assert_same_rows(sound, judged.where("verdict = 'ok'").select(MENTIONS.names))
     assert_same_rows(sound.union(faulty.drop("verdict")), data["mentions"].distinct())
 
@@ -140,9 +140,19 @@ def test_drilling_down_gives_the_page_that_paging_gives(data):
     group = HOT_PATIENT, "Eastreach", "Patient"
     pages = sorted(page for page in snippet_pages(data["mentions"]).collect() if page[:3] == group)
     for page in (pages[0], pages[1], pages[-1]):
-        shown = drill_down(data["mentions"], *group, page.page_no).collect()
-        assert "<hr>".join(row.snippet for row in shown) == page.page_text
-    assert drill_down(data["mentions"], *group, len(pages) + 1).isEmpty()
+        shown = drill_down(data["mentions"], FacetFilter(), Selection(*group, page_no=page.page_no))
+        assert "<hr>".join(row.snippet for row in sorted(shown.collect())) == page.page_text
+    beyond = Selection(*group, page_no=len(pages) + 1)
+    assert drill_down(data["mentions"], FacetFilter(), beyond).isEmpty()
+
+
+def test_a_selection_picks_rows_and_changes_no_value(data):
+    filters = FacetFilter(category1=["Eastreach"], probability=(0.5, 1.0))
+    everything = drill_down(data["mentions"], filters).collect()
+    example = max(row for row in everything if row.category1 != "Eastreach")
+    for name in ("patient_id", "category1", "prediction", "instance_id", "page_no"):
+        picked = drill_down(data["mentions"], filters, Selection(**{name: example[name]}))
+        assert_same_rows(picked, [row for row in everything if row[name] == example[name]])
 
 
 def test_an_unset_filter_passes_every_row(data):

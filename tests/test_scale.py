@@ -1,11 +1,13 @@
 """What keeps the jobs working on large input: spread hot keys, checked sizes, lean plans."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartsift.operators import review_order, sizing
+from chartsift.operators.agreement import pairwise_agreement
 from chartsift.operators.components import least_connected
 from chartsift.operators.exclusions import span_flags
 from chartsift.operators.lookups import Lookup, salted_join
@@ -44,6 +46,9 @@ def nothing_fits_broadcast(monkeypatch):
         review.instance_review_sheet,
         review.review_queue,
         review.snippet_pages,
+        review.drill_down,
+        lexicon.spelling_variants,
+        annotations.annotator_agreement,
         review.recategorize_mentions,
         review.repair_review_table,
         annotations.annotator_consensus,
@@ -113,6 +118,16 @@ def test_long_chains_and_large_stars_are_connected(spark):
     assert_same_rows(least_connected(spark.createDataFrame(edges)), expected)
 
 
+def test_the_votes_on_a_hot_instance_are_paired_without_being_collected(spark):
+    annotators = [f"{k:03d}" for k in range(300)]
+    cast = [("hot", name, int(name) % 2) for name in annotators]
+    columns = ["instance_id", "annotator", "vote"]
+    agreement = pairwise_agreement(spark.createDataFrame(cast, columns))
+    expected = [(a, b, 1, 1 - (int(a) + int(b)) % 2) for a, b in combinations(annotators, 2)]
+    assert_same_rows(agreement.drop("kappa"), expected)
+    assert "collect_list" not in plan_of(agreement) and "salt" in plan_of(agreement)
+
+
 def test_a_very_long_note_is_matched_to_its_end(spark):
     line, repeats = "Made-up 🙂 visit at Quov clinic. Born in Quov.\n", 20_000
     notes = notes_of(spark, line * repeats)

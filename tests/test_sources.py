@@ -18,6 +18,8 @@ from chartsift.jobs.database_exchange import (
     read_work,
     store_work_table,
 )
+from chartsift.jobs.database_runs import DatabaseJob, DatabaseTables
+from chartsift.operators.keywords import hit_rows
 from chartsift.sources.csv_files import read_csv, read_csv_if_present, write_csv
 from chartsift.sources.database import Database
 from chartsift.sources.schemas import LONG, TEXT, WAREHOUSE_TABLES, declare
@@ -113,7 +115,8 @@ def test_database_exchange_in_any_number_of_ranges(spark, awkward, database_url,
     listed = sorted({row["note_id"] for row in read_table(awkward, "note_ledger")})
     expected = [(key, rn, key in texts, texts.get(key)) for rn, key in enumerate(listed, 1)]
     assert store_work_table(database, "notes", "work_notes") == len(texts)
-    assert_same_rows(exchange(database, "ledger", "notes", "work_notes", "results"), expected)
+    for _ in range(2):
+        assert_same_rows(exchange(database, "ledger", "notes", "work_notes", "results"), expected)
     work = read_work(database, "work_notes", "notes", 1, len(listed))
     assert work.rdd.getNumPartitions() == connections
 
@@ -132,6 +135,32 @@ def test_the_batch_job_reads_from_and_delivers_to_a_database(
     assert_same_rows(database.query("SELECT * FROM ledger"), job.ledger.read())
 
 
+def test_a_database_run_fetches_only_new_text_and_survives_a_stop(
+    spark, awkward, data, lexicon, database_url, monkeypatch
+):
+    database, listed = Database(spark, {"url": database_url}, 3), by_hand.worklist(awkward)
+    database.overwrite(hit_rows(data["notes"], lexicon.phrases).select("note_id"), "keyword_hits")
+    database.overwrite(data["term_categories"], "term_categories")
+    size, tables = len(listed) // 2 + 1, DatabaseTables(ledger="ledger")
+    job = DatabaseJob(database, lexicon.terms, lexicon.exclusions, None, tables, size)
+    append, written = database.append, []
+
+    def stop_before_the_second_ledger_write(rows, table):
+        written.append(table)
+        if written.count("ledger") == 2:
+            raise KeyboardInterrupt
+        append(rows, table)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(database, "append", stop_before_the_second_ledger_write)
+        job.run()
+    assert [job.run(), job.run()] == [(1, len(listed), len(listed) - size), (2, 0, 0)]
+    expected = [(*row, 1, listed.index(row[1]) + 1) for row in by_hand.job_output(awkward)]
+    assert_same_rows(database.query("SELECT * FROM instances"), expected)
+    added = database.query("SELECT * FROM ledger").exceptAll(data["note_ledger"])
+    assert sorted(row.note_id for row in added.collect()) == listed
+
+
 def test_checkpoints_and_work_folders_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("rdd-*"))
