@@ -12,7 +12,7 @@ _EPOCHS, _LEARNING_RATE, _SHRINKAGE = 60, 0.5, 0.2
 
 @dataclass(frozen=True)
 class ChainModel:
-    """Per feature the scores of begin and inside, relative to outside, and the tags' transitions."""
+    """Per feature the scores of begin and inside, relative to outside, and the transitions."""
 
     weights: np.ndarray
     transitions: np.ndarray

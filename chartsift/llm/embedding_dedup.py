@@ -13,6 +13,7 @@ Exact copies go through as one vector, and a tile returns a count and a link per
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,7 +65,8 @@ class CollisionSearch:
         """The cheapest number of dealings, and of signs in each, that keeps the other half."""
         same_sign, miss = 1 - math.acos(self.threshold) / math.pi, (1 - self.recall) / 2
         plans = [(1, 0)]
-        plans += [(math.ceil(math.log(miss) / math.log1p(-(same_sign**k))), k) for k in range(1, 40)]
+        for n_signs in range(1, 40):
+            plans.append((math.ceil(math.log(miss) / math.log1p(-(same_sign**n_signs))), n_signs))
         return min(plans, key=lambda plan: plan[0] * (n_vectors / 2 ** plan[1] + self.dealing_cost))
 
     def lines(self, purpose: int, n_lines: int, width: int) -> np.ndarray:
@@ -178,12 +180,12 @@ def _link_tile(tile: pa.Table, width: int, search: CollisionSearch) -> pa.Table:
 
 def _frequent_colliders(
     heights: np.ndarray, queries: np.ndarray, searched: np.ndarray, search: CollisionSearch
-):
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each query with the searched rows that lie in enough of its windows."""
     order = np.argsort(heights[:, searched], axis=1)
     reach, min_collisions = [-search.half_window, search.half_window], search.min_collisions
     windows = [
-        line * len(searched) + np.searchsorted(height[searched[ranks]], height[queries, None] + reach)
+        line * len(ranks) + np.searchsorted(height[searched[ranks]], height[queries, None] + reach)
         for line, (height, ranks) in enumerate(zip(heights, order))
     ]
     order = order.ravel()

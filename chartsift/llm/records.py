@@ -111,8 +111,8 @@ def read_records(folder: Folder, shuffle_seed: int | None = None) -> DataFrame:
 
 
 def frame_record(record: Record) -> bytes:
-    header = struct.pack(_HEADER, record.doc_id or 0, record.doc_id is not None, record.ids.itemsize)
-    payload = header + record.ids.tobytes()
+    doc_id, ids = record
+    payload = struct.pack(_HEADER, doc_id or 0, doc_id is not None, ids.itemsize) + ids.tobytes()
     length = struct.pack(_LENGTH, len(payload))
     return b"".join([length, _masked_checksum(length), payload, _masked_checksum(payload)])
 

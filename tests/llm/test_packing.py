@@ -48,7 +48,7 @@ def test_pieces_and_sequences_give_back_the_ids_of_odd_rows(spark, encoder):
     docs = with_clashing_columns(documents(spark, rows))
     packed = pack_documents(docs, encoder, pool_bytes=400_000)
     pieces = packed.orderBy("sequence_id", "offset").collect()
-    ids = [(key, library.encode(text or "", add_special_tokens=False).ids + [2]) for key, text in rows]
+    ids = [(key, library.encode(text or "").ids + [2]) for key, text in rows]
     assert Counter(
         (piece.doc_id, piece.doc_tokens, *token)
         for piece in pieces
