@@ -85,13 +85,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 4,096 tokens."""
-    return packing_report(read_table(spark, data_dir, "documents"))
+    return pack_with_checksums(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """The packed pieces of some documents, each with a checksum in place of its ids."""
+def pack_with_checksums(docs: DataFrame) -> DataFrame:
+    """The packed pieces of some documents, each with a checksum and, last, its ids."""
     pieces = pack_documents(docs, TextEncoder(tokenizer_file(WORD_TOKENIZER), end_id=2))
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*(checksum if name == "ids" else name for name in pieces.columns), "ids")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
