@@ -6,7 +6,7 @@ A stage takes the session, the documents that the stage before it kept, and the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.llm.queries import SIMHASH, packing_report, read_table, toxicity_model
+from chartsift.llm.queries import SIMHASH, pack_with_checksums, read_table, toxicity_model
 from chartsift.llm.secret_scan import train_scanner, weakly_labelled
 from chartsift.llm.simhash import drop_near_duplicates
 from chartsift.sources.workspace import new_work_folder
@@ -34,8 +34,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. A null text is empty."""
-    return packing_report(docs)
+    """One row per piece of a document, with its ids and their place. A null text is empty."""
+    return pack_with_checksums(docs)
 
 
 STAGES = [
