@@ -9,6 +9,9 @@ import string
 import uuid
 
 ALPHANUMERIC = string.ascii_letters + string.digits
+BASE64 = ALPHANUMERIC + "+/"
+# The labels of private keys in PEM files.
+KEY_LABELS = "PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY"
 # Publicly documented beginnings of access tokens.
 TOKEN_PREFIXES = "ghp_", "gho_", "glpat-", "xoxb-", "sk-", "sk_live_", "AIza", "hf_", "npm_"
 # Names that credentials are assigned to, and names of harmless settings.
@@ -53,6 +56,11 @@ def made_up_secret(draw: random.Random) -> tuple[str, str, str]:
     def run(alphabet: str, shortest: int, longest: int) -> str:
         return "".join(draw.choices(alphabet, k=draw.randint(shortest, longest)))
 
+    if draw.random() < 0.08:
+        label = draw.choice(KEY_LABELS)
+        lines = [run(BASE64, 64, 64) for _ in range(draw.randint(1, 8))]
+        body = "\n".join([*lines, run(BASE64, 8, 60) + run("=", 0, 2)])
+        return f"-----BEGIN {label}-----\n", body, f"\n-----END {label}-----"
     self_evident = (
         draw.choice(TOKEN_PREFIXES) + run(ALPHANUMERIC, 24, 48),
         "eyJ" + ".".join(run(ALPHANUMERIC + "_-", 20, 60) for _ in range(3)),
@@ -61,7 +69,7 @@ def made_up_secret(draw: random.Random) -> tuple[str, str, str]:
         return "", draw.choice(self_evident), draw.choice(["", ".", ","])
     others = (
         run(ALPHANUMERIC, 12, 40),
-        run(ALPHANUMERIC + "+/", 22, 64) + run("=", 0, 2),
+        run(BASE64, 22, 64) + run("=", 0, 2),
         run(string.digits + "ABCDEF", 20, 64),
         run(string.ascii_lowercase + string.digits, 16, 40),
     )
