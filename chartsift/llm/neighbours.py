@@ -76,7 +76,7 @@ class ForestIndex:
         """
         queries = self._checked(queries)
         n_leaves = self._measure(queries, k, recall, measured_queries).n_leaves
-        members = self._filed().select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
+        members = self._filed(self._vectors).withColumn("leaf", F.explode("leaves")).drop("leaves")
         leaf_sizes = np.zeros(self.forest.thresholds.size, np.int64)
         counted = members.groupBy("leaf").count().toArrow()
         leaf_sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
@@ -111,7 +111,7 @@ class ForestIndex:
         chosen = vectors.select("vec_id").orderBy(order, "vec_id").limit(n_rows)
         return vectors.join(F.broadcast(chosen), "vec_id", "left_semi").toArrow()
 
-    def _filed(self) -> DataFrame:
+    def _filed(self, vectors: DataFrame) -> DataFrame:
         """The vectors with their ``leaves``, one per tree."""
         shared = self._shared_forest
 
@@ -120,13 +120,14 @@ class ForestIndex:
             found = shared.get().leaves(as_matrix(embeddings, shared.get().width))
             return pa.ListArray.from_arrays(range(0, found.size + 1, found.shape[1]), found.ravel())
 
-        return self._vectors.withColumn("leaves", leaves.asNondeterministic()("embedding"))
+        return vectors.withColumn("leaves", leaves.asNondeterministic()("embedding"))
 
     def _measure(self, queries: DataFrame, k: int, recall: float, n_queries: int) -> Effort:
         sample, width = self._sample(queries, n_queries), self.forest.width
         truth = _best(self._vectors.mapInArrow(partial(_scan, sample, width, k), _MATCHES), k)
         wanted = defaultdict(list)
-        for row in self._filed().join(F.broadcast(truth), "vec_id").drop("embedding").collect():
+        neighbours = self._filed(self._vectors.join(F.broadcast(truth), "vec_id"))
+        for row in neighbours.select("query_id", "leaves").collect():
             wanted[row.query_id].append(row.leaves)
         needed = []
         for key, query in zip(sample["vec_id"].to_pylist(), as_matrix(sample["embedding"], width)):
