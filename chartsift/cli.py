@@ -20,7 +20,7 @@ from chartsift.jobs.annotate import (
 )
 from chartsift.jobs.batch import BatchOptions
 from chartsift.jobs.database_runs import DatabaseJob, DatabaseTables
-from chartsift.jobs.review_files import load_workbook
+from chartsift.jobs.review_files import load_workbook, show_annotations
 from chartsift.jobs.review_loop import deliver_cohort, maintain_stores
 from chartsift.jobs.review_store import AnnotationTables, ReviewTables
 from chartsift.jobs.training import Trainer, evaluate
@@ -139,6 +139,8 @@ def _save_annotations(spark: SparkSession, options: argparse.Namespace) -> None:
     save_instances = tables.upsert_instances if options.corrections else tables.insert_instances
     save_instances(data["instance_saves"], data.codes())
     tables.append_patients(data["patient_saves"], data.codes())
+    if options.catalog:
+        show_annotations(Folder(spark, options.review))
 
 
 def _load_workbook(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -220,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load-workbook", _load_workbook, "workbook", "review")
     save = command("save-annotations", _save_annotations, "input", "review")
     save.add_argument("--corrections", action="store_true", help="let later saves replace earlier")
+    save.add_argument("--catalog", action="store_true", help="also copy both tables to the catalog")
 
     query = command("query", _query, "input", "output")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")

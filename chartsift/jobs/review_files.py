@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartsift.jobs.review_store import AnnotationTables
 from chartsift.jobs.timing import logged_step
 from chartsift.operators.annotations import paired_annotations
 from chartsift.operators.codes import CodeLists
@@ -61,18 +62,30 @@ def load_workbook(
     sheets = [name.removesuffix(SHEET_SUFFIX) for (name,) in workbook.find(f"*{SHEET_SUFFIX}")]
     if undeclared := sorted(set(sheets) - set(schemas)):
         raise ValueError(f"no schema is declared for the sheets {undeclared}")
-    for purpose in ("data", "annotations"):
-        statement = f"CREATE SCHEMA IF NOT EXISTS `{catalog_prefix}_{purpose}` LOCATION {{path}}"
-        spark.sql(statement, path=(store / purpose).path)
-    loaded = {}
+    schema, loaded = _create_schema(store, catalog_prefix, "data"), {}
     for sheet in sheets:
         with logged_step(log, f"sheet {sheet}"):
             rows = read_csv(spark, f"{workbook.path}/{sheet}{SHEET_SUFFIX}", schemas[sheet])
-            table = f"`{catalog_prefix}_data`.`{sheet}`"
+            table = f"{schema}.`{sheet}`"
             loaded[sheet] = _replace_catalog_table(table, rows, store / "data" / sheet)
+    show_annotations(store, catalog_prefix)
     return loaded
 
 
+def show_annotations(store: Folder, catalog_prefix: str = "review") -> None:
+    """Copy a review folder's two annotation tables, as they are now, to their catalog schema."""
+    tables, schema = AnnotationTables(store), _create_schema(store, catalog_prefix, "annotations")
+    for table in (tables.instances, tables.patients):
+        name, rows = table.folder.name, table.create_if_absent().read()
+        _replace_catalog_table(f"{schema}.`{name}`", rows, store / "annotations/catalog" / name)
+
+
+def _create_schema(store: Folder, catalog_prefix: str, purpose: str) -> str:
+    schema, location = f"`{catalog_prefix}_{purpose}`", (store / purpose).path
+    store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{path}}", path=location)
+    return schema
+
+
 def _replace_catalog_table(table: str, rows: DataFrame, folder: Folder) -> DataFrame:
     """Write new files and only then point the table at them, so a failed load changes nothing."""
     spark, location = rows.sparkSession, folder.next_version().path

@@ -69,7 +69,8 @@ def maintain_stores(
         return scored.withColumn("category1", F.lit(None).cast("string"))
 
     extractors = {tables.mentions: review_rows}
-    if job.output.paths():
+    # A stream's folder has no runs, and its output has served its purpose once it is published.
+    if job.latest_run():
         extractors[job.output] = job.annotate
     with logged_step(log, "upkeep") as changed:
         ledger = reprocess_reloaded(data["notes"], job.ledger, extractors)

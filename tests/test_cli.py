@@ -51,7 +51,7 @@ def test_from_examples_to_reviewed_results(run, query, folder, awkward, tmp_path
     published, parts = mentions.read(), mentions.paths()
     assert scored.join(published, ["instance_id", "probability"], "left_anti").isEmpty()
 
-    # Later, all notes have been archived and a made-up reviewer has annotated a new instance.
+    # Later, all notes have been archived and a made-up person has annotated a new instance.
     new = published.join(scored, ["instance_id", "probability"], "left_semi").dropna().first()
     save = 1, new.instance_id, "made-up name", "Patient", 1, None, datetime(2025, 1, 1, tzinfo=UTC)
     codes = [tuple(row.values()) for row in read_table(awkward, "label_codes")]
@@ -105,11 +105,12 @@ def test_streamed_output_without_scores_cannot_be_published(run, folder, data, a
         run("publish", "job", "review")
 
 
-def test_saving_annotations(run, folder, awkward):
-    run("save-annotations --corrections", "review")
+def test_saving_annotations(run, spark, folder, awkward):
+    run("save-annotations --corrections --catalog", "review")
     tables = AnnotationTables(folder / "review")
     assert not tables.instances.read().isEmpty()
     assert_matches_sql(tables.patients.read(), VALID_PATIENT_SAVES, awkward)
+    assert_same_rows(spark.table("review_annotations.patient_annotations"), tables.patients.read())
 
 
 def test_loading_a_workbook(spark, folder, data):

@@ -103,7 +103,7 @@ def test_a_workbook_load_replaces_the_one_before(spark, folder, data):
         write_csv(patients, f"{workbook.path}/patients.csv")
         assert list(load_workbook(workbook, folder / "store", prefix)) == ["patients"]
         assert_same_rows(spark.table(f"{prefix}_data.patients"), patients)
-    assert spark.catalog.databaseExists(f"{prefix}_annotations")
+    assert spark.table(f"{prefix}_annotations.instance_annotations").isEmpty()
     workbook.write_file("surprise.csv", "a,b\n")
     with pytest.raises(ValueError, match="surprise"):
         load_workbook(workbook, folder / "store", prefix)
