@@ -105,9 +105,9 @@ def label_sentences(docs: DataFrame) -> DataFrame:
     sentences = keyed.select("document", sentence, "toxic")
     evidence = _findings(docs.sparkSession, _stem_evidence(docs)).margin
     strongest_first = Window.partitionBy("document").orderBy(F.desc("evidence"), "text")
-    is_telling = (F.row_number().over(strongest_first) <= SENTENCES_PER_TOXIC_DOCUMENT) & (
-        F.col("evidence") >= F.greatest(0.6 * F.first("evidence").over(strongest_first), doubled_odds)
-    )
+    enough = F.greatest(0.6 * F.first("evidence").over(strongest_first), doubled_odds)
+    is_among_first = F.row_number().over(strongest_first) <= SENTENCES_PER_TOXIC_DOCUMENT
+    is_telling = is_among_first & (F.col("evidence") >= enough)
     toxic = sentences.where("toxic = 1").withColumn("evidence", evidence)
     toxic = toxic.withColumn("is_telling", is_telling).where("is_telling")
     return toxic.select("text", "toxic").union(sentences.where("toxic = 0").drop("document"))
@@ -153,16 +153,17 @@ def _fit_machine(sentences: DataFrame, n_landmarks: int, rounds: int) -> WordMac
 def _strongest_words(sentences: DataFrame, scores: WordScores) -> tuple[dict, dict]:
     """Sentences per strongest word: the commonest of toxic ones, the hardest of clean ones."""
     found = sentences.select("toxic", _findings(sentences.sparkSession, scores).alias("found"))
-    counted = (
+    counted = cut_lineage(
         found.where("found.word != ''")
         .groupBy("toxic", "found.word")
         .agg(F.count("*").alias("n"), F.max("found.margin").alias("margin"))
     )
-    order = F.expr("IF(toxic = 1, n, margin)").desc(), F.desc("n"), "word"
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(*order))
-    ranked = counted.select(place.alias("place"), "toxic", "word", "n")
-    rows = sorted(ranked.where(F.col("place") <= MAX_WORDS_PER_ROUND).collect())
-    return tuple({row.word: row.n for row in rows if row.toxic == label} for label in (1, 0))
+    commonest = counted.where("toxic = 1").orderBy(F.desc("n"), "word")
+    hardest = counted.where("toxic = 0").orderBy(F.desc("margin"), F.desc("n"), "word")
+    return tuple(
+        dict(ranked.limit(MAX_WORDS_PER_ROUND).select("word", "n").collect())
+        for ranked in (commonest, hardest)
+    )
 
 
 def _calibrated(machine: WordMachine, examples: DataFrame) -> ToxicityModel:
@@ -230,8 +231,9 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stem_no = stems.indices.to_numpy().reshape(len(STEM_LENGTHS), -1)[:, coded.indices]
         pairs = np.sort(stem_no.astype(np.int64) * len(batch) + text_no.to_numpy(), axis=None)
         stem_no, text_no = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(batch))
+        n_texts = np.bincount(stem_no)
         n_toxic = np.bincount(stem_no, labels[text_no]).astype(np.int64)
-        yield pa.record_batch({"stem": stems.dictionary, "toxic": n_toxic, "n": np.bincount(stem_no)})
+        yield pa.record_batch({"stem": stems.dictionary, "toxic": n_toxic, "n": n_texts})
 
 
 def _findings(spark: SparkSession, scores: WordScores) -> Column:
@@ -250,7 +252,8 @@ class _TextReader:
         margins = Ragged(self._memo(tokens.flatten()).to_numpy(), tokens.offsets.to_numpy())
         best = _first_maxima(margins)
         readings, strengths = self._readings(tokens.flatten().take(best))
-        hits = np.add.reduceat(np.clip(margins.values + 0.5, 0, 1), margins.bounds[:-1], dtype=float)
+        shares = np.clip(margins.values + 0.5, 0, 1)
+        hits = np.add.reduceat(shares, margins.bounds[:-1], dtype=float)
         word, margin = readings.take(_first_maxima(strengths)), margins.values[best].astype(float)
         columns = word, margin, hits, margins.lengths.astype(np.int64)
         return pa.StructArray.from_arrays(columns, ["word", "margin", "hits", "n_words"])
