@@ -9,11 +9,16 @@ from chartsift.functions.arrays import running_totals, using
 _FENCE = "\ufdd0\ufdef\ufdd7"
 
 
-def match_spans(text: Column, pattern: Column, *, keep_blank: bool = False) -> Column:
-    """The non-empty matches, left to right, as ``array<struct<raw_term, stop>>``.
+def fence_matches(text: Column | str, pattern: Column | str) -> Column:
+    """The text with a fence on either side of every match."""
+    return F.regexp_replace(text, pattern, f"{_FENCE}$0{_FENCE}")
 
-    ``stop`` is the offset, in code points, just past the match. Fencing each match and splitting
-    at the fences gives gaps and matches in turn, and their running lengths are the offsets.
+
+def match_spans(fenced: Column, *, keep_blank: bool = False) -> Column:
+    """The non-empty matches in a fenced text, left to right, as ``array<struct<raw_term, stop>>``.
+
+    ``stop`` is the offset, in code points, just past the match. Splitting at the fences gives gaps
+    and matches in turn, and their running lengths are the offsets.
     """
     substance = "(?s)." if keep_blank else r"\S"
 
@@ -22,4 +27,4 @@ def match_spans(text: Column, pattern: Column, *, keep_blank: bool = False) -> C
         located = F.arrays_zip(parts, stops).cast("array<struct<raw_term: string, stop: int>>")
         return F.filter(located, lambda part, k: (k % 2 == 1) & part["raw_term"].rlike(substance))
 
-    return using(F.split(F.regexp_replace(text, pattern, f"{_FENCE}$0{_FENCE}"), _FENCE), locate)
+    return using(F.split(fenced, _FENCE), locate)

@@ -35,6 +35,7 @@ ROLE_MARKERS = {
 }
 OTHER_ROLE_MARKERS = "[ROLE]", "[/ROLE]"
 MARKERS = BEGIN, *sum(ROLE_MARKERS.values(), ()), *OTHER_ROLE_MARKERS, NAME_END
+PART_TURNS = 256
 
 _PLACE = [("conv_id", pa.int64()), ("part", pa.int64()), ("first_turn", pa.int64())]
 _SEQUENCES = pa.schema([*_PLACE, ("ids", pa.binary()), ("loss_mask", pa.binary())])
@@ -109,13 +110,17 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate, part_turns: int = 256, row_tokens: int = 1 << 20
+    turns: DataFrame,
+    template: ChatTemplate,
+    part_turns: int = PART_TURNS,
+    row_tokens: int = 1 << 20,
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``ids`` and a ``loss_mask`` of bytes.
 
     An ordinary conversation gives one row. A long one is spread over tasks, a ``part`` for every
     ``part_turns`` turn numbers, and a row that has reached ``row_tokens`` ends with its turn. The
-    rows follow one another by ``part`` and ``first_turn``, the part's turns before the row.
+    rows follow one another by ``part`` and ``first_turn``, the part's turns before the row; those
+    of one part lie together and in that order.
 
     Every input row is a turn, also a repeated one. Turns are ordered by number, nulls first, then
     by role and text. A null role or text counts as empty, and the rows without a ``conv_id`` are

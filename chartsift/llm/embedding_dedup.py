@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chartsift.llm.vectors import as_matrix, is_usable
 from chartsift.operators.components import least_connected
-from chartsift.operators.lookups import salted_join
+from chartsift.operators.lookups import Lookup, salted_join
 from chartsift.sources.workspace import cut_lineage
 
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
@@ -80,33 +80,31 @@ def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch) -> DataF
     the least id that links lead to; and ``kept``, whether that is its own. Every link is verified
     in double precision. A null label, and a vector that is null, zero or holds null or non-finite
     components, link with nothing. Shorter vectors are continued with zeros. Rows that share an id
-    count once, by the least label and vector that can link. Rows without an id and other columns
-    are ignored.
+    count once, by one that can link, chosen by label and a hash. Rows without an id and other
+    columns are ignored.
     """
-    content = F.when(F.isnotnull("label") & is_usable("embedding"), F.struct("label", "embedding"))
-    digest = F.struct(F.xxhash64("content"), F.xxhash64(F.lit(1), "content"))
-    items = cut_lineage(
-        vectors.where(F.isnotnull("vec_id"))
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min(content).alias("content"))
-        .withColumn("digest", digest)
+    content = "label", "embedding"
+    digest = F.struct("label", F.size("embedding").alias("width"), F.xxhash64(*content))
+    digest = digest.withField("second_hash", F.xxhash64(F.lit(1), *content))
+    rows = vectors.where(F.isnotnull("vec_id")).select(
+        F.col("vec_id").cast("bigint"),
+        F.when(F.isnotnull("label") & is_usable("embedding"), digest).alias("digest"),
+        "embedding",
     )
+    items = cut_lineage(rows.groupBy("vec_id").agg(F.min("digest").alias("digest")))
     classes = cut_lineage(
-        items.where(F.isnotnull("content"))
-        .groupBy("digest", "content")
+        items.dropna()
+        .groupBy("digest")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .select("digest", "node", "copies", "content.*")
     )
-    found = cut_lineage(_search_tiles(classes.drop("digest"), search))
+    distinct = rows.select("digest", "embedding").dropDuplicates(["digest"])
+    found = cut_lineage(_search_tiles(classes, distinct, search))
     partners = found.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
-    linked = (
-        classes.select("digest", "node", "copies")
-        .join(partners, "node", "left")
-        .join(least_connected(found.select("node", "root")), "node", "left")
-    )
+    roots = least_connected(found.select("node", "root"))
+    linked = classes.join(partners, "node", "left").join(roots, "node", "left")
     n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("n_partners")
     component = F.coalesce("root", "node", "vec_id")
-    return salted_join(items.select("vec_id", "digest"), linked, "digest", "left").select(
+    return salted_join(items, linked, "digest", "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),
@@ -114,9 +112,9 @@ def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch) -> DataF
     )
 
 
-def _search_tiles(classes: DataFrame, search: CollisionSearch) -> DataFrame:
+def _search_tiles(classes: DataFrame, distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     """Per tile and linked ``node``: its ``n_partners`` there and the ``root`` they lead to."""
-    width = classes.agg(F.max(F.size("embedding"))).first()[0] or 1
+    width = classes.agg(F.max("digest.width")).first()[0] or 1
 
     @F.arrow_udf("array<bigint>")
     def cells(embeddings: pa.Array, label_sizes: pa.Array) -> pa.Array:
@@ -125,13 +123,18 @@ def _search_tiles(classes: DataFrame, search: CollisionSearch) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, width, search)
 
+    classes = classes.withColumn("label", F.col("digest.label"))
     sized = salted_join(classes, classes.groupBy("label").count(), "label", "inner")
+    sized = sized.join(distinct, "digest").drop("digest")
     filed = cut_lineage(sized.withColumn("cells", cells("embedding", "count")).drop("count"))
     dealt = filed.select("*", F.posexplode("cells").alias("dealing", "signs"))
     dealt = dealt.withColumn("cell", F.struct("label", "dealing", "signs")).drop("label", "signs")
     n_blocks = F.ceil(F.count("*") / search.block_rows).alias("n_blocks")
+    crowded = cut_lineage(dealt.groupBy("cell").agg(n_blocks).where("n_blocks > 1"))
     return (
-        salted_join(dealt, dealt.groupBy("cell").agg(n_blocks), "cell", "inner")
+        Lookup(crowded, "cell")
+        .join(dealt, "left")
+        .fillna({"n_blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -16,6 +16,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from chartsift.llm.batches import TOKEN_ID, Ragged, column_function
@@ -26,14 +27,20 @@ _REMEMBERED_PAIRS = 1 << 18
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, add_begin: bool = True, add_end: bool = True
+    docs: DataFrame,
+    model_path: str,
+    add_begin: bool = True,
+    add_end: bool = True,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Add ``ids``: what the sentencepiece library gives for ``text``, without sampling.
 
-    Each row is encoded whole and on its own, so nothing is shuffled and repeated rows stay. A null
-    text counts as empty and gets only the begin and end ids. An earlier ``ids`` is replaced.
+    ``with_decoded`` also does the work of ``decode_pieces``, in the same pass. Each row is encoded
+    whole and on its own, so nothing is shuffled and repeated rows stay. A null text counts as empty
+    and gets only the begin and end ids. Earlier columns of the added names are replaced.
     """
     encoder = PieceEncoder(Path(model_path).read_bytes())
+    # A copy is checked, so that the tables it builds are not sent to the workers.
     PieceEncoder(encoder.model).check_model()
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -41,17 +48,20 @@ def encode_pieces(
         ids = ids.opened_with(encoder.library.bos_id()) if add_begin else ids
         return (ids.closed_with(encoder.library.eos_id()) if add_end else ids).to_binary()
 
-    return docs.withColumn("ids", column_function(docs.sparkSession, encode, "binary")("text"))
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, encoder.decode(ids)], ["ids", "decoded"])
+
+    if not with_decoded:
+        return docs.withColumn("ids", column_function(docs.sparkSession, encode, "binary")("text"))
+    both = column_function(docs.sparkSession, round_trip, "ids binary, decoded string")("text")
+    apart = {"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")}
+    return docs.withColumn("ids", both).withColumns(apart)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add, or replace, ``decoded``: the library's text for ``ids``. Null ids give an empty text."""
-    library = SentencePieceProcessor(model_file=model_path)
-
-    def decode(ids: pa.Array) -> pa.Array:
-        rows = Ragged.of(ids, TOKEN_ID)
-        return pa.array([library.decode(row.tolist()) or "" for row in rows], pa.string())
-
+    decode = PieceEncoder(Path(model_path).read_bytes()).decode
     decoded = column_function(encoded.sparkSession, decode, "string")("ids")
     return encoded.withColumn("decoded", decoded)
 
@@ -119,7 +129,7 @@ class Backtracker:
 
 
 class PieceEncoder:
-    """Encodes with a serialised model. The library lends only its vocabulary and normaliser."""
+    """Works with a serialised model. The library lends its vocabulary, normaliser and decoder."""
 
     def __init__(self, model: bytes):
         self.model = model
@@ -134,6 +144,10 @@ class PieceEncoder:
         cuts = self._never_joined[_byte_pairs(content.values)]
         return encode_by_word(content, cuts, self._memo, TOKEN_ID)
 
+    def decode(self, ids: pa.Array) -> pa.Array:
+        texts = (self.library.decode(row.tolist()) or "" for row in Ragged.of(ids, TOKEN_ID))
+        return pa.array(texts, pa.string())
+
     def check_model(self) -> None:
         """Refuse a model that is not plain BPE with byte fallback, such as a unigram model."""
         some_pieces = list(self._piece_ids)[:1000]

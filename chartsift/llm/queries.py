@@ -5,6 +5,7 @@ The queries return digests in place of texts and ids, so that runs are cheap to
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -14,17 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartsift.llm.batches import TOKEN_ID, sliced
-from chartsift.llm.chat import ChatTemplate, format_conversations, read_turns
+from chartsift.llm.chat import PART_TURNS, ChatTemplate, format_conversations, read_turns
 from chartsift.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from chartsift.llm.neighbours import ForestIndex
 from chartsift.llm.packing import pack_documents
-from chartsift.llm.piece_encoding import decode_pieces, encode_pieces
+from chartsift.llm.piece_encoding import encode_pieces
 from chartsift.llm.records import read_records, write_records
 from chartsift.llm.secret_scan import PATTERNS, TAGGED, train_scanner, weakly_labelled
 from chartsift.llm.sharding import shard_documents
 from chartsift.llm.simhash import near_duplicate_groups
 from chartsift.llm.tokenizing import TextEncoder, tokenizer_file
 from chartsift.llm.toxicity import ToxicityModel, train_on_documents
+from chartsift.operators.lookups import Lookup
 from chartsift.sources.schemas import LONG, TEXT, declare
 from chartsift.sources.workspace import new_work_folder
 
@@ -34,7 +36,7 @@ SIMHASH = {"shingle_words": 3, "max_distance": 3}
 # The most clean and toxic documents that the toxicity model learns from.
 MAX_LABELLED = 12_000, 3_000
 
-_CONVERSATION_DIGESTS = declare(
+_DIGESTS = declare(
     conv_id=LONG,
     n_turns=LONG,
     turns_sha256=TEXT,
@@ -135,9 +137,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded.select("doc_id", "ids"), model).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), with_decoded=True).select(
         "doc_id",
         _n_tokens(),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -148,36 +149,36 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest each one's turns and its learned text.
 
-    SHA-256 cannot be computed in parts, so one task digests a conversation, a slice at a time.
+    A conversation is digested where it was formatted. SHA-256 cannot be computed in parts, so the
+    parts of a long one are brought to one task, which takes them a slice at a time.
     """
     template = ChatTemplate(tokenizer_file(BYTE_TOKENIZER))
-    read_back = read_turns(format_conversations(turns, template), template)
-    # Where all of a text is learned, it need not travel twice.
-    narrow = {"loss_text": F.nullif("loss_text", "text"), "formatted": F.length("formatted")}
-    return (
-        read_back.withColumns(narrow)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part", "turn_no")
-        .mapInArrow(_digest_conversations, _CONVERSATION_DIGESTS)
+    keyed = turns.withColumn("key", F.xxhash64("conv_id"))
+    long = Lookup(keyed.where(F.col("turn") >= PART_TURNS).select("key").distinct(), "key")
+    whole, parts = (
+        read_turns(format_conversations(long.join(keyed, how), template), template)
+        for how in ("left_anti", "left_semi")
     )
+    rejoined = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "turn_no")
+    digests = (rows.mapInArrow(_digest_conversations, _DIGESTS) for rows in (whole, rejoined))
+    return reduce(DataFrame.union, digests)
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(conv_id: int | None, turns: Iterator[dict]) -> tuple:
         whole, learned, n_turns, loss_chars, n_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
         for turn in turns:
-            loss_text = turn["text"] if turn["loss_text"] is None else turn["loss_text"]
             whole.update(f"{turn['role']}\n{turn['text']}\n".encode())
-            learned.update(loss_text.encode())
+            learned.update(turn["loss_text"].encode())
             n_turns += 1
-            loss_chars += len(loss_text)
-            n_chars += turn["formatted"]
+            loss_chars += len(turn["loss_text"])
+            n_chars += len(turn["formatted"])
         return conv_id, n_turns, whole.hexdigest(), loss_chars, learned.hexdigest(), n_chars
 
     turns = (turn for batch in sliced(batches, "text") for turn in batch.to_pylist())
     digests = (digest(*conversation) for conversation in groupby(turns, itemgetter("conv_id")))
     for rows in batched(digests, 4096):
-        yield pa.record_batch(list(zip(*rows)), to_arrow_schema(_CONVERSATION_DIGESTS))
+        yield pa.record_batch(list(zip(*rows)), to_arrow_schema(_DIGESTS))
 
 
 def _is_held_out() -> Column:

@@ -78,20 +78,21 @@ def write_shards(docs: DataFrame, manifest: DataFrame, folder: Folder) -> str:
 
 
 def propagate_labels(edges: DataFrame, seats: list[int], min_progress: float) -> DataFrame:
-    """A ``shard`` for each ``node`` of a graph, with no more nodes in a shard than it has seats.
+    """The ``shard`` of each ``node`` that shares it with a neighbour; no shard exceeds its seats.
 
     Nodes are ranked by their number of links and dealt out in turn, so that the centres of large
-    groups start apart. The placement that cut the fewest links is returned.
+    groups start apart. The placement that cut the fewest links is returned. The nodes that it
+    leaves without a neighbour can go anywhere at no cost.
     """
     one, other = edges.columns
-    both_ways = edges.union(edges.select(other, one)).toDF("node", "neighbour")
+    both_ways = edges.select(F.stack(F.lit(2), one, other, other, one).alias("node", "neighbour"))
     arcs = cut_lineage(both_ways.where("node != neighbour").distinct())
     by_neighbour = Salting(arcs, "neighbour")
     degrees = arcs.groupBy("node").agg((-F.count("*")).alias("fewer_links"))
     ranked, _ = number_rows(degrees, ["fewer_links", "node"])
     shard = ((F.col("rn") - 1) % len(seats)).cast("int")
-    placed = best = ranked.select("node", F.col("rn").alias("rank"), shard.alias("shard"))
-    least_cut, idle_rounds = math.inf, 0
+    placed = ranked.select("node", F.col("rn").alias("rank"), shard.alias("shard"))
+    best, least_cut, idle_rounds = None, math.inf, 0
     for round_no in count():
         wishes = cut_lineage(_wishes(arcs, by_neighbour, placed, upwards=round_no % 2 == 0))
         tally = wishes.groupBy("shard", "target").agg(F.count("*"), F.sum("cut")).collect()
@@ -102,7 +103,7 @@ def propagate_labels(edges: DataFrame, seats: list[int], min_progress: float) ->
         if cut == 0 or idle_rounds == 2:
             break
         placed = _move(wishes, {(shard, target): n for shard, target, n, _ in tally}, seats)
-    return best.select("node", "shard")
+    return best.where("kept > 0").select("node", "shard")
 
 
 def route_quotas(wishes: dict[Route, int], seats: list[int]) -> dict[Route, int]:
@@ -145,7 +146,8 @@ def _text_key() -> Column:
 def _copy_edges(rows: DataFrame) -> DataFrame:
     """Each row is linked with the first one of its text: a star, not all pairs."""
     centres = rows.groupBy("text_key").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
-    return salted_join(rows, centres.where("n > 1"), "text_key", "inner").select("node", "centre")
+    centres = cut_lineage(centres.where("n > 1"))
+    return salted_join(rows, centres, "text_key", "inner").select("node", "centre")
 
 
 def _as_edges(links: DataFrame, rows: DataFrame) -> DataFrame:
@@ -157,7 +159,7 @@ def _as_edges(links: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _wishes(arcs: DataFrame, by_neighbour: Salting, placed: DataFrame, upwards: bool) -> DataFrame:
-    """Each node's ``target`` shard, the links it would ``gain`` there, and its links now ``cut``.
+    """Each node's ``target`` shard, its ``gain`` there, and its links ``kept`` and ``cut`` now.
 
     Two neighbours that moved at once would only swap places. So in turn nodes may only follow a
     neighbour of higher rank, and only one of lower rank.
@@ -179,6 +181,7 @@ def _wishes(arcs: DataFrame, by_neighbour: Salting, placed: DataFrame, upwards:
         F.when(may_follow, best.shard).otherwise(F.col("shard")).alias("target"),
         (best.votes - at_home).alias("gain"),
         best.pull.alias("pull"),
+        at_home.alias("kept"),
         (F.col("degree") - at_home).alias("cut"),
     )
 
@@ -199,11 +202,14 @@ def _move(wishes: DataFrame, tally: dict[Route, int], seats: list[int]) -> DataF
 
 
 def _fill_seats(rows: DataFrame, placed: DataFrame, seats: list[int]) -> DataFrame:
-    """All rows with their ``shard``: the rows not yet placed take the free seats in turn."""
+    """All rows with their ``shard``: the rows not yet placed take the free seats in turn.
+
+    They queue by text, so what is left of an oversized group of copies lands in few shards.
+    """
     taken = Counter(dict(placed.groupBy("shard").count().collect()))
     free_before = accumulate((n - taken[shard] for shard, n in enumerate(seats[:-1])), initial=0)
     starts = [{"shard": shard, "before": n} for shard, n in enumerate(free_before)]
     starts = constant(starts, "array<struct<shard: int, before: bigint>>")
-    unlinked, _ = number_rows(rows.join(placed, "node", "left_anti"), ["node"])
+    unlinked, _ = number_rows(rows.join(placed, "node", "left_anti"), ["text_key", "node"])
     shard = last_where(starts, lambda start: start.before < F.col("rn")).shard
     return rows.join(placed, "node").unionByName(unlinked.withColumn("shard", shard).drop("rn"))

@@ -73,7 +73,7 @@ def drop_near_duplicates(
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     """64-bit SimHashes: a bit is set if it is in more than half of the shingles' XXH64 hashes."""
-    hashes = _shingle_hashes(texts, shingle_words)
+    hashes = shingle_hashes(texts, shingle_words)
     cells = hashes.owners() << 8
     votes = [
         np.bincount(cells + byte, minlength=len(texts) << 8).reshape(-1, 256) @ _BITS_OF_BYTE
@@ -139,8 +139,8 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     return salted_join(rooted, leaders, "root", "inner", roots).select("fingerprint", "leader")
 
 
-def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:
-    """Once every word is followed by just one blank, each shingle is a slice of the text."""
+def shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:
+    """Each text's shingle hashes. With just one blank after every word, a shingle is a slice."""
     content = Ragged.of(pc.ascii_lower(texts)).closed_with(ord(" "))
     blank = (content.values == ord(" ")) | (content.values - ord("\t") < 5)
     edges = np.flatnonzero(np.diff(blank, prepend=True))

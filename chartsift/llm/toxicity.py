@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartsift.llm.batches import Ragged, column_function, sliced
+from chartsift.llm.batches import Ragged, bounds_of, column_function, sliced
+from chartsift.llm.simhash import shingle_hashes
 from chartsift.llm.string_kernel import WordMachine
 from chartsift.llm.words import WordMemo
 from chartsift.sources.workspace import cut_lineage
@@ -37,6 +38,7 @@ _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _FINDINGS = "word string, margin double, hits double, n_words bigint"
 _NO_WORD = -9.0
 _MISS_COST = 4.0
+_SKETCH_HASHES = 16
 
 WordScores = Callable[[Sequence[str]], np.ndarray]
 
@@ -85,8 +87,11 @@ def train_on_sentences(
 def train_on_documents(
     docs: DataFrame, max_examples: int = 15_000, n_landmarks: int = 512, rounds: int = 3
 ) -> ToxicityModel:
-    """As ``train_on_sentences``, where only whole documents are labelled."""
-    sample = _sample(docs, max_examples)
+    """As ``train_on_sentences``, where only whole documents are labelled.
+
+    Near copies within the sample count once.
+    """
+    sample = _without_near_copies(_sample(docs, max_examples))
     sentences = cut_lineage(label_sentences(sample))
     return _calibrated(_fit_machine(sentences, n_landmarks, rounds), sample)
 
@@ -127,6 +132,33 @@ def _sample(examples: DataFrame, max_examples: int) -> DataFrame:
     return cut_lineage(chosen.dropDuplicates(["key"]).select("text", "toxic"))
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """The documents that are the first of their label to have most of their least shingle hashes.
+
+    Every word of a much-copied toxic document would otherwise look like an insult.
+    """
+    keyed = sample.withColumn("key", F.xxhash64("text", "toxic"))
+    sketch = column_function(sample.sparkSession, _sketches, "array<bigint>")("text")
+    originals = (
+        keyed.select("key", "toxic", F.explode(sketch).alias("least_hash"))
+        .groupBy("toxic", "least_hash")
+        .agg(F.min("key").alias("key"))
+        .groupBy("key")
+        .count()
+        .where(F.col("count") > _SKETCH_HASHES / 2)
+    )
+    return keyed.join(F.broadcast(cut_lineage(originals)), "key", "left_semi").drop("key")
+
+
+def _sketches(texts: pa.Array) -> pa.Array:
+    mixers = np.random.default_rng(0).integers(1 << 64, size=_SKETCH_HASHES, dtype=np.uint64) | 1
+    hashes = shingle_hashes(texts, 3)
+    starts = hashes.bounds[:-1][hashes.lengths > 0]
+    least = np.array([np.minimum.reduceat(hashes.values * mixer, starts) for mixer in mixers])
+    bounds = bounds_of(_SKETCH_HASHES * (hashes.lengths > 0))
+    return pa.ListArray.from_arrays(bounds, least.T.ravel().view(np.int64))
+
+
 def _fit_machine(sentences: DataFrame, n_landmarks: int, rounds: int) -> WordMachine:
     """Toxic sentences name their witnesses anew in each round; clean ones add hard examples."""
     scores, clean = _stem_evidence(sentences), {}
@@ -151,14 +183,17 @@ def _fit_machine(sentences: DataFrame, n_landmarks: int, rounds: int) -> WordMac
 
 
 def _strongest_words(sentences: DataFrame, scores: WordScores) -> tuple[dict, dict]:
-    """Sentences per strongest word: the commonest of toxic ones, the hardest of clean ones."""
+    """Sentences per strongest word: the commonest of toxic ones, the hardest of clean ones.
+
+    A witness needs a positive score, for only then do the clean sentences that hold it object.
+    """
     found = sentences.select("toxic", _findings(sentences.sparkSession, scores).alias("found"))
     counted = cut_lineage(
         found.where("found.word != ''")
         .groupBy("toxic", "found.word")
         .agg(F.count("*").alias("n"), F.max("found.margin").alias("margin"))
     )
-    commonest = counted.where("toxic = 1").orderBy(F.desc("n"), "word")
+    commonest = counted.where("toxic = 1 AND margin > 0").orderBy(F.desc("n"), "word")
     hardest = counted.where("toxic = 0").orderBy(F.desc("margin"), F.desc("n"), "word")
     return tuple(
         dict(ranked.limit(MAX_WORDS_PER_ROUND).select("word", "n").collect())

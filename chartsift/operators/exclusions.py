@@ -23,11 +23,15 @@ def flag_by_context(instances: DataFrame, exclusions: RuleSet) -> DataFrame:
     They come from the first rule with a match anywhere in the context, and its leftmost match.
     """
 
-    def leftmost_match(rule: Column) -> Column:
-        matches = F.array_remove(F.regexp_extract_all(context(), rule["pattern"], 0), "")
-        return F.struct(F.get(matches, 0).alias("raw_term"), rule["identifier"].alias("identifier"))
+    def leftmost_match(pattern: str) -> Column:
+        return F.get(F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 0), ""), 0)
 
-    tried = F.transform(exclusions.worth_trying(raw_context()), leftmost_match)
+    def try_rule(rule: Column) -> Column:
+        match = exclusions.apply(rule["rule_no"], leftmost_match)
+        return F.struct(match.alias("raw_term"), rule["identifier"].alias("identifier"))
+
+    text = context()
+    tried = F.transform(exclusions.worth_trying(raw_context()), try_rule)
     return _with_flags(instances, F.filter(tried, lambda match: F.isnotnull(match["raw_term"])))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartsift.functions.arrays import last_where
 from chartsift.functions.scanning import patterns_found
 from chartsift.functions.sentences import PLAIN, Splitter
-from chartsift.functions.spans import match_spans
+from chartsift.functions.spans import fence_matches, match_spans
 from chartsift.functions.text import indent, normalize_term, strip, tidy
 from chartsift.operators.rules import RuleSet
 from chartsift.sources.schemas import TERM_MATCHES
@@ -51,7 +51,7 @@ def sentence_matches(
     return (
         notes.select("*", inline(sentences))
         .withColumn("rule_no", explode("patterns"))
-        .select("*", inline(match_spans(F.col("sentence"), rules.at("rule_no")["pattern"])))
+        .select("*", inline(match_spans(_fenced("sentence", rules))))
         .withColumns(_span(F.col("sent_start") + F.col("stop")))
         .drop("note_text", "patterns", "stop")
     )
@@ -59,7 +59,7 @@ def sentence_matches(
 
 def note_matches(notes: DataFrame, rules: RuleSet) -> DataFrame:
     """One row per ``rule_no`` and non-empty match in a whole note, with span and ``raw_term``."""
-    matches = match_spans(F.col("note_text"), rules.at("rule_no")["pattern"], keep_blank=True)
+    matches = match_spans(_fenced("note_text", rules), keep_blank=True)
     return (
         notes.withColumn("rule_no", F.explode(patterns_found("note_text", rules.prefilters)))
         .select("*", F.inline(matches))
@@ -139,7 +139,7 @@ def whole_note_matches(notes: DataFrame, rules: RuleSet, splitter: Splitter = PL
         fits = first + F.length(strip(term)) <= home["sent_start"] + F.length(home["sentence"])
         return match.withField("sent_num", F.when(fits, home["sent_num"]))
 
-    matches = match_spans(F.col("note_text"), rules.at("rule_no")["pattern"])
+    matches = match_spans(_fenced("note_text", rules))
     span = "note_id", "span_start", "span_end", "sent_num"
     return (
         notes.withColumn("sentences", splitter.sentences_with("note_text", rules.prefilters))
@@ -153,5 +153,9 @@ def whole_note_matches(notes: DataFrame, rules: RuleSet, splitter: Splitter = PL
     )
 
 
+def _fenced(text: str, rules: RuleSet) -> Column:
+    return rules.apply("rule_no", lambda pattern: fence_matches(text, pattern))
+
+
 def _span(stop: Column) -> dict[str, Column]:
     return {"span_start": stop - F.length("raw_term"), "span_end": stop - 1}

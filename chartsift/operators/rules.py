@@ -1,7 +1,7 @@
 """Rule files: one ``pattern@identifier`` to a line, the pattern being a Java regex."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from typing import NamedTuple
 
@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 
 USABLE = "usable"
 
-_RULE_FIELDS = "line_no: bigint, pattern: string, identifier: string, anchors: array<array<string>>"
+_RULE_FIELDS = (
+    "rule_no int, line_no bigint, pattern string, identifier string, anchors array<array<string>>"
+)
 
 
 class Rule(NamedTuple):
@@ -64,6 +66,15 @@ class RuleSet:
         """The rule at a position, as a struct of ``line_no``, ``pattern`` and ``identifier``."""
         return F.get(self._array, rule_no)
 
+    def apply(self, rule_no: Column | str, use: Callable[[str], Column]) -> Column:
+        """The string that ``use`` makes of the pattern of the rule at a position.
+
+        Spark compiles a pattern that is a column anew whenever it changes from one row to the next,
+        but a literal only once. ``elt`` evaluates just the chosen branch.
+        """
+        branches = [use(rule["pattern"]) for rule in self._described] or [F.lit("")]
+        return F.elt((F.col(rule_no) if isinstance(rule_no, str) else rule_no) + 1, *branches)
+
     def worth_trying(self, text: Column | str) -> Column:
         """The array of the rules whose anchors are all in a short text."""
 
@@ -76,12 +87,16 @@ class RuleSet:
         return using(F.lower(text), anchored_in)
 
     @cached_property
-    def _array(self) -> Column:
-        described = [
-            {**rule._asdict(), "pattern": _guarded(rule.pattern, anchors[0]), "anchors": anchors}
-            for rule, anchors in zip(self._rules, self._anchors)
+    def _described(self) -> list[dict]:
+        return [
+            rule._asdict()
+            | {"rule_no": k, "pattern": _guarded(rule.pattern, anchors[0]), "anchors": anchors}
+            for k, (rule, anchors) in enumerate(zip(self._rules, self._anchors))
         ]
-        return constant(described, f"array<struct<{_RULE_FIELDS}>>")
+
+    @cached_property
+    def _array(self) -> Column:
+        return constant(self._described, f"array<struct<{_RULE_FIELDS}>>")
 
 
 def check_rules(lines: DataFrame) -> DataFrame:

@@ -3,15 +3,18 @@
 All turns here are made up for the tests.
 """
 
+import hashlib
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from chartsift.llm.chat import MARKERS, ChatTemplate, format_conversations, read_turns
-from chartsift.llm.queries import BYTE_TOKENIZER
+from chartsift.llm.queries import BYTE_TOKENIZER, chat_round_trip
 from chartsift.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
+from tests.support import assert_same_rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FORGERIES = st.lists(st.sampled_from([*MARKERS, *"<[\\ é", "/s>", "INST]", "<|endoftext|>"]))
@@ -75,3 +78,12 @@ def test_a_long_conversation_is_spread_over_tasks_and_rows(spark, template, as_i
     sizes = sequences.selectExpr("spark_partition_id() AS task", "length(loss_mask) AS n").collect()
     assert len({row.task for row in sizes}) > 3 and max(row.n for row in sizes) < 80
     assert [turn[2] for turn in read_back(sequences, template)] == [f"turn {k}" for k in range(500)]
+
+
+def test_short_and_long_conversations_are_digested_alike(spark, as_if_large):
+    lengths = {None: 600, 1: 900, 2: 3, 3: 256, 4: 257}
+    rows = [(key, k, "user", f"turn {k}") for key, n in lengths.items() for k in range(n)]
+    said = ("".join(f"user\nturn {k}\n" for k in range(n)).encode() for n in lengths.values())
+    expected = zip(lengths, lengths.values(), (hashlib.sha256(text).hexdigest() for text in said))
+    digests = chat_round_trip(spark.createDataFrame(rows[::-1], TURNS))
+    assert_same_rows(digests.select("conv_id", "n_turns", "turns_sha256"), expected)

@@ -85,6 +85,7 @@ def test_odd_rows_are_encoded_and_decoded_without_a_shuffle(spark):
         [(row.doc_id, id_list(row.ids), row.decoded, row.score) for row in result.collect()],
         [(key, own, library.decode(own), "theirs") for (key, _), own in zip(ODD_DOCS, ids)],
     )
+    assert_same_rows(encode_pieces(docs, path, with_decoded=True), result)
     assert "Exchange" not in plan_of(result)
     assert decode_pieces(encode_pieces(documents(spark, []), path), path).collect() == []
 

@@ -34,7 +34,7 @@ def test_quotas_overfill_no_shard_and_refuse_nobody_while_there_is_room(wishes,
     assert all(n == wishes[way] or loads[way[1]] == seats[way[1]] for way, n in quotas.items())
 
 
-def test_copies_stay_together_and_an_oversized_group_fills_one_shard(spark, as_if_large):
+def test_copies_stay_together_and_an_oversized_group_fills_few_shards(spark, as_if_large):
     texts = ["flood"] * 200 + ["large"] * 40 + [f"small {k // 3}" for k in range(90)]
     rows = list(enumerate(texts + [f"single {k}" for k in range(273)]))
     manifest = shard_documents(documents(spark, rows), n_shards=8).collect()
@@ -42,7 +42,8 @@ def test_copies_stay_together_and_an_oversized_group_fills_one_shard(spark, as_i
     shards = defaultdict(Counter)
     for row in manifest:
         shards[rows[row.doc_id][1]][row.shard] += 1
-    assert max(shards.pop("flood").values()) >= 60
+    flood = shards.pop("flood")
+    assert max(flood.values()) >= 60 and len(flood) <= 5
     assert all(len(own) == 1 for own in shards.values())
 
 

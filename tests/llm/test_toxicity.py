@@ -102,6 +102,15 @@ def test_document_labels_are_passed_on_to_the_sentences_that_earn_them(spark):
     assert all(row.toxic == any(word in row.text for word in INSULTS) for row in labelled)
 
 
+def test_a_much_copied_toxic_document_does_not_taint_its_other_words(spark):
+    rows = [(prose(k, 60), 0) for k in range(300)]
+    rows += [(f"{prose(k, 60)} {INSULTS[k % 5]}", 1) for k in range(300, 360)]
+    rows += [(f"{sentence(k)} {prose(999, 200)} nitwit", 1) for k in range(400)]
+    model = train_on_documents(spark.createDataFrame(rows, LABELLED), n_landmarks=128, rounds=2)
+    texts = [prose(999, 200), *(f"{prose(1000, 60)} {insult}" for insult in INSULTS)]
+    assert predictions(spark, model, texts) == [0, 1, 1, 1, 1, 1]
+
+
 @pytest.mark.parametrize("rows", [[], [("only clean text", 0)]])
 def test_without_toxic_examples_nothing_is_flagged(spark, rows):
     model = train_on_documents(spark.createDataFrame(rows, LABELLED), rounds=1)

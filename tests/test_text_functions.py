@@ -16,7 +16,7 @@ from chartsift.functions.arrays import last_where, running_totals
 from chartsift.functions.markers import highlighted, model_text, tokens
 from chartsift.functions.scanning import has_any, which_found
 from chartsift.functions.sentences import ABBREVIATION_AWARE, Splitter
-from chartsift.functions.spans import match_spans
+from chartsift.functions.spans import fence_matches, match_spans
 from chartsift.functions.text import normalize_term, words
 from tests import by_hand
 from tests.support import rows_of
@@ -147,7 +147,7 @@ def test_match_spans_are_those_of_a_regex_engine(spark, pattern):
     text = r"tea 🙂🙂 dr tea  TEA é ($1\) teatea"
     matches = by_hand.java_regex(pattern).finditer(text)
     expected = [(match.group(), match.end()) for match in matches if match.group().strip()]
-    assert rows_of(value_of(spark, match_spans(F.lit(text), F.lit(pattern)))) == expected
+    assert rows_of(value_of(spark, match_spans(fence_matches(F.lit(text), pattern)))) == expected
 
 
 def test_running_totals_and_binary_search_at_every_length(spark):
