@@ -93,17 +93,18 @@ def close_links(distinct: DataFrame, max_distance: int, max_bucket: int = MAX_BU
     blocks = _split_bits(_ALL_BITS, max_distance + KEY_BLOCKS)
     masks = [_signed(sum(chosen)) for chosen in combinations(blocks, KEY_BLOCKS)]
     keyed = distinct.withColumn("mask", F.explode(constant(masks, "array<bigint>")))
-    bucket, fitting = ["mask", "block"], []
+    bucket, is_crowded, fitting = ["mask", "block"], F.col("count") > max_bucket, []
     while True:
         keyed = keyed.select("fingerprint", "mask", F.expr("fingerprint & mask AS block"))
-        sizes = keyed.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
+        # Spark can split a crowded bucket's share of the join only if the sizes are stored first.
+        sizes = cut_lineage(keyed.groupBy(*bucket).count().where("count > 1"))
         met = cut_lineage(keyed.join(sizes, bucket))
-        fitting.append(met.where(F.col("size") <= max_bucket))
-        crowded = met.where(F.col("size") > max_bucket)
-        masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
+        fitting.append(met.where(~is_crowded))
+        masks = [mask for (mask,) in sizes.where(is_crowded).select("mask").distinct().collect()]
         if not masks:
             break
-        keyed = crowded.withColumn("mask", F.explode(_longer_masks(masks, max_distance)))
+        longer = F.explode(_longer_masks(masks, max_distance))
+        keyed = met.where(is_crowded).withColumn("mask", longer)
     return (
         reduce(DataFrame.union, fitting)
         .groupBy(*bucket)
