@@ -39,6 +39,9 @@ _FINDINGS = "word string, margin double, hits double, n_words bigint"
 _NO_WORD = -9.0
 _MISS_COST = 4.0
 _SKETCH_HASHES = 16
+# Training reads its sample many times, so its tasks follow the sample's size, not the cluster's.
+_SAMPLE_BYTES_PER_TASK = 2 << 20
+_TOXIC_DOCUMENTS_PER_TASK = 500
 
 WordScores = Callable[[Sequence[str]], np.ndarray]
 
@@ -115,21 +118,25 @@ def label_sentences(docs: DataFrame) -> DataFrame:
     is_telling = is_among_first & (F.col("evidence") >= enough)
     toxic = sentences.where("toxic = 1").withColumn("evidence", evidence)
     toxic = toxic.withColumn("is_telling", is_telling).where("is_telling")
-    return toxic.select("text", "toxic").union(sentences.where("toxic = 0").drop("document"))
+    toxic = toxic.select("text", "toxic").coalesce(n_toxic // _TOXIC_DOCUMENTS_PER_TASK + 1)
+    return toxic.union(sentences.where("toxic = 0").drop("document"))
 
 
 def _sample(examples: DataFrame, max_examples: int) -> DataFrame:
     """The distinct examples with the least hashes. Only the chosen texts are shuffled."""
     labelled = examples.select("text", F.col("toxic").try_cast("int").alias("toxic"))
     keyed = labelled.dropna().withColumn("key", F.xxhash64("text", "toxic"))
-    keys = cut_lineage(keyed.select("key", "toxic").distinct())
+    size = F.octet_length("text").alias("size")
+    keys = cut_lineage(keyed.select("key", "toxic", size).distinct())
     quotas = max_examples - max_examples // 5, max_examples // 5
     clean, toxic = (
         keys.where(F.col("toxic") == label).orderBy("key").limit(quota)
         for label, quota in enumerate(quotas)
     )
-    chosen = keyed.join(F.broadcast(clean.union(toxic)), ["key", "toxic"], "left_semi")
-    return cut_lineage(chosen.dropDuplicates(["key"]).select("text", "toxic"))
+    drawn = cut_lineage(clean.union(toxic))
+    n_tasks = (drawn.agg(F.sum("size")).first()[0] or 0) // _SAMPLE_BYTES_PER_TASK + 1
+    chosen = keyed.join(F.broadcast(drawn), ["key", "toxic"], "left_semi")
+    return cut_lineage(chosen.dropDuplicates(["key"]).select("text", "toxic").coalesce(n_tasks))
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
