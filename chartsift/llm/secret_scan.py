@@ -56,14 +56,15 @@ class SecretScanner:
 
     model: ChainModel
 
-    def scan(self, docs: DataFrame) -> DataFrame:
+    def scan(self, docs: DataFrame, with_lead: bool = False) -> DataFrame:
         """Add, or replace, ``spans``: the secrets in ``text``, by start and then by kind.
 
-        Spans of different kinds may overlap. A null or empty text has none.
+        Spans of different kinds may overlap. A null or empty text has none. ``with_lead`` makes
+        the span of an assignment start at its keyword instead of at the assigned value.
         """
 
         def spans(texts: pa.Array) -> pa.Array:
-            return pa.array(self.find(texts), _SPANS)
+            return pa.array(self.find(texts, with_lead), _SPANS)
 
         return docs.withColumn("spans", column_function(docs.sparkSession, spans, SPANS)("text"))
 
@@ -81,9 +82,9 @@ class SecretScanner:
         text = column_function(docs.sparkSession, redacted, "string")("text")
         return docs.withColumn("text", text)
 
-    def find(self, texts: pa.Array) -> list[list[Span]]:
+    def find(self, texts: pa.Array, with_lead: bool = False) -> list[list[Span]]:
         """The spans of each text."""
-        found, chain = pattern_spans(texts), TokenChain(texts)
+        found, chain = pattern_spans(texts, with_lead), TokenChain(texts)
         tags = self.model.decode(chain.emissions(self.model.weights))
         for text_no, start, end in chain.spans_of(tags):
             found[text_no].append(Span(TAGGED, start, end))
@@ -133,8 +134,11 @@ def weakly_labelled(docs: DataFrame, max_docs: int = 1_500) -> DataFrame:
     return sample.mapInArrow(label, f"text string, spans {SPANS}")
 
 
-def pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    """Per text, the leftmost non-overlapping matches of each pattern that are long enough."""
+def pattern_spans(texts: pa.Array, with_lead: bool = False) -> list[list[Span]]:
+    """Per text, the leftmost non-overlapping matches of each pattern whose secret is long enough.
+
+    A span is the secret alone or, ``with_lead``, the whole match.
+    """
     found = [[] for _ in range(len(texts))]
     for kind, (lead, secret, min_length) in PATTERNS.items():
         pattern = re.compile(f"{lead}({secret})", re.ASCII)
@@ -142,7 +146,7 @@ def pattern_spans(texts: pa.Array) -> list[list[Span]]:
         with_match = pc.indices_nonzero(pc.match_substring_regex(texts, pattern.pattern))
         for text_no, text in zip(with_match.to_pylist(), texts.take(with_match).to_pylist()):
             matches = (match for match in pattern.finditer(text) if len(match[1]) >= min_length)
-            found[text_no] += (Span(kind, *match.span(1)) for match in matches)
+            found[text_no] += (Span(kind, *match.span(0 if with_lead else 1)) for match in matches)
     return found
 
 

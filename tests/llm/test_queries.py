@@ -99,7 +99,8 @@ def test_token_records(spark, sample, texts):
 
 def test_secret_findings(spark, sample, texts):
     rows = sorted(queries.secret_findings(spark, sample).collect())
-    for row, spans in zip(rows, pattern_spans(pa.array(texts.values())), strict=True):
+    whole_matches = pattern_spans(pa.array(texts.values()), with_lead=True)
+    for row, spans in zip(rows, whole_matches, strict=True):
         spans.sort(key=lambda span: (span.start, KINDS.index(span.kind)))
         listed = ["{}:{}:{}".format(*span) for span in spans]
         assert list(row[1:4]) == [sum(span.kind == kind for span in spans) for kind in PATTERNS]
@@ -108,6 +109,22 @@ def test_secret_findings(spark, sample, texts):
     assert sum("tagged" in row.spans for row in rows) <= 2
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, folder):
+    # These credentials are made up for the test.
+    cases = [
+        ("é🙂 Token = '0123456789abcdef'", (1, 0, 1), "assign:3:28,hex:12:28"),
+        ("my_apikey:AKIAMADEUPMADEUPXX", (1, 1, 0), "assign:3:28,access:10:28"),
+        ("passwd=short\nSECRET=twelve_chars", (1, 0, 0), "assign:13:32"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [(key, text) for key, (text, *_) in enumerate(cases)])
+    docs.write.parquet((folder / "documents.parquet").path)
+    rows = sorted(queries.secret_findings(spark, folder.path).collect())
+    for row, (_, counts, listed) in zip(rows, cases, strict=True):
+        assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if "tagged" not in span) == listed
+
+
 def test_embedding_groups(spark, large_sample, vectors):
     assert_same_rows(queries.embedding_groups(spark, large_sample), groups_by_hand(*vectors, 0.93))
 
