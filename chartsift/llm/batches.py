@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -78,11 +79,33 @@ def bounded_slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[sli
         start = end
 
 
+@contextmanager
+def working_memory() -> Iterator[None]:
+    """Within the block Arrow and NumPy share one allocator; around it, freed memory is given back.
+
+    With an allocator each, neither reuses what the other has freed, and both keep it. Spark reuses
+    its Python workers, so a worker would carry the peaks of all earlier tasks into later ones.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+
+    def switch_to(pool: pa.MemoryPool) -> None:
+        pa.set_memory_pool(pool)
+        usual.release_unused()
+        shared.release_unused()
+
+    switch_to(shared)
+    try:
+        yield
+    finally:
+        switch_to(usual)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that a string or binary column stays within the budget of a slice."""
     for batch in batches:
         for rows in bounded_slices(Ragged.of(batch[column]).lengths):
-            yield batch[rows]
+            with working_memory():
+                yield batch[rows]
 
 
 class PerWorker:
@@ -110,6 +133,7 @@ def column_function(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             for rows in bounded_slices(Ragged.of(values).lengths):
-                yield shared.get()(values[rows])
+                with working_memory():
+                    yield shared.get()(values[rows])
 
     return F.arrow_udf(apply, return_type).asNondeterministic()

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.llm.batches import TOKEN_ID, Ragged, bounds_of, column_function
+from chartsift.llm.batches import TOKEN_ID, Ragged, bounds_of, column_function, working_memory
 from chartsift.llm.tokenizing import TextEncoder
 from chartsift.operators.sizing import hot_groups
 
@@ -78,10 +78,11 @@ def pack_documents(
     dtype = encoder.dtype
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        ids = Ragged.of(pool["ids"].combine_chunks(), dtype)
-        steps = balanced_steps(pack_tiers(ids.lengths.tolist(), tiers), step_tokens)
-        return _piece_rows(steps, pool["doc_id"], ids, pool["pool"][0].as_py() << _POOL_SHIFT)
+        with working_memory():
+            pool = pool.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+            ids = Ragged.of(pool["ids"].combine_chunks(), dtype)
+            steps = balanced_steps(pack_tiers(ids.lengths.tolist(), tiers), step_tokens)
+            return _piece_rows(steps, pool["doc_id"], ids, pool["pool"][0].as_py() << _POOL_SHIFT)
 
     pooled = docs.select(
         "doc_id", _pool_of(docs, pool_bytes, seed).alias("pool"), encode("text").alias("ids")
